@@ -23,7 +23,7 @@ def price_returns(prices: DataFrame) -> DataFrame:
     dated = prices.where("time IS NOT NULL")
     bars = latest_per_key(dated, ["ticker", "time"], FETCH_ORDER, ["close"])
     span = F.floor(F.unix_seconds("time") / SPAN_SECONDS)
-    return with_sequence(bars, ["ticker"], ["time"], span, F.col("close")).selectExpr(
+    return with_sequence(bars, ["ticker"], "time", span, "close").selectExpr(
         "ticker",
         "time",
         "coalesce(close, previous) AS close",

@@ -43,7 +43,7 @@ def dictionary_fields(text: ColumnOrName, fields: Mapping[str, type]) -> Column:
 
 def _parse_dictionary(literal: str) -> dict | None:
     try:
-        tree = ast.parse(literal, mode="eval").body
+        tree = ast.parse(literal.rstrip(), mode="eval").body
         if isinstance(tree, ast.Dict) and all(map(_is_plain, ast.walk(tree))):
             return ast.literal_eval(tree)
     except (SyntaxError, ValueError, TypeError, RecursionError, MemoryError):

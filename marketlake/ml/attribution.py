@@ -134,7 +134,10 @@ def _tabulate(leaves: list[_Leaf]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     all_pass = (subsets[:, None, :] >= subsets).all(axis=2)
     weights = np.array([_coalition_weights(known) for known in subsets])
     parts = np.tensordot(worth, all_pass[:, :, None] * weights, axes=(1, 1))
-    return np.array([leaf.low for leaf in leaves]), np.array([leaf.high for leaf in leaves]), parts
+    lows, highs = np.array([leaf.low for leaf in leaves]), np.array([leaf.high for leaf in leaves])
+    # The part of a feature that a leaf never tests is 0, not what rounding leaves of it.
+    tested = np.isfinite(lows) | np.isfinite(highs)
+    return lows, highs, np.where(tested[:, None, :], parts, 0.0)
 
 
 def _coalition_weights(known: np.ndarray) -> list[float]:

@@ -1,5 +1,6 @@
 """Random forests: how the ratios relate to net income, and which of them mark a sound company."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -89,7 +90,11 @@ def fit_soundness_forest(
 ) -> RandomForestClassificationModel:
     """Fit a classification forest to rows with ``features`` and a ``label``."""
     model = RandomForestClassifier(
-        numTrees=TREES, maxDepth=_SOUNDNESS_DEPTH, maxBins=_SOUNDNESS_BINS, seed=seed
+        numTrees=TREES,
+        maxDepth=_SOUNDNESS_DEPTH,
+        maxBins=_SOUNDNESS_BINS,
+        featureSubsetStrategy=str(math.isqrt(len(FEATURES))),
+        seed=seed,
     ).fit(vectors)
     # A freshly fitted classifier holds the session in its training summary, and Spark 4.1 cannot
     # send a session that has observed metrics to executors. A saved model has no summary.

@@ -1,4 +1,4 @@
-"""The named queries: every public function ``(spark, folder)`` of a package's ``queries`` module."""
+"""The named queries: the functions ``(spark, folder)`` of each package's ``queries`` module."""
 
 import inspect
 from collections.abc import Callable
@@ -13,14 +13,17 @@ from marketlake.plans import queries as plans
 from marketlake.quality import queries as quality
 from marketlake.streaming import queries as streaming
 
-QUERY_MODULES = (plans, quality, lookups, analytics, ml, streaming)
 
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries by name."""
+    return public_functions(plans, quality, lookups, analytics, ml, streaming)
 
-def named_queries(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The queries of the given modules, or of all, by name."""
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define themselves, in the order of their source."""
     return {
-        name: function
-        for module in modules or QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: value
+        for module in modules
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }

@@ -30,28 +30,30 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def with_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: Column, value: Column
+    rows: DataFrame, keys: Sequence[str], order: str, span: Column, value: str
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the nearest non-null ``value`` before
     it (``previous``) and after it (``following``).
 
     ``span`` cuts a group into pieces that are sorted by different tasks; it must never fall as
     ``order`` rises, like the month of a date. Only one summary row per piece passes through a
-    window over the whole group. Keys and spans must not be null.
+    window over the whole group. Rows with a null key or span have no place and are left out.
     """
     piece = [*keys, "_span"]
-    within = Window.partitionBy(*piece).orderBy(*order)
+    within = Window.partitionBy(*piece).orderBy(order)
     across = Window.partitionBy(*keys).orderBy("_span")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
 
-    pieces = rows.withColumns({"_span": span, "_value": value})
-    filled_order = F.when(F.isnotnull("_value"), F.struct(*order))
+    # Filtered and shuffled here, the rows and their summaries share one computation of the input.
+    placed = " AND ".join(f"{name} IS NOT NULL" for name in piece)
+    pieces = rows.withColumn("_span", span).where(placed).repartition(*piece)
+    filled_order = F.when(F.isnotnull(value), F.col(order))
     borders = (
         pieces.groupBy(*piece)
         .agg(
             F.count("*").alias("size"),
-            F.min_by("_value", filled_order).alias("opening"),
-            F.max_by("_value", filled_order).alias("closing"),
+            F.min_by(value, filled_order).alias("opening"),
+            F.max_by(value, filled_order).alias("closing"),
         )
         .select(
             *piece,
@@ -63,11 +65,11 @@ def with_sequence(
     sequenced = pieces.withColumns(
         {
             "position": F.row_number().over(within),
-            "previous": F.expr("lag(_value) IGNORE NULLS").over(within),
-            "following": F.expr("lead(_value) IGNORE NULLS").over(within),
+            "previous": F.expr(f"lag({value}) IGNORE NULLS").over(within),
+            "following": F.expr(f"lead({value}) IGNORE NULLS").over(within),
         }
     )
-    return sequenced.join(borders, piece).selectExpr(
+    return sequenced.join(borders, piece, "left").selectExpr(
         *rows.columns,
         "position + _offset AS position",
         "coalesce(previous, _before) AS previous",

@@ -32,14 +32,10 @@ def timeline(history: DataFrame, company_id: str | None = None) -> DataFrame:
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "retrieved_at").alias("delisted"),
     )
+    entries = entries.withColumn("entry", F.struct("valid_from", *LISTING))
     # A placeholder ISIN can put a large share of all listings under one id.
-    ordered = with_sequence(
-        entries,
-        ["company_id"],
-        ["valid_from", *LISTING],
-        span=F.struct("valid_from", F.substring("ticker", 1, 1).alias("initial")),
-        value=F.struct("valid_from", "ticker"),
-    )
+    span = F.struct("valid_from", F.substring("ticker", 1, 1).alias("initial"))
+    ordered = with_sequence(entries, ["company_id"], order="entry", span=span, value="entry")
     return ordered.selectExpr(
         "company_id",
         *LISTING,

@@ -34,6 +34,7 @@ DIMENSION_SOURCES = {
     "industry_level2": ("string", ["icb_code_lv2_vci"]),
     "detail_industry_level4": ("string", ["icb_code_lv4_vci"]),
     "exchange": ("string", ["exchange_kbs", "exchange"]),
+    "retrieved_at": ("string", ["retrieved_at"]),
 }
 
 # The keys of an analyst's view and their types.
@@ -52,18 +53,19 @@ def newest_overviews(overviews: DataFrame, *columns: str) -> DataFrame:
 
 
 def dimension_rows(overviews: DataFrame) -> DataFrame:
-    """Every overview with the columns of the company dimension; an absent source counts as null."""
+    """Every overview with the columns of the company dimension; an absent source is null."""
     fields = {
         name: F.coalesce(*(column_or_null(overviews, [source], data_type) for source in sources))
         for name, (data_type, sources) in DIMENSION_SOURCES.items()
     }
-    return overviews.withColumns({**fields, "market_cap": number_or(fields["market_cap"], 0.0)})
+    fields["market_cap"] = number_or(fields["market_cap"], 0.0)
+    return with_fetch_instant(overviews).withColumns(fields)
 
 
 def company_dimension(overviews: DataFrame, *columns: str) -> DataFrame:
     """One row per ticker from its newest overview, with the given dimension columns or all."""
-    wanted = columns or (*DIMENSION_SOURCES, "retrieved_at")
-    return newest_overviews(dimension_rows(overviews), *wanted)
+    wanted = columns or list(DIMENSION_SOURCES)
+    return latest_per_key(dimension_rows(overviews), ["ticker"], OVERVIEW_ORDER, wanted)
 
 
 def merge_providers(

@@ -49,7 +49,7 @@ def with_change(after: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _measures_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, lake.gold(REPORT_MEASURES), REPORT)
+    return KeyedTable(spark, lake.keyed("gold", REPORT_MEASURES), REPORT)
 
 
 def _beside_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:

@@ -51,12 +51,12 @@ class UniverseReport:
 
 def master_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The stored company master, one row per company id."""
-    return KeyedTable(spark, lake.gold(MASTER), ["company_id"], ["run_date"])
+    return KeyedTable(spark, lake.keyed("gold", MASTER), ["company_id"], ["run_date"])
 
 
 def history_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The stored history of every ticker and exchange that a company was seen under."""
-    return KeyedTable(spark, lake.gold(HISTORY), listings.HISTORY_KEY, ["run_date"])
+    return KeyedTable(spark, lake.keyed("gold", HISTORY), listings.HISTORY_KEY, ["run_date"])
 
 
 def build_universe(

@@ -33,7 +33,7 @@ def document_fingerprints(rows: DataFrame, dataset: str) -> DataFrame:
     )
     # A much-watched ticker has very many documents, so they are sorted day by day.
     day = F.left("document_id", F.length("ticker") + len(f"_{dataset}_yyyyMMdd"))
-    ordered = with_sequence(documents, ["ticker"], ["document_id"], day, F.col("document_hash"))
+    ordered = with_sequence(documents, ["ticker"], "document_id", day, "document_hash")
     return ordered.selectExpr(*documents.columns, "document_hash <=> previous AS unchanged")
 
 

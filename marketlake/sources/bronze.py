@@ -1,25 +1,29 @@
 """Reading a tree of Parquet files that were written at different times with different layouts."""
 
+import hashlib
 import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketlake.operators.union import union_by_name
 from marketlake.sources import paths
 
 log = logging.getLogger(__name__)
 
+_FOOTER = pa.schema({"uri": pa.string(), "layout": pa.string(), "untyped": pa.list_(pa.string())})
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -44,13 +48,16 @@ def scan_tree(spark: SparkSession, folder: str) -> Scan:
     except (PySparkException, Py4JJavaError):
         log.info("the files under %s do not merge; reading them layout by layout", folder)
 
-    layouts = _files_by_layout(spark, folder)
-    unreadable = layouts.pop(None, [])
-    for file in unreadable:
-        log.warning("skipped unreadable file %s", file)
+    layouts, unreadable = defaultdict(list), []
+    for uri, layout, untyped in _footers(spark, folder):
+        if layout is None:
+            unreadable.append(unquote(uri))
+            log.warning("skipped unreadable file %s", unreadable[-1])
+        else:
+            layouts[layout, tuple(untyped)].append(paths.escape_glob(unquote(uri)))
     tables = [
-        _tree_reader(spark, folder).parquet(*map(paths.escape_glob, files))
-        for files in layouts.values()
+        _tree_reader(spark, folder).parquet(*files).withColumns(dict.fromkeys(untyped, F.lit(None)))
+        for (_, untyped), files in layouts.items()
     ]
     return Scan(union_by_name(tables) if tables else None, unreadable)
 
@@ -70,30 +77,31 @@ def _tree_reader(spark: SparkSession, folder: str) -> DataFrameReader:
     return reader.option("recursiveFileLookup", True)
 
 
-def _files_by_layout(spark: SparkSession, folder: str) -> dict[int | None, list[str]]:
-    """Only file names come back from the executors: the list that any Spark scan keeps anyway."""
+def _footers(spark: SparkSession, folder: str) -> list[Row]:
+    """Each file with a digest of its ``layout``, and the columns that it stores ``untyped`` for
+    lack of any value. That is little more than the list of files that any Spark scan keeps."""
     listed = _tree_reader(spark, folder).format("binaryFile").load(folder).inputFiles()
     files = spark.createDataFrame(pa.table({"uri": listed}))
-    footers = files.mapInArrow(_read_layouts, "uri string, layout string").select(
-        "uri", F.when(F.isnotnull("layout"), F.xxhash64("layout"))
-    )
-    layouts = defaultdict(list)
-    for uri, layout in sorted(footers.collect()):
-        layouts[layout].append(unquote(uri))
-    return layouts
+    return sorted(files.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)).collect())
 
 
-def _read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        layouts = [_layout(uri) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+        yield pa.RecordBatch.from_pylist(list(map(_read_footer, batch["uri"].to_pylist())), _FOOTER)
 
 
-def _layout(uri: str) -> str | None:
-    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-    # A file that cannot be opened is an outage or a permission problem, and fails the task.
+def _read_footer(uri: str) -> dict:
+    # Hadoop leaves accented letters unescaped and has schemes of its own for S3.
+    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%:/@")))
+    # A file that cannot be opened means an outage or a missing permission, and fails the task.
     with system.open_input_file(path) as file:
         try:
-            return repr([(column.name, str(column.type)) for column in pq.read_schema(file)])
+            schema = pq.read_schema(file)
         except (pa.ArrowInvalid, OSError):
-            return None
+            return {"uri": uri}
+    layout = repr([(column.name, str(column.type)) for column in schema])
+    return {
+        "uri": uri,
+        "layout": hashlib.sha256(layout.encode()).hexdigest(),
+        "untyped": [column.name for column in schema if pa.types.is_null(column.type)],
+    }

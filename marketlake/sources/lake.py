@@ -23,18 +23,25 @@ class Lake:
         """Provider answers as they came, with provenance."""
         return paths.join(self.root, "bronze", *names)
 
-    def silver(self, *names: str) -> str:
-        """United and deduplicated tables."""
-        return paths.join(self.root, "silver", *names)
+    def silver(self, table: str) -> str:
+        """A united and deduplicated table."""
+        return self._plain("silver", table)
 
-    def gold(self, *names: str) -> str:
-        """Dimensions, facts and ratios for analysts."""
-        return paths.join(self.root, "gold", *names)
+    def gold(self, table: str) -> str:
+        """A dimension, fact or ratio table for analysts."""
+        return self._plain("gold", table)
 
-    def export(self, name: str) -> str:
-        """A plain Parquet copy for readers outside the lake."""
-        return paths.join(self.root, "exports", name + paths.PARQUET_SUFFIX)
+    def export(self, table: str) -> str:
+        """A copy for readers outside the lake."""
+        return self._plain("exports", table)
+
+    def keyed(self, layer: str, table: str) -> str:
+        """A ``KeyedTable``. Its name has no Parquet ending, as it cannot be read as plain files."""
+        return paths.join(self.root, layer, table)
 
     def control(self, *names: str) -> str:
         """What the jobs record about themselves: manifest, audit, quarantine, stream progress."""
         return paths.join(self.root, "control", *names)
+
+    def _plain(self, layer: str, table: str) -> str:
+        return paths.join(self.root, layer, table + paths.PARQUET_SUFFIX)

@@ -42,21 +42,20 @@ def keep_line_items(
     preferred = (F.col("backend") == PROVIDERS[0]).alias("preferred")
     rows = lines.select(*LINE_COLUMNS, preferred, "row_id")
     order = ["retrieved_at", "preferred", "row_id"]
-    return _start(rows, lake, lake.silver("current_line_items"), LINE_KEY, order, every)
+    return _start(rows, lake, ("silver", "current_line_items"), LINE_KEY, order, every)
 
 
 def keep_prices(prices: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
     """Keep one bar per share and trading day: the whole row of its newest fetch."""
     rows = silver.shares_only(prices).where("time IS NOT NULL").select(*PRICE_COLUMNS, "row_id")
-    return _start(rows, lake, lake.gold("current_prices"), ["ticker", "time"], FETCH_ORDER, every)
+    return _start(rows, lake, ("gold", "current_prices"), ["ticker", "time"], FETCH_ORDER, every)
 
 
 def keep_companies(documents: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
     """Keep one row per company, from its newest overview."""
-    dimension = overviews.with_fetch_instant(overviews.dimension_rows(documents))
     order = overviews.OVERVIEW_ORDER
-    rows = dimension.select(*COMPANY_COLUMNS, *order)
-    return _start(rows, lake, lake.gold("current_companies"), ["ticker"], order, every)
+    rows = overviews.dimension_rows(documents).select(*COMPANY_COLUMNS, *order)
+    return _start(rows, lake, ("gold", "current_companies"), ["ticker"], order, every)
 
 
 def keep_ratios(
@@ -64,7 +63,7 @@ def keep_ratios(
 ) -> TableStream:
     """Keep the measures and ratios of every report, whichever batches its statements come in."""
     rows = measures.financial_ratios(lines, rules)
-    return _start(rows, lake, lake.gold("current_ratios"), measures.REPORT, [], every)
+    return _start(rows, lake, ("gold", "current_ratios"), measures.REPORT, [], every)
 
 
 def keep_fetch_progress(manifest: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
@@ -75,16 +74,16 @@ def keep_fetch_progress(manifest: DataFrame, lake: Lake, every: str | None = Non
         .groupBy(utc_hour_start("retrieved_at").alias("hour_start"), "dataset")
         .agg(F.count("*").alias("attempts"), *outcome_counts())
     )
-    return _start(rows, lake, lake.gold("fetch_progress"), ["hour_start", "dataset"], [], every)
+    return _start(rows, lake, ("gold", "fetch_progress"), ["hour_start", "dataset"], [], every)
 
 
 def _start(
     rows: DataFrame,
     lake: Lake,
-    path: str,
+    layer_and_name: tuple[str, str],
     keys: Sequence[str],
     order: Sequence[str],
     every: str | None,
 ) -> TableStream:
-    progress = lake.control("streams", path.rpartition("/")[2])
-    return start_upserts(rows, KeyedTable(rows.sparkSession, path, keys, order), progress, every)
+    table = KeyedTable(rows.sparkSession, lake.keyed(*layer_and_name), keys, order)
+    return start_upserts(rows, table, lake.control("streams", *layer_and_name), every)

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.parquet import empty_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,10 +21,13 @@ class TableStream:
 
     query: StreamingQuery
     table: KeyedTable
+    schema: StructType
 
     def result(self) -> DataFrame:
-        """Wait until the stream ends, then read the table."""
+        """Wait until the stream ends, then read the table; it is empty if nothing ever arrived."""
         self.query.awaitTermination()
+        if not self.table.exists():
+            return empty_table(self.table.spark, self.schema)
         return self.table.read()
 
 
@@ -41,7 +46,7 @@ def start_upserts(
         .foreachBatch(lambda batch, _: table.upsert(batch))
     )
     with _state_on_disk(rows.sparkSession):
-        return TableStream(writer.start(), table)
+        return TableStream(writer.start(), table, rows.schema)
 
 
 @contextmanager
