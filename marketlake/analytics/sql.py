@@ -146,7 +146,8 @@ WITH {_LAST_REPORTS},
 costs AS (SELECT *, unnest(range(8, 19))::INT AS wacc_pct FROM last_reports WHERE net_income > 0),
 growths AS (SELECT *, unnest(range(1, 6))::INT AS growth_pct FROM costs),
 horizons AS (SELECT *, unnest([3, 5, 10]) AS years FROM growths),
-steps AS (SELECT *, wacc_pct / 100 w, growth_pct / 100 g, unnest(range(1, years + 1)) i FROM horizons)
+steps AS (
+    SELECT *, wacc_pct / 100 w, growth_pct / 100 g, unnest(range(1, years + 1)) i FROM horizons)
 SELECT ticker, wacc_pct, growth_pct, years,
     sum(0.8 * net_income * pow(1.08, i) * if(i = years, 1 + (1 + g) / (w - g), 1) / pow(1 + w, i))
         AS intrinsic_value

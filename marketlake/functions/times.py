@@ -7,6 +7,7 @@ from marketlake.functions.literals import ColumnOrName, as_column
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
+_COMPLETE = rf"^{_ISO_DATE}T\d\d:\d\d:[\d.]++[Z+-]"
 
 
 def utc_clock(moment: ColumnOrName) -> Column:
@@ -28,23 +29,24 @@ def utc_hour_start(moment: ColumnOrName) -> Column:
 
 def compact_utc_text(moment: ColumnOrName) -> Column:
     """An instant as ``yyyyMMddHHmmss``, the form used in document ids."""
-    return _utc_text(moment, "yyyyMMddHHmmss")
+    return F.substring(F.translate(_utc_text(moment), "- :", ""), 1, 14)
 
 
 def iso_text(moment: ColumnOrName) -> Column:
-    """An instant as ISO 8601 text with microseconds, which ``parse_instant`` reads back."""
-    return _utc_text(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+    """An instant as ISO 8601 text, exact to the microsecond, which ``parse_instant`` reads back."""
+    return F.concat(F.overlay(_utc_text(moment), F.lit("T"), 11), F.lit("+00:00"))
 
 
 def parse_instant(text: ColumnOrName) -> Column:
     """ISO 8601 text as an instant: UTC unless it has an offset, and null if it is unreadable."""
+    text = as_column(text)
     with_time = F.regexp_replace(text, rf"^({_ISO_DATE})$", "$1T00:00")
     with_seconds = F.regexp_replace(with_time, rf"^({_ISO_DATE}[T ]\d\d:\d\d)(?!:)", "$1:00")
     with_offset = F.regexp_replace(with_seconds, rf"^({_ISO_DATE}[T ][\d:.]+)$", "$1Z")
-    return F.when(as_column(text).rlike(f"^{_ISO_DATE}"), with_offset.try_cast("timestamp"))
+    complete = F.when(text.rlike(_COMPLETE), text).when(text.rlike(f"^{_ISO_DATE}"), with_offset)
+    return complete.try_cast("timestamp")
 
 
-def _utc_text(moment: ColumnOrName, pattern: str) -> Column:
+def _utc_text(moment: ColumnOrName) -> Column:
     # date_format would pass through the session's zone and shift times in its daylight-saving gap.
-    text = F.to_csv(F.struct(utc_clock(moment)), {"timestampNTZFormat": pattern})
-    return F.when(F.isnotnull(moment), text)
+    return utc_clock(moment).cast("string")

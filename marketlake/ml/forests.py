@@ -3,18 +3,17 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.literals import literal_table
 from marketlake.functions.numbers import as_percent
 from marketlake.ml import DEFAULT_SEED
+from marketlake.ml.estimators import ForestClassifier, ForestRegressor
 from marketlake.ml.features import EXAMPLE_KEY, FEATURES, training_table, with_feature_vector
-from marketlake.sources import paths
 from marketlake.sources.parquet import empty_table
-from marketlake.sources.scratch import scratch_folder
 
 TREES = 100
 INCOME_DEPTH = 5
@@ -42,7 +41,7 @@ def fit_income_forest(examples: DataFrame, seed: int = DEFAULT_SEED) -> IncomeFo
     if training.written < MIN_INCOME_EXAMPLES:
         return IncomeForest(training.rows.limit(0).withColumn("prediction", F.lit(0.0)), None)
     vectors = with_feature_vector(training.rows)
-    model = RandomForestRegressor(
+    model = ForestRegressor(
         labelCol="net_income",
         leafCol="leaves",
         numTrees=TREES,
@@ -89,15 +88,10 @@ def fit_soundness_forest(
     vectors: DataFrame, seed: int = DEFAULT_SEED
 ) -> RandomForestClassificationModel:
     """Fit a classification forest to rows with ``features`` and a ``label``."""
-    model = RandomForestClassifier(
+    return ForestClassifier(
         numTrees=TREES,
         maxDepth=_SOUNDNESS_DEPTH,
         maxBins=_SOUNDNESS_BINS,
         featureSubsetStrategy=str(math.isqrt(len(FEATURES))),
         seed=seed,
     ).fit(vectors)
-    # A freshly fitted classifier holds the session in its training summary, and Spark 4.1 cannot
-    # send a session that has observed metrics to executors. A saved model has no summary.
-    path = paths.join(scratch_folder(vectors.sparkSession, "model"), "soundness")
-    model.save(path)
-    return RandomForestClassificationModel.load(path)

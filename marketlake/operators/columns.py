@@ -1,5 +1,6 @@
 """Operators that work from a table's column names, for inputs whose layout varies."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 from marketlake.functions.literals import quoted
 from marketlake.functions.times import parse_instant
 
+_FIRST_LOOK_ROWS = 1_000
+
 
 def find_column(rows: DataFrame, aliases: Sequence[str]) -> str | None:
     """The actual name of the first alias that the table has, ignoring case and padding."""
@@ -61,13 +64,21 @@ def select_renamed(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def drop_empty_columns(rows: DataFrame) -> DataFrame:
-    """Drop the columns that are null throughout, found in one scan. An empty table keeps all."""
-    checks = ", ".join(f"max({quoted(name)} IS NOT NULL)" for name in rows.columns)
-    filled = rows.selectExpr(f"array({checks})").first()[0]
-    return rows.drop(*(name for name, is_filled in zip(rows.columns, filled) if is_filled is False))
+    """Drop the columns that are null throughout. An empty table keeps all.
+
+    One value proves a column filled, and most show one in their first rows. Only the others are
+    read to the end.
+    """
+    doubtful = _empty_columns(rows.limit(_FIRST_LOOK_ROWS), rows.columns)
+    return rows.drop(*_empty_columns(rows, doubtful)) if doubtful else rows
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Store every missing number as null; files written from pandas may hold NaN."""
     floats = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
     return rows.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
+
+
+def _empty_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    checks = ", ".join(f"bool_and({quoted(name)} IS NULL)" for name in names)
+    return list(itertools.compress(names, rows.selectExpr(f"array({checks})").first()[0]))

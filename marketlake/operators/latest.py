@@ -37,11 +37,20 @@ def earliest_per_key(
 
 
 def rows_of_latest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    among: DataFrame | None = None,
 ) -> DataFrame:
-    """All rows that share their non-null key's last value of ``order``, such as a whole fetch."""
+    """All rows that share their non-null key's last value of ``order``, such as a whole fetch.
+
+    ``among`` narrows the result to its keys. It is joined to the one row per key, so that the
+    rows themselves are shuffled once at most.
+    """
     ranked = rows.withColumn("_rank", F.struct(*order))
     latest = ranked.groupBy(*keys).agg(F.max("_rank").alias("_rank"))
+    if among is not None:
+        latest = latest.join(among, list(keys), "left_semi")
     return ranked.join(latest, [*keys, "_rank"], "left_semi").drop("_rank")
 
 

@@ -13,8 +13,12 @@ from marketlake.functions.times import iso_text
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables. A column that one lacks is null there; one whose types conflict
-    becomes text, so that no value is lost to a cast."""
+    """All rows of the tables, after ``align_types``. A column that one lacks is null there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), align_types(tables))
+
+
+def align_types(tables: Iterable[DataFrame]) -> list[DataFrame]:
+    """Make text of every column whose type differs between the tables, so no value is lost."""
     tables = list(tables)
     types = defaultdict(set)
     for table in tables:
@@ -26,7 +30,7 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
         texts = {f.name: as_text(f) for f in table.schema if len(types[f.name.lower()]) != 1}
         return table.withColumns(texts) if texts else table
 
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(aligned, tables))
+    return list(map(aligned, tables))
 
 
 def tagged_union(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:

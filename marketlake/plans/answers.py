@@ -23,11 +23,14 @@ def provider_order(first_provider: str) -> list[str]:
     return sorted(PROVIDERS, key=lambda provider: provider != first_provider)
 
 
-def newest_statements(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
-    """The rows of each statement's latest fetch, from the first provider that answered it."""
+def newest_statements(
+    sheets: DataFrame, providers: Sequence[str] = PROVIDERS, among: DataFrame | None = None
+) -> DataFrame:
+    """The rows of each statement's latest fetch, from the first provider that answered it;
+    optionally only for the statements in ``among``."""
     preference = F.array_position(F.lit(list(reversed(providers))), F.col("backend"))
-    chosen = rows_of_latest(sheets, STATEMENT, ["retrieved_at", preference.alias("preference")])
-    return chosen.where(F.col("backend").isin(*providers))
+    order = ["retrieved_at", preference.alias("preference")]
+    return rows_of_latest(sheets, STATEMENT, order, among).where(F.col("backend").isin(*providers))
 
 
 def within_lookback(
@@ -50,9 +53,9 @@ def with_provenance(sheets: DataFrame, source_url: str | None = None) -> DataFra
     )
 
 
-def newest_documents(answers: DataFrame) -> DataFrame:
+def newest_documents(answers: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows of each ticker's last document; an id ends in the fetch time, so ids sort by it."""
-    return rows_of_latest(answers, ["ticker"], ["document_id"])
+    return rows_of_latest(answers, ["ticker"], ["document_id"], tickers)
 
 
 def recent_prices(prices: DataFrame, as_of: date, years: int = DEFAULT_PRICE_YEARS) -> DataFrame:

@@ -91,8 +91,8 @@ def collect_statements(
 
     def land(tasks: DataFrame) -> DataFrame:
         wanted = tasks.withColumnRenamed("dataset", "statement_type")
-        offered = recent.join(wanted, list(answers.STATEMENT), "left_semi")
-        rows = answers.with_provenance(answers.newest_statements(offered, providers), source_url)
+        newest = answers.newest_statements(recent, providers, among=wanted)
+        rows = answers.with_provenance(newest, source_url)
         documents = _land(rows, folder, [*answers.STATEMENT, "backend"], STATEMENT_FOLDERS)
         return documents.withColumnRenamed("statement_type", "dataset")
 
@@ -119,7 +119,7 @@ def collect_corporate(
     require_among("dataset", CORPORATE_DATASETS, *datasets)
 
     def land(dataset: str, tasks: DataFrame) -> DataFrame:
-        rows = answers.newest_documents(read_answers(dataset).join(tasks, "ticker", "left_semi"))
+        rows = answers.newest_documents(read_answers(dataset), tasks)
         if dataset == "price_history":
             rows = answers.recent_prices(rows, as_of, price_years)
         rows = rows.withColumn("dataset", F.lit(dataset))

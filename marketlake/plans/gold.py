@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,24 +65,32 @@ def first_overviews(corporate: DataFrame) -> DataFrame:
     return earliest_per_key(mapped, ["ticker"], ["row_id"]).drop("row_id")
 
 
-def build_dimensions(corporate: DataFrame, lake: Lake) -> dict[str, Stored]:
-    """Replace the company, officer and shareholder dimensions from the corporate master."""
+def own_columns(corporate: DataFrame, dataset: str, has_copies: bool = False) -> DataFrame:
+    """One dataset's rows without the columns that are null in all of them."""
+    rows = drop_empty_columns(dataset_slice(corporate, dataset))
+    return rows.distinct() if has_copies else rows
+
+
+def build_dimensions(
+    corporate: DataFrame, lake: Lake, has_copies: bool = False
+) -> dict[str, Stored]:
+    """Replace the company, officer and shareholder dimensions from the corporate master.
+
+    ``has_copies`` is for rows that have not been through the silver job, which removes copies.
+    """
 
     def rows(dataset: str) -> DataFrame:
         if dataset == "overview":
             return first_overviews(corporate)
-        return drop_empty_columns(dataset_slice(corporate, dataset))
+        return own_columns(corporate, dataset, has_copies)
 
     return _replace(corporate.sparkSession, ["overview", "officers", "shareholders"], rows, lake)
 
 
-def build_facts(corporate: DataFrame, lake: Lake) -> dict[str, Stored]:
-    """Replace the daily price and ratio series fact tables from the corporate master."""
+def build_facts(corporate: DataFrame, lake: Lake, has_copies: bool = False) -> dict[str, Stored]:
+    """Replace the daily price and ratio series facts, in the way of ``build_dimensions``."""
     typed = corporate.withColumn("volume", column_or_null(corporate, ["volume"], "double"))
-
-    def rows(dataset: str) -> DataFrame:
-        return drop_empty_columns(dataset_slice(typed, dataset))
-
+    rows = partial(own_columns, typed, has_copies=has_copies)
     return _replace(corporate.sparkSession, ["price_history", "ratio_summary"], rows, lake)
 
 

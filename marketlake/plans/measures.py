@@ -34,7 +34,7 @@ NULL_POLICIES = ("keep", "zero")
 
 @dataclass(frozen=True)
 class MeasureRule:
-    """A line gives a measure if its lower-cased label has the phrase or its id is among the codes."""
+    """A line gives a measure if its lower-cased label has the phrase or its id is a code here."""
 
     phrase: str
     codes: Sequence[str]

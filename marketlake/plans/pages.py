@@ -25,7 +25,7 @@ _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 @dataclass(frozen=True)
 class PageReport:
-    """The fact table after the append, and the pages that gave no row, each with its ``failure``."""
+    """The fact table after the append, and each page that gave no row with its ``failure``."""
 
     facts: Stored
     failed_pages: DataFrame

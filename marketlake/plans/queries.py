@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.operators.columns import conform
+from marketlake.operators.union import tagged_union
 from marketlake.plans import (
     collection,
     gold,
@@ -225,14 +226,15 @@ def gold_ratios_incremental_refresh(spark: SparkSession, folder: str) -> DataFra
 
 def gold_dimensions_build(spark: SparkSession, folder: str) -> DataFrame:
     """The stored company dimension, written beside the officer and shareholder dimensions."""
-    corporate = _corporate_master(spark, folder, "overview", "officers", "shareholders")
-    return gold.build_dimensions(corporate, Lake.scratch(spark))["dim_company"].rows
+    corporate = _corporate_shares(spark, folder, "overview", "officers", "shareholders")
+    dimensions = gold.build_dimensions(corporate, Lake.scratch(spark), has_copies=True)
+    return dimensions["dim_company"].rows
 
 
 def gold_facts_build(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily price facts, written beside the ratio series facts."""
-    corporate = _corporate_master(spark, folder, "price_history", "ratio_summary")
-    prices = gold.build_facts(corporate, Lake.scratch(spark))["fact_daily_prices"]
+    corporate = _corporate_shares(spark, folder, "price_history", "ratio_summary")
+    prices = gold.build_facts(corporate, Lake.scratch(spark), has_copies=True)["fact_daily_prices"]
     layout = """
         row_id bigint, ticker string, time timestamp, open double, high double, low double,
         close double, volume double, retrieved_at timestamp, document_id string"""
@@ -247,6 +249,6 @@ def corporate_warehouse_sync(spark: SparkSession, folder: str) -> DataFrame:
     return report.companies.rows
 
 
-def _corporate_master(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
+def _corporate_shares(spark: SparkSession, folder: str, *datasets: str) -> DataFrame:
     tables = {name: read_as_delivered(spark, folder, CORPORATE_TABLES[name]) for name in datasets}
-    return silver.corporate_master(tables)
+    return silver.shares_only(tagged_union(tables, "dataset"))

@@ -12,11 +12,11 @@ from marketlake.concurrency import run_each
 from marketlake.functions.literals import literal_table, quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
-from marketlake.operators.union import tagged_union, union_by_name
+from marketlake.operators.union import union_by_name
 from marketlake.plans.answers import within_lookback
 from marketlake.sources.bronze import scan_tree
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, replace_table
+from marketlake.sources.parquet import Stored, replace_table, replace_united
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +49,14 @@ def shares_only(rows: DataFrame) -> DataFrame:
     return rows.where(F.length("ticker") <= MAX_SHARE_TICKER_LENGTH)
 
 
-def corporate_master(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """The distinct share rows of the datasets, united by column name and tagged by ``dataset``.
-
-    Each dataset is deduplicated while it is still narrow, and a filter on the tag reads only the
-    dataset it names.
-    """
-    cleaned = {name: nan_to_null(shares_only(rows)).distinct() for name, rows in datasets.items()}
-    return tagged_union(cleaned, "dataset")
+def distinct_shares(rows: DataFrame) -> DataFrame:
+    """The rows of shares, without copies and with null for every missing number."""
+    return nan_to_null(shares_only(rows)).distinct()
 
 
 def financials_master(sheets: DataFrame) -> DataFrame:
     """The distinct share rows of wide statements, with 0 for every missing amount."""
-    distinct = nan_to_null(shares_only(sheets)).distinct()
-    return distinct.fillna(0, [quoted(name) for name in period_columns(sheets.columns)])
+    return distinct_shares(sheets).fillna(0, list(map(quoted, period_columns(sheets.columns))))
 
 
 def line_items(sheets: DataFrame, as_of: date, years: int = DEFAULT_LOOKBACK_YEARS) -> DataFrame:
@@ -93,20 +87,26 @@ def line_items(sheets: DataFrame, as_of: date, years: int = DEFAULT_LOOKBACK_YEA
 def build_corporate_master(
     spark: SparkSession, folders: Mapping[str, str], lake: Lake
 ) -> SilverReport:
-    """Replace the corporate master from the bronze folder of each dataset."""
-    return _build(spark, folders, corporate_master, lake.silver(CORPORATE_MASTER), ["dataset"])
+    """Replace the corporate master from the bronze folder of each dataset. It has the columns of
+    all datasets, and is partitioned by the ``dataset`` that a row came from."""
+
+    def write(tables: Mapping[str, DataFrame]) -> Stored:
+        cleaned = {dataset: distinct_shares(rows) for dataset, rows in tables.items()}
+        return replace_united(cleaned, lake.silver(CORPORATE_MASTER), "dataset")
+
+    return _build(spark, folders, write)
 
 
 def build_financials_master(
     spark: SparkSession, folders: Sequence[str], lake: Lake
 ) -> SilverReport:
     """Replace the wide statement master from all files under the bronze folders."""
-    return _build(
-        spark,
-        {folder: folder for folder in folders},
-        lambda tables: financials_master(union_by_name(tables.values())),
-        lake.silver(FINANCIALS_MASTER),
-    )
+
+    def write(tables: Mapping[str, DataFrame]) -> Stored:
+        master = financials_master(union_by_name(tables.values()))
+        return replace_table(master, lake.silver(FINANCIALS_MASTER))
+
+    return _build(spark, {folder: folder for folder in folders}, write)
 
 
 def build_line_items(
@@ -120,23 +120,24 @@ def build_line_items(
 
 def consolidate_tree(spark: SparkSession, folder: str, lake: Lake, table: str) -> SilverReport:
     """Replace a silver table with all readable files of a bronze tree, rows unchanged."""
-    return _build(spark, {table: folder}, lambda tables: tables[table], lake.silver(table))
+    target = lake.silver(table)
+    return _build(spark, {table: folder}, lambda tables: replace_table(tables[table], target))
 
 
 def _build(
     spark: SparkSession,
     folders: Mapping[str, str],
-    unite: Callable[[Mapping[str, DataFrame]], DataFrame],
-    target: str,
-    partition_by: Sequence[str] = (),
+    write: Callable[[Mapping[str, DataFrame]], Stored],
 ) -> SilverReport:
+    """Scan the named folders and hand their tables to ``write``, unless there is no row at all."""
     scans = run_each(spark, lambda name: scan_tree(spark, folders[name]), folders)
     unreadable = [file for scan in scans.values() for file in scan.unreadable]
     tables = {name: scan.rows for name, scan in scans.items() if scan.rows is not None}
-    rows_read = union_by_name(table.select() for table in tables.values()).count() if tables else 0
+    bronze = union_by_name(tables.values()) if tables else None
+    rows_read = 0 if bronze is None else bronze.count()
     if not rows_read:
-        log.warning("no bronze rows under %s; %s is left as it is", list(folders.values()), target)
-        return SilverReport(unite(tables) if tables else None, 0, 0, unreadable)
-    stored = replace_table(unite(tables), target, partition_by)
-    log.info("read %d bronze rows and wrote %d to %s", rows_read, stored.written, target)
+        log.warning("no bronze rows under %s; nothing is written", ", ".join(folders.values()))
+        return SilverReport(bronze, 0, 0, unreadable)
+    stored = write(tables)
+    log.info("read %d bronze rows and wrote %d to %s", rows_read, stored.written, stored.location)
     return SilverReport(stored.rows, rows_read, stored.written, unreadable)

@@ -229,7 +229,8 @@ FROM (SELECT DISTINCT * FROM fetch_manifest) GROUP BY ALL"""
 
 STATEMENT_COLLECTION_RUN_SQL = f"""
 WITH {_TICKERS}, {_CHOSEN_SHEETS},
-done AS (SELECT DISTINCT ticker, dataset, period, true done FROM fetch_manifest WHERE status = 'ok'),
+done AS (
+    SELECT DISTINCT ticker, dataset, period, true AS done FROM fetch_manifest WHERE status = 'ok'),
 documents AS (
     SELECT ticker, statement_type AS dataset, period, backend, count(DISTINCT row_id) AS n,
         concat_ws('_', ticker, statement_type, period,
@@ -292,7 +293,8 @@ SELECT {REPORT_COLUMNS}, {RATIO_COLUMNS} FROM ({reports_of("lines")})"""
 GOLD_RATIOS_NULL_KEPT_SQL = f"WITH {REPORTS} SELECT {REPORT_COLUMNS}, {RATIO_COLUMNS} FROM reports"
 
 GOLD_RATIOS_ZERO_FILLED_SQL = f"""
-SELECT ticker, period, report_period, coalesce(COLUMNS(* EXCLUDE (ticker, period, report_period)), 0)
+SELECT ticker, period, report_period,
+    coalesce(COLUMNS(* EXCLUDE (ticker, period, report_period)), 0)
 FROM ({GOLD_RATIOS_NULL_KEPT_SQL}) WHERE net_revenue != 0 OR total_assets != 0"""
 
 GOLD_RATIOS_INCREMENTAL_REFRESH_SQL = f"""

@@ -47,7 +47,7 @@ def map_accounts(
     """One row per raw label with its best ``account``, the ``confidence`` and ``method`` of the
     match, a ``decision`` (``accepted``, ``review`` or ``unmapped``) and its number of ``lines``.
 
-    All spellings of a label are judged together. Only distinct labels are compared with the rules,
+    All spellings of a label are mapped together. Only distinct labels are compared with the rules,
     so the cost beyond one scan does not depend on the number of lines.
     """
     require_between("accept_from", accept_from, 0, 1)

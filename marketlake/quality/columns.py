@@ -42,8 +42,17 @@ def null_profile(table: DataFrame) -> DataFrame:
 
 
 def filled_columns(table: DataFrame) -> DataFrame:
-    """The columns that hold any value, renumbered from 1, with their number of ``filled_rows``."""
-    counts = _column_figures(table, table.columns, {"filled_rows": "count({})"})
+    """The columns that hold any value, renumbered from 1, with their number of ``filled_rows``.
+
+    Copies count once. To find them, only each row's id and pattern of nulls is shuffled.
+    """
+    marks = ", ".join(f"if({quoted(name)} IS NULL, '0', '1')" for name in table.columns)
+    patterns = table.groupBy(F.expr(f"concat({marks}) AS pattern")).agg(
+        F.count_distinct("row_id").alias("n")
+    )
+    filled = (f"n * int(substr(pattern, {place + 1}, 1))" for place in range(len(table.columns)))
+    per_pattern = patterns.selectExpr(*filled).toDF(*table.columns)
+    counts = _column_figures(per_pattern, table.columns, {"filled_rows": "sum({})"})
     kept = F.posexplode(F.expr("filter(figures, figure -> figure.filled_rows > 0)"))
     return counts.select(kept.alias("index", "figure")).selectExpr(
         "figure.about.column_name", "index + 1 AS ordinal", "figure.filled_rows"

@@ -87,8 +87,7 @@ def gold_kept_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that each gold table keeps once its all-null columns are dropped."""
 
     def kept(table: str) -> DataFrame:
-        rows = shares_only(read_as_delivered(spark, folder, table)).distinct()
-        return columns.filled_columns(rows)
+        return columns.filled_columns(shares_only(read_as_delivered(spark, folder, table)))
 
     tables = [table for dataset, table in CORPORATE_TABLES.items() if dataset != "overview"]
     return tagged_union(run_each(spark, kept, tables), "table_name")

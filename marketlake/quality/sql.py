@@ -107,12 +107,14 @@ SELECT table_name, column_name,
 FROM ({_column_counts(_FACT_TABLES, "SELECT DISTINCT * FROM {} WHERE length(ticker) <= 3")})
 WHERE filled > 0"""
 
-RATIO_COLUMN_HEALTH_SQL = """
-SELECT column_name, count(*) AS total_rows, count(*) FILTER (value != 0) AS valid_rows,
-    count(DISTINCT ticker) FILTER (value != 0) AS valid_tickers
-FROM (SELECT DISTINCT * FROM ratio_summaries)
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('gross|margin')))
-GROUP BY column_name"""
+RATIO_COLUMN_HEALTH_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(DISTINCT row_id) AS total_rows,
+        count(DISTINCT row_id) FILTER ({name} != 0) AS valid_rows,
+        count(DISTINCT ticker) FILTER ({name} != 0) AS valid_tickers
+    FROM ratio_summaries"""
+    for name in ("gross_margin", "ebit_margin", "after_tax_profit_margin", "net_interest_margin")
+)
 
 # Documents with the same content number must have the same hash, and no others.
 DOCUMENT_CONTENTS_SQL = """

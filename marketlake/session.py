@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM's own case mapping treats Vietnamese alike, and matches labels a quarter faster.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

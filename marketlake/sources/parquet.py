@@ -1,15 +1,20 @@
 """Writing Parquet tables, counting the rows on the way so that no report needs a second scan."""
 
+import io
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlake.concurrency import run_each
 from marketlake.functions.literals import quoted
+from marketlake.operators.union import align_types, tagged_union
 from marketlake.sources import paths
 
 log = logging.getLogger(__name__)
@@ -35,6 +40,26 @@ def replace_table(
     return _write(rows, path, "overwrite", partition_by, totals, partitionOverwriteMode="static")
 
 
+def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stored:
+    """Create or replace a table with the ``tagged_union`` of others, partitioned by the tag.
+
+    Each partition stores only the columns that it has, since writing the others as nulls would
+    take several times as long. Parquet's summary file gives readers the schema of the whole.
+    """
+    united = tagged_union(tables, tag)
+    spark = united.sparkSession
+    parts = dict(zip(tables, align_types(table.drop(tag) for table in tables.values())))
+    replace_table(united.limit(0), path, [tag])
+    written = run_each(
+        spark, lambda name: append_table(parts[name], paths.join(path, f"{tag}={name}")), parts
+    )
+    summary = io.BytesIO()
+    pq.write_table(to_arrow_schema(united.drop(tag).schema).empty_table(), summary)
+    paths.write_bytes(spark, paths.join(path, "_common_metadata"), summary.getvalue())
+    totals = {"rows": sum(part.written for part in written.values())}
+    return Stored(path, spark.read.schema(united.schema).parquet(path), totals)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Stored:
     """Replace the partitions that occur in ``rows`` and keep all others."""
     return _write(rows, path, "overwrite", partition_by, {}, partitionOverwriteMode="dynamic")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -56,12 +57,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file, such as a report or a marker."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a short file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

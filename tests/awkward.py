@@ -44,7 +44,7 @@ TRADING_DAYS = [
     datetime(2026, 9, 1, tzinfo=timezone.utc),
 ]
 NO_VALUE = [None, "", " \t\xa0", "nan", " NaN\n", "<NA>", "None", "null", "N/A"]
-TEXTS = [*NO_VALUE, "Một", " Hai, \"ba\"\r\nbốn　", "a\\b"]
+TEXTS = [*NO_VALUE, "Một", " Hai, \"ba\"\r\nbốn\u3000", "a\\b"]
 AMOUNTS = [None, 0.0, -4e6, 1.0, 8.0, 1.005, 200.0, -2.5e9, 1.25e8, 1e10, 3e10, 1.234567891e15]
 FRACTIONS = [None, 0.0, 1.0, -1.0, 0.1, 0.15, 0.12345, 0.00125, -0.00001, 1.005, 2.0, 3.5, 34.0]
 STATEMENT_TYPES = ["balance_sheet", "income_statement", "cash_flow", "ratio", "BS_and_IS", ""]
@@ -155,7 +155,11 @@ TABLES = {
     ),
     "price_history": (
         400,
-        {"time": [None, *TRADING_DAYS], "open": [None], "close": [None, None, 0.0, 10.0, 12.5, 9.1]},
+        {
+            "time": [None, *TRADING_DAYS],
+            "open": [None],
+            "close": [None, None, 0.0, 10.0, 12.5, 9.1],
+        },
     ),
     "metric_pages": (20, {"url": ["u"], "http_status": [200, 404], "html": [None, "", "<tr id"]}),
     "fetch_manifest": (
@@ -207,7 +211,8 @@ def _row(name, row_id, choices, chance):
         if name != "fetch_manifest":
             dataset = next(dataset for dataset in DATASETS if dataset[:5] in name)
             row |= {"dataset": dataset, "source_name": "feed", "source_url": "https://feed.example"}
-        row["document_id"] = f"{row['ticker']}_{row['dataset']}_{chance.choice(MOMENTS):%Y%m%d%H%M%S}"
+        fetched = chance.choice(MOMENTS)
+        row["document_id"] = f"{row['ticker']}_{row['dataset']}_{fetched:%Y%m%d%H%M%S}"
     if name == "company_overviews" and chance.random() < 0.7:
         row["organ_name_vci"] = f"Công ty {row['ticker']} "
     if name == "company_shareholders" and chance.random() < 0.9:

@@ -11,8 +11,8 @@ from tests.support import assert_same_table, moment, rows_of, table, values_of
 
 
 def test_ratio_columns_get_canonical_names_whatever_they_were_called(spark):
-    series = ratios.canonical_series(spark.sql("SELECT 'A' ` Mã CK`, 0.1D ROE, 9D roe, 2D debtEquity"))
-    assert series.first().asDict() == {
+    delivered = spark.sql("SELECT 'A' AS ` Mã CK`, 0.1D AS ROE, 9D AS roe, 2D AS debtEquity")
+    assert ratios.canonical_series(delivered).first().asDict() == {
         "ticker": "A",
         "report_period": "Q/Y",
         "roe_pct": 0.1,
@@ -58,7 +58,9 @@ def test_only_profitable_companies_have_a_cash_flow_value(spark):
     assert values_of(valued, "intrinsic_value") == [None, None, pytest.approx(1140.6834764)]
 
 
-@pytest.mark.parametrize("unusual", [{"cost_of_capital": 0.07}, {"terminal_growth": 0.06}, {"years": 11}])
+@pytest.mark.parametrize(
+    "unusual", [{"cost_of_capital": 0.07}, {"terminal_growth": 0.06}, {"years": 11}]
+)
 def test_assumptions_outside_their_ranges_are_refused(unusual):
     with pytest.raises(ValueError, match=next(iter(unusual))):
         CashFlowModel(**unusual)
@@ -68,8 +70,8 @@ def test_the_distress_score_by_hand(spark):
     columns = ", ".join(f"{name} double" for name in (*valuation.DISTRESS_MEASURES, "market_cap"))
     reports = table(spark, columns, (150, 8, 100, 50, 40, 20, 10, 1e11), ())
     expected = 1.2 * 0.2 + 1.4 * 0.1 + 3.3 * 0.1 + 0.6 * 2 + 1.5
-    scored = valuation.with_distress_score(reports)
-    assert rows_of(scored, "z_score", "zone") == [(0, "distress"), (pytest.approx(expected), "safe")]
+    scored = rows_of(valuation.with_distress_score(reports), "z_score", "zone")
+    assert scored == [(0, "distress"), (pytest.approx(expected), "safe")]
     unscaled = valuation.with_distress_score(reports, market_cap_in_billions=False)
     assert values_of(unscaled, "z_score")[1] == pytest.approx(0.6 * 1e11 / 50)
 
@@ -83,11 +85,13 @@ def test_companies_are_placed_by_dictionary_order(spark, delivery):
 
 
 def test_marker_offsets_are_even_independent_and_repeatable(spark):
-    town = spark.range(6000).selectExpr("string(id) ticker", "'X' region", "0D lat", "0D lon", "14 zoom")
-    markers = rows_of(geography.map_markers(town), "ticker", "map_lat", "map_lon")
-    assert rows_of(geography.map_markers(town.repartition(3)), "ticker", "map_lat", "map_lon") == markers
-    _, lats, lons = zip(*markers)
-    assert statistics.quantiles(lats, n=6) == pytest.approx([-0.02, -0.01, 0, 0.01, 0.02], abs=0.002)
+    columns = "ticker string, region string, lat double, lon double, zoom int"
+    town = table(spark, columns, *((str(n), "X", 0, 0, 14) for n in range(6000)))
+    markers = rows_of(geography.map_markers(town))
+    assert rows_of(geography.map_markers(town.repartition(3))) == markers
+    *_, lats, lons = zip(*markers)
+    sextiles = statistics.quantiles(lats, n=6)
+    assert sextiles == pytest.approx([-0.02, -0.01, 0, 0.01, 0.02], abs=0.002)
     assert abs(statistics.correlation(lats, lons)) < 0.05
 
 

@@ -57,7 +57,8 @@ def test_the_first_provider_and_the_lookback_are_choices(spark, lake):
 
 
 @pytest.mark.parametrize(
-    ("cell", "good", "bad"), [("double", float("nan"), float("inf")), ("string", "1.5", "error 500")]
+    ("cell", "good", "bad"),
+    [("double", float("nan"), float("inf")), ("string", "1.5", "error 500")],
 )
 def test_a_failed_document_is_logged_and_tried_again_next_time(spark, lake, cell, good, bad):
     rows = [("AAA", "KBS", 1, good), ("BBB", "KBS", 1, good), ("BBB", "KBS", 1, bad)]

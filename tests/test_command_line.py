@@ -25,7 +25,7 @@ def test_a_bad_parameter_gives_a_message_and_a_failure_status(spark, small_marke
     assert "years must be from 3 to 10" in caplog.text
 
 
-def test_the_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market, lake, tmp_path):
+def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market, lake, tmp_path):
     data, report = small_market.folder, tmp_path / "diagnosis.txt"
     staging, published = (f"test_{uuid.uuid4().hex}" for _ in range(2))
     for command in [

@@ -28,7 +28,7 @@ def evaluate(spark):
 def test_trimming_removes_exactly_the_unicode_white_space(evaluate):
     spaces = [chr(c) for c in range(sys.maxunicode) if chr(c).isspace() and not 0x1C <= c <= 0x1F]
     assert evaluate(text.trimmed, [f"{s}a b{s}{s}" for s in spaces]) == ["a b"] * len(spaces)
-    assert evaluate(text.trimmed, ["​a", None]) == ["​a", None]
+    assert evaluate(text.trimmed, ["\u200ba", None]) == ["\u200ba", None]
 
 
 def test_texts_that_mean_no_value_become_the_default(evaluate):
@@ -133,9 +133,10 @@ NOTHING = (None, None, None, None)
 ANALYST_VIEWS = {
     "{}": (True, *NOTHING),
     "{'rating': 'BUY', 'targetPrice': 12, 'upgraded': False,}": (True, 12.0, "BUY", False, None),
-    "{'targetPrice': -1.5e3, 'note': \"It's None {x}\"}": (True, -1500, None, None, "It's None {x}"),
+    "{'targetPrice': -1.5e3}": (True, -1500, None, None, None),
+    "{'note': \"It's None {x}\"}": (True, None, None, None, "It's None {x}"),
     r"{'note': 'a\'b\n\x41ổ\d'}": (True, None, None, None, "a'b\nAổ\\d"),
-    r"{'note': '😀 \ud83d'}": (True, None, None, None, "😀 �"),
+    r"{'note': '\ud83d\ude00 \ud83d'}": (True, None, None, None, "😀 \ufffd"),
     "{'old': {'rating': 'SELL'}, 'tags': [1, None], 'rating': None}": (True, *NOTHING),
     "{'targetPrice': True, 'rating': 5, 'upgraded': 1, 'note': []}": (True, *NOTHING),
     "{'rating': 'A', 'rating': 'B'}\n ": (True, None, "B", None, None),

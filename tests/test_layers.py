@@ -33,8 +33,9 @@ def test_the_financials_master_is_clean_and_skips_unreadable_files(spark, lake):
     new.write.parquet(lake.bronze("quarter", "later"))
     # Deliberately corrupt, made up for the test.
     Path(lake.bronze("year", "broken.parquet")).write_text("no footer")
+    folders = [lake.bronze("year"), lake.bronze("quarter")]
 
-    report = silver.build_financials_master(spark, [lake.bronze("year"), lake.bronze("quarter")], lake)
+    report = silver.build_financials_master(spark, folders, lake)
 
     assert rows_of(report.master()) == [("AAA", None, 0, 0), ("BBB", None, 0, 1)]
     assert (report.rows_read, report.rows_written, len(report.unreadable)) == (4, 2, 1)
@@ -48,9 +49,12 @@ def test_without_input_no_master_is_written(spark, lake, caplog):
 
 
 def test_gold_tables_keep_only_their_own_columns_of_the_stored_master(spark, lake, small_market):
-    master = silver.build_corporate_master(spark, corporate_paths(small_market.folder), lake).master()
-    views = small_market.sql("SELECT prev_insight_vci FROM company_overviews WHERE length(ticker) < 4")
-    assert set(rows_of(master, "prev_insight_vci")) == set(rows_of(views))
+    spark.range(1).write.parquet(lake.silver(silver.CORPORATE_MASTER) + "/dataset=stale")
+    report = silver.build_corporate_master(spark, corporate_paths(small_market.folder), lake)
+    master = spark.read.parquet(lake.silver(silver.CORPORATE_MASTER))
+    assert (master.dtypes, master.count()) == (report.master().dtypes, report.rows_written)
+    views = small_market.sql("FROM company_overviews WHERE length(ticker) < 4")
+    assert set(rows_of(master, "prev_insight_vci")) == set(rows_of(views, "prev_insight_vci"))
     assert dict(master.dtypes)["retrieved_at"] == "string"
 
     tables = gold.build_dimensions(master, lake) | gold.build_facts(master, lake)
@@ -100,7 +104,8 @@ def test_ratio_tables_are_exported_and_reported(spark, lake, small_market):
 
 
 def test_equal_codes_of_different_statements_compete_unless_narrowed(spark):
-    codes = lines(spark, ("A", "income", "10", 8.0), ("A", "income", "60", 1.0), ("A", "cash", "60", 4.0))
+    income = [("A", "income", "10", 8.0), ("A", "income", "60", 1.0)]
+    codes = lines(spark, *income, ("A", "cash", "60", 4.0))
     assert values_of(financial_ratios(codes, RULES), "net_margin_pct") == [50]
     narrowed = financial_ratios(codes, RULES, statement_types=["income"])
     assert values_of(narrowed, "net_margin_pct") == [12.5]
@@ -127,8 +132,8 @@ def test_a_refresh_writes_only_changes_and_remembers_fragments(spark, lake):
 
 def test_the_dimension_prefers_the_registry_name_and_tolerates_absent_columns(spark):
     columns = "row_id int, ticker string, organ_name_kbs string, organ_name_vci string"
-    sparse = table(spark, columns, (1, "A", "Registry", "Market"), (2, "B", None, "Market"), (3, "C"))
-    dimension = overviews.company_dimension(sparse)
+    sparse = [(1, "A", "Registry", "Market"), (2, "B", None, "Market"), (3, "C")]
+    dimension = overviews.company_dimension(table(spark, columns, *sparse))
     assert rows_of(dimension, "ticker", "company_name", "market_cap", "phone", "retrieved_at") == [
         ("A", "Registry", 0, None, None),
         ("B", "Market", 0, None, None),

@@ -22,7 +22,8 @@ def versions(spark):
 
 
 def test_the_latest_row_is_taken_whole_and_ties_go_by_value(versions):
-    assert rows_of(latest_per_key(versions, ["key"], ["version"])) == [("a", 2, None), ("b", 1, "y")]
+    latest = latest_per_key(versions, ["key"], ["version"])
+    assert rows_of(latest) == [("a", 2, None), ("b", 1, "y")]
 
 
 def test_a_null_order_is_the_earliest(versions):
@@ -52,6 +53,11 @@ def test_only_columns_that_are_null_throughout_are_dropped(spark):
     assert columns.drop_empty_columns(frame.limit(0)).columns == frame.columns
 
 
+def test_a_single_late_value_keeps_its_column(spark):
+    frame = spark.range(50_000, numPartitions=1).selectExpr("if(id = 49999, 1, NULL) AS late")
+    assert columns.drop_empty_columns(frame).columns == ["late"]
+
+
 def test_conflicting_types_become_text_and_nulls_stay_null(spark):
     united = union_by_name(
         [
@@ -61,7 +67,7 @@ def test_conflicting_types_become_text_and_nulls_stay_null(spark):
         ]
     )
     assert united.dtypes == [("x", "string"), ("only", "double")]
-    assert values_of(united, "x") == [None, "2019", "2026-06-01T00:00:00.000000+00:00", '["a"]']
+    assert values_of(united, "x") == [None, "2019", "2026-06-01T00:00:00+00:00", '["a"]']
 
 
 def test_rows_are_tagged_with_their_table(spark):

@@ -58,7 +58,8 @@ def random_page(chance):
     decoy = "<tr id=x><td>EPS</td><td>666</td></tr>"
     noise = ["", "", "\n", f"<!-- {decoy} <script> -->", f"<SCRIPT a='>'>'{decoy}'</Script >"]
     noise += ["<br/>", f'<a title="{decoy}"></a>', "<track id=1>"]
-    rows = ["<tr id=a>", "<TR\nclass='x' ID = \"1\">", "<tr id>", '<tr a=">"id="">', "<tr b=' id=1'>"]
+    rows = ["<tr id=a>", "<TR\nclass='x' ID = \"1\">", "<tr id>", '<tr a=">"id="">']
+    rows += ["<tr b=' id=1'>"]
     rows += ["<tr>", "<tr data-id=1>", "<tr idx=1>", "<tr class=id>", "<tr a=it's id=2>"]
     cells = ["<td>", "<TD title='a > b'>", "<td id=c colspan=2>", "<th>EPS</th><td >"]
     labels = ["EPS", "eps", "P&#47;E", "P&sol;B", "<b>BV</b>PS", "P/E by EPS", "1 < P/B", "other"]
@@ -109,7 +110,8 @@ def test_a_figure_at_the_end_of_a_long_or_broken_page_is_found(spark):
 def test_figures_are_appended_once_and_failures_are_reported(spark, lake, caplog):
     good, bad = (f"<tr id=1><td>P/E</td><td>{value}</td></tr>" for value in ("7", "NaN"))
     append_page_metrics(pages_of(spark, good), lake)
-    later = pages_of(spark, good, good, bad, None).union(pages_of(spark, good, first_id=4, status=503))
+    unavailable = pages_of(spark, good, first_id=4, status=503)
+    later = pages_of(spark, good, good, bad, None).union(unavailable)
 
     report = append_page_metrics(later, lake)
 

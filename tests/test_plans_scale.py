@@ -34,7 +34,7 @@ def test_analyst_queries_need_no_cross_join_and_no_python_per_row(spark, small_m
 
 def test_ratios_take_one_scan_and_one_shuffle(spark, small_market):
     plan = final_plan(financial_ratios(*lines_and_rules(spark, small_market.folder)))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "HashAggregate")] == [1, 1, 2]
 
 
 def test_a_lookup_pushes_its_ticker_and_period_into_the_scan(spark, small_market):

@@ -70,11 +70,13 @@ def test_the_diagnosis_warns_and_goes_on_past_an_unreadable_table(spark, tmp_pat
     ]
 
 
+DECOMPOSED = unicodedata.normalize("NFD", " Tổng  tài sản (hợp nhất)\xa0")
+
 # Labels with their code, and the account and decision that an accountant would want. The
 # misspellings are deliberate and made up for the test.
 LABELS = [
     ("15. DOANH THU THUẦN", "net_sales", "net_revenue", "accepted"),
-    (unicodedata.normalize("NFD", " Tổng  tài sản (hợp nhất)\xa0"), None, "total_assets", "accepted"),
+    (DECOMPOSED, None, "total_assets", "accepted"),
     ("IV. Hang ton kho", None, "inventory", "accepted"),
     ("1.2 Nợ ngắn hạn", "310", "current_liabilities", "accepted"),
     ("Tiền và tương đương tiền", "110", "cash_and_equivalents", "accepted"),
@@ -90,7 +92,7 @@ LABELS = [
 
 
 def test_labels_are_accepted_queued_or_left_unmapped(spark, small_market):
-    lines = table(spark, "item string, item_id string", *(label[:2] for label in LABELS), (None, "1"))
+    lines = table(spark, "item string, item_id string", *(row[:2] for row in LABELS), (None, "1"))
     mapping = accounts.map_accounts(lines, measure_rules(spark, small_market.folder))
     expected = sorted((item, account, decision) for item, _, account, decision in LABELS)
     assert rows_of(mapping, "item", "account", "decision") == expected

@@ -24,8 +24,9 @@ def id_of(basis):
 
 
 def test_the_id_comes_from_the_isin_or_else_from_the_listing(spark):
-    variants = [{"isin": " vn1"}, {"isin": "VN1", "ticker": "NEW"}, {"isin": "\t"}, {"ticker": "abc "}]
-    accepted = listings.accepted_records(records(spark, *variants, {"exchange": "UPCoM (HNX)"}))
+    variants = [{"isin": " vn1"}, {"isin": "VN1", "ticker": "NEW"}, {"isin": "\t"}]
+    variants += [{"ticker": "abc "}, {"exchange": "UPCoM (HNX)"}]
+    accepted = listings.accepted_records(records(spark, *variants))
     bases = ["VN1", "VN1", "ABC::HOSE", "ABC::HOSE", "ABC::HNX"]
     assert rows_of(accepted, "row_id", "company_id") == list(enumerate(map(id_of, bases)))
 

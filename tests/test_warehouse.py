@@ -56,8 +56,9 @@ def test_missing_and_unreadable_datasets_do_not_stop_the_sync(spark, warehouse,
     write_rows(spark, tmp_path / "bronze/overview", 3)
     # Deliberately corrupt, made up for the test.
     (tmp_path / "silver/officers.parquet").write_text("no footer")
+    datasets = ["overview", "officers", "shareholders"]
 
-    found = jobs.sync_first_found(str(tmp_path), warehouse, ["overview", "officers", "shareholders"])
+    found = jobs.sync_first_found(str(tmp_path), warehouse, datasets)
 
     assert rows_of(found) == [
         ("officers", "silver/officers.parquet", None),
