@@ -5,28 +5,44 @@ from pyspark.sql import functions as F
 
 from marketlake.analytics.ratios import latest_ratios
 
-ASSET_KINDS = (
-    "cash_and_equivalents",
-    "short_term_investments",
-    "receivables",
-    "inventory",
-    "fixed_assets",
-)
+# The known kinds of assets, with the share that each gets in a placeholder balance sheet.
+TYPICAL_ASSET_SHARES = {
+    "cash_and_equivalents": 0.15,
+    "short_term_investments": 0.10,
+    "receivables": 0.25,
+    "inventory": 0.20,
+    "fixed_assets": 0.22,
+}
+ASSET_KINDS = tuple(TYPICAL_ASSET_SHARES)
 FUNDING_MEASURES = ("total_equity", "total_liabilities")
 
 
-def asset_components(reports: DataFrame) -> DataFrame:
+def with_typical_assets(reports: DataFrame) -> DataFrame:
+    """Give reports that have no balance sheet a placeholder in proportion to their revenue, for
+    charts that must not stay empty. ``is_imputed`` marks them."""
+    base = F.expr("if(net_revenue = 0, 100, abs(net_revenue))")
+    missing = F.expr(f"total_assets <= 0 AND {' + '.join(ASSET_KINDS)} <= 0")
+    typical = {
+        name: F.when(missing, base * share).otherwise(F.col(name))
+        for name, share in {**TYPICAL_ASSET_SHARES, "total_assets": 1.0}.items()
+    }
+    return reports.fillna(0).withColumns({**typical, "is_imputed": missing})
+
+
+def asset_components(reports: DataFrame, impute: bool = False) -> DataFrame:
     """One row per kind of asset with a positive ``amount``, the rest of the total as ``other``,
-    and each one's ``share``. A company without a balance sheet has no rows."""
+    and each one's ``share``. A company without a balance sheet has rows only with ``impute``."""
+    filled = with_typical_assets(reports) if impute else reports.fillna(0)
+    flags = ["is_imputed"] if impute else []
     components = [*ASSET_KINDS, "other"]
     shown = " + ".join(f"greatest({name}, 0)" for name in components)
     return (
-        reports.fillna(0)
-        .withColumn("other", F.expr(f"total_assets - ({' + '.join(ASSET_KINDS)})"))
+        filled.withColumn("other", F.expr(f"total_assets - ({' + '.join(ASSET_KINDS)})"))
         .withColumn("shown", F.expr(shown))
-        .unpivot(["ticker", "report_period", "shown"], components, "component", "amount")
+        .unpivot(["ticker", "report_period", "shown", *flags], components, "component", "amount")
         .where("amount > 0")
-        .selectExpr("ticker", "component", "report_period", "amount", "amount / shown AS share")
+        .withColumn("share", F.expr("amount / shown"))
+        .select("ticker", "component", "report_period", "amount", "share", *flags)
     )
 
 

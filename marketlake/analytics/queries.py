@@ -91,10 +91,10 @@ def altman_z_score(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("ticker", "report_period", "z_score", "zone")
 
 
-def asset_structure(spark: SparkSession, folder: str) -> DataFrame:
+def asset_structure(spark: SparkSession, folder: str, *, impute: bool = False) -> DataFrame:
     """Each company's latest assets, as five known kinds and the rest."""
     reports = latest_reports(*lines_and_rules(spark, folder), balance.ASSET_KINDS)
-    return balance.asset_components(reports)
+    return balance.asset_components(reports, impute)
 
 
 def capital_structure(spark: SparkSession, folder: str) -> DataFrame:

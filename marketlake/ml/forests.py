@@ -12,8 +12,9 @@ from marketlake.functions.literals import literal_table
 from marketlake.functions.numbers import as_percent
 from marketlake.ml import DEFAULT_SEED
 from marketlake.ml.estimators import ForestClassifier, ForestRegressor
-from marketlake.ml.features import EXAMPLE_KEY, FEATURES, training_table, with_feature_vector
+from marketlake.ml.features import EXAMPLE_KEY, FEATURES, training_vectors, with_feature_vector
 from marketlake.sources.parquet import empty_table
+from marketlake.sources.scratch import stage
 
 TREES = 100
 INCOME_DEPTH = 5
@@ -37,10 +38,9 @@ class IncomeForest:
 
 def fit_income_forest(examples: DataFrame, seed: int = DEFAULT_SEED) -> IncomeForest:
     """Fit a regression forest of ``net_income`` on the five features of all examples."""
-    training = training_table(examples, *EXAMPLE_KEY)
+    training = stage(examples, "examples")
     if training.written < MIN_INCOME_EXAMPLES:
         return IncomeForest(training.rows.limit(0).withColumn("prediction", F.lit(0.0)), None)
-    vectors = with_feature_vector(training.rows)
     model = ForestRegressor(
         labelCol="net_income",
         leafCol="leaves",
@@ -48,8 +48,8 @@ def fit_income_forest(examples: DataFrame, seed: int = DEFAULT_SEED) -> IncomeFo
         maxDepth=INCOME_DEPTH,
         featureSubsetStrategy="all",
         seed=seed,
-    ).fit(vectors)
-    return IncomeForest(model.transform(vectors), model)
+    ).fit(training_vectors(training, *EXAMPLE_KEY))
+    return IncomeForest(model.transform(with_feature_vector(training.rows)), model)
 
 
 def is_sound() -> Column:
@@ -61,14 +61,13 @@ def is_sound() -> Column:
 def soundness_importances(features: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each feature's share of a classification forest's decrease in Gini impurity, beside the
     numbers of ``examples`` and ``positives`` and the forest's ``accuracy`` on them."""
-    training = training_table(features.withColumn("label", is_sound().cast("double")), "ticker")
+    training = stage(features.withColumn("label", is_sound().cast("double")), "examples")
     if training.written < MIN_SOUNDNESS_EXAMPLES:
         return empty_table(
             features.sparkSession,
             "feature string, importance double, examples bigint, positives bigint, accuracy double",
         )
-    vectors = with_feature_vector(training.rows)
-    model = fit_soundness_forest(vectors, seed)
+    model = fit_soundness_forest(training_vectors(training, "ticker"), seed)
     importances = literal_table(
         (
             {"feature": feature, "importance": importance}
@@ -76,7 +75,7 @@ def soundness_importances(features: DataFrame, seed: int = DEFAULT_SEED) -> Data
         ),
         "feature string, importance double",
     )
-    fit = model.transform(vectors).selectExpr(
+    fit = model.transform(with_feature_vector(training.rows)).selectExpr(
         "count(*) AS examples",
         "count_if(label = 1) AS positives",
         "avg(int(prediction = label)) AS accuracy",

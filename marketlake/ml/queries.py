@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.analytics.ratios import canonical_series
+from marketlake.concurrency import run_together
 from marketlake.ml import (
     DEFAULT_SEED,
     anomalies,
@@ -15,6 +16,7 @@ from marketlake.ml import (
 )
 from marketlake.plans.inputs import lines_and_rules
 from marketlake.sources.raw import read_raw
+from marketlake.sources.scratch import stage
 
 
 def feature_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +57,21 @@ def anomaly_isolation(
     return anomalies.flag_anomalies(_points(spark, folder), share, seed)
 
 
+def company_landscape(
+    spark: SparkSession, folder: str, *, k: int = 3, share: float = 0.05, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The dashboard's scatter plot: each company's ratios, position, cluster and anomaly flag."""
+    latest = stage(_features(spark, folder), "features").rows
+    points = features.standardize(latest)
+    positions, groups, flags = run_together(
+        spark,
+        lambda: projection.project(points),
+        lambda: clusters.cluster_companies(points, k, seed),
+        lambda: anomalies.flag_anomalies(points, share, seed),
+    )
+    return latest.join(positions, "ticker").join(groups, "ticker").join(flags, "ticker")
+
+
 def net_income_forest(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """The net income of every company period, and what a forest predicts from its ratios."""
     predictions = _income_forest(spark, folder, seed).predictions

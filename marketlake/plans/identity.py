@@ -12,7 +12,10 @@ from marketlake.sources.scratch import stage
 
 
 def companies_with_several_tickers(history: DataFrame) -> DataFrame:
-    """Companies known under more than one ticker. A study keyed by ticker would lose their past."""
+    """Companies known under more than one ticker. A study keyed by ticker would lose their past.
+
+    Only distinct tickers are gathered, and they are the result; a company's records are not.
+    """
     pairs = history.select("company_id", "ticker").distinct()
     return (
         pairs.groupBy("company_id")

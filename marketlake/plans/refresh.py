@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.plans.measures import CORE_MEASURES, REPORT, Rules, pivot_measures, reported
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake
+from marketlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,10 @@ def refresh_measures(lines: DataFrame, rules: Rules, lake: Lake) -> int:
     table = _measures_table(lines.sparkSession, lake)
     reports = pivot_measures(lines, rules)
     if table.exists():
-        merged = _beside_stored(reports, table.read()).withColumns(
+        # Once its size is known, a small load filters the stored table instead of shuffling it.
+        loaded = stage(reports, "load").rows
+        touched = table.read().join(loaded, list(REPORT), "left_semi")
+        merged = _beside_stored(loaded, touched).withColumns(
             {name: F.greatest(name, f"stored.{name}") for name in CORE_MEASURES}
         )
         reports = merged.where(~F.struct(*CORE_MEASURES).eqNullSafe(F.col("stored"))).drop("stored")

@@ -88,7 +88,10 @@ def build_corporate_master(
     spark: SparkSession, folders: Mapping[str, str], lake: Lake
 ) -> SilverReport:
     """Replace the corporate master from the bronze folder of each dataset. It has the columns of
-    all datasets, and is partitioned by the ``dataset`` that a row came from."""
+    all datasets, and is partitioned by the ``dataset`` that a row came from.
+
+    Dictionary text stays text, whole or broken; ``overviews.analyst_insights`` reads it.
+    """
 
     def write(tables: Mapping[str, DataFrame]) -> Stored:
         cleaned = {dataset: distinct_shares(rows) for dataset, rows in tables.items()}

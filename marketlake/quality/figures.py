@@ -1,12 +1,19 @@
-"""Whether reported figures agree: between two sources, and between loads of one source."""
+"""Whether reported figures agree: within a report, between sources, and between loads."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import as_percent
+from marketlake.functions.numbers import LARGEST_VALUE_IN_BILLIONS, as_percent, rounded_ratio
 from marketlake.functions.periods import YEAR_SUFFIX
 from marketlake.operators.latest import FETCH_ORDER, latest_per_key
-from marketlake.plans.measures import Rules, period_measures
+from marketlake.plans.measures import (
+    CORE_MEASURES,
+    REPORT,
+    MeasureRule,
+    Rules,
+    period_measures,
+    pivot_measures,
+)
 
 FIGURE = ("ticker", "statement_type", "period", "report_period", "item_id")
 
@@ -55,3 +62,48 @@ def restatements(lines: DataFrame) -> DataFrame:
         )
         .where("earliest_value != latest_value")
     )
+
+
+def code_conflicts(lines: DataFrame, rules: Rules) -> DataFrame:
+    """The core measures whose ``used_value`` comes from a line that merely has a matching code,
+    although a line that is labelled as the measure states another, the ``labelled_value``.
+
+    Codes recur across statements: 60 is net income in one and opening cash in another.
+    """
+    measures = [name for name in CORE_MEASURES if name in rules]
+    by_label = {f"labelled_{name}": MeasureRule(rules[name].phrase, ()) for name in measures}
+    both = pivot_measures(lines, {**rules, **by_label}, [*measures, *by_label])
+    pairs = (
+        f"struct('{name}' AS measure, {name} AS used_value, labelled_{name} AS labelled_value)"
+        for name in measures
+    )
+    long = both.select(*REPORT, F.inline(F.array(*map(F.expr, pairs))))
+    return long.where("used_value != labelled_value")
+
+
+def unbalanced_reports(reports: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
+    """The reports in which assets are further than a tolerance from liabilities plus equity."""
+    sides = reports.select(*REPORT, "total_assets", "total_liabilities", "total_equity")
+    gap = F.expr("total_assets - (total_liabilities + total_equity)")
+    unbalanced = sides.where(F.abs(gap) > F.abs("total_assets") * tolerance_pct / 100)
+    return unbalanced.withColumn("gap_pct", rounded_ratio(gap, "total_assets", 100))
+
+
+def reporting_units(reports: DataFrame) -> DataFrame:
+    """Whether each company states its amounts in ``dong``, in ``billion`` or in a ``mixed`` way.
+
+    Statements do not say, and amounts in different units cannot be ranked or added. No listed
+    company has both revenue and assets of under a million dong, so such a report is in billions.
+    """
+    sized = reports.selectExpr("ticker", "greatest(abs(net_revenue), abs(total_assets)) AS size")
+    unit = F.expr("""CASE reports_in_billions WHEN 0 THEN 'dong' WHEN reports THEN 'billion'
+                     ELSE 'mixed' END""")
+    return (
+        sized.where("size > 0")
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("reports"),
+            F.count_if(F.col("size") <= LARGEST_VALUE_IN_BILLIONS).alias("reports_in_billions"),
+        )
+        .withColumn("unit", unit)
+    )

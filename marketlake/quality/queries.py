@@ -7,7 +7,7 @@ from marketlake.operators.latest import FETCH_ORDER
 from marketlake.operators.union import tagged_union
 from marketlake.plans.inputs import accepted_listings, lines_and_rules
 from marketlake.plans.listings import current_master, kept_per_run
-from marketlake.plans.measures import reported_measures
+from marketlake.plans.measures import pivot_measures, reported_measures
 from marketlake.plans.silver import shares_only
 from marketlake.quality import accounts, columns, coverage, figures, lineage, universe
 from marketlake.sources.lake import Lake
@@ -121,6 +121,24 @@ def restated_line_items(spark: SparkSession, folder: str) -> DataFrame:
     return figures.restatements(read_raw(spark, folder, "statement_lines"))
 
 
+def measure_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold measures that an unrelated line has won through a shared account code."""
+    return figures.code_conflicts(*lines_and_rules(spark, folder))
+
+
+def unbalanced_statements(
+    spark: SparkSession, folder: str, *, tolerance_pct: float = 1.0
+) -> DataFrame:
+    """The reports whose assets do not equal their liabilities plus equity."""
+    reports = pivot_measures(*lines_and_rules(spark, folder))
+    return figures.unbalanced_reports(reports, tolerance_pct)
+
+
+def statement_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Which companies state their amounts in billions without saying so."""
+    return figures.reporting_units(reported_measures(*lines_and_rules(spark, folder)))
+
+
 def line_item_account_mapping(
     spark: SparkSession,
     folder: str,

@@ -168,3 +168,27 @@ SELECT ticker, statement_type, period, report_period, item_id,
     first(value ORDER BY retrieved_at DESC, value DESC) AS latest_value
 FROM statement_lines WHERE item_id IS NOT NULL AND value IS NOT NULL
 GROUP BY ALL HAVING earliest_value != latest_value"""
+
+MEASURE_CODE_CONFLICTS_SQL = """
+SELECT ticker, period, report_period, measure, max(value) AS used_value,
+    max(value) FILTER (contains(lower(item), phrase)) AS labelled_value
+FROM statement_lines
+JOIN measure_rules ON contains(lower(item), phrase) OR list_contains(codes, item_id)
+WHERE measure IN ('net_revenue', 'gross_profit', 'net_income') OR measure LIKE 'total%'
+GROUP BY ALL HAVING used_value > labelled_value"""
+
+UNBALANCED_STATEMENTS_SQL = f"""
+WITH {REPORTS},
+gaps AS (SELECT *, total_assets - (total_liabilities + total_equity) AS gap FROM reports)
+SELECT ticker, period, report_period, total_assets, total_liabilities, total_equity,
+    {rounded("gap / nullif(total_assets, 0) * 100")} AS gap_pct
+FROM gaps WHERE abs(gap) > abs(total_assets) / 100"""
+
+STATEMENT_UNITS_SQL = f"""
+WITH {REPORTS},
+sized AS (
+    SELECT ticker, (abs(net_revenue) > 1e6 OR abs(total_assets) > 1e6) IS NOT TRUE AS small
+    FROM reports WHERE net_revenue != 0 OR total_assets != 0)
+SELECT ticker, count(*) AS reports, count(*) FILTER (small) AS reports_in_billions,
+    CASE WHEN bool_and(small) THEN 'billion' WHEN bool_or(small) THEN 'mixed' ELSE 'dong' END unit
+FROM sized GROUP BY ticker"""

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from marketlake.analytics import credit, geography, prices, queries, ratios, sql, valuation
+from marketlake.analytics import balance, credit, geography, prices, queries, ratios, sql, valuation
 from marketlake.analytics.valuation import CashFlowModel
 from tests.support import assert_same_table, moment, rows_of, table, values_of
 
@@ -76,6 +76,17 @@ def test_the_distress_score_by_hand(spark):
     assert values_of(unscaled, "z_score")[1] == pytest.approx(0.6 * 1e11 / 50)
 
 
+def test_a_missing_balance_sheet_is_filled_in_only_on_request(spark):
+    amounts = ("net_revenue", "total_assets", *balance.ASSET_KINDS)
+    columns = "ticker string, report_period string, " + ", ".join(f"{a} double" for a in amounts)
+    reports = table(spark, columns, ("REAL", "2025", 1, 10, 4), ("BARE", "2025", 200))
+    assert values_of(balance.asset_components(reports), "share") == [0.4, 0.6]
+    filled = balance.asset_components(reports, impute=True)
+    assert values_of(filled.where("NOT is_imputed"), "share") == [0.4, 0.6]
+    placeholders = values_of(filled.where("is_imputed"), "amount")
+    assert placeholders == pytest.approx([16, 20, 30, 40, 44, 50])
+
+
 def test_companies_are_placed_by_dictionary_order(spark, delivery):
     markers = queries.company_geocode(spark, delivery.folder)
     assert_same_table(markers.drop("map_lat", "map_lon"), delivery.sql(sql.COMPANY_PLACES_SQL))

@@ -2,6 +2,7 @@ import logging
 import re
 import unicodedata
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketlake.plans.inputs import measure_rules
@@ -37,6 +38,13 @@ def test_estimates_are_close_to_the_exact_counts(spark, delivery):
         assert found[2:] == pytest.approx(wanted[2:], rel=0.03)
 
 
+def test_the_export_of_uncovered_companies_is_sorted_on_disk(spark, lake):
+    companies = spark.range(500).selectExpr("md5(string(id)) AS ticker", "id")
+    stored = coverage.export_uncovered(companies, companies.where("id < 100"), lake)
+    tickers = pq.read_table(stored.location)["ticker"].to_pylist()
+    assert tickers == values_of(companies.where("id >= 100"), "ticker")
+
+
 def test_a_missing_table_blanks_only_the_figures_that_need_it(spark, tmp_path, caplog):
     audit = coverage.audit_coverage(
         spark,
