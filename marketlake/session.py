@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM's own case mapping treats Vietnamese alike, and matches labels a quarter faster.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # One job generates more than the default of 100 classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from marketlake.sources import paths
 
 log = logging.getLogger(__name__)
 
-_FOOTER = pa.schema({"uri": pa.string(), "layout": pa.string(), "untyped": pa.list_(pa.string())})
+_FOOTER = pa.schema({"path": pa.string(), "layout": pa.string(), "untyped": pa.list_(pa.string())})
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ def scan_tree(spark: SparkSession, folder: str) -> Scan:
         log.info("the files under %s do not merge; reading them layout by layout", folder)
 
     layouts, unreadable = defaultdict(list), []
-    for uri, layout, untyped in _footers(spark, folder):
+    for path, layout, untyped in _footers(spark, folder):
         if layout is None:
-            unreadable.append(unquote(uri))
-            log.warning("skipped unreadable file %s", unreadable[-1])
+            unreadable.append(path)
+            log.warning("skipped unreadable file %s", path)
         else:
-            layouts[layout, tuple(untyped)].append(paths.escape_glob(unquote(uri)))
+            layouts[layout, tuple(untyped)].append(paths.escape_glob(path))
     tables = [
         _tree_reader(spark, folder).parquet(*files).withColumns(dict.fromkeys(untyped, F.lit(None)))
         for (_, untyped), files in layouts.items()
@@ -80,28 +80,47 @@ def _tree_reader(spark: SparkSession, folder: str) -> DataFrameReader:
 def _footers(spark: SparkSession, folder: str) -> list[Row]:
     """Each file with a digest of its ``layout``, and the columns that it stores ``untyped`` for
     lack of any value. That is little more than the list of files that any Spark scan keeps."""
-    listed = _tree_reader(spark, folder).format("binaryFile").load(folder).inputFiles()
-    files = spark.createDataFrame(pa.table({"uri": listed}))
-    return sorted(files.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)).collect())
+    files = _tree_reader(spark, folder).format("binaryFile").load(folder)
+    # PyArrow reads a footer alone. On storage that it cannot reach, Spark has to fetch the file.
+    content = "binary(NULL)" if _arrow_reaches(paths.qualified(spark, folder)) else "content"
+    listed = files.selectExpr("_metadata.file_path AS uri", f"{content} AS content")
+    return sorted(listed.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)).collect())
 
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist(list(map(_read_footer, batch["uri"].to_pylist())), _FOOTER)
-
-
-def _read_footer(uri: str) -> dict:
-    # Hadoop leaves accented letters unescaped and has schemes of its own for S3.
-    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%:/@")))
-    # A file that cannot be opened means an outage or a missing permission, and fails the task.
-    with system.open_input_file(path) as file:
+        footers = [_read_footer(**file) for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(footers, _FOOTER)
+
+
+def _read_footer(uri: str, content: bytes | None) -> dict:
+    path = unquote(uri)
+    if content is None:
+        # A file that cannot be opened means an outage or a missing permission, and fails the task.
+        system, location = _arrow_location(path)
+        file = system.open_input_file(location)
+    else:
+        file = pa.BufferReader(content)
+    with file:
         try:
             schema = pq.read_schema(file)
         except (pa.ArrowInvalid, OSError):
-            return {"uri": uri}
+            return {"path": path}
     layout = repr([(column.name, str(column.type)) for column in schema])
     return {
-        "uri": uri,
+        "path": path,
         "layout": hashlib.sha256(layout.encode()).hexdigest(),
         "untyped": [column.name for column in schema if pa.types.is_null(column.type)],
     }
+
+
+def _arrow_location(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
+
+
+def _arrow_reaches(path: str) -> bool:
+    try:
+        system, location = _arrow_location(path)
+        return system.get_file_info(location).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False

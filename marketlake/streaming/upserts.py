@@ -1,5 +1,6 @@
 """From a stream to a keyed table, exactly once."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def start_upserts(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: table.upsert(batch))
     )
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
+    with _STARTING, _defaults(rows.sparkSession, _STATE_ON_DISK):
         return TableStream(writer.start(), table, rows.schema)
 
 

@@ -70,7 +70,12 @@ def assert_same_table(frame, expected):
 def final_plan(frame):
     """The physical plan as adaptive execution ended up running it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+def physical_plan(frame):
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

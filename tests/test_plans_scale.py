@@ -1,13 +1,10 @@
 """The physical plans have the shape that large and skewed tables need."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.analytics import queries as analytics
 from marketlake.lookups import queries as lookups
-from marketlake.named_queries import public_functions
 from marketlake.operators.groups import with_group_totals
 from marketlake.operators.latest import rows_of_latest
 from marketlake.plans.inputs import lines_and_rules
@@ -22,14 +19,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.shuffle.partitions": "64",
 }
-ANALYST_QUERIES = public_functions(analytics, lookups)
-
-
-@pytest.mark.parametrize("name", ANALYST_QUERIES)
-def test_analyst_queries_need_no_cross_join_and_no_python_per_row(spark, small_market, name):
-    plan = final_plan(ANALYST_QUERIES[name](spark, small_market.folder))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert "company_profile_vci" not in plan
 
 
 def test_ratios_take_one_scan_and_one_shuffle(spark, small_market):

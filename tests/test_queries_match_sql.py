@@ -1,11 +1,13 @@
 """Every query with a fixed result gives the rows of its plain SQL statement."""
 
 import importlib
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marketlake.named_queries import named_queries
-from tests.support import assert_same_table
+from tests.support import assert_same_table, physical_plan
 
 
 def statement_of(query):
@@ -16,9 +18,29 @@ def statement_of(query):
 QUERIES_WITH_SQL = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def runs(spark, delivery, request):
+    """The selected queries, running a few at a time because each is too small to fill the cores."""
+
+    def run(name):
+        frame = QUERIES_WITH_SQL[name](spark, delivery.folder)
+        return frame.toArrow(), physical_plan(frame)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_gives_the_rows_of_its_sql(spark, delivery, name):
-    query = QUERIES_WITH_SQL[name]
-    expected = delivery.sql(statement_of(query))
+def test_query_gives_the_rows_of_its_sql(runs, delivery, name):
+    rows, _ = runs[name].result()
+    expected = delivery.sql(statement_of(QUERIES_WITH_SQL[name]))
     assert expected.num_rows > 0
-    assert_same_table(query(spark, delivery.folder), expected)
+    assert_same_table(rows, expected)
+
+
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
+def test_query_has_no_cross_join_no_python_per_row_and_skips_the_longest_column(runs, name):
+    _, plan = runs[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|company_profile", plan)

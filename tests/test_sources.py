@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketlake.sources import paths
+from marketlake.sources import bronze, paths
 from marketlake.sources.bronze import read_tree, scan_tree
 from marketlake.sources.delimited import read_csv, read_parquet_or_csv, write_csv
 from marketlake.sources.keyed import KeyedTable
@@ -23,7 +24,11 @@ def write_file(path, **columns):
     pq.write_table(pa.table(columns), path)
 
 
-def test_a_tree_with_conflicts_and_a_corrupt_file_reads_as_one_table(spark, tmp_path, caplog):
+@pytest.mark.parametrize("arrow_reaches_storage", [True, False])
+def test_a_tree_with_conflicts_and_a_corrupt_file_reads_as_one_table(
+    spark, tmp_path, caplog, monkeypatch, arrow_reaches_storage
+):
+    monkeypatch.setattr(bronze, "_arrow_reaches", lambda _: arrow_reaches_storage)
     write_file(tmp_path / "a.parquet", id=[1], since=[2019], blank=[None])
     write_file(tmp_path / "deep [1]/ổ 100%/b.parquet", id=[2, 3], since=["N/A", None])
     write_file(tmp_path / "deep [1]/c.parquet", id=[4], blank=[0.5])
@@ -84,6 +89,18 @@ def test_replacing_counts_rows_and_leaves_no_old_ones(spark, lake):
     assert (rows_of(stored.rows, "key", "n"), stored.totals) == ([("a", 3)], {"rows": 1, "top": 3})
 
 
+def test_rows_and_counts_are_exact_when_tasks_fail_and_are_retried(spark, lake):
+    @F.udf("long")
+    def fail_once(n):
+        if n % 1000 == 999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return n
+
+    rows = spark.range(2000, numPartitions=2).select(fail_once("id").alias("n"))
+    stored = replace_table(rows, lake.gold("t"))
+    assert (stored.written, values_of(stored.rows, "n")) == (2000, list(range(2000)))
+
+
 def test_replacing_partitions_keeps_the_others(spark, lake):
     replace_partitions(table(spark, PAIRS, ("a", 1), ("b", 2)), lake.gold("t"), ["key"])
     stored = replace_partitions(table(spark, PAIRS, ("a", 3)), lake.gold("t"), ["key"])
