@@ -60,7 +60,7 @@ def leading_clusters(counts: DataFrame, regions: int = 6) -> DataFrame:
         F.max("companies").alias("companies"),
     )
     return (
-        top_rows(largest, regions, F.desc("companies"), "region")
+        top_rows(largest, regions, "companies", ties=["region"])
         .where(F.col("region") != UNKNOWN_REGION)
         .select("region", "place", "sector", "companies")
     )

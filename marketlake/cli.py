@@ -7,6 +7,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from marketlake import commands
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("marketlake").setLevel(logging.INFO)
     try:
         result = run(SparkSession.getActiveSession() or build_session(), **options)
-    except (ValueError, FileNotFoundError, NoRecordsError) as error:
+    except (ValueError, FileNotFoundError, NoRecordsError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if output:
@@ -58,12 +59,17 @@ def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
         parsing = _parsing_of(parameter.annotation)
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="[%(default)s]", **parsing)
+            parser.add_argument(flag, **parsing, **_default(parameter.default))
         else:
             parser.add_argument(parameter.name, **parsing)
     if signature.return_annotation is not None:
         parser.add_argument("--output", help="write all rows to this new Parquet folder")
-        parser.add_argument("--show", type=int, default=20, help="rows to print otherwise [20]")
+        parser.add_argument("--show", type=int, default=20, help="else print so many (default: 20)")
+
+
+def _default(value: object) -> dict[str, object]:
+    shown = " ".join(value) if isinstance(value, tuple) else value
+    return {"default": value, "help": None if shown in (None, "") else f"default: {shown}"}
 
 
 def _parsing_of(annotation: object) -> dict[str, object]:

@@ -21,9 +21,9 @@ def search_labels(lines: DataFrame, keyword: str) -> DataFrame:
 
 def leaders(lines: DataFrame, item: str, period: Period, count: int = 10) -> DataFrame:
     """The companies with the largest value of exactly this label in a period."""
-    stated = _of_period(lines, period).where((F.col("item") == item) & F.isnotnull("value"))
+    stated = _of_period(lines, period).where(F.col("item") == item)
     largest = stated.groupBy("ticker").agg(F.max("value").alias("value"))
-    return top_rows(largest, count, F.desc("value"), "ticker")
+    return top_rows(largest, count, "value", ties=["ticker"])
 
 
 def screen(lines: DataFrame, keyword: str, minimum: float, period: Period) -> DataFrame:

@@ -12,8 +12,8 @@ from marketlake.plans.measures import RATIOS, REPORT
 def top_reports(ratios: DataFrame, column: str = "roe_pct", count: int = 10) -> DataFrame:
     """The company periods with the highest value of a measure or ratio."""
     require_among("column", [name for name in ratios.columns if name not in REPORT], column)
-    known = ratios.select(*REPORT, column).dropna(subset=column)
-    return top_rows(known, count, F.desc(column), "ticker", "report_period", "period")
+    ties = ["ticker", "report_period", "period"]
+    return top_rows(ratios.select(*REPORT, column), count, column, ties)
 
 
 def ratio_history(ratios: DataFrame, ticker: str | None = None) -> DataFrame:

@@ -68,12 +68,9 @@ def attribute(forest: IncomeForest) -> DataFrame:
 def rank_features(attributions: DataFrame) -> DataFrame:
     """The features ranked by their mean absolute Shapley value over all ``examples``."""
     means = (F.avg(F.abs(phi)).alias(feature) for feature, phi in zip(FEATURES, PHI_COLUMNS))
-    per_feature = (
-        attributions.agg(F.count("*").alias("examples"), *means)
-        .where("examples > 0")
-        .unpivot("examples", list(FEATURES), "feature", "mean_abs_phi")
-    )
-    ranked = top_rows(per_feature, len(FEATURES), F.desc("mean_abs_phi"), "feature")
+    totals = attributions.agg(F.count("*").alias("examples"), *means)
+    per_feature = totals.unpivot("examples", list(FEATURES), "feature", "mean_abs_phi")
+    ranked = top_rows(per_feature, len(FEATURES), "mean_abs_phi", ties=["feature"])
     return ranked.select("feature", "mean_abs_phi", "place", "examples")
 
 

@@ -32,7 +32,8 @@ from marketlake.sources.scratch import stage
 
 CELLS = 256
 
-_CELL_ITERATIONS = 3
+# Cells need not converge, but the search for their centres must get past the furthest outliers.
+_CELL_SETTINGS = {"maxIter": 3, "initSteps": MAX_CLUSTERS}
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def sweep_clusters(points: Points, seed: int = DEFAULT_SEED) -> DataFrame:
     if not counts:
         return empty_table(spark, "k int, ticker string, cluster int, silhouette double")
 
-    fine = KMeans(k=CELLS, maxIter=_CELL_ITERATIONS, seed=seed)
+    fine = KMeans(k=CELLS, seed=seed, **_CELL_SETTINGS)
     fits = (partial(fit_k_means, points, k, seed) for k in counts)
     cells, *models = run_together(spark, lambda: fine.fit(points.vectors), *fits)
     assigned = cells.setPredictionCol("cell").transform(points.vectors)

@@ -1,22 +1,25 @@
 """Operators whose result has a fixed largest size."""
 
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from marketlake.functions.literals import ColumnOrName
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 MAX_DICTIONARY_ROWS = 10_000
 
 
-def top_rows(rows: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:
-    """The first ``count`` rows in ``order``, numbered from 1 as ``place``.
+def top_rows(rows: DataFrame, count: int, by: str, ties: Sequence[str]) -> DataFrame:
+    """The ``count`` rows with the highest non-null number in ``by``, numbered from 1 as ``place``.
 
-    Each task keeps only its own best rows, and the numbering sees no more than ``count``.
+    Equal numbers go by the ``ties`` columns, ascending. Each task keeps only its own best rows,
+    and no more than ``count`` are gathered to be numbered.
     """
     if count < 1:
         raise ValueError(f"the number of rows must be at least 1, not {count}")
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    return rows.orderBy(*order).limit(count).select(place, "*")
+    best = rows.where(F.isnotnull(by)).orderBy(F.desc(by), *ties).limit(count)
+    entry = F.struct(-F.col(by), *ties, F.struct("*").alias("row"))
+    ranking = best.agg(F.sort_array(F.collect_list(entry)).alias("ranking"))
+    return ranking.select(F.posexplode("ranking")).selectExpr("pos + 1 AS place", "col.row.*")
 
 
 def dictionary_rows(rows: DataFrame, what: str, limit: int = MAX_DICTIONARY_ROWS) -> list[Row]:

@@ -93,11 +93,12 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, fraction:
         bracket=F.percentile_approx("value", bracket, _SKETCH_ACCURACY),
     )
     side = F.expr("CASE WHEN value < bracket[0] THEN -1 WHEN value > bracket[1] THEN 1 ELSE 0 END")
+    ascending = Window.partitionBy(*keys, "size").orderBy("step")
     steps = (
         values.withColumn("side", side)
         .groupBy(*keys, "size", "side", F.expr("if(side = 0, value, NULL) AS inside"))
         .agg(F.count("*").alias("n"), F.expr("if(side < 0, max(value), min(value)) AS step"))
-        .withColumn("reached", F.sum("n").over(Window.partitionBy(*keys).orderBy("step")))
+        .withColumn("reached", F.sum("n").over(ascending))
         .withColumn("rank", (F.col("size") - 1) * fraction)
     )
     neighbours = steps.groupBy(*keys, "rank").agg(

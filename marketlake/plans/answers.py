@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.hashes import row_digest
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, first_lookback_year, period_columns
 from marketlake.functions.times import compact_utc_text, utc_date
 from marketlake.operators.latest import rows_of_latest
@@ -16,6 +17,11 @@ PROVIDERS = ("KBS", "VCI")
 STATEMENT = ("ticker", "statement_type", "period")
 DEFAULT_PRICE_YEARS = 5
 
+# Columns that say where a row came from, as opposed to what it says.
+PROVENANCE_COLUMNS = frozenset(
+    "row_id ticker dataset backend source_name source_url retrieved_at document_id".split()
+)
+
 
 def provider_order(first_provider: str) -> list[str]:
     """The providers with the given one first."""
@@ -53,6 +59,12 @@ def with_provenance(sheets: DataFrame, source_url: str | None = None) -> DataFra
     )
 
 
+def with_content_digest(rows: DataFrame) -> DataFrame:
+    """Add the ``digest`` of each row's content, which is all but its provenance."""
+    content = [field for field in rows.schema if field.name not in PROVENANCE_COLUMNS]
+    return rows.withColumn("digest", row_digest(content))
+
+
 def newest_documents(answers: DataFrame, tickers: DataFrame) -> DataFrame:
     """The rows of each ticker's last document; an id ends in the fetch time, so ids sort by it."""
     return rows_of_latest(answers, ["ticker"], ["document_id"], tickers)

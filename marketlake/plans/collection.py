@@ -11,18 +11,18 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from marketlake.concurrency import try_each
-from marketlake.functions.hashes import multiset_hash
-from marketlake.functions.literals import quoted
-from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
+from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS
 from marketlake.functions.times import compact_utc_text
 from marketlake.operators.union import union_by_name
 from marketlake.parameters import require_among
 from marketlake.plans import answers
+from marketlake.plans.landing import land_documents
 from marketlake.plans.listings import ticker_list
 from marketlake.plans.manifest import (
     CORPORATE_DATASETS,
@@ -33,10 +33,9 @@ from marketlake.plans.manifest import (
     plan_tasks,
     with_done,
 )
-from marketlake.quality.lineage import with_content_digest
 from marketlake.sources import paths
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import append_new, append_table, empty_table
+from marketlake.sources.parquet import append_table, empty_table
 from marketlake.sources.raw import SCHEMAS
 from marketlake.sources.scratch import stage
 
@@ -93,7 +92,7 @@ def collect_statements(
         wanted = tasks.withColumnRenamed("dataset", "statement_type")
         newest = answers.newest_statements(recent, providers, among=wanted)
         rows = answers.with_provenance(newest, source_url)
-        documents = _land(rows, folder, [*answers.STATEMENT, "backend"], STATEMENT_FOLDERS)
+        documents = land_documents(rows, folder, [*answers.STATEMENT, "backend"], STATEMENT_FOLDERS)
         return documents.withColumnRenamed("statement_type", "dataset")
 
     tasks = plan_tasks(_ticker_table(sheets.sparkSession, tickers), statement_types, periods)
@@ -123,7 +122,8 @@ def collect_corporate(
         if dataset == "price_history":
             rows = answers.recent_prices(rows, as_of, price_years)
         rows = rows.withColumn("dataset", F.lit(dataset))
-        documents = _land(rows, lake.bronze(BRONZE_CORPORATE, dataset), ["ticker", "dataset"])
+        folder = lake.bronze(BRONZE_CORPORATE, dataset)
+        documents = land_documents(rows, folder, ["ticker", "dataset"])
         return documents.withColumn("period", F.lit(NO_PERIOD))
 
     tasks = plan_tasks(_ticker_table(spark, tickers), datasets)
@@ -140,7 +140,7 @@ def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _ticker_table(spark: SparkSession, tickers: DataFrame | Sequence[str]) -> DataFrame:
     if not isinstance(tickers, DataFrame):
-        tickers = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+        tickers = spark.createDataFrame(pa.table({"ticker": pa.array(tickers, pa.string())}))
     return ticker_list(tickers)
 
 
@@ -173,48 +173,6 @@ def _collect(
     return CollectionReport(outcomes.rows, counts)
 
 
-def _land(
-    rows: DataFrame, folder: str, keys: Sequence[str], partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Append the sound documents to a bronze folder and describe all, sound or not."""
-    rows = rows.distinct().persist()
-    try:
-        summary = (
-            with_content_digest(rows)
-            .groupBy(*keys, "document_id")
-            .agg(
-                F.count("*").alias("row_count"),
-                multiset_hash("digest").alias("document_hash"),
-                F.max(_has_bad_number(rows)).alias("failed"),
-            )
-        )
-        documents = stage(summary, "documents", failed=F.count_if("failed"))
-        sound = rows
-        if documents.totals["failed"]:
-            sound = rows.join(documents.rows.where("failed"), list(keys), "left_anti")
-        append_new(sound, folder, ["document_id", "row_id"], partition_by)
-    finally:
-        rows.unpersist()
-    subfolders = (F.concat(F.lit(f"{name}="), name) for name in partition_by)
-    return documents.rows.withColumns(
-        {
-            "bronze_path": F.concat_ws("/", F.lit(folder), *subfolders),
-            "error": F.when(F.col("failed"), "a figure of the document is no finite number"),
-        }
-    ).drop("failed")
-
-
-def _has_bad_number(rows: DataFrame) -> Column:
-    """Whether a row has an infinite figure, or text in a period cell. NaN only means missing."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    texts = [name for name in period_columns(rows.columns) if name not in doubles]
-    checks = [f"abs({name}) <=> double('inf')" for name in map(quoted, doubles)] + [
-        f"(trim({name}) != '') IS TRUE AND try_cast({name} AS double) IS NULL"
-        for name in map(quoted, texts)
-    ]
-    return F.expr(" OR ".join(["false", *checks]))
-
-
 def _outcomes(plan: DataFrame, documents: DataFrame) -> DataFrame:
     return plan.join(documents, list(TASK), "left").selectExpr(
         *TASK,

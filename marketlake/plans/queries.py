@@ -3,7 +3,7 @@
 A query whose job writes tables runs it in a scratch lake and returns rows of what was stored.
 """
 
-from datetime import datetime, time, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,12 +212,13 @@ def gold_ratios_null_kept(spark: SparkSession, folder: str) -> DataFrame:
     return gold.build_ratios(lines, rules, Lake.scratch(spark), nulls="keep").table.rows
 
 
-def gold_ratios_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """What the lines loaded in the delivery's last month change in the measures stored before."""
+def gold_ratios_incremental_refresh(
+    spark: SparkSession, folder: str, *, new_from: date = DELIVERY_DATE.replace(day=1)
+) -> DataFrame:
+    """What the lines loaded since a date change in the measures that were stored before it."""
     lines, rules = lines_and_rules(spark, folder)
     lake = Lake.scratch(spark)
-    month_start = datetime.combine(DELIVERY_DATE.replace(day=1), time(), timezone.utc)
-    earlier = F.col("retrieved_at") < month_start
+    earlier = F.col("retrieved_at") < datetime.combine(new_from, time(), timezone.utc)
     refresh.refresh_measures(lines.where(earlier), rules, lake)
     before = refresh.stored_reports(spark, lake)
     refresh.refresh_measures(lines.where(~earlier), rules, lake)

@@ -5,20 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.hashes import multiset_hash, row_digest
+from marketlake.functions.hashes import multiset_hash
 from marketlake.operators.groups import with_sequence
 from marketlake.operators.union import tagged_union
-
-# Columns that say where a row came from, as opposed to what it says.
-PROVENANCE_COLUMNS = frozenset(
-    {"row_id", "ticker", "dataset", "source_name", "source_url", "retrieved_at", "document_id"}
-)
-
-
-def with_content_digest(rows: DataFrame) -> DataFrame:
-    """Add the ``digest`` of each row's content, which is all but its provenance."""
-    content = [field for field in rows.schema if field.name not in PROVENANCE_COLUMNS]
-    return rows.withColumn("digest", row_digest(content))
+from marketlake.plans.answers import with_content_digest
 
 
 def document_fingerprints(rows: DataFrame, dataset: str) -> DataFrame:

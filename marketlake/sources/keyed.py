@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, which Spark cannot update in place."""
 
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from marketlake.sources.parquet import append_table
 
 _VERSION = "upsert"
 _CHANGES, _SNAPSHOT = "_CHANGES", "_SNAPSHOT"
-_MIN_CHANGES_TO_COMPACT = 8
+_FEW_CHANGES, _TOO_MANY_CHANGES = 8, 512
 
 
 class KeyedTable:
@@ -27,6 +28,7 @@ class KeyedTable:
         self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()
     ) -> None:
         self.spark, self.path, self.keys, self.order = spark, path, keys, order
+        self._size_of = cache(partial(paths.size_in_bytes, spark))
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
@@ -50,15 +52,15 @@ class KeyedTable:
         stored = append_table(batch, self._next_folder())
         if stored.written or marker == _SNAPSHOT:
             paths.write_text(self.spark, paths.join(stored.location, marker), "")
-        if marker == _CHANGES and self._changes_outweigh_snapshot():
+        if marker == _CHANGES and self._needs_compaction():
             self.compact()
         return stored.written
 
     def compact(self) -> None:
         """Write the table as one snapshot, which is read without a shuffle.
 
-        Upserts do this once the changes are as large as the last snapshot, which keeps the total
-        cost of compacting in proportion to the rows that arrived.
+        Upserts do this once the changes are as large as the last snapshot, which keeps the cost
+        in proportion to the rows that arrived, or once they are too many to list quickly.
         """
         stored = append_table(self.read(), self._next_folder())
         paths.write_text(self.spark, paths.join(stored.location, _SNAPSHOT), "")
@@ -68,12 +70,12 @@ class KeyedTable:
         snapshot = max(self._versions(_SNAPSHOT), default=0)
         return [self._folder(version) for version in self._versions() if version < snapshot]
 
-    def _changes_outweigh_snapshot(self) -> bool:
-        folders = self._live_folders()
-        if len(folders) <= _MIN_CHANGES_TO_COMPACT:
+    def _needs_compaction(self) -> bool:
+        snapshot, *changes = self._live_folders()
+        if len(changes) < _FEW_CHANGES:
             return False
-        snapshot, *changes = (paths.size_in_bytes(self.spark, folder) for folder in folders)
-        return sum(changes) >= snapshot
+        outweighed = sum(map(self._size_of, changes)) >= self._size_of(snapshot)
+        return outweighed or len(changes) >= _TOO_MANY_CHANGES
 
     def _live_folders(self) -> list[str]:
         snapshot = max(self._versions(_SNAPSHOT), default=None)

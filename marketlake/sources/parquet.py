@@ -73,12 +73,22 @@ def append_table(
 
 
 def append_new(
-    rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str] = (),
+    within: DataFrame | None = None,
 ) -> Stored:
-    """Add the rows whose keys the table lacks, so that a repeated job writes nothing twice."""
+    """Add the rows whose keys the table lacks, so that a repeated job writes nothing twice.
+
+    ``within`` lists the values that some of the key columns have in ``rows``. Only stored keys
+    with those values are then compared, instead of all keys of a large table.
+    """
     spark = rows.sparkSession
     if paths.holds_parquet(spark, path):
         present = spark.read.schema(rows.select(*keys).schema).parquet(path)
+        if within is not None:
+            present = present.join(within, within.columns, "left_semi")
         rows = rows.join(present, list(keys), "left_anti").select(*map(quoted, rows.columns))
     return append_table(rows, path, partition_by)
 

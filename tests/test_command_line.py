@@ -1,8 +1,11 @@
 import uuid
+from pathlib import Path
 
 import pytest
 
+from marketlake import commands
 from marketlake.cli import build_parser, main
+from marketlake.named_queries import named_queries, public_functions
 from marketlake.sources.catalog import Warehouse
 from tests.support import values_of
 
@@ -14,6 +17,13 @@ def test_help_is_shown(command, capsys):
     assert stop.value.code == 0 and "usage: marketlake" in capsys.readouterr().out
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    guide = (root / "README.md").read_text() + (root / "docs/queries.md").read_text()
+    jobs = [name.replace("_", "-") for name in public_functions(commands)]
+    assert [name for name in [*jobs, *named_queries()] if f"`{name}`" not in guide] == []
+
+
 def test_a_query_takes_options_and_writes_its_rows(spark, small_market, tmp_path):
     output = str(tmp_path / "top")
     assert main(["query", "top_roe", small_market.folder, "--count", "2", "--output", output]) == 0

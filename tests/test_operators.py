@@ -76,9 +76,11 @@ def test_rows_are_tagged_with_their_table(spark):
 
 
 def test_top_rows_are_numbered_in_order(spark):
-    assert rows_of(top_rows(spark.range(100), 2, F.desc("id"))) == [(1, 99), (2, 98)]
+    scores = spark.range(100).selectExpr("id", "nullif(id % 10, 0) AS score")
+    assert rows_of(top_rows(scores, 2, "score", ["id"])) == [(1, 9, 9), (2, 19, 9)]
+    assert top_rows(scores, 500, "score", ["id"]).count() == 90
     with pytest.raises(ValueError, match="at least 1"):
-        top_rows(spark.range(1), 0, "id")
+        top_rows(scores, 0, "score", ["id"])
 
 
 def test_an_oversized_dictionary_is_refused(spark):
