@@ -3,6 +3,7 @@
 ``data`` is a folder of raw tables, and ``lake`` the folder that the job writes below.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from functools import partial
@@ -28,11 +29,26 @@ from marketlake.plans.manifest import CORPORATE_DATASETS, PERIODS, STATEMENT_TYP
 from marketlake.quality import columns
 from marketlake.sources.bronze import read_tree
 from marketlake.sources.catalog import Warehouse
+from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake
+from marketlake.sources.parquet import read_united
 from marketlake.sources.raw import CORPORATE_TABLES, raw_path, read_as_delivered, read_raw
 from marketlake.streaming import jobs
 from marketlake.streaming.arrivals import arriving_table
 
+log = logging.getLogger(__name__)
+
+KEYED_TABLES = (
+    universe.MASTER,
+    universe.HISTORY,
+    refresh.REPORT_MEASURES,
+    jobs.LINE_ITEMS,
+    jobs.PRICES,
+    jobs.COMPANIES,
+    jobs.RATIOS,
+    jobs.FETCH_PROGRESS,
+)
+
 
 def build_universe(
     spark: SparkSession, sources: Sequence[str], lake: Lake, *, exchange: str | None = None
@@ -59,7 +75,7 @@ def collect_statements(
     """Land the statements of the given tickers, or of the lake's universe, in bronze."""
     collection.collect_statements(
         read_as_delivered(spark, data, "statement_sheets"),
-        tickers or universe.master_table(spark, lake).read(),
+        tickers or universe.MASTER.open(spark, lake).read(),
         lake,
         as_of or _today(),
         statement_types=statement_types,
@@ -88,7 +104,7 @@ def collect_corporate(
     collection.collect_corporate(
         spark,
         lambda dataset: read_as_delivered(spark, data, CORPORATE_TABLES[dataset]),
-        tickers or universe.master_table(spark, lake).read(),
+        tickers or universe.MASTER.open(spark, lake).read(),
         lake,
         as_of or _today(),
         datasets=datasets,
@@ -111,7 +127,7 @@ def build_silver(spark: SparkSession, lake: Lake) -> None:
 
 def build_gold(spark: SparkSession, lake: Lake) -> None:
     """Replace the dimensions and facts from the silver corporate master."""
-    corporate = read_tree(spark, lake.silver(silver.CORPORATE_MASTER))
+    corporate = read_united(spark, lake.silver(silver.CORPORATE_MASTER))
     gold.build_dimensions(corporate, lake)
     gold.build_facts(corporate, lake)
 
@@ -205,6 +221,24 @@ def stream(
     streams[table](arriving_table(spark, data, table)).query.awaitTermination()
 
 
+def read_table(spark: SparkSession, table: str, lake: Lake) -> DataFrame:
+    """Show or export a table that is kept by upserts, such as company_master."""
+    return _keyed_table(spark, table, lake).read()
+
+
+def compact_table(spark: SparkSession, table: str, lake: Lake) -> None:
+    """Compact a table that is kept by upserts, while no job writes to it."""
+    keyed = _keyed_table(spark, table, lake)
+    keyed.compact()
+    log.info("no longer needed: %s", " ".join(keyed.superseded_folders()))
+
+
+def _keyed_table(spark: SparkSession, name: str, lake: Lake) -> KeyedTable:
+    layouts = {layout.name: layout for layout in KEYED_TABLES}
+    require_among("table", layouts, name)
+    return layouts[name].open(spark, lake)
+
+
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 

@@ -24,16 +24,12 @@ def land_documents(
     Returns one row per document with the ``keys``, ``document_id``, ``row_count``,
     ``document_hash`` and ``bronze_path``, and the ``error`` of one that was left out.
     """
-    rows = rows.distinct().persist()
-    try:
-        documents = stage(_describe(rows, keys), "documents", failed=F.count("error"))
-        sound = rows
-        if documents.totals["failed"]:
-            sound = rows.join(documents.rows.dropna(subset="error"), list(keys), "left_anti")
-        own = documents.rows.select("document_id")
-        append_new(sound, folder, ["document_id", "row_id"], partition_by, within=own)
-    finally:
-        rows.unpersist()
+    rows = stage(rows.distinct(), "answers").rows
+    documents = stage(_describe(rows, keys), "documents", failed=F.count("error"))
+    if documents.totals["failed"]:
+        rows = rows.join(documents.rows.dropna(subset="error"), list(keys), "left_anti")
+    own = documents.rows.select("document_id")
+    append_new(rows, folder, ["document_id", "row_id"], partition_by, within=own)
     subfolders = (F.concat(F.lit(f"{name}="), name) for name in partition_by)
     return documents.rows.withColumn("bronze_path", F.concat_ws("/", F.lit(folder), *subfolders))
 

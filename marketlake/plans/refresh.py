@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.plans.measures import CORE_MEASURES, REPORT, Rules, pivot_measures, reported
-from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.keyed import KeyedLayout
 from marketlake.sources.lake import Lake
 from marketlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-REPORT_MEASURES = "report_measures"
+REPORT_MEASURES = KeyedLayout("gold", "report_measures", REPORT)
 
 
 def refresh_measures(lines: DataFrame, rules: Rules, lake: Lake) -> int:
@@ -21,7 +21,7 @@ def refresh_measures(lines: DataFrame, rules: Rules, lake: Lake) -> int:
     A measure is a maximum, so the larger of the stored and the new value equals a full rebuild,
     and repeating a refresh changes nothing. Only the reports that change are written.
     """
-    table = _measures_table(lines.sparkSession, lake)
+    table = REPORT_MEASURES.open(lines.sparkSession, lake)
     reports = pivot_measures(lines, rules)
     if table.exists():
         # Once its size is known, a small load filters the stored table instead of shuffling it.
@@ -39,7 +39,7 @@ def refresh_measures(lines: DataFrame, rules: Rules, lake: Lake) -> int:
 def stored_reports(spark: SparkSession, lake: Lake) -> DataFrame:
     """The measures as they are stored now. Fragments without revenue or assets are left out here,
     but stay in storage, since a later load may complete them."""
-    return reported(_measures_table(spark, lake).read())
+    return reported(REPORT_MEASURES.open(spark, lake).read())
 
 
 def with_change(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -52,10 +52,6 @@ def with_change(after: DataFrame, before: DataFrame) -> DataFrame:
     return _beside_stored(after, before).withColumn("change", change).drop("stored")
 
 
-def _measures_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, lake.keyed("gold", REPORT_MEASURES), REPORT)
-
-
 def _beside_stored(reports: DataFrame, stored: DataFrame) -> DataFrame:
     earlier = stored.select(*REPORT, F.struct(*CORE_MEASURES).alias("stored"))
     return reports.join(earlier, list(REPORT), "left")

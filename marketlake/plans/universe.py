@@ -1,14 +1,14 @@
 """The job that keeps the company master and the identifier history.
 
 Each UTC date of fetching is a run. The stored tables order their rows by run date, so any number
-of runs can be loaded in one pass with the result of applying them one after another.
+of runs can be loaded in one pass with the result of applying them one after another. Loading a
+run again replaces its exports and its quarantine, so the sources of a run are loaded together.
 """
 
 import logging
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,17 @@ from marketlake.operators.columns import find_column
 from marketlake.operators.union import tagged_union, union_by_name
 from marketlake.parameters import require_among
 from marketlake.plans import listings
+from marketlake.plans.audit import RunAudit
 from marketlake.quality.universe import MasterQuality, master_summary, report_summary
-from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.keyed import KeyedLayout
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, append_table, replace_partitions
+from marketlake.sources.parquet import Stored, replace_partitions
 from marketlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-MASTER = "company_master"
-HISTORY = "company_identifier_history"
-RUN_AUDIT = "run_audit"
+MASTER = KeyedLayout("gold", "company_master", ["company_id"], ["run_date"])
+HISTORY = KeyedLayout("gold", "company_identifier_history", listings.HISTORY_KEY, ["run_date"])
 
 Source = Callable[[], DataFrame]
 
@@ -49,16 +49,6 @@ class UniverseReport:
     audit: DataFrame
 
 
-def master_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The stored company master, one row per company id."""
-    return KeyedTable(spark, lake.keyed("gold", MASTER), ["company_id"], ["run_date"])
-
-
-def history_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    """The stored history of every ticker and exchange that a company was seen under."""
-    return KeyedTable(spark, lake.keyed("gold", HISTORY), listings.HISTORY_KEY, ["run_date"])
-
-
 def build_universe(
     spark: SparkSession, sources: Mapping[str, Source], lake: Lake, exchange: str | None = None
 ) -> UniverseReport:
@@ -69,33 +59,26 @@ def build_universe(
     """
     if exchange is not None:
         require_among("exchange", listings.EXCHANGES, exchange)
-    audit = _Audit(lake, uuid.uuid4().hex, datetime.now(timezone.utc))
-    loaded, failed = try_each(spark, lambda name: _load(name, sources[name], audit.start), sources)
+    audit = RunAudit(spark, lake, "build_universe")
+    now = audit.started_at
+    loaded, failed = try_each(spark, lambda name: _load(name, sources[name], now), sources)
     try:
         if not loaded:
             raise NoRecordsError("no source could be read")
         records = union_by_name(loaded.values())
-        accepted = listings.accepted_records(records)
-        if exchange is not None:
-            accepted = accepted.where(F.col("exchange") == exchange)
         kept, _ = run_together(
-            spark,
-            lambda: stage(listings.kept_per_run(accepted), "listings"),
-            lambda: quarantine(records, lake),
+            spark, lambda: _keep(records, exchange), lambda: quarantine(records, lake)
         )
-        if not kept.written:
-            raise NoRecordsError("no source gave a valid record")
-        before, (master, after), _ = run_together(
-            spark,
-            lambda: _quality(listings.current_master(kept.rows), "delivered"),
-            lambda: _store_and_check_master(kept.rows, lake, audit.start),
-            lambda: store_history(kept.rows, lake),
+        before = report_summary(master_summary(listings.current_master(kept)), "delivered")
+        run_together(
+            spark, lambda: store_master(kept, lake, now), lambda: store_history(kept, lake)
         )
+        master = MASTER.open(spark, lake).read()
+        after = report_summary(master_summary(master), "stored")
     except Exception as error:
-        today = spark.sql("SELECT current_date() AS run_date, 0L AS records_in, 0L AS records_out")
-        audit.record(today, "failed", {**failed, "job": describe_error(error)})
+        audit.failed({**failed, "job": describe_error(error)})
         raise
-    runs = audit.record(_records_per_run(records, kept.rows), "success", failed)
+    runs = audit.succeeded(_records_per_run(records, kept), failed)
     return UniverseReport(master, before, after, failed, runs)
 
 
@@ -125,8 +108,8 @@ def store_master(kept: DataFrame, lake: Lake, now: datetime) -> int:
     )
     _, upserted = run_together(
         spark,
-        lambda: replace_partitions(rows, lake.export(MASTER), ["run_date"]),
-        lambda: master_table(spark, lake).upsert(rows),
+        lambda: replace_partitions(rows, lake.export(MASTER.name), ["run_date"]),
+        lambda: MASTER.open(spark, lake).upsert(rows),
     )
     log.info("upserted %d companies", upserted)
     return upserted
@@ -138,8 +121,8 @@ def store_history(kept: DataFrame, lake: Lake) -> dict[date, int]:
     rows = listings.history_rows(kept)
     *_, per_run = run_together(
         spark,
-        lambda: replace_partitions(rows, lake.export(HISTORY), ["run_date"]),
-        lambda: history_table(spark, lake).upsert(rows),
+        lambda: replace_partitions(rows, lake.export(HISTORY.name), ["run_date"]),
+        lambda: HISTORY.open(spark, lake).upsert(rows),
         lambda: dict(sorted(rows.groupBy("run_date").count().collect())),
     )
     for run_date, upserted in per_run.items():
@@ -148,30 +131,6 @@ def store_history(kept: DataFrame, lake: Lake) -> dict[date, int]:
     return per_run
 
 
-@dataclass(frozen=True)
-class _Audit:
-    lake: Lake
-    job_id: str
-    start: datetime
-
-    def record(self, runs: DataFrame, status: str, errors: Mapping[str, str]) -> DataFrame:
-        """Append one row per run to the audit table and return this job's rows."""
-        rows = runs.select(
-            F.concat_ws("_", F.lit(self.job_id), "run_date").alias("run_id"),
-            F.lit("build_universe").alias("job"),
-            "run_date",
-            F.lit(self.start).alias("started_at"),
-            F.current_timestamp().alias("finished_at"),
-            F.lit(status).alias("status"),
-            "records_in",
-            "records_out",
-            F.lit(len(errors)).alias("errors"),
-            F.lit("; ".join(f"{name}: {error}" for name, error in errors.items())).alias("notes"),
-        )
-        stored = append_table(rows, self.lake.control(RUN_AUDIT))
-        return stored.rows.where(F.col("run_id").startswith(self.job_id))
-
-
 def _load(name: str, source: Source, now: datetime) -> DataFrame:
     """Read a source to its end, since a lazy frame may fail long after it was made."""
     delivered = source()
@@ -181,16 +140,14 @@ def _load(name: str, source: Source, now: datetime) -> DataFrame:
     return stage(listings.standard_records(delivered), "source").rows
 
 
-def _store_and_check_master(
-    kept: DataFrame, lake: Lake, now: datetime
-) -> tuple[DataFrame, MasterQuality]:
-    store_master(kept, lake, now)
-    master = master_table(kept.sparkSession, lake).read()
-    return master, _quality(master, "stored")
-
-
-def _quality(master: DataFrame, label: str) -> MasterQuality:
-    return report_summary(master_summary(master), label)
+def _keep(records: DataFrame, exchange: str | None) -> DataFrame:
+    accepted = listings.accepted_records(records)
+    if exchange is not None:
+        accepted = accepted.where(F.col("exchange") == exchange)
+    kept = stage(listings.kept_per_run(accepted), "listings")
+    if not kept.written:
+        raise NoRecordsError("no source gave a valid record")
+    return kept.rows
 
 
 def _records_per_run(records: DataFrame, kept: DataFrame) -> DataFrame:

@@ -60,12 +60,13 @@ def filled_columns(table: DataFrame) -> DataFrame:
 
 
 def usable_values(table: DataFrame, words: Sequence[str] = MARGIN_WORDS) -> DataFrame:
-    """For each column with one of the words in its name, the rows and tickers in which it is
-    neither null nor 0. Providers send 0 for ratios that they did not compute."""
+    """For each column with one of the words in its name, the distinct rows and the tickers in
+    which it is neither null nor 0. Providers send 0 for ratios that they did not compute."""
     names = [name for name in table.columns if any(word in name.lower() for word in words)]
     if not names:
         raise ValueError(f"no column of {table.columns} has any of {list(words)} in its name")
-    per_ticker = table.groupBy("ticker").agg(
+    rows = table.select("row_id", "ticker", *map(quoted, names)).distinct()
+    per_ticker = rows.groupBy("ticker").agg(
         F.count("*").alias("_rows"),
         *(F.expr(f"count_if({name} != 0) AS {name}") for name in map(quoted, names)),
     )

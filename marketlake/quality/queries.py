@@ -95,7 +95,7 @@ def gold_kept_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratio_column_health(spark: SparkSession, folder: str) -> DataFrame:
     """The usable values in each margin column of the provider's ratio series."""
-    return columns.usable_values(read_as_delivered(spark, folder, "ratio_summaries").distinct())
+    return columns.usable_values(read_as_delivered(spark, folder, "ratio_summaries"))
 
 
 def document_content_hash(spark: SparkSession, folder: str) -> DataFrame:

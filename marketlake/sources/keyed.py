@@ -1,12 +1,14 @@
 """Upserts on plain Parquet, which Spark cannot update in place."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.latest import latest_per_key
 from marketlake.sources import paths
+from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import append_table
 
 _VERSION = "upsert"
@@ -93,3 +95,17 @@ class KeyedTable:
 
     def _folder(self, version: int) -> str:
         return paths.join(self.path, f"{_VERSION}={version}")
+
+
+@dataclass(frozen=True)
+class KeyedLayout:
+    """The place, key and order of a lake's keyed table, which its writer and readers share."""
+
+    layer: str
+    name: str
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+
+    def open(self, spark: SparkSession, lake: Lake) -> KeyedTable:
+        """The table in one lake."""
+        return KeyedTable(spark, lake.keyed(self.layer, self.name), self.keys, self.order)

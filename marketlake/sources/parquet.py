@@ -19,6 +19,8 @@ from marketlake.sources import paths
 
 log = logging.getLogger(__name__)
 
+_SUMMARY_FILE = "_common_metadata"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -44,7 +46,7 @@ def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stor
     """Create or replace a table with the ``tagged_union`` of others, partitioned by the tag.
 
     Each partition stores only the columns that it has, since writing the others as nulls would
-    take several times as long. Parquet's summary file gives readers the schema of the whole.
+    take several times as long. Parquet's summary file, written last, has the schema of the whole.
     """
     united = tagged_union(tables, tag)
     spark = united.sparkSession
@@ -55,11 +57,18 @@ def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stor
     )
     summary = io.BytesIO()
     pq.write_table(to_arrow_schema(united.drop(tag).schema).empty_table(), summary)
-    paths.write_bytes(spark, paths.join(path, "_common_metadata"), summary.getvalue())
+    paths.write_bytes(spark, paths.join(path, _SUMMARY_FILE), summary.getvalue())
     totals = {"rows": sum(part.written for part in written.values())}
     return Stored(path, spark.read.schema(united.schema).parquet(path), totals)
 
 
+def read_united(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of ``replace_united``, refusing one whose writer stopped halfway."""
+    if not paths.exists(spark, paths.join(path, _SUMMARY_FILE)):
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(path)
+
+
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Stored:
     """Replace the partitions that occur in ``rows`` and keep all others."""
     return _write(rows, path, "overwrite", partition_by, {}, partitionOverwriteMode="dynamic")

@@ -5,7 +5,6 @@ Where the newest row wins, the table's own order decides, and the stream needs n
 rows add up, Spark keeps the running aggregates and only changed groups are upserted.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from marketlake.operators.latest import FETCH_ORDER
 from marketlake.plans import measures, overviews, silver
 from marketlake.plans.answers import PROVIDERS
 from marketlake.plans.manifest import outcome_counts
-from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.keyed import KeyedLayout
 from marketlake.sources.lake import Lake
 from marketlake.streaming.upserts import TableStream, start_upserts
 
@@ -33,6 +32,14 @@ COMPANY_COLUMNS = (
     "document_id",
 )
 
+LINE_ITEMS = KeyedLayout(
+    "silver", "current_line_items", LINE_KEY, ["retrieved_at", "preferred", "row_id"]
+)
+PRICES = KeyedLayout("gold", "current_prices", ["ticker", "time"], FETCH_ORDER)
+COMPANIES = KeyedLayout("gold", "current_companies", ["ticker"], overviews.OVERVIEW_ORDER)
+RATIOS = KeyedLayout("gold", "current_ratios", measures.REPORT)
+FETCH_PROGRESS = KeyedLayout("gold", "fetch_progress", ["hour_start", "dataset"])
+
 
 def keep_line_items(
     sheets: DataFrame, lake: Lake, as_of: date, every: str | None = None
@@ -41,29 +48,26 @@ def keep_line_items(
     lines = silver.line_items(silver.shares_only(sheets).where("item_id IS NOT NULL"), as_of)
     preferred = (F.col("backend") == PROVIDERS[0]).alias("preferred")
     rows = lines.select(*LINE_COLUMNS, preferred, "row_id")
-    order = ["retrieved_at", "preferred", "row_id"]
-    return _start(rows, lake, ("silver", "current_line_items"), LINE_KEY, order, every)
+    return start_upserts(rows, LINE_ITEMS, lake, every)
 
 
 def keep_prices(prices: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
     """Keep one bar per share and trading day: the whole row of its newest fetch."""
     rows = silver.shares_only(prices).where("time IS NOT NULL").select(*PRICE_COLUMNS, "row_id")
-    return _start(rows, lake, ("gold", "current_prices"), ["ticker", "time"], FETCH_ORDER, every)
+    return start_upserts(rows, PRICES, lake, every)
 
 
 def keep_companies(documents: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
     """Keep one row per company, from its newest overview."""
-    order = overviews.OVERVIEW_ORDER
-    rows = overviews.dimension_rows(documents).select(*COMPANY_COLUMNS, *order)
-    return _start(rows, lake, ("gold", "current_companies"), ["ticker"], order, every)
+    rows = overviews.dimension_rows(documents).select(*COMPANY_COLUMNS, *COMPANIES.order)
+    return start_upserts(rows, COMPANIES, lake, every)
 
 
 def keep_ratios(
     lines: DataFrame, rules: measures.Rules, lake: Lake, every: str | None = None
 ) -> TableStream:
     """Keep the measures and ratios of every report, whichever batches its statements come in."""
-    rows = measures.financial_ratios(lines, rules)
-    return _start(rows, lake, ("gold", "current_ratios"), measures.REPORT, [], every)
+    return start_upserts(measures.financial_ratios(lines, rules), RATIOS, lake, every)
 
 
 def keep_fetch_progress(manifest: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
@@ -74,16 +78,4 @@ def keep_fetch_progress(manifest: DataFrame, lake: Lake, every: str | None = Non
         .groupBy(utc_hour_start("retrieved_at").alias("hour_start"), "dataset")
         .agg(F.count("*").alias("attempts"), *outcome_counts())
     )
-    return _start(rows, lake, ("gold", "fetch_progress"), ["hour_start", "dataset"], [], every)
-
-
-def _start(
-    rows: DataFrame,
-    lake: Lake,
-    layer_and_name: tuple[str, str],
-    keys: Sequence[str],
-    order: Sequence[str],
-    every: str | None,
-) -> TableStream:
-    table = KeyedTable(rows.sparkSession, lake.keyed(*layer_and_name), keys, order)
-    return start_upserts(rows, table, lake.control("streams", *layer_and_name), every)
+    return start_upserts(rows, FETCH_PROGRESS, lake, every)

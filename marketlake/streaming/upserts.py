@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.keyed import KeyedLayout, KeyedTable
+from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import empty_table
 
 # No row is ever too late, so state only grows: keep it off the heap, and upload only its changes.
@@ -39,16 +40,17 @@ class TableStream:
 
 
 def start_upserts(
-    rows: DataFrame, table: KeyedTable, progress_folder: str, every: str | None = None
+    rows: DataFrame, layout: KeyedLayout, lake: Lake, every: str | None = None
 ) -> TableStream:
     """Upsert each batch of a stream into a table: ``every`` so often, or else until caught up.
 
-    After a stop, Spark repeats the unfinished batch from ``progress_folder``. Upserting the same
-    rows again changes nothing, so no row is lost or doubled.
+    After a stop, Spark repeats the unfinished batch from the progress that it keeps in the lake.
+    Upserting the same rows again changes nothing, so no row is lost or doubled.
     """
+    table = layout.open(rows.sparkSession, lake)
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", progress_folder)
+        .option("checkpointLocation", lake.control("streams", layout.name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, _: table.upsert(batch))
     )

@@ -46,6 +46,8 @@ def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market,
         ["build-gold", lake.root],
         ["build-ratios", data, lake.root],
         ["stream", "fetch_manifest", data, lake.root],
+        ["compact-table", "fetch_progress", lake.root],
+        ["read-table", "fetch_progress", lake.root, "--output", lake.export("progress")],
         ["load-folder", f"{lake.root}/gold", staging],
         ["publish-tables", staging, published],
         ["sync-corporate", lake.root, published],
@@ -53,6 +55,8 @@ def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market,
     ]:
         assert main(command) == 0, command
 
+    attempts = values_of(spark.read.parquet(lake.export("progress")), "attempts")
+    assert sum(attempts) == small_market.sql("SELECT DISTINCT * FROM fetch_manifest").num_rows
     sizes = Warehouse(spark, published).sizes().collect()
     assert len(sizes) == 10 and all(size.row_count > 0 for size in sizes)
     assert all(f"{size.table_name}: {size.row_count} rows" in report.read_text() for size in sizes)

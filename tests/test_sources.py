@@ -12,7 +12,13 @@ from marketlake.sources import bronze, paths
 from marketlake.sources.bronze import read_tree, scan_tree
 from marketlake.sources.delimited import read_csv, read_parquet_or_csv, write_csv
 from marketlake.sources.keyed import KeyedTable
-from marketlake.sources.parquet import append_new, replace_partitions, replace_table
+from marketlake.sources.parquet import (
+    append_new,
+    read_united,
+    replace_partitions,
+    replace_table,
+    replace_united,
+)
 from marketlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
 from tests.support import moment, rows_of, table, values_of
 
@@ -107,6 +113,18 @@ def test_replacing_partitions_keeps_the_others(spark, lake):
     assert rows_of(stored.rows, "key", "n") == [("a", 3), ("b", 2)]
 
 
+def test_a_united_table_has_all_columns_and_is_refused_if_half_written(spark, lake):
+    parts = {"a": table(spark, "x int", (1,)), "b": table(spark, "x string, y int", ("two", 2))}
+    replace_united(parts, lake.silver("t"), "part")
+    assert rows_of(read_united(spark, lake.silver("t"))) == [("1", None, "a"), ("two", 2, "b")]
+
+    failing = spark.range(1).selectExpr("1 / id AS z")
+    with pytest.raises(PySparkException):
+        replace_united({**parts, "c": failing}, lake.silver("t"), "part")
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        read_united(spark, lake.silver("t"))
+
+
 def test_only_new_keys_are_appended(spark, lake):
     append_new(table(spark, PAIRS, ("a", 1)), lake.gold("t"), ["key"])
     stored = append_new(table(spark, PAIRS, ("a", 2), ("b", 2)), lake.gold("t"), ["key"])

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 
 from marketlake.plans import identity, listings, universe
+from marketlake.plans.audit import RUN_AUDIT
 from marketlake.quality.universe import audit_master
 from tests.support import moment, rows_of, table, values_of
 
@@ -61,9 +62,9 @@ def test_a_run_without_valid_records_fails_and_is_audited(spark, lake):
         universe.build_universe(spark, {"feed": lambda: records(spark, {})}, lake, exchange="HNX")
     with pytest.raises(universe.NoRecordsError):
         universe.build_universe(spark, {"feed": lambda: 1 / 0}, lake)
-    audit = spark.read.parquet(lake.control(universe.RUN_AUDIT))
+    audit = spark.read.parquet(lake.control(RUN_AUDIT))
     assert values_of(audit, "status") == ["failed", "failed"]
-    assert not universe.master_table(spark, lake).exists()
+    assert not universe.MASTER.open(spark, lake).exists()
 
 
 def test_later_runs_replace_by_id_and_repeating_one_changes_nothing(spark, lake):
@@ -73,21 +74,21 @@ def test_later_runs_replace_by_id_and_repeating_one_changes_nothing(spark, lake)
         report = universe.build_universe(spark, {"feed": lambda run=run: run}, lake)
 
     assert values_of(report.master, "ticker") == ["NEW", "OLD"]
-    assert values_of(universe.history_table(spark, lake).read(), "ticker") == ["ABC", "NEW", "OLD"]
+    assert values_of(universe.HISTORY.open(spark, lake).read(), "ticker") == ["ABC", "NEW", "OLD"]
     assert report.quality_before["total_companies", "ALL"] == 1
     assert report.quality_after["total_companies", "ALL"] == 2
-    export = spark.read.parquet(lake.export(universe.MASTER))
+    export = spark.read.parquet(lake.export(universe.MASTER.name))
     assert [day.day for day in values_of(export, "run_date")] == [1, 1, 2]
     assert export.where("created_at IS NULL OR updated_at IS NULL").isEmpty()
 
 
 def test_history_upserts_are_reported_per_run(spark, lake):
     assert universe.store_history(kept(spark), lake) == {}
-    assert universe.history_table(spark, lake).read().isEmpty()
+    assert universe.HISTORY.open(spark, lake).read().isEmpty()
     listed = {"ticker": "XYZ", "listing_date": date(2015, 6, 1)}
     upserted = universe.store_history(kept(spark, {}, listed, {"retrieved_at": moment(2)}), lake)
     assert upserted == {date(2026, 6, 1): 2, date(2026, 6, 2): 1}
-    starts = values_of(universe.history_table(spark, lake).read(), "valid_from")
+    starts = values_of(universe.HISTORY.open(spark, lake).read(), "valid_from")
     assert starts == [date(2015, 6, 1), date(2026, 6, 1), date(2026, 6, 2)]
 
 
