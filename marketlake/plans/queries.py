@@ -70,7 +70,7 @@ def identifier_history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.scratch(spark)
     kept = listings.kept_per_run(accepted_listings(spark, folder), *listings.HISTORY_INPUTS)
     universe.store_history(stage(kept, "listings").rows, lake)
-    return universe.history_table(spark, lake).read().drop("run_date")
+    return universe.HISTORY.open(spark, lake).read().drop("run_date")
 
 
 def listing_normalize(spark: SparkSession, folder: str) -> DataFrame:
