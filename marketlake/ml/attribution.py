@@ -13,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -149,10 +150,13 @@ def _coalition_weights(known: np.ndarray) -> list[float]:
 def _look_up(
     examples: np.ndarray, lows: np.ndarray, highs: np.ndarray, parts: np.ndarray
 ) -> np.ndarray:
-    columns = np.ascontiguousarray(examples.T)
+    # Splits are chosen from a few dozen thresholds, so many leaves share an interval.
+    @cache
+    def passing_bit(axis: int, low: float, high: float) -> np.ndarray:
+        return ((examples[:, axis] > low) & (examples[:, axis] <= high)) * _FEATURE_BITS[axis]
+
     values = np.zeros(examples.shape)
-    for low, high, by_pattern in zip(lows, highs, parts):
-        passed = (columns > low[:, None]) & (columns <= high[:, None])
-        pattern = (passed * _FEATURE_BITS[:, None]).sum(axis=0, dtype=np.uint8)
+    for low, high, by_pattern in zip(lows.tolist(), highs.tolist(), parts):
+        pattern = sum(map(passing_bit, range(len(FEATURES)), low, high))
         values += by_pattern.take(pattern, axis=0)
     return values

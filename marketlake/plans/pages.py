@@ -20,7 +20,7 @@ PAGE_METRICS = "fact_page_metrics"
 FIGURE_LABELS = {"EPS": "eps", "P/E": "pe", "P/B": "pb", "BVPS": "bvps"}
 
 _PAGE = ("row_id", "ticker", "url", "retrieved_at")
-_DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 
 @dataclass(frozen=True)

@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,6 +73,9 @@ def test_unfinished_files_are_no_data(spark, tmp_path):
 def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     texts = [' a, "b" ', "x\ny", "x\r\ny", "x\ry", "\\", '\\"', '"', '""']
     texts += ["#1", "ổ\xa0", "null", " "]
+    chance = random.Random(9)
+    alphabet = "a ,\"'\\#\r\n\t\0\x1a\x85\ufeff\u2028\U0001f600"
+    texts += ["".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(3000)]
     rows = [(text, 0.1 + n / 3e9, moment(1).replace(microsecond=n)) for n, text in enumerate(texts)]
     frame = table(spark, "text string, x double, at timestamp", *rows, ("", 1.0, None))
     write_csv(frame.coalesce(1), str(tmp_path / "t.csv"))
