@@ -6,8 +6,10 @@ import pytest
 from marketlake import commands
 from marketlake.cli import build_parser, main
 from marketlake.named_queries import named_queries, public_functions
+from marketlake.plans.warehouse import RATIO_CSV_SCHEMA
 from marketlake.sources.catalog import Warehouse
-from tests.support import values_of
+from marketlake.sources.delimited import write_csv
+from tests.support import table, values_of
 
 
 @pytest.mark.parametrize("command", [[], ["query"], ["collect-statements"], ["query", "top_roe"]])
@@ -35,6 +37,27 @@ def test_a_bad_parameter_gives_a_message_and_a_failure_status(spark, small_marke
     assert "years must be from 3 to 10" in caplog.text
 
 
+def test_the_single_table_jobs_write_their_gold_tables(spark, small_market, lake):
+    for job in ("append-page-metrics", "refresh-measures", "build-scorecard", "build-all-layers"):
+        assert main([job, small_market.folder, lake.root]) == 0
+    assert sorted(path.name for path in Path(lake.root, "gold").iterdir()) == [
+        "fact_financials.parquet",
+        "fact_page_metrics.parquet",
+        "market_scorecard.parquet",
+        "report_measures",
+    ]
+
+
+def test_files_are_loaded_into_a_database(spark, tmp_path, capsys):
+    database = f"test_{uuid.uuid4().hex}"
+    spark.range(3).write.parquet(str(tmp_path / "silver/officers"))
+    write_csv(table(spark, RATIO_CSV_SCHEMA, (1, "AAA")), str(tmp_path / "ratios.csv"))
+    assert main(["sync-first-found", str(tmp_path), database]) == 0
+    assert main(["load-ratios-csv", str(tmp_path / "ratios.csv"), database]) == 0
+    assert "silver/officers" in capsys.readouterr().out
+    assert values_of(Warehouse(spark, database).sizes(), "row_count") == [1, 3]
+
+
 def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market, lake, tmp_path):
     data, report = small_market.folder, tmp_path / "diagnosis.txt"
     staging, published = (f"test_{uuid.uuid4().hex}" for _ in range(2))

@@ -63,6 +63,21 @@ def test_order_batches_and_a_stop_make_no_difference(awkward, start, tmp_path, m
     assert_same_table(start(name).result().select(expected.column_names), expected)
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, awkward, lake, tmp_path):
+    inbox = tmp_path / "price_history.parquet"
+    inbox.mkdir()
+    prices = arriving_table(spark, str(tmp_path), "price_history")
+    stream = jobs.keep_prices(prices, lake, every="200 milliseconds")
+    try:
+        for part in shuffled_parts(awkward, "price_history", 2):
+            spark.createDataFrame(part).write.parquet(str(inbox), mode="append")
+            stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    expected = awkward.sql(sql.STREAM_PRICE_UPSERT_SQL)
+    assert_same_table(jobs.PRICES.open(spark, lake).read().select(*jobs.PRICE_COLUMNS), expected)
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward, lake):
     before = spark.conf.getAll
     stream = jobs.keep_fetch_progress(arriving_table(spark, awkward.folder, "fetch_manifest"), lake)
