@@ -1,5 +1,9 @@
 """Arriving Parquet files as streams."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,3 +37,18 @@ def arriving_table(
         for name in period_columns(read_as_delivered(spark, folder, table).columns):
             schema.add(name, "double")
     return arriving_files(spark, raw_path(folder, table), schema, batch_bytes)
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each ``row_id`` of a stream once, in whichever batch it comes first.
+
+    A stream's ``dropDuplicates`` shuffles every copy, so a row that is sent over and over would
+    flood one task. Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["row_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(["row_id"])

@@ -17,6 +17,7 @@ from marketlake.plans.answers import PROVIDERS
 from marketlake.plans.manifest import outcome_counts
 from marketlake.sources.keyed import KeyedLayout
 from marketlake.sources.lake import Lake
+from marketlake.streaming.arrivals import first_deliveries
 from marketlake.streaming.upserts import TableStream, start_upserts
 
 LINE_KEY = ("ticker", "statement_type", "period", "item_id", "report_period")
@@ -73,8 +74,7 @@ def keep_ratios(
 def keep_fetch_progress(manifest: DataFrame, lake: Lake, every: str | None = None) -> TableStream:
     """Keep the outcomes of fetches per UTC hour and dataset; an entry sent twice counts once."""
     rows = (
-        manifest.select(*FETCH_ORDER, "dataset", "status")
-        .dropDuplicates(["row_id"])
+        first_deliveries(manifest.select(*FETCH_ORDER, "dataset", "status"))
         .groupBy(utc_hour_start("retrieved_at").alias("hour_start"), "dataset")
         .agg(F.count("*").alias("attempts"), *outcome_counts())
     )

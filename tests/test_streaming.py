@@ -87,6 +87,16 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward,
     assert len(operators) == 2 and spark.conf.getAll == before
 
 
+def test_an_entry_sent_over_and_over_is_thinned_before_the_shuffle(awkward, start, tmp_path):
+    entries = pq.read_table(raw_path(awkward.folder, "fetch_manifest"))
+    flooded = entries.take([0] * 200_000 + list(range(entries.num_rows)))
+    pq.write_table(flooded, tmp_path / "fetch_manifest.parquet")
+    stream = start("fetch_manifest")
+    assert_same_table(stream.result(), awkward.sql(sql.STREAM_FETCH_PROGRESS_SQL))
+    operators = {state.operatorName: state for state in stream.query.lastProgress.stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] <= 20
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(start, tmp_path):
     (tmp_path / "price_history.parquet").mkdir()
     assert start("price_history").result().select(*jobs.PRICE_COLUMNS).isEmpty()
