@@ -1,5 +1,6 @@
 """Words and shingles of many texts at once, as arrays of 64-bit hashes."""
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from marketlake.llm.batches import offsets_of, ranges, run_numbers
 
 # An odd multiplier with well-spread bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def readable(text: ColumnOrName) -> Column:
@@ -26,6 +28,11 @@ def text_key(text: ColumnOrName) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def as_bytes(texts: pa.Array) -> np.ndarray:
+    """Each text's UTF-8 bytes."""
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
 def extend_hash(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more element has been appended to each."""
     return (hashes ^ (hashes >> np.uint64(29))) * _MULTIPLIER + following
@@ -34,10 +41,11 @@ def extend_hash(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Text ``i`` has ``codes[offsets[i]:offsets[i + 1]]``, which
-    point into the ``hashes`` and ``lengths`` (in bytes) of the distinct words."""
+    point into the UTF-8 ``spellings`` of the distinct words, their ``hashes`` and ``lengths``."""
 
     codes: np.ndarray
     offsets: np.ndarray
+    spellings: list[bytes]
     hashes: np.ndarray
     lengths: np.ndarray
 
@@ -55,7 +63,14 @@ class Words:
         # White space at either end of a text leaves an empty string there.
         codes, offsets = encoded.indices.to_numpy(), lists.offsets.to_numpy()
         empty = np.flatnonzero(lengths[codes] == 0)
-        return cls(np.delete(codes, empty), offsets - empty.searchsorted(offsets), hashes, lengths)
+        offsets = offsets - empty.searchsorted(offsets)
+        return cls(np.delete(codes, empty), offsets, spellings, hashes, lengths)
+
+    @classmethod
+    def plain(cls, texts: pa.Array) -> "Words":
+        """The words whatever their case, with ASCII punctuation as a further separator."""
+        spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in as_bytes(texts)]
+        return cls.of(pa.array(spaced, pa.binary()).view(pa.string()), fold_case=True)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words, and the offsets of each text's runs.
