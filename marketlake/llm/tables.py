@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.sources import scratch
 from marketlake.sources.parquet import Stored
@@ -16,6 +17,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = 0, 1, 2
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +27,17 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(raw_path(folder, table))
 
 
+def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels as one ordered ``grade``: toxic, harmless junk, or clean. It is null where a
+    missing label leaves that open."""
+    grade = (
+        F.when(F.col("toxic") == 1, TOXIC_GRADE)
+        .when(F.expr("toxic = 0 AND quality = 0"), JUNK_GRADE)
+        .when(F.expr("toxic = 0 AND quality = 1"), CLEAN_GRADE)
+    )
+    return read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
