@@ -1,14 +1,18 @@
 """The corpus operators with their production parameters, over the tables of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import jaccard, language_model, packing, rules, sharding
+from marketlake.llm import classifier, jaccard, language_model, packing, rules, sharding
 from marketlake.llm.byte_pairs import BytePairVocabulary
-from marketlake.llm.tables import read_table, tokenizer_file
+from marketlake.llm.decontamination import find_contamination
+from marketlake.llm.personal_data import BASE_KINDS, default_model, find_personal_data
+from marketlake.llm.tables import CLEAN_GRADE, read_ratings, read_table, tokenizer_file
 from marketlake.llm.token_counts import UnigramVocabulary, count_tokens
 from marketlake.llm.words import text_key
+from marketlake.llm.wrappers import extract_main_text
 
+PACKING_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 0
 
@@ -20,6 +24,18 @@ def jaccard_join(
     return jaccard.jaccard_join(read_table(spark, folder, "documents"), shingle_words, similarity)
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and its closest similarity."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(documents, items).selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(matches)) AS n_items",
+        "array_join(transform(matches.item_id, id -> string(id)), ',') AS item_ids",
+        "array_max(matches.similarity) AS similarity",
+    )
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and its verdict by cutoffs certified for its language."""
     labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AS good")
@@ -50,7 +66,37 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packing_layout(read_table(spark, folder, "documents"), tokenizers)
+    vocabulary = BytePairVocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizers))
+    documents = read_table(spark, folder, "documents")
+    pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.pack_pieces(digests, SEQUENCE_LENGTH)
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    model = classifier.fit_grader(documents, read_ratings(spark, folder))
+    return classifier.grade_documents(documents, model, CLEAN_GRADE)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base patterns' spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"), default_model())
+    base = F.filter("spans", lambda span: span.base)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def ring_sharding(spark: SparkSession, folder: str, n_shards: int = 24) -> DataFrame:
@@ -68,9 +114,7 @@ def ring_sharding(spark: SparkSession, folder: str, n_shards: int = 24) -> DataF
     )
 
 
-def packing_layout(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their ids."""
-    vocabulary = BytePairVocabulary.load(tokenizer_file("byte_bpe_50k.json", tokenizers))
-    pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return packing.pack_pieces(digests, SEQUENCE_LENGTH)
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each web page's article, without its host's template and its own furniture."""
+    articles = extract_main_text(read_table(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
