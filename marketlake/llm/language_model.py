@@ -147,6 +147,8 @@ def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         for row, number in enumerate(batch["block"].to_pylist()):
             block = _Block(batch, row)
             keys, ends, numbers = block.grams(order)
+            if not len(keys):
+                continue
             learnt = np.repeat(block.training, block.lengths)[ends]
             counts = np.bincount(numbers[learnt], minlength=len(keys))
             # A shard is a range of keys, so the answers in shard order are in key order.
