@@ -32,8 +32,9 @@ RULES = {
 
 # Shares are compared in thousandths, which bounds the histograms whatever the number of labels.
 _STEPS = 1000
-# One candidate for each: how many bad documents must go to make up for a rejected good one.
-_CAUTIONS = (1, 4, 16, 256)
+# One candidate for each: how many bad documents must go to make up for a rejected good one, and
+# for using a rule at all.
+_CAUTIONS = (1, 3, 20)
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -165,7 +166,7 @@ def _propose(labelled: DataFrame) -> Column:
     )
     best = (
         tails.withColumn("caution", F.explode(F.lit(list(_CAUTIONS))))
-        .withColumn("gain", F.expr("bad - caution * good"))
+        .withColumn("gain", F.expr("bad - caution * (good + 1)"))
         .where("gain > 0 AND cutoff IS NOT NULL")
         .groupBy("caution", "rule")
         .agg(F.max(F.struct("gain", "cutoff")).cutoff)
