@@ -26,16 +26,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import offsets_of, run_numbers, sliced, whole_groups
+from marketlake.llm.batches import offsets_of, run_borders, run_numbers, sliced, whole_groups
 from marketlake.llm.skipping import Neighbourhood, Threshold, have_partners, signature
 from marketlake.llm.tables import stage
 from marketlake.llm.words import Words, readable, text_key
 from marketlake.operators.graph import connected_components
 from marketlake.operators.groups import with_group_totals
 from marketlake.parameters import require_between
+from marketlake.sources.parquet import Stored
 
 _SKETCH_BITS, _RANK_BITS, _STRIPES = 20, 16, 1024
 
+# Up to this many candidates, their keys are broadcast so that no other text is shuffled.
+MAX_BROADCAST_KEYS = 4_000_000
+
 _PROFILES = """doc_id bigint, text_key binary, n_shingles bigint, digest binary, signature binary,
     prefix array<bigint>"""
 
@@ -68,7 +72,7 @@ def jaccard_join(
     give no rows.
     """
     rows = _classify(documents, shingle_words, similarity, parts)
-    return rows.select("doc_id", "n_shingles", F.col("root.doc_id").alias("component_id"), "n_links")
+    return rows.selectExpr("doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -125,11 +129,10 @@ def _classify(
     )
     shingler = _Shingler(shingle_words, _rank_cells(texts, shingle_words))
     profiles = texts.mapInArrow(partial(_profile, shingler, threshold), _PROFILES)
-    profiles = stage(profiles.withColumn("set_id", F.monotonically_increasing_id()), "profiles").rows
-    profiles = profiles.withColumn("node", _node(F.col("doc_id"), F.col("text_key")))
+    numbered = stage(profiles.withColumn("set_id", F.monotonically_increasing_id()), "profiles")
+    profiles = numbered.rows.withColumn("node", _node(F.col("doc_id"), F.col("text_key")))
     sets = _distinct_sets(profiles)
-    members = _members(profiles, sets, threshold, parts)
-    links = _links(members, texts, shingler, threshold, parts)
+    links = _links(_members(sets, threshold, parts), texts, shingler, threshold, parts)
 
     roots = connected_components(links.selectExpr("node AS a", "root AS b"))
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
@@ -146,7 +149,9 @@ def _classify(
 def _node(doc_id: Column, key: Column) -> Column:
     """Names a document even where ids are null or repeated, and sorts by id with nulls last."""
     return F.struct(
-        doc_id.isNull().alias("nameless"), doc_id.cast("bigint").alias("doc_id"), key.alias("text_key")
+        doc_id.isNull().alias("nameless"),
+        doc_id.cast("bigint").alias("doc_id"),
+        key.alias("text_key"),
     )
 
 
@@ -164,41 +169,39 @@ def _rank_cells(texts: DataFrame, width: int) -> Broadcast:
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
-    first = F.min(F.struct("node", "set_id", "n_shingles", "signature"))
+    first = F.min(F.struct("node", "set_id", "n_shingles", "signature", "prefix"))
     sets = profiles.where("n_shingles > 0").groupBy("digest")
     sets = sets.agg(first.alias("first"), F.count("*").alias("copies"))
     return stage(sets.select("digest", "copies", "first.*"), "sets").rows
 
 
-def _members(
-    profiles: DataFrame, sets: DataFrame, threshold: Threshold, parts: PartSizes
-) -> DataFrame:
+def _members(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> Stored:
     """The sets around each ``leader``, with the ``positions`` of the tokens that led them there."""
-    prefixes = profiles.join(sets, "set_id", "left_semi")
-    entries = prefixes.select("set_id", F.posexplode("prefix").alias("position", "token"))
+    entries = sets.select("set_id", F.posexplode("prefix").alias("position", "token"))
     lists = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("lowest"))
     shared = entries.join(stage(lists.where("n > 1"), "lists").rows, "token")
     shared = shared.join(sets.select("set_id", "n_shingles", "signature"), "set_id")
     found = _meet(shared, "token", F.ceil(F.col("n") / parts.entries), "n_shingles", "position")
-    found = found.mapInArrow(partial(_probe, threshold), "leader bigint, set_id bigint, position int")
+    found = found.mapInArrow(
+        partial(_probe, threshold), "leader bigint, set_id bigint, position int"
+    )
     members = found.groupBy("leader", "set_id").agg(F.collect_set("position").alias("positions"))
-    return stage(members.join(sets.drop("digest", "signature"), "set_id"), "members").rows
+    return stage(members.join(sets.drop("digest", "signature", "prefix"), "set_id"), "members")
 
 
 def _links(
-    members: DataFrame,
-    texts: DataFrame,
-    shingler: _Shingler,
-    threshold: Threshold,
-    parts: PartSizes,
+    members: Stored, texts: DataFrame, shingler: _Shingler, threshold: Threshold, parts: PartSizes
 ) -> DataFrame:
-    """For each meeting, its linked sets with their local ``root`` and the ``degree`` found there."""
-    wanted = stage(members.select("set_id", "node.text_key").distinct(), "wanted").rows
-    fetched = texts.join(wanted, "text_key").groupBy("set_id").agg(F.first("text").alias("text"))
+    """Each meeting's linked sets, with their local ``root`` and the ``degree`` found there."""
+    wanted = members.rows.withColumn("text_key", F.col("node.text_key"))
+    if members.written <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(wanted.select(F.xxhash64("text_key").alias("key")))
+        texts = texts.join(keys, F.xxhash64("text_key") == F.col("key"), "left_semi")
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     load = F.greatest(F.count("*") / parts.sets, F.sum("n_shingles") / parts.shingles)
-    sized = with_group_totals(members, ["leader"], needed=F.least(F.ceil(load), F.count("*")))
-    meetings = _meet(sized.join(fetched, "set_id"), "leader", F.col("needed"), "node")
-    node = members.schema["node"].dataType.simpleString()
+    sized = with_group_totals(wanted, ["leader"], needed=F.least(F.ceil(load), F.count("*")))
+    meetings = _meet(sized.join(texts, "text_key"), "leader", F.col("needed"), "node")
+    node = wanted.schema["node"].dataType.simpleString()
     schema = f"node {node}, root {node}, degree bigint"
     return stage(meetings.mapInArrow(partial(_verify, shingler, threshold), schema), "links").rows
 
@@ -271,11 +274,14 @@ def _probe(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[
         signatures = np.frombuffer(signatures, np.uint8).reshape(len(batch), -1)
         lists = run_numbers(borders)
         found = have_partners(lists, sizes, positions, signatures, threshold)
+        # No link crosses a wide gap in size, so the sets on either side have a leader each.
+        gaps = threshold.smallest_partner(sizes[found]) > np.roll(sizes[found], 1)
+        runs = run_borders(lists[found], np.cumsum(gaps))
+        leaders = np.minimum.reduceat(ids[found], runs[:-1])[run_numbers(runs)]
         # The parts of a split list must agree on a leader without seeing each other's survivors.
-        lowest_found = np.minimum.reduceat(np.where(found, ids, ids.max()), borders[:-1])
-        leaders = np.where(n_parts > 1, lowest, lowest_found[lists])
+        leaders = np.where(n_parts[found] > 1, lowest[found], leaders)
         yield pa.record_batch(
-            {"leader": leaders[found], "set_id": ids[found], "position": positions[found]}
+            {"leader": leaders, "set_id": ids[found], "position": positions[found]}
         )
 
 
@@ -298,7 +304,5 @@ def _verify(
                 if merged.min() != merged.max():
                     trees[np.isin(trees, merged)] = merged.min()
         linked = np.flatnonzero(degrees)
-        nodes = batch["node"]
-        yield pa.record_batch(
-            {"node": nodes.take(linked), "root": nodes.take(roots[linked]), "degree": degrees[linked]}
-        )
+        nodes, tops = batch["node"].take(linked), batch["node"].take(roots[linked])
+        yield pa.record_batch({"node": nodes, "root": tops, "degree": degrees[linked]})
