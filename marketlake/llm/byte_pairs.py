@@ -5,16 +5,22 @@ fraction of the time and memory.
 """
 
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 
-# How the byte-level pre-tokenizer splits a text before any merge.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from marketlake.functions.text import WHITE_SPACE
+
+# How the byte-level pre-tokenizer splits a text before any merge. It also parts a run of white
+# space before its last character where a word follows. That takes a look ahead, which would make
+# this pattern backtrack and overflow on long runs, so `encoder` cuts the text there beforehand.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
 # The bytes that such a file spells as themselves; the others are numbered from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,7 +35,7 @@ class BytePairVocabulary:
 
     @classmethod
     def load(cls, path: str | Path) -> "BytePairVocabulary":
-        """Read a file; refuse one that normalizes, splits otherwise or numbers out of merge order."""
+        """Read a file; refuse one that normalizes, splits otherwise or is not in merge order."""
         file = json.loads(Path(path).read_bytes())
         if not _is_plain_byte_level(file):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -48,7 +54,16 @@ class BytePairVocabulary:
         encoding = tiktoken.Encoding(
             "byte_pairs", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special
         )
-        return partial(encoding.encode_to_numpy, allowed_special="all")
+        space = f"[{WHITE_SPACE}]"
+        no_word = "|".join([space, r"\Z", *map(re.escape, self.special)])
+        run_ends = re.compile(f"{space}{space}(?!{no_word})")
+        encode_part = partial(encoding.encode_to_numpy, allowed_special="all")
+
+        def encode(text: str) -> np.ndarray:
+            cuts = [0, *(found.end() - 1 for found in run_ends.finditer(text)), len(text)]
+            return np.concatenate([encode_part(text[start:end]) for start, end in pairwise(cuts)])
+
+        return encode
 
 
 def _is_plain_byte_level(file: dict) -> bool:
