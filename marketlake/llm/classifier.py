@@ -85,7 +85,7 @@ def keep_well_graded(
 
 
 def grading(text: ColumnOrName, model: OrdinalModel, wanted_grade: int) -> Column:
-    """A whole text's ``expected_grade``, and the ``tail_probability`` of the wanted one or better."""
+    """A text's ``expected_grade``, and the ``tail_probability`` of the wanted one or better."""
     names = ["expected_grade", "tail_probability"]
     if not len(model.grades):
         return F.struct(*(F.lit(None).cast("double").alias(name) for name in names))

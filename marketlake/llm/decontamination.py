@@ -44,10 +44,10 @@ def find_contamination(
     """Per row: ``doc_id``, whether it is ``contaminated``, and its ``matches`` by ``item_id``.
 
     ``benchmark`` has ``item_id`` and ``text``. A match gives the best window for one item: its
-    ``first_word`` and ``n_words``, its Hamming ``distance`` and its exact ``similarity``. Of equally
-    good windows the first counts. Texts and items that are null or shorter than a shingle match
-    nothing, and neither does an empty benchmark. A repeated item counts once; every document row is
-    answered, repeated or without an id. No result depends on ``part_bytes``.
+    ``first_word`` and ``n_words``, its Hamming ``distance`` and its exact ``similarity``. Of
+    equally good windows the first counts. Texts and items that are null or shorter than a shingle
+    match nothing, and neither does an empty benchmark. A repeated item counts once; every document
+    row is answered, repeated or without an id. No result depends on ``part_bytes``.
     """
     matched = _with_matches(documents.select("doc_id", "text"), benchmark, matching, part_bytes)
     return matched.selectExpr("document.doc_id", "size(matches) > 0 AS contaminated", "matches")

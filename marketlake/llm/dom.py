@@ -85,7 +85,9 @@ def parse_page(html: str) -> tuple[str, list[Block]]:
 
 
 class _Element:
-    __slots__ = ("tag", "label", "marked", "children", "size", "headed", "shape", "node", "furniture")
+    __slots__ = (
+        "tag", "label", "marked", "children", "size", "headed", "shape", "node", "furniture"
+    )
 
     def __init__(self, tag: str, label: str, marked: bool) -> None:
         self.tag, self.label, self.marked = tag, label, marked
@@ -111,7 +113,8 @@ class _TreeBuilder:
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BREAK_TAGS:
             return self._flush()
-        if tag in _VOID_TAGS or (attributes.endswith("/") and tag not in _BLOCK_TAGS and tag != "a"):
+        self_closed = attributes.endswith("/") and tag not in _BLOCK_TAGS and tag != "a"
+        if tag in _VOID_TAGS or self_closed:
             return None
         words, hidden = _describe(attributes) if attributes else ((), False)
         marked = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)

@@ -50,10 +50,10 @@ def score_documents(
     """Learn from all rows where ``held_out`` is not true, and score every row.
 
     The tokens of a text are its words, with A to Z lowered, and one end; a null or empty text has
-    the end alone. Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
-    ``train_tokens``, the log10 probabilities ``base_score`` (words alone) and ``score`` (the whole
-    model), and the ``perplexity`` of the latter. To score a corpus against trusted texts, unite the
-    two and hold the corpus out.
+    the end alone. Gives ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in
+    training), ``train_tokens``, the log10 probabilities ``base_score`` (words alone) and ``score``
+    (the whole model), and the ``perplexity`` of the latter. To score a corpus against trusted
+    texts, unite the two and hold the corpus out.
 
     Repeated rows are learnt and scored as often as they occur. Without training rows every token
     has probability 1, and no rows give no rows. N-grams are told apart by 64-bit hashes. No result
@@ -219,7 +219,7 @@ def _score(
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Non-negative integers, compressed byte plane by byte plane: the upper ones are nearly flat."""
+    """Non-negative integers, compressed by byte planes, of which the upper are nearly flat."""
     width = max(-(-int(values.max()).bit_length() // 8), 1)
     planes = values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([width]) + zstandard.compress(planes.tobytes(), 1)

@@ -94,7 +94,9 @@ class OrdinalModel:
             return cls(grades, np.zeros(0), columns, np.zeros(n_weights))
 
         def steps_of(parameters: np.ndarray) -> np.ndarray:
-            return np.append(parameters[n_weights], np.exp(parameters[n_weights + 1 :].clip(-20, 20)))
+            return np.append(
+                parameters[n_weights], np.exp(parameters[n_weights + 1 :].clip(-20, 20))
+            )
 
         def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             weights, steps = parameters[:n_weights], steps_of(parameters)

@@ -80,8 +80,8 @@ def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, max_length: int, pad_id: int) -> DataFrame:
-    """One row per sequence: its ``ids``, padded to ``max_length``, ``n_tokens`` without the padding,
-    and the ``pieces`` in order, from which a trainer masks attention across documents."""
+    """One row per sequence: its ``ids``, padded to ``max_length``, ``n_tokens`` without the
+    padding, and the ``pieces`` in order, from which a trainer masks attention across documents."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     sequences = packed.groupBy("sequence_id").agg(
         parts.alias("parts"), F.sum("length").alias("n_tokens")

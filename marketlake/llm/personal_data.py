@@ -66,7 +66,7 @@ def default_model() -> SpanModel:
 
 
 def fit_span_model(examples: DataFrame, max_examples: int = 20_000) -> SpanModel:
-    """Fit a model on labelled passages: ``text``, and ``spans`` with ``kind``, ``start`` and ``end``.
+    """Fit a model on labelled passages: ``text``, and ``spans`` of ``kind``, ``start`` and ``end``.
 
     The fit sees the ``max_examples`` passages with the lowest hashes among those of at most
     ``MAX_EXAMPLE_CHARS``. Rows with a null are ignored, and examples without any entity refused.
@@ -95,7 +95,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def mask_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """All rows and columns, with ``text`` masked and ``n_chars``, if present, brought up to date."""
+    """All rows and columns, with ``text`` masked and ``n_chars``, if present, updated."""
     rows = documents.withColumn("text", masked("text", model))
     if "n_chars" not in rows.columns:
         return rows
@@ -110,7 +110,9 @@ def masked(text: ColumnOrName, model: SpanModel) -> Column:
     @F.arrow_udf("string")
     def mask_spans(texts: pa.Array) -> pa.Array:
         found = zip(texts, _find(texts, model))
-        return pa.array([_mask(t.as_py(), spans) if spans else None for t, spans in found], pa.string())
+        return pa.array(
+            [_mask(t.as_py(), spans) if spans else None for t, spans in found], pa.string()
+        )
 
     return F.coalesce(mask_spans(readable(text)), as_column(text))
 

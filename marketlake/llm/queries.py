@@ -53,7 +53,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document's number of tokens under the 32,000-piece vocabulary, read as a unigram model."""
+    """Each document's tokens under the 32,000-piece vocabulary, read as a unigram model."""
     vocabulary = UnigramVocabulary.load(tokenizer_file("piece_bpe_32k.model", tokenizers))
     return count_tokens(read_table(spark, folder, "documents"), vocabulary)
 
@@ -69,7 +69,9 @@ def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None =
     vocabulary = BytePairVocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizers))
     documents = read_table(spark, folder, "documents")
     pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    digests = pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
+    )
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
 
 
@@ -81,7 +83,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of the base patterns' spans."""
+    """Each document's spans of personal data, with counts and a digest of the base spans."""
     found = find_personal_data(read_table(spark, folder, "documents"), default_model())
     base = F.filter("spans", lambda span: span.base)
 
@@ -89,7 +91,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     return found.select(
         "doc_id",

@@ -57,9 +57,9 @@ def apply_rules(
     """The columns of ``measure_texts``, the ``failed_rules``, and whether a row is ``kept``.
 
     ``labels`` has ``doc_id`` and a boolean ``good``. A row is kept if it passes the base and its
-    stratum's cutoffs; a share equal to its cutoff passes. Where the labels ``certified`` no cutoffs,
-    as with too few or none, the base alone decides. Null is a stratum of its own. Every row is
-    judged, repeated or without an id, and no rows give no rows.
+    stratum's cutoffs; a share equal to its cutoff passes. Where the labels ``certified`` no
+    cutoffs, as with too few or none, the base alone decides. Null is a stratum of its own. Every
+    row is judged, repeated or without an id, and no rows give no rows.
     """
     measures = stage(measure_texts(documents, stratum), "measures").rows
     chosen = stage(calibrate(measures, labels, risk), "cutoffs").rows
@@ -122,7 +122,8 @@ def calibrate(measures: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Da
     p_value = binomial_cdf(F.col("good_rejected"), F.col("n_good"), risk.false_rejection)
     tested = with_group_totals(trials, [], n_tests=F.count("*")).withColumn("p_value", p_value)
     certified = tested.where(F.col("p_value") <= (1 - risk.confidence) / F.col("n_tests"))
-    best = Window.partitionBy("stratum").orderBy(F.expr("good_rejected + bad_kept"), F.desc("caution"))
+    errors = F.col("good_rejected") + F.col("bad_kept")
+    best = Window.partitionBy("stratum").orderBy(errors, F.desc("caution"))
     chosen = certified.withColumn("place", F.row_number().over(best)).where("place = 1")
     return chosen.drop("place", "caution")
 

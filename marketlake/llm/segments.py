@@ -39,7 +39,7 @@ class Tokens:
         self.starts, self.ends = starts - _MARGIN, ends - _MARGIN
         spellings = [token[0] for token in found]
         described = {spelling: _describe(spelling) for spelling in set(spellings)}
-        words, classes, shapes, large = np.array([described[word] for word in spellings], np.uint64).T
+        words, classes, shapes, large = np.array(list(map(described.get, spellings)), np.uint64).T
         spaced = starts > np.roll(ends, 1)
         self._words, self._classes, self._shapes = words, classes, shapes
         self._spaced = spaced.astype(np.uint64)
@@ -56,7 +56,9 @@ class Tokens:
         digits, odd = characters[places].astype(np.int64), np.arange(len(places)) % 2 == 1
         self._digits = places.searchsorted(np.append(starts, len(padded)))
         doubled = _LUHN_DOUBLED[digits]
-        self._luhn = np.stack([offsets_of(np.where(plain, digits, doubled)) for plain in (odd, ~odd)])
+        self._luhn = np.stack(
+            [offsets_of(np.where(plain, digits, doubled)) for plain in (odd, ~odd)]
+        )
 
     def __len__(self) -> int:
         return len(self.starts)

@@ -63,7 +63,9 @@ class SpanModel:
         if not kinds:
             raise ValueError("the examples hold no entity")
         model = cls(
-            kinds, np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds),) * 2)
+            kinds, np.zeros(
+                (1 << FEATURE_BITS, len(kinds)), np.float32
+            ), np.zeros((len(kinds),) * 2)
         )
         starts = range(0, len(examples), _BATCH_EXAMPLES)
         batches = [_Batch(examples[start : start + _BATCH_EXAMPLES], kinds) for start in starts]
@@ -91,7 +93,8 @@ class SpanModel:
         path, spans = self._best_path(sorted(entities)), []
         while path.entity:
             kind, first, end = path.entity
-            spans.append(Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[end - 1])))
+            extent = int(tokens.starts[first]), int(tokens.ends[end - 1])
+            spans.append(Span(self.kinds[kind], *extent))
             path = path.before
         return spans[::-1]
 
@@ -123,11 +126,14 @@ class _Batch:
         offsets = offsets_of([len(example.text) + 1 for example in examples])
         segments, borders = tokens.candidates(), tokens.starts.searchsorted(offsets)
         owners = borders.searchsorted(segments.firsts, "right") - 1
-        self._places = (segments.firsts - borders[owners], segments.ends - segments.firsts - 1, owners)
+        lengths = segments.ends - segments.firsts
+        self._places = (segments.firsts - borders[owners], lengths - 1, owners)
         self._shape = (np.diff(borders).max(), MAX_ENTITY_TOKENS, len(examples), len(kinds))
         self.rows, self._features = np.unique(tokens.features(segments), return_inverse=True)
 
-        extents = zip(tokens.starts[segments.firsts].tolist(), tokens.ends[segments.ends - 1].tolist())
+        extents = zip(
+            tokens.starts[segments.firsts].tolist(), tokens.ends[segments.ends - 1].tolist()
+        )
         numbers = {extent: number for number, extent in enumerate(extents)}
         self._truth = np.zeros((len(numbers), len(kinds)), np.int8)
         for example, offset in zip(examples, offsets.tolist()):

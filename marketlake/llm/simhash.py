@@ -87,8 +87,8 @@ class Shingles:
 
     def bag(self, start: int, end: int) -> Counter:
         """The total weight of each shingle of a window."""
-        bag = Counter()
-        for shingle, weight in zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()):
+        bag, window = Counter(), slice(start, end)
+        for shingle, weight in zip(self.hashes[window].tolist(), self.weights[window].tolist()):
             bag[shingle] += weight
         return bag
 
@@ -98,7 +98,9 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, matching: Matching) -> None:
         self._fingerprints, self._radius = fingerprints, matching.radius
-        self._blocks = list(pairwise(np.linspace(0, _BITS, matching.blocks + 1, dtype=int).tolist()))
+        self._blocks = list(
+            pairwise(np.linspace(0, _BITS, matching.blocks + 1, dtype=int).tolist())
+        )
         self._tables = []
         for low, high in self._blocks:
             flips = np.arange(1 << (high - low))
@@ -114,7 +116,8 @@ class HammingIndex:
             wanted = _block_keys(queries, group, low, high)
             firsts = keys.searchsorted(wanted)
             counts = keys.searchsorted(wanted, "right") - firsts
-            asked, stored = np.repeat(np.arange(len(queries)), counts), entries[ranges(firsts, counts)]
+            asked = np.repeat(np.arange(len(queries)), counts)
+            stored = entries[ranges(firsts, counts)]
             distances = np.bitwise_count(queries[asked] ^ self._fingerprints[stored])
             near = distances <= self._radius
             found.update(zip(asked[near].tolist(), stored[near].tolist(), distances[near].tolist()))
@@ -142,7 +145,8 @@ class ItemIndex:
         known = np.flatnonzero(self._known.get_indexer(shingles.hashes) >= 0)
         best = {}
         for size, lightest in self._lightest.items():
-            windows = _viable_windows(shingles, known, size, int(self._matching.similarity * lightest))
+            needed = int(self._matching.similarity * lightest)
+            windows = _viable_windows(shingles, known, size, needed)
             for first in range(0, windows.shape[1], self._WINDOWS_AT_ONCE):
                 chunk = windows[:, first : first + self._WINDOWS_AT_ONCE]
                 for match in self._verified(shingles, size, *chunk):
@@ -153,7 +157,8 @@ class ItemIndex:
     def _verified(
         self, shingles: Shingles, size: int, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> Iterator[Match]:
-        for window, item, distance in self._hamming.search(shingles.fingerprints(starts, ends), size):
+        fingerprints = shingles.fingerprints(starts, ends)
+        for window, item, distance in self._hamming.search(fingerprints, size):
             row, start, end = int(rows[window]), int(starts[window]), int(ends[window])
             own, other = shingles.bag(start, end), self._items.bag(*self._items.offsets[item:][:2])
             shared = (own & other).total()

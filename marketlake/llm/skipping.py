@@ -78,7 +78,8 @@ def have_partners(
         in_reach = sizes[met] - positions[met] >= needed
         gaps = signatures[walkers] - signatures[met]
         differing = np.minimum(gaps, -gaps).sum(axis=1, dtype=np.int64)
-        close = in_reach & (met != walkers) & (differing <= sizes[walkers] + sizes[met] - 2 * needed)
+        allowed = sizes[walkers] + sizes[met] - 2 * needed
+        close = in_reach & (met != walkers) & (differing <= allowed)
         found[walkers[close]] = found[met[close]] = True
         cursors[walkers] = np.where(in_reach, met + 1, block_ends[met])
         walkers = walkers[~found[walkers] & (cursors[walkers] < stops[walkers])]
@@ -123,7 +124,8 @@ class Neighbourhood:
                 length = self._threshold.prefix_length(self._sizes[member])
                 rows = self._prefix_rows[self._codes[self._offsets[member] :][:length]]
                 shared = np.flatnonzero(rows)
-                yield member, partners, shared[self._holds[rows[shared]][:, partners].argmax(axis=0)]
+                held = self._holds[rows[shared]][:, partners]
+                yield member, partners, shared[held.argmax(axis=0)]
 
     def _index_differences(self, owners: np.ndarray, in_pivot: np.ndarray) -> None:
         """List, by member and by token, where members have or lack a token unlike the pivot."""

@@ -34,7 +34,9 @@ _FORMS = {
         "0# ## ## ## ##",
     ],
     "ssn": ["###-##-####"],
-    "iban": ["^^####################", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"],
+    "iban": [
+        "^^####################", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"
+    ],
     "name": ["{title} {Word}", "{title} {Word} {Word}"],
     "secret": ["AKIA~~~~~~~#~~~~~~~~", "ghp_{key}", "sk-{key}"],
 }
@@ -53,11 +55,12 @@ _SETTINGS = ["password", "passwd", "pwd", "token", "secret", "api_key", "apikey"
 _ASSIGNMENTS = ["=*", " = *", ": *", '="*"', ' = "*"', " = '*'", ': "*"']
 _LOOK_ALIKES = [
     *("#", "##", "###", "####", "#####", "########", "#.#", "##.##", "#,###", "#,###,###.##"),
-    *("version #", "Version #.#", "v#.##.#", "#.#.#", "^^ ^^-^^ #.#", "^^^-####", "{word}#", "##th"),
+    *("version #", "Version #.#", "v#.##.#", "#.#.#", "^^ ^^-^^ #.#", "^^^-####", "{word}#"),
     *("20##-0#-##", "##/##/20##", "##.##.20##", "##:##", "##:##:##", "19##-20##", "(19##)", "[##]"),
     *("$##.##", "##%", "###-###", "# + # = ##", "+##", "+#.#%", "## ### ## ####", "### ## # ###"),
     *("ISBN 978-#-###-#####-#", "order ##########", "{no_card}", "{spaced_no_card}", "id=#####"),
-    *("9##.{octet}.{octet}.{octet}", "{octet}.{octet}.3##.{octet}", "#.#.#.#.#", "@{word}", "# @ $#"),
+    *("9##.{octet}.{octet}.{octet}", "{octet}.{octet}.3##.{octet}", "#.#.#.#.#"),
+    *("@{word}", "# @ $#", "##th"),
     *("commit {digest}", "{digest}", "{word}={digest}", '{word} = "{digest}"', "{word} = ##"),
     *("{title}", "{title} {word}", "{Word} {title}", "{word}: {digest}", "{word} = '{digest}'"),
     "````````-````-````-````-````````````",
@@ -93,7 +96,8 @@ class _Parts:
         self._random = random
 
     def fill(self, form: str) -> str:
-        return "".join(self._random.choice(self._ALPHABETS.get(c, c)) for c in form).format_map(self)
+        drawn = (self._random.choice(self._ALPHABETS.get(sign, sign)) for sign in form)
+        return "".join(drawn).format_map(self)
 
     def __getitem__(self, name: str) -> str:
         random = self._random
@@ -105,13 +109,17 @@ class _Parts:
             case ["tld"]:
                 return random.choice(["com", "org", "net", "de"])
             case ["title"]:
-                return random.choice(["Mr", "Mrs", "Ms", "Dr", "Prof"]) + random.choice(["", ".", "."])
+                return (
+                    random.choice(["Mr", "Mrs", "Ms", "Dr", "Prof"]) + random.choice(["", ".", "."])
+                )
             case ["octet"]:
                 return str(random.randrange(256))
             case ["digest"]:
                 return self.fill("`" * random.choice([7, 11, 17, 31, 39, 63]) + "#")
             case ["key"]:
-                symbols = random.choices(string.ascii_letters + string.digits, k=random.randint(8, 40))
+                symbols = random.choices(
+                    string.ascii_letters + string.digits, k=random.randint(8, 40)
+                )
                 return "".join(symbols) + self.fill("#")
             case [("spaced" | "dashed") as style, number]:
                 digits = self[number]
@@ -119,7 +127,9 @@ class _Parts:
                 return (" " if style == "spaced" else "-").join(groups)
         stem = self.fill("#" * random.choice([14, 15, 15, 15]))
         numbers = (stem + digit for digit in string.digits)
-        return random.choice([number for number in numbers if passes_luhn(number) == (name == "card")])
+        return random.choice(
+            [number for number in numbers if passes_luhn(number) == (name == "card")]
+        )
 
 
 def _example(random: Random, parts: _Parts) -> Example:
@@ -127,7 +137,9 @@ def _example(random: Random, parts: _Parts) -> Example:
         words = []
         for _ in range(random.randint(0, most)):
             word = random.choice([parts["word"], parts["word"], random.choice(_COMMON_WORDS)])
-            words.append((word.title() if random.random() < 0.1 else word) + random.choice(_ENDINGS))
+            words.append(
+                (word.title() if random.random() < 0.1 else word) + random.choice(_ENDINGS)
+            )
         return "".join(f"{word} " for word in words)
 
     text, spans = "", []
@@ -149,7 +161,8 @@ def _value(random: Random, parts: _Parts) -> tuple[str, str | None, str, str]:
         return "", None, parts.fill(random.choice(_LOOK_ALIKES)), ""
     if chance < 0.55:
         before, after = random.choice(_ASSIGNMENTS).split("*")
-        return random.choice(_SETTINGS) + before, "secret", parts[random.choice(["key", "digest"])], after
+        value = parts[random.choice(["key", "digest"])]
+        return random.choice(_SETTINGS) + before, "secret", value, after
     kind = random.choice([kind for kind, forms in _FORMS.items() for _ in range(len(forms) + 2)])
     cue = f"{random.choice(_CUES[kind])} " if random.random() < 0.3 else ""
     return cue, kind, parts.fill(random.choice(_FORMS[kind])), ""

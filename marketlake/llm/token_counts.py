@@ -138,7 +138,9 @@ class PieceCounter:
         # Matches come by their end, the longest first, so a strict comparison settles ties.
         matches = self._automaton.iter(segment)
         if not self._characters.issuperset(segment):
-            strangers = (end for end, letter in enumerate(segment) if letter not in self._characters)
+            strangers = (
+                end for end, letter in enumerate(segment) if letter not in self._characters
+            )
             fallbacks = ((end, (1, self._unknown, True)) for end in strangers)
             matches = heapq.merge(matches, fallbacks, key=itemgetter(0))
         # The extra last entries stand for the empty prefix, which index -1 reaches.
@@ -166,6 +168,8 @@ def _joinable_bytes(vocabulary: UnigramVocabulary) -> np.ndarray:
     for pair in {pair for piece in vocabulary.scores for pair in pairwise(piece.encode())}:
         joinable[pair] = True
     if not vocabulary.byte_fallback:
-        doubtful = [byte for byte in range(256) if byte > 0x7F or chr(byte) not in vocabulary.scores]
+        doubtful = [
+            byte for byte in range(256) if byte > 0x7F or chr(byte) not in vocabulary.scores
+        ]
         joinable[np.ix_(doubtful, doubtful)] = True
     return joinable.ravel()

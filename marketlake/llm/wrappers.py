@@ -55,15 +55,15 @@ _EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.st
 
 
 def extract_main_text(pages: DataFrame, template_share: float = 0.6) -> DataFrame:
-    """From ``page_id``, ``url`` and ``html``, give each row's ``page_id``, ``url`` and main ``text``.
+    """From ``page_id``, ``url`` and ``html``, give each row's first two and its main ``text``.
 
     The text is that of the content slot, without the template and without what the markup itself
     calls furniture, such as adverts and comments, which vary too. Character references are decoded,
     white space becomes one space, and blocks are joined by one.
 
     A page without a host, alone on its host or without the host's slot gives its own fullest
-    region. Null or empty markup gives an empty text. Repeated pages are each answered but vote once,
-    and no rows give no rows.
+    region. Null or empty markup gives an empty text. Repeated pages are each answered but vote
+    once, and no rows give no rows.
     """
     parsed = parse_pages(pages)
     return apply_wrappers(parsed, induce_wrappers(parsed, template_share))
@@ -86,7 +86,8 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
     that layout, and the ``template`` of texts found on at least ``template_share`` of the pages.
 
     The template is no longer than the host's average page over that share, however many there are.
-    Of equally common layouts the last as text is the reference, and of equally full slots the first.
+    Of equally common layouts the last as text is the reference, and of equally full slots the
+    first.
     """
     require_between("template_share", template_share, 0.1, 1)
     prose = F.filter("marks", lambda _, block: F.col("weights")[block] > 0)
@@ -100,7 +101,9 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
         voters.groupBy("host", "layout")
         .count()
         .groupBy("host")
-        .agg(F.expr("max(struct(count, layout)).layout AS reference"), F.expr("sum(count) AS pages"))
+        .agg(
+            F.expr("max(struct(count, layout)).layout AS reference"), F.expr("sum(count) AS pages")
+        )
     )
     hosts = stage(hosts.where("pages > 1"), "hosts").rows
     texts = (
@@ -109,7 +112,9 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
         .groupBy("host", "place", "slot", "mark")
         .agg(F.count("*").alias("votes"), F.max("weight").alias("weight"))
         .join(hosts.select("host", "pages"), "host")
-        .withColumn("constant", F.col("votes") >= F.greatest(F.col("pages") * template_share, F.lit(2)))
+        .withColumn(
+            "constant", F.col("votes") >= F.greatest(F.col("pages") * template_share, F.lit(2))
+        )
     )
     slots = texts.groupBy("host", "slot").agg(
         F.expr("sum(weight) FILTER (WHERE NOT constant AND weight > 0) AS varying"),
@@ -132,7 +137,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layouts, pages = zip(*map(parse_page, batch["html"].to_pylist()))
         columns = [
             [[block.node for block in page] for page in pages],
-            [[xxhash.xxh3_64_intdigest(block.text.encode()) >> 1 for block in page] for page in pages],
+            [[xxhash.xxh3_64_intdigest(b.text.encode()) >> 1 for b in page] for page in pages],
             [[0 if b.furniture or b.linked else len(b.text) for b in page] for page in pages],
             [[None if block.furniture else block.text for block in page] for page in pages],
         ]
@@ -169,7 +174,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _main_text(page: dict, layout: Layout, places: list[int]) -> str:
     template = {(entry["place"], entry["mark"]): entry["votes"] for entry in page["template"] or []}
     varying, weights = [], Counter()
-    for node, mark, weight, text in zip(page["nodes"], page["marks"], page["weights"], page["texts"]):
+    blocks = zip(page["nodes"], page["marks"], page["weights"], page["texts"])
+    for node, mark, weight, text in blocks:
         region = layout.regions[node]
         in_article = layout.tags[region] == "article"
         needed = _PAGES_TO_OVERRULE_AN_ARTICLE if in_article else 1
