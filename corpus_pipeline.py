@@ -14,7 +14,7 @@ from marketlake.llm.tables import CLEAN_GRADE, read_ratings, read_table, stage,
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without words, and those that a model of the labels takes for junk or toxic."""
+    """Drop documents without words, and those that a model of the labels finds junk or toxic."""
     model = classifier.fit_grader(docs, read_ratings(spark, sf_dir))
     return classifier.keep_well_graded(docs, model, CLEAN_GRADE)
 
