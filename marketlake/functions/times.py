@@ -6,14 +6,26 @@ from pyspark.sql import functions as F
 from marketlake.functions.literals import ColumnOrName, as_column
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
+_EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ISO_DATE = r"\d{4}-\d\d-\d\d"
 _COMPLETE = rf"^{_ISO_DATE}T\d\d:\d\d:[\d.]++[Z+-]"
 
 
 def utc_clock(moment: ColumnOrName) -> Column:
     """What a UTC clock shows at that instant, as a timestamp without time zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), F.expr(_EPOCH_CLOCK))
+
+
+def from_utc_clock(clock: ColumnOrName) -> Column:
+    """The instant at which a UTC clock shows a timestamp without time zone."""
+    seconds = (as_column(clock) - F.expr(_EPOCH_CLOCK)).cast("decimal(20, 6)")
+    return F.timestamp_seconds(seconds)
+
+
+def from_epoch_nanos(nanos: ColumnOrName) -> Column:
+    """The instant so many nanoseconds after 1970 began, cut down to the microsecond."""
+    whole = as_column(nanos) - F.pmod(nanos, F.lit(1000))
+    return F.timestamp_micros(F.call_function("div", whole, F.lit(1000)))
 
 
 def utc_date(moment: ColumnOrName) -> Column:

@@ -8,15 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.concurrency import run_each
 from marketlake.functions.literals import literal_table, quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
 from marketlake.operators.union import union_by_name
-from marketlake.plans.answers import within_lookback
-from marketlake.sources.bronze import scan_tree
+from marketlake.plans.answers import newest_statements, within_lookback
+from marketlake.sources.bronze import Scan, consume_trees
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, replace_table, replace_united
+from marketlake.sources.parquet import (
+    Stored,
+    empty_table,
+    replace_table,
+    replace_united,
+    switch_table,
+)
+from marketlake.sources.raw import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -107,7 +113,7 @@ def build_financials_master(
 
     def write(tables: Mapping[str, DataFrame]) -> Stored:
         master = financials_master(union_by_name(tables.values()))
-        return replace_table(master, lake.silver(FINANCIALS_MASTER))
+        return switch_table(master, lake.silver(FINANCIALS_MASTER))
 
     return _build(spark, {folder: folder for folder in folders}, write)
 
@@ -121,10 +127,24 @@ def build_line_items(
     return stored
 
 
+def build_current_line_items(spark: SparkSession, folder: str, lake: Lake, as_of: date) -> Stored:
+    """Replace the line items with those of each share's newest statements in a bronze folder.
+
+    They do not come from the statement master, where a missing amount has already become 0.
+    """
+
+    def write(scans: Mapping[str, Scan]) -> Stored:
+        declared = empty_table(spark, SCHEMAS["statement_sheets"])
+        sheets = union_by_name(scans[LINE_ITEMS].parts or [declared])
+        return build_line_items(distinct_shares(newest_statements(sheets)), lake, as_of)
+
+    return consume_trees(spark, {LINE_ITEMS: folder}, write)
+
+
 def consolidate_tree(spark: SparkSession, folder: str, lake: Lake, table: str) -> SilverReport:
     """Replace a silver table with all readable files of a bronze tree, rows unchanged."""
     target = lake.silver(table)
-    return _build(spark, {table: folder}, lambda tables: replace_table(tables[table], target))
+    return _build(spark, {table: folder}, lambda tables: switch_table(tables[table], target))
 
 
 def _build(
@@ -133,14 +153,17 @@ def _build(
     write: Callable[[Mapping[str, DataFrame]], Stored],
 ) -> SilverReport:
     """Scan the named folders and hand their tables to ``write``, unless there is no row at all."""
-    scans = run_each(spark, lambda name: scan_tree(spark, folders[name]), folders)
-    unreadable = [file for scan in scans.values() for file in scan.unreadable]
-    tables = {name: scan.rows for name, scan in scans.items() if scan.rows is not None}
-    bronze = union_by_name(tables.values()) if tables else None
-    rows_read = 0 if bronze is None else bronze.count()
-    if not rows_read:
-        log.warning("no bronze rows under %s; nothing is written", ", ".join(folders.values()))
-        return SilverReport(bronze, 0, 0, unreadable)
-    stored = write(tables)
-    log.info("read %d bronze rows and wrote %d to %s", rows_read, stored.written, stored.location)
-    return SilverReport(stored.rows, rows_read, stored.written, unreadable)
+
+    def build(scans: Mapping[str, Scan]) -> SilverReport:
+        unreadable = [file for scan in scans.values() for file in scan.unreadable]
+        tables = {name: scan.rows for name, scan in scans.items() if scan.rows is not None}
+        bronze = union_by_name(tables.values()) if tables else None
+        rows_read = 0 if bronze is None else bronze.count()
+        if not rows_read:
+            log.warning("no bronze rows under %s; nothing is written", ", ".join(folders.values()))
+            return SilverReport(bronze, 0, 0, unreadable)
+        stored = write(tables)
+        log.info("read %d rows and wrote %d to %s", rows_read, stored.written, stored.location)
+        return SilverReport(stored.rows, rows_read, stored.written, unreadable)
+
+    return consume_trees(spark, folders, build)

@@ -1,126 +1,193 @@
 """Reading a tree of Parquet files that were written at different times with different layouts."""
 
-import hashlib
 import logging
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import quote, unquote
+from typing import TypeVar
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyarrow.fs import FileSystem, FileType
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from marketlake.concurrency import run_each
+from marketlake.functions.literals import quoted
+from marketlake.functions.times import from_epoch_nanos, from_utc_clock
+from marketlake.operators.groups import with_group_totals
 from marketlake.operators.union import union_by_name
 from marketlake.sources import paths
+from marketlake.sources.inspection import SUBFOLDER, inspect_files
+from marketlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-_FOOTER = pa.schema({"path": pa.string(), "layout": pa.string(), "untyped": pa.list_(pa.string())})
+Result = TypeVar("Result")
+
+_SPARK_FAILURES = (PySparkException, Py4JJavaError)
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_TYPES = ("int", "bigint", "date", "string")
 
 
 @dataclass(frozen=True)
 class Scan:
-    """The rows of all readable files (``None`` if there is none) and the files left out."""
+    """The readable files as one table for each layout, and the files left out."""
 
-    rows: DataFrame | None
+    parts: list[DataFrame] = field(default_factory=list)
     unreadable: list[str] = field(default_factory=list)
 
+    @property
+    def rows(self) -> DataFrame | None:
+        """All parts united by column name, or ``None`` if there is none."""
+        return union_by_name(self.parts) if self.parts else None
+
 
-def scan_tree(spark: SparkSession, folder: str) -> Scan:
-    """Unite the Parquet files at any depth by column name; ``name=value`` folders give columns.
+def scan_tree(spark: SparkSession, folder: str, verify: bool = False) -> Scan:
+    """Find the Parquet files at any depth. Every ``name=value`` folder gives a column, which is
+    null for the files outside such a folder. Times without a zone mean UTC, and nanoseconds are
+    cut.
 
-    Spark merges the layouts itself where it can. If types conflict or a file is not Parquet, the
-    executors read every footer, and each layout gets a scan of its own. Files without a valid
-    footer are skipped with a warning. Damage inside a file fails the job that reads it, because
-    skipping half a file would lose rows unseen.
+    Spark merges the layouts itself where it can. Otherwise the executors read every footer, and
+    each layout gets a scan of its own. Files without a valid footer are skipped with a warning;
+    with ``verify``, so are those with any page that cannot be decoded.
     """
     if not paths.holds_parquet(spark, folder):
-        return Scan(None)
+        return Scan()
+    scan = (None if verify else _merged(spark, folder)) or _by_layout(spark, folder, verify)
+    depth = paths.depth(spark, folder)
+    types = _folder_types(spark, folder, depth)
+    return Scan([_completed(part, types, depth) for part in scan.parts], scan.unreadable)
+
+
+def read_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``scan_tree``, failing if no file is readable."""
+    return _required(scan_tree(spark, folder), folder)
+
+
+def consume_trees(
+    spark: SparkSession, folders: Mapping[str, str], job: Callable[[dict[str, Scan]], Result]
+) -> Result:
+    """Run a repeatable job on the scans of the named folders.
+
+    Damage behind a sound footer shows only when the rows are read. If the job fails, all files are
+    verified, and it runs once more without the damaged ones, each of which is left out whole.
+    """
+    scans = run_each(spark, lambda name: scan_tree(spark, folders[name]), folders)
     try:
-        return Scan(_tree_reader(spark, folder).parquet(folder, mergeSchema=True))
-    except (PySparkException, Py4JJavaError):
-        log.info("the files under %s do not merge; reading them layout by layout", folder)
+        return job(scans)
+    except _SPARK_FAILURES:
+        verified = run_each(spark, lambda name: scan_tree(spark, folders[name], True), folders)
+        if all(verified[name].unreadable == scans[name].unreadable for name in folders):
+            raise
+    return job(verified)
+
+
+def consume_tree(spark: SparkSession, folder: str, job: Callable[[DataFrame], Result]) -> Result:
+    """``consume_trees`` for a job on the rows of one folder, failing if no file is readable."""
+    return consume_trees(spark, {folder: folder}, lambda got: job(_required(got[folder], folder)))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each Parquet file of a tree that is not empty; none is opened until needed."""
+    return _tree_reader(spark).format("binaryFile").load(paths.escape_glob(folder))
 
+
+def _required(scan: Scan, folder: str) -> DataFrame:
+    if not scan.parts:
+        raise FileNotFoundError(f"no readable Parquet file at {folder}")
+    return scan.rows
+
+
+def _tree_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(pathGlobFilter=f"*{paths.PARQUET_SUFFIX}", recursiveFileLookup=True)
+
+
+def _merged(spark: SparkSession, folder: str) -> Scan | None:
+    try:
+        return Scan([_tree_reader(spark).parquet(paths.escape_glob(folder), mergeSchema=True)])
+    except _SPARK_FAILURES:
+        log.info("the files under %s do not merge; reading them layout by layout", folder)
+        return None
+
+
+def _by_layout(spark: SparkSession, folder: str, verify: bool) -> Scan:
+    """A folder whose files are all alike is named once; only mixed ones are listed file by file."""
+    files = inspect_files(list_files(spark, folder), paths.qualified(spark, folder), verify)
+    files = stage(files.withColumn("folder", F.regexp_replace("path", "/[^/]*$", "")), "files").rows
+    alike = F.expr("count(layout) = count(*) AND min(layout) = max(layout) AND count(*) > 1")
+    sources = (
+        with_group_totals(files, ["folder"], alike=alike)
+        .where(~F.col("layout").eqNullSafe(SUBFOLDER))
+        .selectExpr("if(alike, folder, path) AS path", "alike", "layout", "untyped", "nanos")
+    )
     layouts, unreadable = defaultdict(list), []
-    for path, layout, untyped in _footers(spark, folder):
+    for path, whole, layout, untyped, nanos in sorted(sources.distinct().collect()):
         if layout is None:
             unreadable.append(path)
             log.warning("skipped unreadable file %s", path)
         else:
-            layouts[layout, tuple(untyped)].append(paths.escape_glob(path))
-    tables = [
-        _tree_reader(spark, folder).parquet(*files).withColumns(dict.fromkeys(untyped, F.lit(None)))
-        for (_, untyped), files in layouts.items()
+            pattern = paths.escape_glob(path) + (f"/*{paths.PARQUET_SUFFIX}" if whole else "")
+            layouts[layout, tuple(untyped), tuple(nanos)].append(pattern)
+    return Scan(
+        [_read_layout(spark, found, *key[1:]) for key, found in layouts.items()], unreadable
+    )
+
+
+def _read_layout(
+    spark: SparkSession, patterns: list[str], untyped: Sequence[str], nanos: Sequence[str]
+) -> DataFrame:
+    reader = _tree_reader(spark)
+    if nanos:
+        # Only finding the schema takes this setting, so the caller's session can do without it.
+        lenient = spark.newSession()
+        lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+        reader = reader.schema(_tree_reader(lenient).parquet(patterns[0]).schema)
+    times = {name: from_epoch_nanos(quoted(name)) for name in nanos}
+    return reader.parquet(*patterns).withColumns(dict.fromkeys(untyped, F.lit(None)) | times)
+
+
+def _inner_path(depth: int) -> Column:
+    """A row's file, URL-encoded, from below the top folder."""
+    return F.regexp_extract(
+        "_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]*){{{depth}}}(.*)", 1
+    )
+
+
+def _folder_value(encoded: Column) -> Column:
+    """Undo the path's encoding, and then the escapes that a writer put into the folder's name."""
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    return F.when(~encoded.isin("", _NULL_FOLDER), decoded(decoded(encoded)))
+
+
+def _folder_types(spark: SparkSession, folder: str, depth: int) -> dict[str, str]:
+    """The names of a tree's ``name=value`` folders, each with the first type that keeps all its
+    values as they are written."""
+    if paths.is_file(spark, folder):
+        return {}
+    named = F.regexp_extract_all(_inner_path(depth), F.lit("/([^/=]+=[^/]*)(?=/)"))
+    pairs = list_files(spark, folder).select(F.explode(named).alias("pair"))
+    name, value = (F.split("pair", "=", 2)[part] for part in (0, 1))
+    value = _folder_value(value)
+    fits = [
+        F.bool_and(value.try_cast(kind).cast("string").eqNullSafe(value)) for kind in _FOLDER_TYPES
     ]
-    return Scan(union_by_name(tables) if tables else None, unreadable)
-
-
-def read_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``scan_tree``, failing if no file is readable."""
-    rows = scan_tree(spark, folder).rows
-    if rows is None:
-        raise FileNotFoundError(f"no readable Parquet file at {folder}")
-    return rows
-
-
-def _tree_reader(spark: SparkSession, folder: str) -> DataFrameReader:
-    reader = spark.read.option("pathGlobFilter", f"*{paths.PARQUET_SUFFIX}")
-    if paths.matching(spark, folder, "*=*"):
-        return reader.option("basePath", folder)
-    return reader.option("recursiveFileLookup", True)
-
-
-def _footers(spark: SparkSession, folder: str) -> list[Row]:
-    """Each file with a digest of its ``layout``, and the columns that it stores ``untyped`` for
-    lack of any value. That is little more than the list of files that any Spark scan keeps."""
-    files = _tree_reader(spark, folder).format("binaryFile").load(folder)
-    # PyArrow reads a footer alone. On storage that it cannot reach, Spark has to fetch the file.
-    content = "binary(NULL)" if _arrow_reaches(paths.qualified(spark, folder)) else "content"
-    listed = files.selectExpr("_metadata.file_path AS uri", f"{content} AS content")
-    return sorted(listed.mapInArrow(_read_footers, from_arrow_schema(_FOOTER)).collect())
-
-
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        footers = [_read_footer(**file) for file in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(footers, _FOOTER)
-
-
-def _read_footer(uri: str, content: bytes | None) -> dict:
-    path = unquote(uri)
-    if content is None:
-        # A file that cannot be opened means an outage or a missing permission, and fails the task.
-        system, location = _arrow_location(path)
-        file = system.open_input_file(location)
-    else:
-        file = pa.BufferReader(content)
-    with file:
-        try:
-            schema = pq.read_schema(file)
-        except (pa.ArrowInvalid, OSError):
-            return {"path": path}
-    layout = repr([(column.name, str(column.type)) for column in schema])
-    return {
-        "path": path,
-        "layout": hashlib.sha256(layout.encode()).hexdigest(),
-        "untyped": [column.name for column in schema if pa.types.is_null(column.type)],
-    }
-
-
-def _arrow_location(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe=":/@")))
-
-
-def _arrow_reaches(path: str) -> bool:
-    try:
-        system, location = _arrow_location(path)
-        return system.get_file_info(location).type != FileType.NotFound
-    except (pa.ArrowException, OSError):
-        return False
+    found = sorted(pairs.groupBy(name).agg(*fits).collect())
+    return {name: _FOLDER_TYPES[fitting.index(True)] for name, *fitting in found}
+
+
+def _completed(part: DataFrame, folder_types: Mapping[str, str], depth: int) -> DataFrame:
+    """Add the folder columns, which give way to a file's own values, and put clock times in UTC."""
+    own = {name.lower(): kind for name, kind in part.dtypes}
+    columns = {}
+    for encoded, kind in folder_types.items():
+        name = paths.decoded(encoded)
+        value = _folder_value(
+            F.regexp_extract(_inner_path(depth), rf".*/\Q{encoded}\E=([^/]*)/", 1)
+        )
+        value = value.try_cast(own.get(name.lower(), kind))
+        columns[name] = F.coalesce(quoted(name), value) if name.lower() in own else value
+    clocks = [name for name, kind in part.dtypes if kind == "timestamp_ntz"]
+    return part.withColumns(columns | {name: from_utc_clock(quoted(name)) for name in clocks})

@@ -2,7 +2,9 @@
 
 import io
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +21,7 @@ from marketlake.sources import paths
 
 log = logging.getLogger(__name__)
 
+REPLACED_TABLES = "_replaced"
 _SUMMARY_FILE = "_common_metadata"
 
 
@@ -42,8 +45,15 @@ def replace_table(
     return _write(rows, path, "overwrite", partition_by, totals, partitionOverwriteMode="static")
 
 
+def switch_table(rows: DataFrame, path: str) -> Stored:
+    """Write a table beside the stored one, and put it in that one's place once it is complete."""
+    with _written_beside(rows.sparkSession, path) as draft:
+        totals = append_table(rows, draft).totals
+    return Stored(path, rows.sparkSession.read.schema(rows.schema).parquet(path), totals)
+
+
 def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stored:
-    """Create or replace a table with the ``tagged_union`` of others, partitioned by the tag.
+    """Like ``switch_table`` for the ``tagged_union`` of some tables, partitioned by the tag.
 
     Each partition stores only the columns that it has, since writing the others as nulls would
     take several times as long. Parquet's summary file, written last, has the schema of the whole.
@@ -51,13 +61,13 @@ def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stor
     united = tagged_union(tables, tag)
     spark = united.sparkSession
     parts = dict(zip(tables, align_types(table.drop(tag) for table in tables.values())))
-    replace_table(united.limit(0), path, [tag])
-    written = run_each(
-        spark, lambda name: append_table(parts[name], paths.join(path, f"{tag}={name}")), parts
-    )
     summary = io.BytesIO()
     pq.write_table(to_arrow_schema(united.drop(tag).schema).empty_table(), summary)
-    paths.write_bytes(spark, paths.join(path, _SUMMARY_FILE), summary.getvalue())
+    with _written_beside(spark, path) as draft:
+        written = run_each(
+            spark, lambda name: append_table(parts[name], paths.join(draft, f"{tag}={name}")), parts
+        )
+        paths.write_bytes(spark, paths.join(draft, _SUMMARY_FILE), summary.getvalue())
     totals = {"rows": sum(part.written for part in written.values())}
     return Stored(path, spark.read.schema(united.schema).parquet(path), totals)
 
@@ -114,6 +124,23 @@ def counted(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *named), observation
 
 
+@contextmanager
+def _written_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder that takes the path's place if the block succeeds. What was there is moved to
+    ``REPLACED_TABLES`` in the same parent, and is left to a retention job."""
+    parent, _, name = paths.qualified(spark, path).rpartition("/")
+    workshop = paths.make_temporary_folder(spark, parent, "_draft")
+    try:
+        yield paths.join(workshop, name)
+        if paths.exists(spark, path):
+            paths.move(
+                spark, path, paths.join(parent, REPLACED_TABLES, f"{uuid.uuid4().hex}-{name}")
+            )
+        paths.move(spark, paths.join(workshop, name), path)
+    finally:
+        paths.remove_temporary_folder(spark, workshop)
+
+
 def _write(
     rows: DataFrame,
     path: str,

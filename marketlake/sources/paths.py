@@ -3,6 +3,7 @@
 import re
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -21,6 +22,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at the path, rather than a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def decoded(uri: str) -> str:
+    """The path that a URI stands for, such as the one in a row's ``_metadata.file_path``."""
+    return unquote(uri)
+
+
+def relative(spark: SparkSession, path: str, folder: str) -> str:
+    """The part of a path that lies below one of its folders."""
+    return "/".join(path.split("/")[depth(spark, folder) - depth(spark, path) :])
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
     system, location = _locate(spark, path)
@@ -30,9 +53,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to a folder, that match a glob pattern below it."""
     system, location = _locate(spark, join(escape_glob(folder), pattern))
-    depth = pattern.count("/") + 1
+    levels = pattern.count("/") + 1
     found = (status.getPath().toString() for status in system.globStatus(location) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    return sorted("/".join(path.split("/")[-levels:]) for path in found)
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -73,6 +96,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path, at which there must be nothing yet."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new unique name, which is removed when the application ends."""
     path = join(parent, f"{label}-{uuid.uuid4().hex}")
@@ -82,6 +114,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early that ``make_temporary_folder`` made in this run; refuse any other."""
+    system, location = _locate(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is no temporary folder of this run")
+    system.delete(location, True)
+
+
 def escape_glob(path: str) -> str:
     """A path that a glob pattern matches literally."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path))

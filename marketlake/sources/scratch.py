@@ -33,3 +33,8 @@ def stage(rows: DataFrame, label: str, **totals: Column) -> Stored:
     its true size instead of an estimate that compounds with every pass of a loop.
     """
     return append_table(rows, scratch_folder(rows.sparkSession, label), **totals)
+
+
+def release(staged: Stored) -> None:
+    """Free the storage of a staged table that nothing will read again."""
+    paths.remove_temporary_folder(staged.rows.sparkSession, staged.location)

@@ -7,6 +7,7 @@ from functools import cached_property
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -78,6 +79,32 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame):
+    """Run a frame and count the rows that all its shuffles wrote."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(map(written, children))
+
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def damage_last_rows(rows, path):
+    """Write a made-up damaged file: its footer and first half are sound, its last pages are not."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows, path, row_group_size=(rows.num_rows + 1) // 2, use_dictionary=False)
+    start, content = (
+        pq.read_metadata(path).row_group(1).column(0).data_page_offset, path.read_bytes()
+    )
+    footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    path.write_bytes(content[:start] + b"\xff" * (footer - start) + content[footer:])
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a block."""
