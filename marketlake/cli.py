@@ -73,7 +73,7 @@ def _default(value: object) -> dict[str, object]:
 
 
 def _parsing_of(annotation: object) -> dict[str, object]:
-    if annotation is bool:
+    if annotation in (bool, bool | None):
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(annotation) is Sequence:
         return {"nargs": "+"}

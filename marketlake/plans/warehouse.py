@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from marketlake.plans.gold import DATASET_TABLES
 from marketlake.plans.manifest import CORPORATE_DATASETS
 from marketlake.plans.overviews import company_dimension
 from marketlake.sources import paths
-from marketlake.sources.bronze import read_tree
+from marketlake.sources.bronze import consume_tree
 from marketlake.sources.catalog import Warehouse
 from marketlake.sources.delimited import read_csv
 from marketlake.sources.parquet import Stored
@@ -98,7 +99,7 @@ def load_folder(folder: str, warehouse: Warehouse) -> DataFrame:
 
     def load(entry: str) -> Stored:
         table = re.sub(r"\W", "_", entry.removesuffix(paths.PARQUET_SUFFIX), flags=re.ASCII)
-        return warehouse.replace(table, read_tree(spark, paths.join(folder, entry)))
+        return consume_tree(spark, paths.join(folder, entry), partial(warehouse.replace, table))
 
     run_each(spark, load, paths.matching(spark, folder, f"*{paths.PARQUET_SUFFIX}"))
     return warehouse.sizes()
@@ -124,13 +125,17 @@ def publish_tables(
 
 
 def load_csv(
-    path: str, warehouse: Warehouse, table: str = DELIVERED_RATIOS, schema: str = RATIO_CSV_SCHEMA
+    path: str,
+    warehouse: Warehouse,
+    table: str = DELIVERED_RATIOS,
+    schema: str = RATIO_CSV_SCHEMA,
+    line_breaks: bool | None = None,
 ) -> Stored:
     """Replace a table with a CSV delivery, by default one of ratios.
 
     The delivery is read to its end first, so a malformed one leaves the stored table as it is.
     """
-    delivery = stage(read_csv(warehouse.spark, path, schema), "delivery")
+    delivery = stage(read_csv(warehouse.spark, path, schema, line_breaks), "delivery")
     stored = warehouse.replace(table, delivery.rows)
     log.info("%s: %d rows from %s", table, stored.written, path)
     return stored
@@ -140,8 +145,8 @@ def _load_datasets(
     folders: Mapping[str, str], warehouse: Warehouse
 ) -> tuple[dict[str, Stored], dict[str, str]]:
     def load(dataset: str) -> Stored:
-        rows = read_tree(warehouse.spark, folders[dataset])
-        stored = warehouse.replace(raw_table_name(dataset), rows)
+        replace = partial(warehouse.replace, raw_table_name(dataset))
+        stored = consume_tree(warehouse.spark, folders[dataset], replace)
         log.info("%s: %d rows from %s", stored.location, stored.written, folders[dataset])
         return stored
 

@@ -1,6 +1,7 @@
 """CSV deliveries: UTF-8 with a header, quoted as in RFC 4180."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.sources import paths
@@ -18,13 +19,15 @@ _DIALECT = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool | None = None
 ) -> DataFrame:
     """Read CSV with a declared schema; a wrong header or a malformed value fails the read.
 
-    A file whose fields may hold line breaks is read by one task. Pass ``line_breaks=False`` for
-    deliveries that have none, and large files are split.
+    Large files are split among tasks, unless fields hold ``line_breaks``. Where the caller does not
+    say, a parallel pass over the lines finds that out first.
     """
+    if line_breaks is None:
+        line_breaks = _needs_whole_files(spark, path)
     reader = spark.read.options(**_DIALECT).schema(schema)
     return reader.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")
 
@@ -34,11 +37,20 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def read_parquet_or_csv(spark: SparkSession, stem: str, schema: StructType | str) -> DataFrame:
+def read_parquet_or_csv(
+    spark: SparkSession, stem: str, schema: StructType | str, line_breaks: bool | None = None
+) -> DataFrame:
     """Read ``<stem>.parquet``, or ``<stem>.csv`` if that is absent."""
     parquet, csv = stem + paths.PARQUET_SUFFIX, f"{stem}.csv"
     if paths.exists(spark, parquet):
         return spark.read.schema(schema).parquet(parquet)
     if paths.exists(spark, csv):
-        return read_csv(spark, csv, schema)
+        return read_csv(spark, csv, schema, line_breaks)
     raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
+
+
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes, or holds only blanks, which reading by lines drops."""
+    line = F.col("value")
+    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1
+    return spark.read.text(path).where(open_quote | line.rlike(r"\A[\x00- ]+\z")).count() > 0

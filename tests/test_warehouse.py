@@ -1,10 +1,11 @@
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from marketlake.plans import warehouse as jobs
 from marketlake.sources.catalog import Warehouse
 from marketlake.sources.raw import corporate_paths
-from tests.support import rows_of, table, values_of
+from tests.support import damage_last_rows, rows_of, table, values_of
 
 
 @pytest.fixture
@@ -38,6 +39,15 @@ def test_loading_a_folder_twice_gives_the_same_tables(spark, warehouse, tmp_path
         assert rows_of(sizes) == [("first", 2, 1), ("second_set", 0, 1)]
 
 
+def test_a_mixed_tree_with_a_damaged_file_is_loaded_without_losing_a_row(
+    spark, warehouse, tmp_path
+):
+    write_rows(spark, tmp_path / "prices.parquet", 10)
+    write_rows(spark, tmp_path / "prices.parquet/day=1", 8)
+    damage_last_rows(pa.table({"id": range(50)}), tmp_path / "prices.parquet/legacy/old.parquet")
+    assert rows_of(jobs.load_folder(str(tmp_path), warehouse)) == [("prices", 18, 2)]
+
+
 def test_publishing_replaces_rows_and_types_and_leaves_the_source(spark, warehouse):
     source = Warehouse.scratch(spark)
     fresh = table(spark, "ticker string, close double", ("A", 1.5), ("A", 1.5), ("B' --", None))
