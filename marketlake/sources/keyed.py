@@ -1,19 +1,24 @@
 """Upserts on plain Parquet, which Spark cannot update in place."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.operators.latest import latest_per_key
 from marketlake.sources import paths
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import append_table
 
-_VERSION = "upsert"
-_CHANGES, _SNAPSHOT = "_CHANGES", "_SNAPSHOT"
-_FEW_CHANGES, _TOO_MANY_CHANGES = 8, 512
+_VERSION, _PART = "upsert", "upsert_part"
+_FEW_CHANGES, _TOO_MANY_CHANGES = 8, 64
+
+# The markers of complete folders, and how many of a partition's earlier folders each leaves in use.
+_CHANGES, _MERGED_CHANGES, _SNAPSHOT = "_CHANGES", "_MERGED_CHANGES", "_SNAPSHOT"
+_FOLDERS_KEPT = {_CHANGES: None, _MERGED_CHANGES: 1, _SNAPSHOT: 0}
 
 
 class KeyedTable:
@@ -24,74 +29,125 @@ class KeyedTable:
     costs what it holds, not what the table holds. Reading takes each key's last row by ``order``
     and then by upsert: without an order a row simply replaces the stored one, and with one, an
     older row that arrives late does not.
+
+    ``partition`` is an SQL expression of the keys, such as a year. Each partition has a base and
+    changes of its own, and is merged and compacted without the others.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        partition: str | None = None,
     ) -> None:
         self.spark, self.path, self.keys, self.order = spark, path, keys, order
+        self.partition = partition
         self._size_of = cache(partial(paths.size_in_bytes, spark))
+        self._parts_of = cache(self._list_parts)
 
     def exists(self) -> bool:
         """Whether any upsert has been completed."""
-        return bool(self._versions(_SNAPSHOT))
+        return bool(self._markers())
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not change the returned rows."""
-        folders = self._live_folders()
-        if not folders:
+        if not (partitions := self._live_folders()):
             raise FileNotFoundError(f"no table at {self.path}")
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
-        if len(folders) > 1:
-            columns = [name for name in rows.columns if name != _VERSION]
-            return latest_per_key(rows, self.keys, [*self.order, _VERSION]).select(columns)
-        return rows.drop(_VERSION)
+        settled = [folders[0] for folders in partitions if len(folders) == 1]
+        changed = [folders for folders in partitions if len(folders) > 1]
+        if not changed:
+            return self._scan(settled).drop(_VERSION)
+        merged = self._merge(changed)
+        return self._scan(settled).drop(_VERSION).unionByName(merged) if settled else merged
 
     def upsert(self, rows: DataFrame) -> int:
-        """Store rows by key, creating the table if it is absent; return how many keys they had."""
-        marker = _CHANGES if self.exists() else _SNAPSHOT
+        """Store rows by key, creating the table if it is absent; return how many keys they had.
+
+        A partition is compacted once its changes are as large as its base, which keeps that cost in
+        proportion to the rows that arrived. Many small changes are only merged with each other.
+        """
+        first = not self.exists()
         batch = latest_per_key(rows, self.keys, self.order).select(rows.columns)
-        stored = append_table(batch, self._next_folder())
-        if stored.written or marker == _SNAPSHOT:
-            paths.write_text(self.spark, paths.join(stored.location, marker), "")
-        if marker == _CHANGES and self._needs_compaction():
-            self.compact()
-        return stored.written
+        written = self._write(batch, _SNAPSHOT if first else _CHANGES)
+        busy = [folders for folders in self._live_folders() if len(folders) > _FEW_CHANGES]
+        if outweighed := [folders for folders in busy if self._is_outweighed(*folders)]:
+            self._write(self._merge(outweighed), _SNAPSHOT)
+        if crowded := [f for f in busy if f not in outweighed and len(f) > _TOO_MANY_CHANGES]:
+            self._write(self._latest(self._changes(crowded)), _MERGED_CHANGES)
+        return written
 
     def compact(self) -> None:
-        """Write the table as one snapshot, which is read without a shuffle.
-
-        Upserts do this once the changes are as large as the last snapshot, which keeps the cost
-        in proportion to the rows that arrived, or once they are too many to list quickly.
-        """
-        stored = append_table(self.read(), self._next_folder())
-        paths.write_text(self.spark, paths.join(stored.location, _SNAPSHOT), "")
+        """Give every changed partition a new base, which is read without a join."""
+        if changed := [folders for folders in self._live_folders() if len(folders) > 1]:
+            self._write(self._merge(changed), _SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
-        """Folders from before the last snapshot, which a retention job may remove."""
-        snapshot = max(self._versions(_SNAPSHOT), default=0)
-        return [self._folder(version) for version in self._versions() if version < snapshot]
-
-    def _needs_compaction(self) -> bool:
-        snapshot, *changes = self._live_folders()
-        if len(changes) < _FEW_CHANGES:
-            return False
-        outweighed = sum(map(self._size_of, changes)) >= self._size_of(snapshot)
-        return outweighed or len(changes) >= _TOO_MANY_CHANGES
-
-    def _live_folders(self) -> list[str]:
-        snapshot = max(self._versions(_SNAPSHOT), default=None)
-        if snapshot is None:
-            return []
-        changes = [version for version in self._versions(_CHANGES) if version > snapshot]
-        return [self._folder(version) for version in [snapshot, *changes]]
-
-    def _versions(self, *marker: str) -> list[int]:
-        found = paths.matching(self.spark, self.path, paths.join(f"{_VERSION}=*", *marker))
-        return sorted(int(name.split("/")[0].removeprefix(f"{_VERSION}=")) for name in found)
-
-    def _next_folder(self) -> str:
-        return self._folder(max(self._versions(), default=0) + 1)
+        """Folders that compaction has replaced, which a retention job may remove."""
+        live = {folder for folders in self._live_folders() for folder in folders}
+        written = (
+            folder for version in self._markers() for folder in self._parts_of(version).values()
+        )
+        return [folder for folder in written if folder not in live]
+
+    def _merge(self, partitions: Collection[list[str]]) -> DataFrame:
+        """Only the keys that changed are compared. While Spark finds them few enough to broadcast,
+        the bases pass through without a shuffle."""
+        bases, changes = self._scan(folders[0] for folders in partitions), self._changes(partitions)
+        changed = changes.select(F.struct(*self.keys).alias("_changed"))
+        touched = F.struct(*self.keys) == F.col("_changed")
+        contested = bases.join(changed, touched, "left_semi").unionByName(changes, True)
+        untouched = bases.join(changed, touched, "left_anti").drop(_VERSION)
+        return untouched.unionByName(self._latest(contested), True)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name != _VERSION]
+        return latest_per_key(rows, self.keys, [*self.order, _VERSION]).select(columns)
+
+    def _changes(self, partitions: Collection[list[str]]) -> DataFrame:
+        return self._scan(folder for folders in partitions for folder in folders[1:])
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop(_PART)
+
+    def _is_outweighed(self, base: str, *changes: str) -> bool:
+        return sum(map(self._size_of, changes)) >= self._size_of(base)
+
+    def _write(self, rows: DataFrame, marker: str) -> int:
+        begun = paths.matching(self.spark, self.path, f"{_VERSION}=*")
+        folder = self._folder(max(map(_version_of, begun), default=0) + 1)
+        if self.partition is None:
+            written = append_table(rows, folder).written
+        else:
+            parted = rows.withColumn(_PART, F.expr(self.partition))
+            written = append_table(parted, folder, [_PART]).written
+            if not written and marker == _SNAPSHOT:
+                # Without any file, an empty table would have no columns.
+                append_table(rows.limit(0), paths.join(folder, f"{_PART}=0"))
+        if written or marker == _SNAPSHOT:
+            paths.write_text(self.spark, paths.join(folder, marker), "")
+        return written
+
+    def _live_folders(self) -> list[list[str]]:
+        """For each partition, the folder of its base and those of its changes."""
+        live = defaultdict(list)
+        for version, marker in self._markers().items():
+            for part, folder in self._parts_of(version).items():
+                live[part] = [*live[part][: _FOLDERS_KEPT[marker]], folder]
+        return list(live.values())
+
+    def _markers(self) -> dict[int, str]:
+        pattern = f"{_VERSION}=*/{{{','.join(_FOLDERS_KEPT)}}}"
+        found = (name.split("/") for name in paths.matching(self.spark, self.path, pattern))
+        return dict(sorted((_version_of(folder), marker) for folder, marker in found))
+
+    def _list_parts(self, version: int) -> dict[str, str]:
+        folder = self._folder(version)
+        parts = paths.matching(self.spark, folder, f"{_PART}=*")
+        if bool(parts) != bool(self.partition):
+            raise ValueError(f"{folder} was written with another partitioning")
+        return {part: paths.join(folder, part) for part in parts} or {"": folder}
 
     def _folder(self, version: int) -> str:
         return paths.join(self.path, f"{_VERSION}={version}")
@@ -99,13 +155,19 @@ class KeyedTable:
 
 @dataclass(frozen=True)
 class KeyedLayout:
-    """The place, key and order of a lake's keyed table, which its writer and readers share."""
+    """The place, key, order and partitioning of a keyed table, for its writer and readers."""
 
     layer: str
     name: str
     keys: Sequence[str]
     order: Sequence[str] = ()
+    partition: str | None = None
 
     def open(self, spark: SparkSession, lake: Lake) -> KeyedTable:
         """The table in one lake."""
-        return KeyedTable(spark, lake.keyed(self.layer, self.name), self.keys, self.order)
+        path = lake.keyed(self.layer, self.name)
+        return KeyedTable(spark, path, self.keys, self.order, self.partition)
+
+
+def _version_of(folder_name: str) -> int:
+    return int(folder_name.removeprefix(f"{_VERSION}="))

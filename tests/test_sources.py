@@ -1,4 +1,6 @@
+import io
 import random
+from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketlake.sources import bronze, paths
-from marketlake.sources.bronze import read_tree, scan_tree
+from marketlake.sources import inspection, paths
+from marketlake.sources.bronze import consume_tree, read_tree, scan_tree
 from marketlake.sources.delimited import read_csv, read_parquet_or_csv, write_csv
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.parquet import (
@@ -20,8 +22,16 @@ from marketlake.sources.parquet import (
     replace_table,
     replace_united,
 )
-from marketlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder, stage
-from tests.support import moment, rows_of, table, values_of
+from marketlake.sources.scratch import SHARED_FOLDER_SETTING, release, shared_folder, stage
+from tests.support import (
+    damage_last_rows,
+    moment,
+    rows_of,
+    settings,
+    shuffled_rows,
+    table,
+    values_of,
+)
 
 PAIRS = "key string, n int"
 
@@ -35,7 +45,7 @@ def write_file(path, **columns):
 def test_a_tree_with_conflicts_and_a_corrupt_file_reads_as_one_table(
     spark, tmp_path, caplog, monkeypatch, arrow_reaches_storage
 ):
-    monkeypatch.setattr(bronze, "_arrow_reaches", lambda _: arrow_reaches_storage)
+    monkeypatch.setattr(inspection, "_arrow_reaches", lambda _: arrow_reaches_storage)
     write_file(tmp_path / "a.parquet", id=[1], since=[2019], blank=[None])
     write_file(tmp_path / "deep [1]/ổ 100%/b.parquet", id=[2, 3], since=["N/A", None])
     write_file(tmp_path / "deep [1]/c.parquet", id=[4], blank=[0.5])
@@ -62,6 +72,62 @@ def test_partition_folders_give_columns_whether_or_not_files_merge(spark, tmp_pa
     assert rows_of(read_tree(spark, str(tmp_path)), "kind", "extra") == [("a", None), ("b", True)]
 
 
+@pytest.mark.parametrize("last_value", [6, "six"], ids=["merging", "conflicting"])
+def test_mixed_folder_layouts_give_every_row_and_folder_column(spark, tmp_path, last_value):
+    top = tmp_path / "above=1"
+    write_file(top / "old.parquet", value=[1])
+    write_file(top / "older.parquet", value=[1])
+    write_file(top / "legacy.parquet/old.parquet", value=[2], day=[7])
+    write_file(top / "day=1/new.parquet", value=[3])
+    write_file(top / "2026/period=year/on=2026-06-01/a.parquet", value=[4])
+    write_file(top / "2026/period=quý 1%2F4+/code=007/a.parquet", value=[5])
+    write_file(top / "day=__HIVE_DEFAULT_PARTITION__/a=b.parquet", value=[last_value])
+    rows = read_tree(spark, str(top))
+    assert sorted(rows.columns) == ["code", "day", "on", "period", "value"]
+    assert rows_of(rows.selectExpr("string(value)", "int(day)", "period", "code", "on")) == [
+        ("1", None, None, None, None),
+        ("1", None, None, None, None),
+        ("2", 7, None, None, None),
+        ("3", 1, None, None, None),
+        ("4", None, "year", None, date(2026, 6, 1)),
+        ("5", None, "quý 1/4+", "007", None),
+        (str(last_value), None, None, None, None),
+    ]
+
+
+def test_times_without_a_zone_mean_utc_and_nanoseconds_are_cut(spark, tmp_path):
+    # The tests' time zone skips this half hour when daylight saving begins.
+    skipped = datetime(2026, 3, 8, 2, 30, 0, 1, timezone.utc)
+    nanos = int(skipped.timestamp()) * 10**9 + 1_999
+    write_file(tmp_path / "a.parquet", at=pa.array([nanos, -1, None], pa.timestamp("ns")))
+    write_file(tmp_path / "b.parquet", at=pa.array([nanos], pa.timestamp("ns", "Asia/Bangkok")))
+    write_file(tmp_path / "c.parquet", at=pa.array([nanos // 1000], pa.timestamp("us")))
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 999_999, timezone.utc)
+    assert values_of(read_tree(spark, str(tmp_path)), "at") == [None, before_1970, *[skipped] * 3]
+
+
+def test_a_file_with_damaged_pages_is_skipped_whole_and_named(spark, tmp_path, caplog):
+    write_file(tmp_path / "sound.parquet", id=[1, 2])
+    damage_last_rows(pa.table({"id": range(100, 200)}), tmp_path / "damaged.parquet")
+    assert consume_tree(spark, str(tmp_path), rows_of) == [(1,), (2,)]
+    assert "damaged.parquet" in caplog.text
+
+
+def test_a_failure_that_no_file_explains_is_raised(spark, tmp_path):
+    write_file(tmp_path / "sound.parquet", id=[0])
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        consume_tree(spark, str(tmp_path), lambda rows: rows.selectExpr("1 / id").collect())
+
+
+def test_a_storage_fault_is_not_taken_for_damage():
+    class Unreachable(io.BytesIO):
+        def read(self, size):
+            raise OSError("connection reset")
+
+    with pytest.raises(inspection.StorageFault, match="connection reset"):
+        inspection.describe_file(Unreachable(bytes(100)), verify=False)
+
+
 def test_unfinished_files_are_no_data(spark, tmp_path):
     write_file(tmp_path / "_temporary/0/a.parquet", id=[1])
     assert not paths.holds_parquet(spark, str(tmp_path))
@@ -83,6 +149,21 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
     assert rows_of(found) == [(None, 1.0, None), *sorted(rows)]
 
 
+@pytest.mark.parametrize(
+    ("last", "line_breaks", "split"),
+    [("plain", None, True), ("plain", False, True), ("plain", True, False), ("a\nb", None, False)],
+)
+def test_a_large_csv_file_is_split_unless_it_has_line_breaks(
+    spark, tmp_path, last, line_breaks, split
+):
+    lines = "".join(f'"a, ""{n}""",{n}\n' for n in range(5_000))
+    (tmp_path / "t.csv").write_text(f'key,n\n{lines}"{last}",-1\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        rows = read_parquet_or_csv(spark, str(tmp_path / "t"), PAIRS, line_breaks)
+        assert (rows.rdd.getNumPartitions() > 1) == split
+        assert rows_of(rows) == sorted([(last, -1), *((f'a, "{n}"', n) for n in range(5_000))])
+
+
 def test_csv_is_read_only_where_parquet_is_absent(spark, tmp_path):
     stem = str(tmp_path / "lines")
     with pytest.raises(FileNotFoundError, match=r"lines\.parquet.*lines\.csv"):
@@ -117,7 +198,7 @@ def test_replacing_partitions_keeps_the_others(spark, lake):
     assert rows_of(stored.rows, "key", "n") == [("a", 3), ("b", 2)]
 
 
-def test_a_united_table_has_all_columns_and_is_refused_if_half_written(spark, lake):
+def test_a_united_table_has_all_columns_and_outlives_a_failed_replacement(spark, lake):
     parts = {"a": table(spark, "x int", (1,)), "b": table(spark, "x string, y int", ("two", 2))}
     replace_united(parts, lake.silver("t"), "part")
     assert rows_of(read_united(spark, lake.silver("t"))) == [("1", None, "a"), ("two", 2, "b")]
@@ -125,8 +206,13 @@ def test_a_united_table_has_all_columns_and_is_refused_if_half_written(spark, la
     failing = spark.range(1).selectExpr("1 / id AS z")
     with pytest.raises(PySparkException):
         replace_united({**parts, "c": failing}, lake.silver("t"), "part")
+    assert rows_of(read_united(spark, lake.silver("t"))) == [("1", None, "a"), ("two", 2, "b")]
+    replace_united({"a": parts["a"]}, lake.silver("t"), "part")
+    assert rows_of(read_united(spark, lake.silver("t"))) == [(1, "a")]
+
+    parts["a"].write.parquet(lake.silver("half") + "/part=a")
     with pytest.raises(FileNotFoundError, match="no complete table"):
-        read_united(spark, lake.silver("t"))
+        read_united(spark, lake.silver("half"))
 
 
 def test_only_new_keys_are_appended(spark, lake):
@@ -185,6 +271,48 @@ def test_changes_are_compacted_once_they_outweigh_the_snapshot(spark, keyed):
     assert not any(f"{old}/" in file for file in keyed.read().inputFiles() for old in superseded)
 
 
+def test_a_small_batch_and_its_compaction_leave_other_partitions_alone(spark, lake):
+    parted = KeyedTable(spark, lake.keyed("gold", "t"), ["id"], partition="id DIV 1000")
+    parted.upsert(spark.range(0).selectExpr("id", "0 AS n"))
+    assert parted.read().columns == ["id", "n"]
+    parted.upsert(spark.range(1_000, 5_000).selectExpr("id", "0 AS n"))
+    others = {file for file in parted.read().inputFiles() if "part=2/" not in file}
+    parted.upsert(table(spark, "id bigint, n int", (2_001, 1), (None, 2)))
+
+    assert shuffled_rows(parted.read()) <= 2
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(parted.read()) < 2_100
+    parted.compact()
+
+    assert shuffled_rows(parted.read()) == 0 and others < set(parted.read().inputFiles())
+    assert all(folder.endswith("part=2") for folder in parted.superseded_folders())
+    assert (parted.read().count(), rows_of(parted.read().where("n > 0"))) == (
+        4_001,
+        [(None, 2), (2_001, 1)],
+    )
+    with pytest.raises(ValueError, match="another partitioning"):
+        KeyedTable(spark, parted.path, ["id"]).read()
+
+
+def test_many_small_batches_never_rewrite_a_large_base(spark, keyed, monkeypatch):
+    monkeypatch.setattr("marketlake.sources.keyed._FEW_CHANGES", 2)
+    monkeypatch.setattr("marketlake.sources.keyed._TOO_MANY_CHANGES", 3)
+    keyed.upsert(spark.range(20_000).selectExpr("if(id > 0, md5(string(id)), NULL) key", "0 AS n"))
+    base = set(keyed.read().inputFiles())
+    for n in range(1, 5):
+        keyed.upsert(table(spark, PAIRS, (None, 10 - n), (f"own {n}", n)))
+    assert len(keyed.superseded_folders()) == 3 and base < set(keyed.read().inputFiles())
+    assert values_of(keyed.read().where("n > 0 OR key IS NULL"), "n") == [1, 2, 3, 4, 6]
+
+
+def test_only_a_staged_table_can_be_released(spark, lake):
+    staged, stored = stage(spark.range(3), "test"), replace_table(spark.range(3), lake.gold("t"))
+    release(staged)
+    with pytest.raises(ValueError, match="no temporary folder"):
+        release(stored)
+    assert not paths.exists(spark, staged.location) and stored.rows.count() == 3
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(3), "test")
     assert staged.location.startswith(shared_folder(spark))
