@@ -5,13 +5,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.periods import period_columns
 from marketlake.sources import paths
-from marketlake.sources.raw import SCHEMAS, raw_path, read_as_delivered
+from marketlake.sources.raw import SCHEMAS, raw_path
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
+_SHEETS = "statement_sheets"
 
 
 def arriving_files(
@@ -30,13 +32,22 @@ def arriving_files(
 def arriving_table(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """A raw table as a stream with its declared schema. Statement sheets also get the period
-    columns delivered so far, so their stream is restarted when a new period opens."""
-    schema = StructType.fromDDL(SCHEMAS[table])
-    if table == "statement_sheets":
-        for name in period_columns(read_as_delivered(spark, folder, table).columns):
-            schema.add(name, "double")
-    return arriving_files(spark, raw_path(folder, table), schema, batch_bytes)
+    """A raw table as a stream with its declared schema. Statement sheets also name their ``file``,
+    from which ``with_period_columns`` takes what no schema can declare ahead."""
+    rows = arriving_files(spark, raw_path(folder, table), SCHEMAS[table], batch_bytes)
+    return rows.withColumn("file", F.col("_metadata.file_path")) if table == _SHEETS else rows
+
+
+def with_period_columns(batch: DataFrame) -> DataFrame:
+    """One batch of arriving statement sheets, with all the period columns that its files have."""
+    uris = batch.select("file").distinct().collect()
+    if not uris:
+        return batch.drop("file")
+    spark, files = batch.sparkSession, [paths.escape_glob(paths.decoded(uri)) for (uri,) in uris]
+    schema = StructType.fromDDL(SCHEMAS[_SHEETS])
+    for name in period_columns(spark.read.parquet(*files, mergeSchema=True).columns):
+        schema.add(name, "double")
+    return spark.read.schema(schema).parquet(*files)
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

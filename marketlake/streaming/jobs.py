@@ -17,7 +17,7 @@ from marketlake.plans.answers import PROVIDERS
 from marketlake.plans.manifest import outcome_counts
 from marketlake.sources.keyed import KeyedLayout
 from marketlake.sources.lake import Lake
-from marketlake.streaming.arrivals import first_deliveries
+from marketlake.streaming.arrivals import first_deliveries, with_period_columns
 from marketlake.streaming.upserts import TableStream, start_upserts
 
 LINE_KEY = ("ticker", "statement_type", "period", "item_id", "report_period")
@@ -33,10 +33,14 @@ COMPANY_COLUMNS = (
     "document_id",
 )
 
+# The two large tables are partitioned by year, so that a batch leaves the other years alone.
+_REPORT_YEAR = "left(report_period, 4)"
+_TRADING_YEAR = "year(date_from_unix_date(int(floor(unix_seconds(time) / 86400))))"
+
 LINE_ITEMS = KeyedLayout(
-    "silver", "current_line_items", LINE_KEY, ["retrieved_at", "preferred", "row_id"]
+    "silver", "current_line_items", LINE_KEY, ["retrieved_at", "preferred", "row_id"], _REPORT_YEAR
 )
-PRICES = KeyedLayout("gold", "current_prices", ["ticker", "time"], FETCH_ORDER)
+PRICES = KeyedLayout("gold", "current_prices", ["ticker", "time"], FETCH_ORDER, _TRADING_YEAR)
 COMPANIES = KeyedLayout("gold", "current_companies", ["ticker"], overviews.OVERVIEW_ORDER)
 RATIOS = KeyedLayout("gold", "current_ratios", measures.REPORT)
 FETCH_PROGRESS = KeyedLayout("gold", "fetch_progress", ["hour_start", "dataset"])
@@ -45,11 +49,15 @@ FETCH_PROGRESS = KeyedLayout("gold", "fetch_progress", ["hour_start", "dataset"]
 def keep_line_items(
     sheets: DataFrame, lake: Lake, as_of: date, every: str | None = None
 ) -> TableStream:
-    """Keep one value per figure of a share: that of the newest fetch and the preferred provider."""
-    lines = silver.line_items(silver.shares_only(sheets).where("item_id IS NOT NULL"), as_of)
-    preferred = (F.col("backend") == PROVIDERS[0]).alias("preferred")
-    rows = lines.select(*LINE_COLUMNS, preferred, "row_id")
-    return start_upserts(rows, LINE_ITEMS, lake, every)
+    """Keep one value per figure of a share: that of the newest fetch and the preferred provider.
+    A period that opens while the stream runs is taken from the first file that has it."""
+
+    def lines_of(batch: DataFrame) -> DataFrame:
+        coded = silver.shares_only(with_period_columns(batch)).where("item_id IS NOT NULL")
+        preferred = (F.col("backend") == PROVIDERS[0]).alias("preferred")
+        return silver.line_items(coded, as_of).select(*LINE_COLUMNS, preferred, "row_id")
+
+    return start_upserts(sheets, LINE_ITEMS, lake, every, lines_of)
 
 
 def keep_prices(prices: DataFrame, lake: Lake, every: str | None = None) -> TableStream:

@@ -1,7 +1,7 @@
 """From a stream to a keyed table, exactly once."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -40,9 +40,14 @@ class TableStream:
 
 
 def start_upserts(
-    rows: DataFrame, layout: KeyedLayout, lake: Lake, every: str | None = None
+    rows: DataFrame,
+    layout: KeyedLayout,
+    lake: Lake,
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> TableStream:
     """Upsert each batch of a stream into a table: ``every`` so often, or else until caught up.
+    ``prepare`` turns a batch into the table's rows.
 
     After a stop, Spark repeats the unfinished batch from the progress that it keeps in the lake.
     Upserting the same rows again changes nothing, so no row is lost or doubled.
@@ -52,10 +57,11 @@ def start_upserts(
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", lake.control("streams", layout.name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: table.upsert(batch))
+        .foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
     )
+    schema = prepare(empty_table(rows.sparkSession, rows.schema)).schema
     with _STARTING, _defaults(rows.sparkSession, _STATE_ON_DISK):
-        return TableStream(writer.start(), table, rows.schema)
+        return TableStream(writer.start(), table, schema)
 
 
 @contextmanager

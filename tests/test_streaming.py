@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from marketlake.plans.inputs import measure_rules
 from marketlake.sources.keyed import KeyedTable
-from marketlake.sources.raw import DELIVERY_DATE, raw_path
+from marketlake.sources.raw import DELIVERY_DATE, SCHEMAS, raw_path
 from marketlake.streaming import jobs, sql
 from marketlake.streaming.arrivals import arriving_table
-from tests.support import assert_same_table
+from tests.support import assert_same_table, moment, rows_of, table
 
 FINAL_TABLES = {
     "statement_sheets": sql.STREAM_SILVER_STATEMENTS_SQL,
@@ -78,6 +78,24 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, awkward, lake, tmp_p
     assert_same_table(jobs.PRICES.open(spark, lake).read().select(*jobs.PRICE_COLUMNS), expected)
 
 
+def test_a_period_that_opens_while_the_stream_runs_is_not_lost(spark, lake, tmp_path):
+    inbox = tmp_path / "new [1] ổ" / "statement_sheets.parquet"
+    inbox.mkdir(parents=True)
+    line = ("AAA", "ratio", "quarter", "KBS", moment(1), "Label", "1", None)
+    sheets = arriving_table(spark, str(inbox.parent), "statement_sheets")
+    stream = jobs.keep_line_items(sheets, lake, DELIVERY_DATE, every="200 milliseconds")
+    try:
+        for quarter in (2, 3):
+            columns = f"{SCHEMAS['statement_sheets']}, y2026_q{quarter} double"
+            table(spark, columns, (quarter, *line, quarter / 2)).write.parquet(str(inbox), "append")
+            stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    assert rows_of(
+        stream.table.read(), "report_period", "value"
+    ) == [("2026-Q2", 1), ("2026-Q3", 1.5)]
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, awkward, lake):
     before = spark.conf.getAll
     stream = jobs.keep_fetch_progress(arriving_table(spark, awkward.folder, "fetch_manifest"), lake)
