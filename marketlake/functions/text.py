@@ -2,7 +2,9 @@
 
 import itertools
 import operator
-from collections.abc import Iterable
+import re
+import unicodedata
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -22,7 +24,7 @@ WHITE_SPACE = (
 MISSING_VALUE_TEXTS = ("nan", "<na>", "none", "null", "")
 NOT_AVAILABLE = "N/A"
 
-_MAX_SPELLED_OUT_LENGTH = 8
+_PREFIXES = 8
 
 
 def trimmed(text: ColumnOrName) -> Column:
@@ -62,12 +64,28 @@ def first_contained(text: Column, keywords: Iterable[str]) -> Column:
 
 
 def equals_ignoring_case(text: ColumnOrName, value: str) -> Column:
-    """Case-blind equality. A short value is spelled out in all its cases, because Parquet can
-    skip row groups for a list of constants but not for ``lower(column)``."""
-    if len(value) > _MAX_SPELLED_OUT_LENGTH:
-        return F.lower(text) == value.lower()
-    cases = (sorted({letter, letter.lower(), letter.upper()}) for letter in value)
-    return as_column(text).isin(["".join(letters) for letters in itertools.product(*cases)])
+    """Whether the text is the value with any of its letters in upper or lower case.
+
+    The value's beginning is also spelled out in all its cases, because Parquet can skip row groups
+    for constant prefixes but not for a pattern or for ``lower(column)``.
+    """
+    text = as_column(text)
+    cases = [sorted({letter, letter.lower(), letter.upper()}) for letter in value]
+    prefixes = [""]
+    for forms in itertools.takewhile(lambda forms: len(prefixes) * len(forms) <= _PREFIXES, cases):
+        prefixes = [prefix + form for prefix in prefixes for form in forms]
+    pattern = "".join(map(_any_of, cases))
+    return reduce(operator.or_, map(text.startswith, prefixes)) & text.rlike(rf"\A{pattern}\z")
+
+
+def phrase_pattern(phrase: str) -> str:
+    """A pattern for a phrase with its accents composed or not, and any white space in its gaps."""
+
+    def spellings(letter: str) -> str:
+        return _any_of(sorted({letter, unicodedata.normalize("NFD", letter)}))
+
+    words = unicodedata.normalize("NFC", phrase).split()
+    return f"[{WHITE_SPACE}]+".join("".join(map(spellings, word)) for word in words)
 
 
 def unicode_normalized(text: ColumnOrName, form: str = "NFC") -> Column:
@@ -78,3 +96,8 @@ def unicode_normalized(text: ColumnOrName, form: str = "NFC") -> Column:
         return texts.str.normalize(form)
 
     return normalize(text)
+
+
+def _any_of(literals: Sequence[str]) -> str:
+    escaped = "|".join(map(re.escape, literals))
+    return f"(?:{escaped})" if len(literals) > 1 else escaped

@@ -43,6 +43,16 @@ def test_equality_ignores_case_but_not_padding(evaluate, value):
     assert found == [True, True, True, False]
 
 
+@pytest.mark.parametrize("rest", ["", ".x", " (a) long+ tail\n"])
+def test_case_matching_means_the_same_at_every_length(evaluate, rest):
+    kelvin_sign = "\u212a"
+    candidates = [
+        f"K{rest.upper()}", kelvin_sign + rest, f"k{rest}\n", f"k{rest}".replace(".", "y")
+    ]
+    found = evaluate(lambda column: text.equals_ignoring_case(column, f"k{rest}"), candidates)
+    assert found == [True, False, False, "." not in rest]
+
+
 def test_fractions_become_percent_and_percentages_stay(evaluate):
     values = [0.25, -1.0, 1.0, 1.5, -34.0, None]
     assert evaluate(numbers.as_percent, values, "double") == [25, -100, 100, 1.5, -34, None]

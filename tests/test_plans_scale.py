@@ -29,7 +29,7 @@ def test_ratios_take_one_scan_and_one_shuffle(spark, small_market):
 def test_a_lookup_pushes_its_ticker_and_period_into_the_scan(spark, small_market):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(lookups.statement_lookup(spark, small_market.folder))
-    assert "In(ticker" in plan and "In(report_period" in plan
+    assert "StartsWith(ticker,ZQX)" in plan and "StartsWith(report_period,2026-Q1)" in plan
 
 
 def test_prices_are_read_once_and_reduced_before_the_first_shuffle(spark, small_market):
