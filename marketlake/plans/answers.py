@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from marketlake.functions.hashes import row_digest
+from marketlake.functions.literals import quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, first_lookback_year, period_columns
 from marketlake.functions.times import compact_utc_text, utc_date
 from marketlake.operators.latest import rows_of_latest
@@ -15,7 +17,9 @@ from marketlake.parameters import require_among
 # The statement providers, in their default order of preference.
 PROVIDERS = ("KBS", "VCI")
 STATEMENT = ("ticker", "statement_type", "period")
+FETCH = (*STATEMENT, "retrieved_at")
 DEFAULT_PRICE_YEARS = 5
+BAD_FIGURE = "non-finite figure"
 
 # Columns that say where a row came from, as opposed to what it says.
 PROVENANCE_COLUMNS = frozenset(
@@ -29,14 +33,57 @@ def provider_order(first_provider: str) -> list[str]:
     return sorted(PROVIDERS, key=lambda provider: provider != first_provider)
 
 
-def newest_statements(
-    sheets: DataFrame, providers: Sequence[str] = PROVIDERS, among: DataFrame | None = None
-) -> DataFrame:
-    """The rows of each statement's latest fetch, from the first provider that answered it;
-    optionally only for the statements in ``among``."""
+def newest_statements(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
+    """The rows of each statement's latest fetch, from the first provider that answered it."""
     preference = F.array_position(F.lit(list(reversed(providers))), F.col("backend"))
     order = ["retrieved_at", preference.alias("preference")]
-    return rows_of_latest(sheets, STATEMENT, order, among).where(F.col("backend").isin(*providers))
+    return rows_of_latest(sheets, STATEMENT, order).where(F.col("backend").isin(*providers))
+
+
+def try_providers(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
+    """One row per fetch: the ``backend`` of the first sound answer, and the ``failures`` before it.
+
+    An answer fails whole if a row has a bad figure, or a text in the optional column ``error``. A
+    provider that did not answer is no failure, and others than ``providers`` are ignored. Without a
+    sound answer the backend is null, and ``error`` is the text of the last failure, if any.
+    """
+    failure = F.when(F.bool_or(has_bad_figure(sheets)), BAD_FIGURE)
+    if "error" in sheets.columns:
+        failure = F.coalesce(F.max("error"), failure)
+    turn = F.array_position(F.lit(list(providers)), F.col("backend")).alias("turn")
+    fetches = (
+        sheets.groupBy(*FETCH, "backend")
+        .agg(failure.alias("error"))
+        .groupBy(*FETCH)
+        .agg(F.sort_array(F.collect_list(F.when(turn > 0, F.struct(turn, "backend", "error")))))
+        .toDF(*FETCH, "answers")
+        .withColumn("sound", F.expr("get(filter(answers, answer -> answer.error IS NULL), 0)"))
+    )
+    return fetches.selectExpr(
+        *FETCH,
+        "sound.backend",
+        "filter(answers, answer -> sound IS NULL OR answer.turn < sound.turn) AS failures",
+        "if(sound IS NULL, try_element_at(answers, -1).error, NULL) AS error",
+    )
+
+
+def chosen_rows(sheets: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The rows of the answers that ``try_providers`` chose. Joining on one struct gives the join a
+    shuffle of its own, in which adaptive execution can split a very large answer."""
+    answer = F.struct(*FETCH, "backend")
+    chosen = fetches.select(answer.alias("_chosen"))
+    return sheets.drop("error").join(chosen, answer == F.col("_chosen"), "left_semi")
+
+
+def has_bad_figure(rows: DataFrame) -> Column:
+    """Whether a row has an infinite figure, or text in a period cell. NaN only means missing."""
+    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+    texts = [name for name in period_columns(rows.columns) if name not in doubles]
+    infinite = (f"abs({name}) = double('inf')" for name in map(quoted, doubles))
+    unreadable = (
+        f"trim({name}) != '' AND try_cast({name} AS double) IS NULL" for name in map(quoted, texts)
+    )
+    return F.expr(" OR ".join(["false", *infinite, *unreadable]))
 
 
 def within_lookback(

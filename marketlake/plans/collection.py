@@ -1,6 +1,6 @@
 """Resumable collection: land the providers' answers in bronze and log every attempt.
 
-Documents are written before they are logged, and only rows that bronze lacks are written. A run
+Documents are written before they are logged, and only those that bronze lacks are written. A run
 that stops at any point can therefore be repeated: it skips what was logged as ok, and writes no
 row twice.
 """
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from marketlake.concurrency import try_each
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS
 from marketlake.functions.times import compact_utc_text
+from marketlake.operators.latest import latest_per_key
 from marketlake.operators.union import union_by_name
 from marketlake.parameters import require_among
 from marketlake.plans import answers
@@ -35,13 +36,14 @@ from marketlake.plans.manifest import (
 )
 from marketlake.sources import paths
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import append_table, empty_table
+from marketlake.sources.parquet import append_table, empty_table, replace_table
 from marketlake.sources.raw import SCHEMAS
 from marketlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "fetch_manifest"
+FAILED_ANSWERS = "failed_answers"
 BRONZE_STATEMENTS = "statements"
 BRONZE_CORPORATE = "corporate"
 STATEMENT_FOLDERS = ("statement_type", "period")
@@ -63,6 +65,13 @@ class CollectionReport:
     counts: dict[str, int]
 
 
+@dataclass(frozen=True)
+class FailoverReport(CollectionReport):
+    """A report with one row per fetch, and the ``failures``: each with its provider and error."""
+
+    failures: DataFrame
+
+
 def collect_statements(
     sheets: DataFrame,
     tickers: DataFrame | Sequence[str],
@@ -77,7 +86,8 @@ def collect_statements(
     earlier_manifest: DataFrame | None = None,
     source_url: str | None = None,
 ) -> CollectionReport:
-    """Land each ticker's newest statements, falling back on the other provider.
+    """Land each ticker's newest statements, falling back on the other provider after no answer or
+    a broken one.
 
     ``tickers`` is a list or a universe table. With ``resume``, tasks are skipped that the lake's
     manifest or ``earlier_manifest`` shows as ok.
@@ -86,19 +96,43 @@ def collect_statements(
     require_among("period", PERIODS, *periods)
     providers = answers.provider_order(first_provider)
     recent = answers.within_lookback(sheets, as_of, years)
-    folder = lake.bronze(BRONZE_STATEMENTS)
 
     def land(tasks: DataFrame) -> DataFrame:
         wanted = tasks.withColumnRenamed("dataset", "statement_type")
-        newest = answers.newest_statements(recent, providers, among=wanted)
-        rows = answers.with_provenance(newest, source_url)
-        documents = land_documents(rows, folder, [*answers.STATEMENT, "backend"], STATEMENT_FOLDERS)
-        return documents.withColumnRenamed("statement_type", "dataset")
+        fetches = answers.try_providers(recent, providers).drop("failures")
+        newest = latest_per_key(fetches, answers.STATEMENT, ["retrieved_at"])
+        newest = newest.join(wanted, list(answers.STATEMENT), "left_semi")
+        return _land_fetches(recent, stage(newest, "fetches").rows, lake, source_url)
 
     tasks = plan_tasks(_ticker_table(sheets.sparkSession, tickers), statement_types, periods)
     return _collect(tasks, {tuple(statement_types): land}, lake, resume, earlier_manifest)
 
 
+def collect_every_fetch(
+    sheets: DataFrame,
+    lake: Lake,
+    *,
+    first_provider: str = answers.PROVIDERS[0],
+    source_url: str | None = None,
+) -> FailoverReport:
+    """Land the first sound answer of every fetch, old or new, and log each fetch in the manifest.
+
+    A row of ``sheets`` with a text in the optional column ``error`` stands for a failed answer.
+    """
+    spark = sheets.sparkSession
+    tried = answers.try_providers(sheets, answers.provider_order(first_provider))
+    fetches = stage(tried, "fetches").rows
+    documents = _land_fetches(sheets, fetches, lake, source_url)
+    details = ("retrieved_at", "size(failures) AS failed_answers")
+    outcomes = _outcomes(documents.withColumn("done", F.lit(False)), *details)
+    report = _record(outcomes, read_manifest(spark, lake), lake)
+    failures = fetches.select(*answers.FETCH, F.inline("failures")).drop("turn")
+    failures = replace_table(failures, lake.control(FAILED_ANSWERS))
+    if failures.written:
+        log.warning("%d answers failed; they are listed in %s", failures.written, failures.location)
+    return FailoverReport(report.outcomes, report.counts, failures.rows)
+
+
 def collect_corporate(
     spark: SparkSession,
     read_answers: Callable[[str], DataFrame],
@@ -144,6 +178,16 @@ def _ticker_table(spark: SparkSession, tickers: DataFrame | Sequence[str]) -> Da
     return ticker_list(tickers)
 
 
+def _land_fetches(
+    sheets: DataFrame, fetches: DataFrame, lake: Lake, source_url: str | None
+) -> DataFrame:
+    """Land the answers chosen for some fetches, and add their documents to the fetches."""
+    rows = answers.with_provenance(answers.chosen_rows(sheets, fetches), source_url)
+    landed = land_documents(rows, lake.bronze(BRONZE_STATEMENTS), answers.FETCH, STATEMENT_FOLDERS)
+    documents = fetches.join(landed.drop("error"), list(answers.FETCH), "left")
+    return documents.withColumnRenamed("statement_type", "dataset")
+
+
 def _collect(
     tasks: DataFrame,
     landings: Mapping[tuple[str, ...], Landing],
@@ -164,18 +208,22 @@ def _collect(
     landed, errors = try_each(spark, lambda names: landings[names](open_tasks(names)), landings)
     lost = [open_tasks(names).withColumn("error", F.lit(error)) for names, error in errors.items()]
     documents = union_by_name([empty_table(spark, _DOCUMENT_SCHEMA), *landed.values(), *lost])
+    return _record(_outcomes(plan.join(documents, list(TASK), "left")), manifest, lake)
+
 
+def _record(attempts: DataFrame, manifest: DataFrame, lake: Lake) -> CollectionReport:
     counters = {status: F.count_if(F.col("status") == status) for status in STATUSES}
-    outcomes = stage(_outcomes(plan, documents), "outcomes", **counters)
+    outcomes = stage(attempts, "outcomes", **counters)
     append_table(_manifest_entries(outcomes.rows, manifest), lake.control(MANIFEST))
     counts = {status: outcomes.totals[status] for status in STATUSES}
     log.info("collection finished: %s", counts)
     return CollectionReport(outcomes.rows, counts)
 
 
-def _outcomes(plan: DataFrame, documents: DataFrame) -> DataFrame:
-    return plan.join(documents, list(TASK), "left").selectExpr(
+def _outcomes(attempts: DataFrame, *details: str) -> DataFrame:
+    return attempts.selectExpr(
         *TASK,
+        *details,
         """CASE WHEN done THEN 'skipped'
                 WHEN error IS NOT NULL THEN 'error'
                 WHEN row_count > 0 THEN 'ok'

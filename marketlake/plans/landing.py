@@ -1,57 +1,94 @@
-"""Writing documents to bronze, so that a repeated or resumed run writes no row twice."""
+"""Writing documents to bronze, which holds one version of each however often it is collected."""
 
+import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from marketlake.functions.hashes import multiset_hash
-from marketlake.functions.literals import quoted
-from marketlake.functions.periods import period_columns
-from marketlake.plans.answers import with_content_digest
+from marketlake.operators.union import union_by_name
+from marketlake.plans.answers import BAD_FIGURE, has_bad_figure, with_content_digest
+from marketlake.sources import paths
+from marketlake.sources.bronze import scan_tree
 from marketlake.sources.parquet import append_new
 from marketlake.sources.scratch import stage
 
-BAD_FIGURE = "a figure of the document is no finite number"
+log = logging.getLogger(__name__)
+
+# Readers skip these folders. Files wait in the first while their other rows are copied back, and
+# then stay in the second until a retention job removes them.
+_SUPERSEDING, SUPERSEDED = "_superseding", "_superseded"
 
 
 def land_documents(
     rows: DataFrame, folder: str, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append the distinct rows of the sound documents to a bronze folder.
+    """Store the distinct rows of the sound documents in a bronze folder.
+
+    A document that is there already is not written again. If its content or source has changed, it
+    replaces the stored version whole, at the cost of rewriting the files that held that version.
 
     Returns one row per document with the ``keys``, ``document_id``, ``row_count``,
     ``document_hash`` and ``bronze_path``, and the ``error`` of one that was left out.
     """
+    # An id has whole seconds only, so fetches are told apart by their exact time where it is a key.
+    identity = ["document_id", *({"retrieved_at"} & set(keys))]
     rows = stage(rows.distinct(), "answers").rows
-    documents = stage(_describe(rows, keys), "documents", failed=F.count("error"))
+    error = F.when(F.bool_or(has_bad_figure(rows)), BAD_FIGURE).alias("error")
+    described = with_content_digest(rows).groupBy(*keys, "document_id").agg(*_version(), error)
+    documents = stage(described, "documents", failed=F.count("error"))
     if documents.totals["failed"]:
         rows = rows.join(documents.rows.dropna(subset="error"), list(keys), "left_anti")
-    own = documents.rows.select("document_id")
-    append_new(rows, folder, ["document_id", "row_id"], partition_by, within=own)
+    sound = documents.rows.where("error IS NULL")
+    _set_aside_other_versions(sound, folder, identity)
+    _restore_bystanders(sound.select(identity), folder, partition_by)
+    append_new(rows, folder, identity, partition_by, within=sound.select("document_id"))
     subfolders = (F.concat(F.lit(f"{name}="), name) for name in partition_by)
-    return documents.rows.withColumn("bronze_path", F.concat_ws("/", F.lit(folder), *subfolders))
-
-
-def _describe(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        with_content_digest(rows)
-        .groupBy(*keys, "document_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            multiset_hash("digest").alias("document_hash"),
-            F.when(F.bool_or(_has_bad_figure(rows)), BAD_FIGURE).alias("error"),
-        )
-    )
+    bronze_path = F.concat_ws("/", F.lit(folder), *subfolders)
+    return documents.rows.drop("source").withColumn("bronze_path", bronze_path)
+
 
+def _version() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        multiset_hash("digest").alias("document_hash"),
+        F.max(F.xxhash64("source_name")).alias("source"),
+    ]
 
-def _has_bad_figure(rows: DataFrame) -> Column:
-    """Whether a row has an infinite figure, or text in a period cell. NaN only means missing."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
-    texts = [name for name in period_columns(rows.columns) if name not in doubles]
-    infinite = (f"abs({name}) = double('inf')" for name in map(quoted, doubles))
-    unreadable = (
-        f"trim({name}) != '' AND try_cast({name} AS double) IS NULL" for name in map(quoted, texts)
+
+def _set_aside_other_versions(documents: DataFrame, folder: str, identity: list[str]) -> None:
+    """Move the files that hold another version of any of the documents out of readers' sight."""
+    spark = documents.sparkSession
+    parts = [
+        with_content_digest(part).select(*identity, "source_name", "digest", "_metadata.file_path")
+        for part in scan_tree(spark, folder).parts
+    ]
+    if not parts:
+        return
+    stale = (
+        union_by_name(parts)
+        .join(documents, identity, "left_semi")
+        .groupBy(*identity)
+        .agg(*_version(), F.collect_set("file_path").alias("files"))
+        .join(documents, [*identity, "document_hash", "source"], "left_anti")
     )
-    return F.expr(" OR ".join(["false", *infinite, *unreadable]))
+    files = stage(stale.select(F.explode("files")).distinct(), "superseded")
+    for (uri,) in files.rows.toLocalIterator():
+        name = paths.relative(spark, paths.decoded(uri), folder)
+        paths.move(spark, paths.join(folder, name), paths.join(folder, _SUPERSEDING, name))
+    if files.written:
+        log.info("%d files under %s hold documents that are superseded", files.written, folder)
+
+
+def _restore_bystanders(landing: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Copy back what the files set aside hold of other documents. This adds only rows that bronze
+    lacks, so it also completes the work of a run that stopped halfway."""
+    spark, waiting = landing.sparkSession, paths.join(folder, _SUPERSEDING)
+    if not paths.exists(spark, waiting):
+        return
+    for part in scan_tree(spark, waiting).parts:
+        others = part.join(landing, landing.columns, "left_anti")
+        append_new(others, folder, [*landing.columns, "row_id"], partition_by)
+    paths.move(spark, waiting, paths.join(folder, SUPERSEDED, uuid.uuid4().hex))

@@ -1,8 +1,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.plans import collection
+from marketlake.functions.hashes import multiset_hash
+from marketlake.operators.latest import latest_per_key
+from marketlake.plans import collection, landing
+from marketlake.plans.answers import with_content_digest
 from marketlake.plans.collection import collect_corporate, collect_statements, read_manifest
 from marketlake.quality.lineage import reconcile_manifest
 from marketlake.sources.raw import CORPORATE_TABLES, SCHEMAS, read_raw
@@ -26,7 +30,16 @@ def collect(answers, tickers, lake, **options):
 
 
 def bronze(spark, lake):
-    return spark.read.parquet(lake.bronze(collection.BRONZE_STATEMENTS))
+    return spark.read.parquet(lake.bronze(collection.BRONZE_STATEMENTS), mergeSchema=True)
+
+
+def assert_bronze_matches_the_newest_entries(spark, lake):
+    logged = read_manifest(spark, lake).where("status = 'ok'")
+    newest = latest_per_key(logged, ["document_id"], ["row_id"], ["row_count", "document_hash"])
+    stored = with_content_digest(bronze(spark, lake)).groupBy("document_id")
+    assert rows_of(
+        stored.agg(F.count("*"), multiset_hash("digest").alias("hash"))
+    ) == rows_of(newest)
 
 
 def test_answers_land_with_provenance_and_every_attempt_is_logged(spark, lake):
@@ -56,6 +69,54 @@ def test_the_first_provider_and_the_lookback_are_choices(spark, lake):
         collect(answers, ["AAA"], lake, first_provider="other")
 
 
+def test_collecting_again_supersedes_whole_documents_and_leaves_the_others(
+    spark, lake, monkeypatch
+):
+    both = [("AAA", "KBS", 1, 1.0), ("AAA", "KBS", 1, 2.0), ("AAA", "VCI", 1, 3.0)]
+    answers = sheets(spark, *both, ("BBB", "KBS", 1, 4.0)).coalesce(1)
+    collect(answers, ["AAA", "BBB"], lake, years=2)
+
+    collect(answers, ["AAA"], lake, years=20, resume=False)
+    assert rows_of(bronze(spark, lake), "y2025", "y2011") == [(1, 1), (2, 1), (4, None)]
+
+    # The worst moment for a stop: the old files are out of sight, and nothing has replaced them.
+    with monkeypatch.context() as patch:
+        patch.setattr(landing, "_restore_bystanders", lambda *_: 1 / 0)
+        assert collect(answers, ["BBB"], lake, years=20, resume=False).counts["error"] == 1
+    collect(answers, ["AAA"], lake, first_provider="VCI", resume=False)
+    assert rows_of(bronze(spark, lake), "y2025", "backend") == [(3, "VCI"), (4, "KBS")]
+    assert_bronze_matches_the_newest_entries(spark, lake)
+
+
+def test_a_broken_answer_does_not_hide_the_other_providers_sound_one(spark, lake):
+    answers = sheets(spark, ("AAA", "KBS", 1, float("inf")), ("AAA", "VCI", 1, 2.0))
+    assert rows_of(collect(answers, ["AAA"], lake).outcomes, "status", "backend") == [("ok", "VCI")]
+    assert values_of(bronze(spark, lake), "y2025") == [2.0]
+
+
+def test_every_fetch_tries_the_providers_in_turn_and_failures_are_listed(spark, lake):
+    sound = [("AAA", "KBS", 1, 1.0), ("AAA", "VCI", 1, 1.0), ("CCC", "other", 1, 5.0)]
+    late = [("AAA", "KBS", 2, None), ("AAA", "VCI", 2, 3.0)]
+    lost = [("BBB", "KBS", 1, None), ("BBB", "VCI", 1, 4.0), ("BBB", "VCI", 1, float("-inf"))]
+    timed_out = F.when(F.isnull("y2025"), "timed out")
+    answers = sheets(spark, *sound, *late, *lost).withColumn("error", timed_out)
+
+    report = collection.collect_every_fetch(answers, lake)
+
+    assert report.counts == {"ok": 2, "empty": 1, "error": 1, "skipped": 0}
+    assert rows_of(report.failures, "ticker", "backend", "error") == [
+        ("AAA", "KBS", "timed out"),
+        ("BBB", "KBS", "timed out"),
+        ("BBB", "VCI", "non-finite figure"),
+    ]
+    assert values_of(read_manifest(spark, lake), "error") == [None, None, None, "non-finite figure"]
+    assert rows_of(bronze(spark, lake), "y2025", "backend") == [(1, "KBS"), (3, "VCI")]
+
+    collection.collect_every_fetch(answers, lake, first_provider="VCI")
+    assert rows_of(bronze(spark, lake), "y2025", "backend") == [(1, "VCI"), (3, "VCI")]
+    assert_bronze_matches_the_newest_entries(spark, lake)
+
+
 @pytest.mark.parametrize(
     ("cell", "good", "bad"),
     [("double", float("nan"), float("inf")), ("string", "1.5", "error 500")],
