@@ -141,5 +141,6 @@ def _with_defaults(companies: DataFrame) -> DataFrame:
             "company_name": F.coalesce(usable_name("company_name"), "ticker"),
             "status": F.coalesce("status", F.lit(ACTIVE)),
             "name_missing": F.isnull("company_name"),
+            "name_replaced": usable_name("company_name").isNull(),
         }
     ).drop("row_id")

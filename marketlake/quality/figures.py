@@ -1,22 +1,19 @@
 """Whether reported figures agree: within a report, between sources, and between loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import LARGEST_VALUE_IN_BILLIONS, as_percent, rounded_ratio
 from marketlake.functions.periods import YEAR_SUFFIX
+from marketlake.functions.text import phrase_pattern, trimmed
 from marketlake.operators.latest import FETCH_ORDER, latest_per_key
-from marketlake.plans.measures import (
-    CORE_MEASURES,
-    REPORT,
-    MeasureRule,
-    Rules,
-    period_measures,
-    pivot_measures,
-)
+from marketlake.plans.measures import CORE_MEASURES, REPORT, Rules, period_measures
 
 FIGURE = ("ticker", "statement_type", "period", "report_period", "item_id")
 
+_BALANCE = ("total_assets", "total_liabilities", "total_equity")
+_NUMBERING, _NOTE = r"(?:\w+[.)]\s*)*", r"(?:\s*\([^()]*\))?"
+
 
 def reconcile_roe(
     ratios: DataFrame, lines: DataFrame, rules: Rules, tolerance: float = 1.0
@@ -65,28 +62,66 @@ def restatements(lines: DataFrame) -> DataFrame:
 
 
 def code_conflicts(lines: DataFrame, rules: Rules) -> DataFrame:
-    """The core measures whose ``used_value`` comes from a line that merely has a matching code,
-    although a line that is labelled as the measure states another, the ``labelled_value``.
+    """The core measures whose ``used_value`` comes from a line that merely has a matching code.
 
-    Codes recur across statements: 60 is net income in one and opening cash in another.
+    That line is named by ``used_item`` and ``used_statement``. The ``labelled_value`` is what a
+    line labelled as the measure states instead, however its accents are stored, or null without
+    one. Codes recur across statements: 60 is net income in one and opening cash in another.
     """
-    measures = [name for name in CORE_MEASURES if name in rules]
-    by_label = {f"labelled_{name}": MeasureRule(rules[name].phrase, ()) for name in measures}
-    both = pivot_measures(lines, {**rules, **by_label}, [*measures, *by_label])
-    pairs = (
-        f"struct('{name}' AS measure, {name} AS used_value, labelled_{name} AS labelled_value)"
-        for name in measures
+    label = F.col("label")
+
+    def role(measure: str) -> Column:
+        rule = rules[measure]
+        competes = label.contains(rule.phrase) | F.col("item_id").isin(*rule.codes)
+        labelled = label.rlike(phrase_pattern(rule.phrase))
+        return F.struct(
+            F.lit(measure).alias("measure"), competes.alias("competes"), labelled.alias("labelled")
+        )
+
+    roles = F.array(*(role(measure) for measure in CORE_MEASURES if measure in rules))
+    return (
+        lines.where("value IS NOT NULL")
+        .withColumn("label", F.lower("item"))
+        .select("*", F.inline(F.filter(roles, lambda role: role.competes | role.labelled)))
+        .groupBy(*REPORT, "measure")
+        .agg(
+            F.expr("max(struct(value, item, statement_type)) FILTER (WHERE competes) AS used"),
+            F.expr("max(value) FILTER (WHERE labelled) AS labelled_value"),
+            F.expr("max(value) FILTER (WHERE labelled AND competes) AS rightful"),
+        )
+        .where("NOT used.value <=> rightful AND NOT used.value <=> labelled_value")
+        .selectExpr(
+            *REPORT,
+            "measure",
+            "used.value AS used_value",
+            "labelled_value",
+            "used.item AS used_item",
+            "used.statement_type AS used_statement",
+        )
     )
-    long = both.select(*REPORT, F.inline(F.array(*map(F.expr, pairs))))
-    return long.where("used_value != labelled_value")
 
 
-def unbalanced_reports(reports: DataFrame, tolerance_pct: float = 1.0) -> DataFrame:
-    """The reports in which assets are further than a tolerance from liabilities plus equity."""
-    sides = reports.select(*REPORT, "total_assets", "total_liabilities", "total_equity")
+def unbalanced_reports(lines: DataFrame, rules: Rules, tolerance_pct: float = 1.0) -> DataFrame:
+    """The balance sheets whose assets are further than a tolerance from liabilities plus equity.
+
+    All three figures come from a report's latest load, and from lines whose whole label names them,
+    apart from numbering and a note in brackets. A sheet that lacks one of them is not judged.
+    """
+    label = F.lower(trimmed("item"))
+
+    def figure(measure: str) -> Column:
+        named = rf"\A{_NUMBERING}{phrase_pattern(rules[measure].phrase)}{_NOTE}\z"
+        return F.max(F.when(F.col("label").rlike(named), F.col("value"))).alias(measure)
+
+    load = ["retrieved_at", "source_name"]
+    sheets = lines.where("statement_type = 'balance_sheet'").withColumn("label", label)
+    loads = sheets.groupBy(*REPORT, *load).agg(*map(figure, _BALANCE))
     gap = F.expr("total_assets - (total_liabilities + total_equity)")
-    unbalanced = sides.where(F.abs(gap) > F.abs("total_assets") * tolerance_pct / 100)
-    return unbalanced.withColumn("gap_pct", rounded_ratio(gap, "total_assets", 100))
+    return (
+        latest_per_key(loads, REPORT, load, _BALANCE)
+        .where(F.abs(gap) > F.abs("total_assets") * tolerance_pct / 100)
+        .withColumn("gap_pct", rounded_ratio(gap, "total_assets", 100))
+    )
 
 
 def reporting_units(reports: DataFrame) -> DataFrame:

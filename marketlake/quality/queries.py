@@ -7,7 +7,7 @@ from marketlake.operators.latest import FETCH_ORDER
 from marketlake.operators.union import tagged_union
 from marketlake.plans.inputs import accepted_listings, lines_and_rules
 from marketlake.plans.listings import current_master, kept_per_run
-from marketlake.plans.measures import pivot_measures, reported_measures
+from marketlake.plans.measures import reported_measures
 from marketlake.plans.silver import shares_only
 from marketlake.quality import accounts, columns, coverage, figures, lineage, universe
 from marketlake.sources.lake import Lake
@@ -32,7 +32,7 @@ def duplicate_active_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incomplete_companies(spark: SparkSession, folder: str) -> DataFrame:
-    """The companies of the master whose record lacked a required field."""
+    """The companies of the master whose record lacked a required field, and which one."""
     return universe.incomplete_companies(_master(spark, folder))
 
 
@@ -129,9 +129,8 @@ def measure_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def unbalanced_statements(
     spark: SparkSession, folder: str, *, tolerance_pct: float = 1.0
 ) -> DataFrame:
-    """The reports whose assets do not equal their liabilities plus equity."""
-    reports = pivot_measures(*lines_and_rules(spark, folder))
-    return figures.unbalanced_reports(reports, tolerance_pct)
+    """The balance sheets whose assets do not equal their liabilities plus equity."""
+    return figures.unbalanced_reports(*lines_and_rules(spark, folder), tolerance_pct)
 
 
 def statement_units(spark: SparkSession, folder: str) -> DataFrame:

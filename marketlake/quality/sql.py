@@ -7,6 +7,7 @@ from marketlake.plans.sql import (
     PERIOD_MEASURES,
     REPORTS,
     rounded,
+    single_spaced,
 )
 
 _FACT_TABLES = ("company_shareholders", "company_officers", "ratio_summaries", "price_history")
@@ -33,7 +34,8 @@ FROM master WHERE status = 'active' GROUP BY ALL HAVING count(*) > 1"""
 
 INCOMPLETE_COMPANIES_SQL = f"""
 WITH {LISTINGS}
-SELECT company_id, ticker, exchange, source_name FROM master WHERE company_name IS NULL"""
+SELECT company_id, ticker, exchange, source_name, 'company_name' AS missing_field
+FROM master WHERE own_name IS NULL"""
 
 UNIVERSE_QUALITY_SUMMARY_SQL = f"""
 WITH {LISTINGS}
@@ -169,19 +171,38 @@ SELECT ticker, statement_type, period, report_period, item_id,
 FROM statement_lines WHERE item_id IS NOT NULL AND value IS NOT NULL
 GROUP BY ALL HAVING earliest_value != latest_value"""
 
-MEASURE_CODE_CONFLICTS_SQL = """
-SELECT ticker, period, report_period, measure, max(value) AS used_value,
-    max(value) FILTER (contains(lower(item), phrase)) AS labelled_value
-FROM statement_lines
-JOIN measure_rules ON contains(lower(item), phrase) OR list_contains(codes, item_id)
-WHERE measure IN ('net_revenue', 'gross_profit', 'net_income') OR measure LIKE 'total%'
-GROUP BY ALL HAVING used_value > labelled_value"""
-
-UNBALANCED_STATEMENTS_SQL = f"""
-WITH {REPORTS},
-gaps AS (SELECT *, total_assets - (total_liabilities + total_equity) AS gap FROM reports)
-SELECT ticker, period, report_period, total_assets, total_liabilities, total_equity,
-    {rounded("gap / nullif(total_assets, 0) * 100")} AS gap_pct
+_LABEL = single_spaced("lower(nfc_normalize(item))")
+
+MEASURE_CODE_CONFLICTS_SQL = f"""
+WITH candidates AS (
+    SELECT *, contains({_LABEL}, phrase) IS TRUE AS labelled,
+        contains(lower(item), phrase) OR list_contains(codes, item_id) AS competes,
+        max(value) FILTER (labelled) OVER (PARTITION BY ticker, period, report_period, measure)
+            AS labelled_value
+    FROM statement_lines, measure_rules
+    WHERE measure IN ('net_revenue', 'gross_profit', 'net_income') OR measure LIKE 'total%'),
+winners AS (
+    FROM candidates WHERE competes AND value IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ticker, period, report_period, measure
+        ORDER BY value DESC, labelled DESC, item DESC NULLS LAST, statement_type DESC) = 1)
+SELECT ticker, period, report_period, measure, value AS used_value, labelled_value,
+    item AS used_item, statement_type AS used_statement
+FROM winners WHERE NOT labelled AND value IS DISTINCT FROM labelled_value"""
+
+UNBALANCED_STATEMENTS_SQL = rf"""
+WITH last_loads AS (
+    SELECT *, regexp_replace({_LABEL}, '^\d+\. | \(.*\)$', '', 'g') AS phrase
+    FROM statement_lines WHERE statement_type = 'balance_sheet'
+    QUALIFY rank() OVER (PARTITION BY ticker, period, report_period
+                         ORDER BY retrieved_at DESC, source_name DESC) = 1),
+sheets AS (
+    SELECT ticker, period, report_period,
+        max(value) FILTER (measure = 'total_assets') AS total_assets,
+        max(value) FILTER (measure = 'total_liabilities') AS total_liabilities,
+        max(value) FILTER (measure = 'total_equity') AS total_equity
+    FROM last_loads JOIN measure_rules USING (phrase) GROUP BY ALL),
+gaps AS (SELECT *, total_assets - (total_liabilities + total_equity) AS gap FROM sheets)
+SELECT * EXCLUDE (gap), {rounded("gap / nullif(total_assets, 0) * 100")} AS gap_pct
 FROM gaps WHERE abs(gap) > abs(total_assets) / 100"""
 
 STATEMENT_UNITS_SQL = f"""

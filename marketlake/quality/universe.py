@@ -33,9 +33,12 @@ def duplicate_listings(master: DataFrame) -> DataFrame:
 
 
 def incomplete_companies(master: DataFrame) -> DataFrame:
-    """The companies whose record came without a name, an exchange or a source."""
-    incomplete = master.where("name_missing OR exchange IS NULL OR source_name IS NULL")
-    return incomplete.select("company_id", *LISTING, "source_name")
+    """The companies whose record had a null, blank or ``nan`` name, so that their ticker stands in.
+
+    No other field can be the ``missing_field``: records that lack one are quarantined earlier.
+    """
+    missing = F.lit("company_name").alias("missing_field")
+    return master.where("name_replaced").select("company_id", *LISTING, "source_name", missing)
 
 
 def master_summary(master: DataFrame) -> DataFrame:

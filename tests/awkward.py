@@ -190,12 +190,26 @@ def write_awkward_delivery(folder, seed=7, size=1.0):
         rows = [_row(name, row_id, choices, chance) for row_id in range(int(count * size))]
         rows += chance.sample(rows, len(rows) // 10)
         chance.shuffle(rows)
-        _write(folder, name, rows)
+        _write(folder, name, rows + (_whole_sheets(seed) if name == "statement_lines" else []))
     for name, rows in {"measure_rules": RULES, "place_keywords": PLACES}.items():
         _write(folder, name, [dict(zip(_columns(name), row)) for row in rows])
     return str(folder)
 
 
+def _whole_sheets(seed):
+    """Balance sheet lines that are crowded into few loads, so that those have all their totals."""
+    crowded = {
+        "ticker": SHARES[:3],
+        "statement_type": ["balance_sheet"],
+        "period": ["year"],
+        "report_period": ["2023-Năm", "Kỳ trước"],
+        "retrieved_at": MOMENTS[:2],
+        "source_name": ["a"],
+    }
+    chance = random.Random(seed)
+    return [_row("statement_lines", 0, LINE | crowded, chance) for _ in range(500)]
+
+
 def _columns(name):
     columns = dict(column.split() for column in SCHEMAS[name].split(","))
     return columns | dict.fromkeys(PERIOD_COLUMNS if name == "statement_sheets" else [], "double")

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake.plans.inputs import measure_rules
-from marketlake.quality import accounts, columns, coverage, queries, sql
-from tests.support import assert_same_table, rows_of, table, values_of
+from marketlake.quality import accounts, columns, coverage, figures, queries, sql
+from marketlake.sources.raw import raw_path
+from tests.support import assert_same_table, moment, rows_of, table, values_of
 
 
 def test_progress_counts_the_periods_of_the_fullest_sheet(spark, delivery, caplog):
@@ -122,3 +123,69 @@ def test_accepted_labels_agree_with_the_english_ones_that_the_mapping_never_saw(
     assert found["Cash and near cash"] == {"cash_and_equivalents"}
     assert found["Opening cash"] == found["Return on funds"] == {None}
     assert all(len(accounts) == 1 for accounts in found.values())
+
+
+def stated(spark, *rows):
+    """Lines of one report from (ticker, statement type, label, code, value, day of the load)."""
+    fields = ("ticker", "statement_type", "item", "item_id", "value")
+    usual = {"period": "year", "report_period": "2025-Năm", "source_name": "feed"}
+    lines = (usual | dict(zip(fields, row), retrieved_at=moment(row[-1])) for row in rows)
+    return table(spark, "statement_lines", *lines)
+
+
+def balance_sheet(ticker, *values, day=1, spell=str):
+    labels = ["8. Tổng tài sản", "NỢ  PHẢI TRẢ ", "Vốn chủ sở hữu (hợp nhất)"]
+    return [
+        (ticker, "balance_sheet", spell(label), None, n, day) for label, n in zip(labels, values)
+    ]
+
+
+def decomposed(label):
+    return unicodedata.normalize("NFD", label)
+
+
+def test_only_sheets_that_really_do_not_balance_are_reported(spark, small_market):
+    lines = stated(
+        spark,
+        *balance_sheet("NEG", 100, 130, -30),
+        ("NEG", "ratio", "Sinh lời trên vốn chủ sở hữu (%)", "r1", -0.31, 1),
+        ("NEG", "balance_sheet", "Tổng nợ phải trả và vốn chủ sở hữu", "440", 100, 1),
+        *balance_sheet("NEW", 100, 90, 10),
+        *balance_sheet("NEW", 90, 50, 40, day=2),
+        *balance_sheet("TWO", 100, None, 10),
+        ("TWO", "balance_sheet", "Nợ ngắn hạn", "310", 20, 1),
+        *balance_sheet("TIE", 100, 50, 49),
+        *balance_sheet("BAD", 100, 50, 40, spell=decomposed),
+    )
+    found = figures.unbalanced_reports(lines, measure_rules(spark, small_market.folder))
+    assert rows_of(found) == [("BAD", "year", "2025-Năm", 100, 50, 40, 10)]
+
+
+def test_a_line_that_wins_by_its_code_is_reported_with_or_without_a_labelled_one(
+    spark, small_market
+):
+    income, cash = "Lợi nhuận sau thuế", ("cash_flow", "Tiền đầu kỳ", "60", 9, 1)
+    lines = stated(
+        spark,
+        *((ticker, *cash) for ticker in ("NFC", "NFD", "NIL", "WON", "TIE")),
+        ("NFC", "income_statement", income, "60", 2, 1),
+        ("NFD", "income_statement", decomposed(income), "profit", 3, 1),
+        ("WON", "income_statement", decomposed(income), "60", 10, 1),
+        ("TIE", "income_statement", income, None, 9, 1),
+    )
+    found = figures.code_conflicts(lines, measure_rules(spark, small_market.folder))
+    assert rows_of(found.drop("period", "report_period")) == [
+        (ticker, "net_income", 9, labelled, "Tiền đầu kỳ", "cash_flow")
+        for ticker, labelled in [("NFC", 2), ("NFD", 3), ("NIL", None)]
+    ]
+
+
+def test_null_blank_and_nan_names_all_make_a_company_incomplete(spark, tmp_path):
+    names = {"AAA": None, "BBB": " \t", "CCC": " nan", "DDD": "DDD", "EEE": "Công ty"}
+    usual = {"exchange": "HOSE", "source_name": "feed", "retrieved_at": moment(1)}
+    records = (usual | {"ticker": ticker, "company_name": name} for ticker, name in names.items())
+    table(spark, "listing_records", *records).write.parquet(raw_path(tmp_path, "listing_records"))
+    found = queries.incomplete_companies(spark, str(tmp_path))
+    assert rows_of(found, "ticker", "missing_field") == [(3 * c, "company_name") for c in "ABC"]
+    summary = queries.universe_quality_summary(spark, str(tmp_path))
+    assert ("missing_name", "ALL", 1) in rows_of(summary)
