@@ -1,7 +1,7 @@
 """Table cells of HTML pages.
 
-Whole pages are scanned in the JVM; only the short texts of cells reach Python, for their
-entities. The patterns are possessive, so a long or broken page causes no backtracking.
+Whole pages are scanned in the JVM; only the cells that hold an entity reach Python.
+The patterns are possessive, so a long or broken page causes no backtracking.
 """
 
 import html
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marketlake.functions.literals import ColumnOrName
+from marketlake.functions.literals import ColumnOrName, as_column
 from marketlake.functions.text import trimmed
 
 _NAME_END = r"(?=[\s/>])"
@@ -54,4 +54,5 @@ def cell_text(cell: ColumnOrName) -> Column:
     def decode_entities(cells: pd.Series) -> pd.Series:
         return cells.map(html.unescape, na_action="ignore")
 
-    return trimmed(decode_entities(cell))
+    cell = as_column(cell)
+    return trimmed(F.coalesce(decode_entities(F.when(cell.contains("&"), cell)), cell))

@@ -1,14 +1,14 @@
 """Following links of any length in a logarithmic number of passes.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs
-one pass at most.
+one pass at most. A pass is freed as soon as the next one is complete.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.groups import join_summary
-from marketlake.sources.scratch import stage
+from marketlake.sources.scratch import release, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,12 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     only ever aggregated, not gathered.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = stage(edges, "components").rows
+    step = stage(edges, "components")
     while True:
-        step = stage(_small_star(_large_star(edges)), "components", moved=F.count_if("moved"))
-        edges = step.rows.drop("moved")
+        relinked = _small_star(_large_star(step.rows.drop("moved")))
+        finished, step = step, stage(relinked, "components", moved=F.count_if("moved"))
+        release(finished)
         if not step.totals["moved"]:
-            return edges
+            return step.rows.drop("moved")
 
 
 def follow_to_root(links: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def follow_to_root(links: DataFrame) -> DataFrame:
     step = stage(start, "roots", unended=F.count("*"))
     before = None
     while step.totals["unended"] not in (0, before):
-        before = step.totals["unended"]
+        finished, before = step, step.totals["unended"]
         step = stage(_jump(step.rows), "roots", unended=F.expr("count_if(NOT ended)"))
+        release(finished)
     return step.rows.selectExpr(
         "node", "parent", "if(ended, root, NULL) AS root", "if(ended, depth, NULL) AS depth"
     )

@@ -103,9 +103,8 @@ def validate_listings(records: DataFrame, lake: Lake) -> tuple[Stored, Stored]:
 def store_master(kept: DataFrame, lake: Lake, now: datetime) -> int:
     """Export each run's master and upsert it; return the number of companies upserted."""
     spark = kept.sparkSession
-    rows = listings.master_rows(kept).withColumns(
-        {"created_at": F.lit(now), "updated_at": F.lit(now)}
-    )
+    stamps = {"created_at": F.lit(now), "updated_at": F.lit(now)}
+    rows = stage(listings.master_rows(kept), "master").rows.withColumns(stamps)
     _, upserted = run_together(
         spark,
         lambda: replace_partitions(rows, lake.export(MASTER.name), ["run_date"]),
