@@ -18,10 +18,11 @@ from marketlake.analytics import (
 )
 from marketlake.analytics.valuation import CashFlowModel
 from marketlake.plans.inputs import lines_and_rules
-from marketlake.plans.measures import latest_reports
+from marketlake.plans.layers import refresh_lake
+from marketlake.plans.measures import last_labelled_reports, latest_reports
 from marketlake.plans.overviews import newest_overviews
 from marketlake.sources.lake import Lake
-from marketlake.sources.raw import read_as_delivered, read_raw
+from marketlake.sources.raw import DELIVERY_DATE, read_as_delivered, read_raw
 
 
 def ratio_series_canonical(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,13 +75,13 @@ def dcf_valuation(
     """Each company's discounted cash flow value, from the net income of its latest report."""
     model = CashFlowModel(cost_of_capital, terminal_growth, years)
     reports = latest_reports(*lines_and_rules(spark, folder), ["net_income"])
-    incomes = reports.select("ticker", "report_period", "net_income")
-    return valuation.with_cash_flow_value(incomes, model)
+    return valuation.with_cash_flow_value(reports, model)
 
 
 def dcf_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Each profitable company's value over a grid of capital costs, growth rates and horizons."""
-    return valuation.value_grid(latest_reports(*lines_and_rules(spark, folder), ["net_income"]))
+    reports = last_labelled_reports(*lines_and_rules(spark, folder), ["net_income"])
+    return valuation.value_grid(reports)
 
 
 def altman_z_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,13 +94,13 @@ def altman_z_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def asset_structure(spark: SparkSession, folder: str, *, impute: bool = False) -> DataFrame:
     """Each company's latest assets, as five known kinds and the rest."""
-    reports = latest_reports(*lines_and_rules(spark, folder), balance.ASSET_KINDS)
+    reports = last_labelled_reports(*lines_and_rules(spark, folder), balance.ASSET_KINDS)
     return balance.asset_components(reports, impute)
 
 
 def capital_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's funding, as equity and liabilities."""
-    reports = latest_reports(*lines_and_rules(spark, folder), balance.FUNDING_MEASURES)
+    reports = last_labelled_reports(*lines_and_rules(spark, folder), balance.FUNDING_MEASURES)
     return balance.funding_components(reports, read_raw(spark, folder, "ratio_summaries"))
 
 
@@ -186,6 +187,13 @@ def market_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.store_scorecard(rows, Lake.scratch(spark)).rows
 
 
+def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company's rank and scores, from the gold tables of a freshly filled lake."""
+    lake = Lake.scratch(spark)
+    refresh_lake(spark, folder, read_raw(spark, folder, "listing_records"), lake, DELIVERY_DATE)
+    return scorecard.ranking(spark, lake)
+
+
 def _located(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     overviews = read_raw(spark, folder, "company_overviews")
     newest = newest_overviews(overviews, "address_kbs", *columns)

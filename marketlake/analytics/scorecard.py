@@ -1,8 +1,10 @@
-"""The table behind the analyst dashboard: one row per company with its main findings."""
+"""The tables behind the analyst dashboard: one row per company with its main findings."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.analytics.credit import with_rating
 from marketlake.analytics.prices import annual_risk, price_returns
@@ -12,10 +14,14 @@ from marketlake.analytics.valuation import (
     with_cash_flow_value,
     with_distress_score,
 )
-from marketlake.plans.measures import Rules, latest_reports
+from marketlake.operators.columns import column_or_null, conform
+from marketlake.operators.groups import with_rank
+from marketlake.plans import gold
+from marketlake.plans.measures import Rules, latest_of, latest_reports
 from marketlake.plans.overviews import company_dimension
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import Stored, replace_table
+from marketlake.sources.raw import CORPORATE_TABLES, SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +39,9 @@ def scorecard(
     companies = (
         company_dimension(overviews, "company_name", "sector_level1", "market_cap")
         .withColumnRenamed("market_cap", "overview_market_cap")
-        .join(latest_ratios(ratios, ["debt_to_equity", "roe", "market_cap"]), "ticker", "left")
         .join(latest_reports(lines, rules, DISTRESS_MEASURES), "ticker", "left")
-        .join(annual_risk(price_returns(prices)), "ticker", "left")
     )
-    return with_distress_score(with_cash_flow_value(with_rating(companies))).selectExpr(
+    return _with_findings(companies, ratios, prices).selectExpr(
         "ticker",
         "company_name",
         "sector_level1",
@@ -46,8 +50,35 @@ def scorecard(
         "volatility",
         "sharpe",
         "intrinsic_value",
-        "if(report_period IS NULL, NULL, z_score) AS z_score",
-        "if(report_period IS NULL, NULL, zone) AS zone",
+        "z_score",
+        "zone",
+    )
+
+
+def ranking(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every company's latest return on equity with its rank, and its grade, volatility, value and
+    distress score, from a lake's stored gold tables alone."""
+
+    def facts(dataset: str) -> DataFrame:
+        stored = gold.read_gold(spark, lake, gold.DATASET_TABLES[dataset])
+        return conform(stored, StructType.fromDDL(SCHEMAS[CORPORATE_TABLES[dataset]]))
+
+    names = gold.read_gold(spark, lake, gold.PROFILES).select("ticker", "company_name")
+    reports = gold.read_gold(spark, lake, gold.MEASURES)
+    needed = {name: column_or_null(reports, [name], "double") for name in DISTRESS_MEASURES}
+    reports = latest_of(reports.withColumns(needed), [*needed, "roe_pct"])
+    companies = names.join(reports.withColumnRenamed("roe_pct", "reported_roe"), "ticker", "left")
+    found = _with_findings(companies, facts("ratio_summary"), facts("price_history"))
+    return with_rank(found, "reported_roe", "roe_rank").selectExpr(
+        "ticker",
+        "company_name",
+        "report_period",
+        "reported_roe AS roe_pct",
+        "roe_rank",
+        "rating",
+        "volatility",
+        "intrinsic_value",
+        "z_score",
     )
 
 
@@ -56,3 +87,13 @@ def store_scorecard(rows: DataFrame, lake: Lake) -> Stored:
     stored = replace_table(rows, lake.gold(SCORECARD))
     log.info("%s: %d companies", SCORECARD, stored.written)
     return stored
+
+
+def _with_findings(companies: DataFrame, ratios: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add grade, price risk, value and distress score to companies with their latest report."""
+    latest = latest_ratios(ratios, ["debt_to_equity", "roe", "market_cap"])
+    risks = annual_risk(price_returns(prices))
+    joined = companies.join(latest, "ticker", "left").join(risks, "ticker", "left")
+    scored = with_distress_score(with_cash_flow_value(with_rating(joined)))
+    reported = F.isnotnull("report_period")
+    return scored.withColumns({name: F.when(reported, F.col(name)) for name in ("z_score", "zone")})

@@ -1,6 +1,7 @@
 """What each analytic query returns, stated in DuckDB SQL for the tests to compare with."""
 
 from marketlake.plans.sql import (
+    COLLECTED_SILVER,
     CORPORATE_WAREHOUSE_SYNC_SQL,
     NEWEST_FIRST,
     OVERVIEWS,
@@ -21,6 +22,17 @@ def _shown(text: str, default: str = "'N/A'") -> str:
     return f"if({missing}, {default}, {trimmed(text)})"
 
 
+def _first_reports(order: str) -> str:
+    return f"""
+    {REPORTS},
+    last_reports AS (
+        FROM reports QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY {order}) = 1),
+    filled_reports AS (
+        SELECT ticker, report_period,
+            coalesce(COLUMNS(* EXCLUDE (ticker, period, report_period)), 0)
+        FROM last_reports)"""
+
+
 def _last_fetch(table: str) -> str:
     return f"""
     SELECT * FROM (SELECT DISTINCT * FROM {table})
@@ -46,14 +58,12 @@ _RATING = """
     CASE WHEN debt < 1 AND roe_pct > 15 THEN 'AAA' WHEN debt < 2 AND roe_pct > 10 THEN 'A+'
          WHEN debt < 3.5 THEN 'BBB' ELSE 'CCC' END"""
 
-_LAST_REPORTS = f"""
-{REPORTS},
-last_reports AS (
-    FROM reports
-    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY report_period DESC, period DESC) = 1),
-filled_reports AS (
-    SELECT ticker, report_period, coalesce(COLUMNS(* EXCLUDE (ticker, period, report_period)), 0)
-    FROM last_reports)"""
+_LAST_REPORTS = _first_reports("report_period DESC, period DESC")
+
+_LATEST_REPORTS = _first_reports(
+    """regexp_matches(report_period, '^[0-9]{4}') DESC, upper(report_period) DESC, period DESC,
+    report_period DESC"""
+)
 
 _SERIES = f"""
 {RATIO_PERIODS}, {PERIOD_MEASURES},
@@ -130,7 +140,7 @@ SELECT ticker, count(daily_return) AS n_returns, avg(daily_return) * 252 AS exp_
 FROM ({DAILY_RETURNS_SQL}) GROUP BY ticker"""
 
 DCF_VALUATION_SQL = f"""
-WITH {_LAST_REPORTS},
+WITH {_LATEST_REPORTS},
 flows AS (
     SELECT ticker, report_period, net_income, if(net_income > 0, 0.8 * net_income, NULL) fcf_base,
         unnest(range(1, 6)) AS i
@@ -154,7 +164,7 @@ SELECT ticker, wacc_pct, growth_pct, years,
 FROM steps GROUP BY ALL"""
 
 ALTMAN_Z_SCORE_SQL = f"""
-WITH {_LAST_REPORTS}, {_LAST_RATIOS}
+WITH {_LATEST_REPORTS}, {_LAST_RATIOS}
 SELECT ticker, report_period,
     (1.2 * (current_assets - current_liabilities) + 1.4 * retained_earnings
         + 3.3 * 1.25 * net_income + net_revenue) / coalesce(nullif(total_assets, 0), 1)
@@ -302,3 +312,14 @@ LEFT JOIN ({CREDIT_RATING_SQL}) USING (ticker)
 LEFT JOIN ({PRICE_RISK_SQL}) USING (ticker)
 LEFT JOIN ({DCF_VALUATION_SQL}) USING (ticker)
 LEFT JOIN ({ALTMAN_Z_SCORE_SQL}) USING (ticker)"""
+
+LAKE_REFRESH_SQL = f"""
+WITH {COLLECTED_SILVER},
+returns AS (
+    WITH {_LATEST_REPORTS}
+    SELECT ticker, report_period, {rounded("net_income / nullif(total_equity, 0) * 100")} AS roe_pct
+    FROM last_reports)
+SELECT ticker, company_name, report_period, roe_pct,
+    if(roe_pct IS NULL, NULL, rank() OVER (ORDER BY roe_pct DESC NULLS LAST)) AS roe_rank,
+    rating, volatility, intrinsic_value, z_score
+FROM ({MARKET_SCORECARD_SQL}) LEFT JOIN returns USING (ticker)"""

@@ -9,13 +9,17 @@ from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.analytics import scorecard
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS
+from marketlake.lookups import ratios, records
 from marketlake.parameters import require_among
 from marketlake.plans import (
+    archive,
     collection,
     gold,
+    layers,
     pages,
     refresh,
     silver,
@@ -88,6 +92,18 @@ def collect_statements(
     )
 
 
+def collect_every_fetch(
+    spark: SparkSession, data: str, lake: Lake, *, first_provider: str = PROVIDERS[0]
+) -> None:
+    """Land the first sound answer of every statement fetch, and list the answers that failed."""
+    collection.collect_every_fetch(
+        read_as_delivered(spark, data, "statement_sheets"),
+        lake,
+        first_provider=first_provider,
+        source_url=raw_path(data, "statement_sheets"),
+    )
+
+
 def collect_corporate(
     spark: SparkSession,
     data: str,
@@ -119,17 +135,70 @@ def append_page_metrics(spark: SparkSession, data: str, lake: Lake) -> None:
     pages.append_page_metrics(read_raw(spark, data, "metric_pages"), lake)
 
 
-def build_silver(spark: SparkSession, lake: Lake) -> None:
-    """Replace the corporate and the statement master from what was collected in bronze."""
-    silver.build_corporate_master(spark, _bronze_folders(lake), lake)
-    silver.build_financials_master(spark, [lake.bronze(collection.BRONZE_STATEMENTS)], lake)
+def import_prices(spark: SparkSession, folder: str, lake: Lake) -> None:
+    """Replace the table of archived prices with all readable files of a folder tree."""
+    archive.import_prices(spark, folder, lake)
+
 
+def build_silver(spark: SparkSession, lake: Lake, *, as_of: date | None = None) -> None:
+    """Replace the two masters and the long line items from what was collected in bronze."""
+    layers.build_silver(spark, lake, as_of or _today())
 
-def build_gold(spark: SparkSession, lake: Lake) -> None:
-    """Replace the dimensions and facts from the silver corporate master."""
+
+def build_gold(spark: SparkSession, data: str, lake: Lake) -> None:
+    """Replace all dimensions and facts from silver. Only the measure rules come from the data."""
     corporate = read_united(spark, lake.silver(silver.CORPORATE_MASTER))
-    gold.build_dimensions(corporate, lake)
-    gold.build_facts(corporate, lake)
+    lines = read_tree(spark, lake.silver(silver.LINE_ITEMS))
+    layers.build_gold(corporate, lines, measure_rules(spark, data), lake)
+
+
+def refresh_lake(
+    spark: SparkSession,
+    data: str,
+    lake: Lake,
+    *,
+    tickers: Sequence[str] = (),
+    resume: bool = False,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Collect the given or all listed tickers, rebuild silver and gold, and rank the companies."""
+    wanted = tickers or read_raw(spark, data, "listing_records")
+    layers.refresh_lake(spark, data, wanted, lake, as_of or _today(), resume)
+    return rank_companies(spark, lake)
+
+
+def rank_companies(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rank and score every company from the stored gold tables."""
+    return scorecard.ranking(spark, lake).orderBy(F.asc_nulls_last("roe_rank"), "ticker")
+
+
+def top_reports(
+    spark: SparkSession, lake: Lake, *, column: str = "roe_pct", count: int = 10
+) -> DataFrame:
+    """Show the stored financial facts with the highest value of a measure or ratio."""
+    return ratios.top_reports(gold.read_gold(spark, lake, gold.FINANCIALS), column, count)
+
+
+def company_records(spark: SparkSession, ticker: str, lake: Lake) -> DataFrame:
+    """Show one company's stored prices, officers and holders, in reading order."""
+    return records.company_records(spark, lake, ticker).orderBy("section", "seq")
+
+
+def read_gold(
+    spark: SparkSession,
+    table: str,
+    lake: Lake,
+    *,
+    ticker: str | None = None,
+    first: int | None = None,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Show or export a gold table, one ticker's rows of it, or only the first rows in an order."""
+    if ticker is None:
+        rows = gold.read_gold(spark, lake, table)
+    else:
+        rows = records.company_rows(spark, lake, table, ticker)
+    return rows if first is None else records.preview(rows, first, order)
 
 
 def build_ratios(spark: SparkSession, data: str, lake: Lake, *, nulls: str = "keep") -> None:
@@ -170,7 +239,7 @@ def build_scorecard(spark: SparkSession, data: str, lake: Lake) -> None:
 
 def sync_corporate(spark: SparkSession, lake: Lake, database: str) -> None:
     """Copy the bronze corporate datasets into a database and rebuild its company dimension."""
-    warehouse.sync_corporate(_bronze_folders(lake), Warehouse.open(spark, database))
+    warehouse.sync_corporate(layers.corporate_folders(lake), Warehouse.open(spark, database))
 
 
 def sync_first_found(spark: SparkSession, folder: str, database: str) -> DataFrame:
@@ -183,9 +252,11 @@ def load_folder(spark: SparkSession, folder: str, database: str) -> DataFrame:
     return warehouse.load_folder(folder, Warehouse.open(spark, database))
 
 
-def load_ratios_csv(spark: SparkSession, path: str, database: str) -> None:
+def load_ratios_csv(
+    spark: SparkSession, path: str, database: str, *, line_breaks: bool | None = None
+) -> None:
     """Replace a database's table of delivered ratios with a CSV delivery."""
-    warehouse.load_csv(path, Warehouse.open(spark, database))
+    warehouse.load_csv(path, Warehouse.open(spark, database), line_breaks=line_breaks)
 
 
 def publish_tables(
@@ -245,7 +316,3 @@ def _today() -> date:
 
 def _read_if_given(spark: SparkSession, path: str | None) -> DataFrame | None:
     return read_tree(spark, path) if path else None
-
-
-def _bronze_folders(lake: Lake) -> dict[str, str]:
-    return {name: lake.bronze(collection.BRONZE_CORPORATE, name) for name in CORPORATE_DATASETS}

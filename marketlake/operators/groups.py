@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SKETCH_ACCURACY = 10_000
+_BANDS_PER_MAGNITUDE = 64
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,6 +78,25 @@ def with_sequence(
     )
 
 
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher number in ``column``; null where that is null.
+
+    Equal numbers are counted before any shuffle, and ranked within narrow bands of magnitude. Only
+    one row per band passes through a window over the whole table. ``rows`` is read twice.
+    """
+    value = F.col(column)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_MAGNITUDE).alias("_band")
+    counts = rows.dropna(subset=column).groupBy(band, column).count()
+    higher = Window.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy("_band").agg(F.sum("count").alias("size"))
+    bands = bands.select("_band", F.zeroifnull(F.sum("size").over(higher)).alias("_above"))
+    reached = F.sum("count").over(Window.partitionBy("_band").orderBy(value.desc()))
+    rank = F.col("_above") + reached - F.col("count") + 1
+    return join_summary(
+        rows, counts.join(bands, "_band").select(column, rank.alias(name)), [column]
+    )
+
+
 def exact_quantile(rows: DataFrame, keys: Sequence[str], column: str, fraction: float) -> DataFrame:
     """The keys and each group's exact ``quantile`` of a column, interpolated between ranks.
 

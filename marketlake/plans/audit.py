@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,14 @@ class RunAudit:
 
     def failed(self, errors: Mapping[str, str]) -> None:
         """Record that the job ended without a result."""
-        nothing = self.spark.sql(
-            "SELECT :today AS run_date, bigint(NULL) AS records_in, 0L AS records_out",
-            args={"today": self.started_at.date()},
+        self._append(self.single_run(self.started_at.date(), None, 0), "failed", errors)
+
+    def single_run(self, run_date: date, records_in: int | None, records_out: int) -> DataFrame:
+        """The ``runs`` of a job that loads one date."""
+        return self.spark.sql(
+            "SELECT ? AS run_date, bigint(?) AS records_in, bigint(?) AS records_out",
+            args=[run_date, records_in, records_out],
         )
-        self._append(nothing, "failed", errors)
 
     def _append(self, runs: DataFrame, status: str, errors: Mapping[str, str]) -> DataFrame:
         rows = runs.select(

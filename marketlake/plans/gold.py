@@ -11,7 +11,18 @@ from pyspark.sql import functions as F
 from marketlake.concurrency import run_each, run_together
 from marketlake.operators.columns import column_or_null, drop_empty_columns, select_renamed
 from marketlake.operators.latest import earliest_per_key
-from marketlake.plans.measures import Rules, financial_ratios
+from marketlake.plans.measures import (
+    CORE_MEASURES,
+    RATIOS,
+    REPORT,
+    Rules,
+    financial_ratios,
+    pivot_measures,
+    reported,
+    with_ratios,
+)
+from marketlake.plans.overviews import company_dimension
+from marketlake.sources import paths
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import Stored, replace_table
 
@@ -26,8 +37,14 @@ DATASET_TABLES = {
     "price_history": "fact_daily_prices",
 }
 
-# The ratio table that each null policy gives.
-RATIO_TABLES = {"keep": "fact_financials", "zero": "gold_financial_ratios"}
+# Each company as its newest overview describes it; `dim_company` keeps the first.
+PROFILES = "dim_company_profile"
+
+# From the providers' statements: the core measures and ratios, and those with all other measures.
+FINANCIALS, MEASURES = "fact_financials", "fact_report_measures"
+
+# From the line items of earlier loads: the ratio table that each null policy gives.
+RATIO_TABLES = {"keep": "fact_loaded_financials", "zero": "gold_financial_ratios"}
 
 # Overview columns and their names in the company dimension.
 COMPANY_COLUMNS = {
@@ -51,6 +68,13 @@ class RatioReport:
     tickers: int
 
 
+def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """A stored gold table, or a readable error if it has not been built."""
+    if not paths.holds_parquet(spark, lake.gold(table)):
+        raise FileNotFoundError(f"there is no gold table {table} in {lake.root}; build gold first")
+    return spark.read.parquet(lake.gold(table))
+
+
 def dataset_slice(corporate: DataFrame, dataset: str) -> DataFrame:
     """One dataset's rows of the corporate master, which is partitioned by dataset. Fetch times,
     which the master holds as text if any dataset does, are timestamps again."""
@@ -94,6 +118,20 @@ def build_facts(corporate: DataFrame, lake: Lake, has_copies: bool = False) -> d
     return _replace(corporate.sparkSession, ["price_history", "ratio_summary"], rows, lake)
 
 
+def build_profiles(corporate: DataFrame, lake: Lake) -> dict[str, Stored]:
+    """Replace the companies' current profiles from the corporate master."""
+    profiles = company_dimension(corporate.where("dataset = 'overview'"))
+    return {PROFILES: replace_table(profiles, lake.gold(PROFILES))}
+
+
+def build_financial_facts(lines: DataFrame, rules: Rules, lake: Lake) -> dict[str, Stored]:
+    """Replace both tables of financial facts from silver's line items, with one pivot."""
+    reports = reported(pivot_measures(lines, rules, list(dict.fromkeys([*CORE_MEASURES, *rules]))))
+    measures = replace_table(with_ratios(reports), lake.gold(MEASURES))
+    core = measures.rows.select(*REPORT, *CORE_MEASURES, *RATIOS)
+    return {MEASURES: measures, FINANCIALS: replace_table(core, lake.gold(FINANCIALS))}
+
+
 def build_ratios(lines: DataFrame, rules: Rules, lake: Lake, nulls: str = "keep") -> RatioReport:
     """Replace the ratio table of a null policy from long line items, and export a copy."""
     ratios = financial_ratios(lines, rules, nulls)

@@ -112,8 +112,25 @@ def financial_ratios(
     return with_ratios(filled).fillna(0)
 
 
+def latest_of(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``report_period`` and given columns of each ticker's latest report.
+
+    Labels sort in capitals, so ``2025-q4`` follows ``2025-Năm``. One that does not start with a
+    year, such as "previous period", counts only where there is no other.
+    """
+    label = F.col("report_period")
+    ranked = reports.withColumn("_age", F.struct(label.rlike(r"\A[0-9]{4}"), F.upper(label)))
+    order = ["_age", "period", "report_period"]
+    return latest_per_key(ranked, ["ticker"], order, ["report_period", *columns])
+
+
 def latest_reports(lines: DataFrame, rules: Rules, measures: Sequence[str]) -> DataFrame:
-    """Each ticker's last report. Labels sort as text, so ``2025-Q4`` follows ``2025-Năm``."""
+    """The given measures of each ticker's latest report, as ``latest_of`` chooses it."""
+    return latest_of(reported_measures(lines, rules, measures), measures)
+
+
+def last_labelled_reports(lines: DataFrame, rules: Rules, measures: Sequence[str]) -> DataFrame:
+    """Each ticker's report whose label sorts last as plain text, dated or not."""
     reports = reported_measures(lines, rules, measures)
     return latest_per_key(reports, ["ticker"], ["report_period", "period"])
 

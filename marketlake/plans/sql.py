@@ -141,6 +141,25 @@ chosen AS (
     SELECT * FROM last_fetch WHERE backend IN ('KBS', 'VCI')
     QUALIFY backend = min(backend) OVER (PARTITION BY ticker, statement_type, period))"""
 
+_LAST_DOCUMENT = """
+    SEMI JOIN tickers USING (ticker) WHERE length(ticker) <= 3
+    QUALIFY document_id = max(document_id) OVER (PARTITION BY ticker)"""
+
+# What a first collection leaves in silver, under the names of the raw tables that it came from.
+COLLECTED_SILVER = f"""
+{_TICKERS}, {SHEET_CELLS}, {_CHOSEN_SHEETS},
+last_overviews AS (FROM company_overviews {_LAST_DOCUMENT}),
+last_series AS (FROM ratio_summaries {_LAST_DOCUMENT}),
+last_prices AS (FROM price_history {_LAST_DOCUMENT}),
+company_overviews AS (FROM last_overviews),
+ratio_summaries AS (FROM last_series),
+price_history AS (FROM last_prices WHERE {utc("time")}::DATE BETWEEN '2021-09-01' AND '2026-08-31'),
+statement_lines AS (
+    FROM cells SEMI JOIN chosen USING (row_id)
+    SEMI JOIN (SELECT *, dataset AS statement_type FROM statement_tasks)
+        USING (ticker, statement_type, period)
+    WHERE length(ticker) <= 3)"""
+
 UNIVERSE_BUILD_SQL = f"""
 WITH {LISTINGS}
 SELECT company_id, ticker, coalesce(own_name, ticker) AS company_name, exchange, isin, listing_date,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS
 from marketlake.plans import answers, silver
-from marketlake.plans.gold import RATIO_TABLES
+from marketlake.plans.gold import FINANCIALS
 from marketlake.plans.measures import Rules, financial_ratios
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import Stored, replace_table
@@ -45,6 +45,6 @@ def build_all_layers(
     stamped = answers.with_provenance(newest.distinct(), source_url)
     bronze = replace_table(stamped, lake.bronze(CURRENT_STATEMENTS))
     lines = silver.build_line_items(silver.shares_only(bronze.rows), lake, as_of, years)
-    gold = replace_table(financial_ratios(lines.rows, rules), lake.gold(RATIO_TABLES["keep"]))
+    gold = replace_table(financial_ratios(lines.rows, rules), lake.gold(FINANCIALS))
     log.info("rows: bronze %d, silver %d, gold %d", bronze.written, lines.written, gold.written)
     return Layers(bronze, lines, gold)

@@ -53,7 +53,9 @@ def test_files_are_loaded_into_a_database(spark, tmp_path, capsys):
     spark.range(3).write.parquet(str(tmp_path / "silver/officers"))
     write_csv(table(spark, RATIO_CSV_SCHEMA, (1, "AAA")), str(tmp_path / "ratios.csv"))
     assert main(["sync-first-found", str(tmp_path), database]) == 0
-    assert main(["load-ratios-csv", str(tmp_path / "ratios.csv"), database]) == 0
+    assert main(
+        ["load-ratios-csv", str(tmp_path / "ratios.csv"), database, "--no-line-breaks"]
+    ) == 0
     assert "silver/officers" in capsys.readouterr().out
     assert values_of(Warehouse(spark, database).sizes(), "row_count") == [1, 3]
 
@@ -65,8 +67,9 @@ def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market,
         ["build-universe", f"{data}/listing_records.parquet", lake.root],
         ["collect-statements", data, lake.root, "--as-of", "2026-08-31", "--periods", "year"],
         ["collect-corporate", data, lake.root, "--as-of", "2026-08-31", "--no-resume"],
-        ["build-silver", lake.root],
-        ["build-gold", lake.root],
+        ["build-silver", lake.root, "--as-of", "2026-08-31"],
+        ["build-gold", data, lake.root],
+        ["top-reports", lake.root, "--count", "3", "--output", lake.export("top")],
         ["build-ratios", data, lake.root],
         ["stream", "fetch_manifest", data, lake.root],
         ["compact-table", "fetch_progress", lake.root],
@@ -80,6 +83,7 @@ def test_jobs_lead_from_raw_tables_to_a_published_warehouse(spark, small_market,
 
     attempts = values_of(spark.read.parquet(lake.export("progress")), "attempts")
     assert sum(attempts) == small_market.sql("SELECT DISTINCT * FROM fetch_manifest").num_rows
+    assert values_of(spark.read.parquet(lake.export("top")), "period") == ["year"] * 3
     sizes = Warehouse(spark, published).sizes().collect()
     assert len(sizes) == 10 and all(size.row_count > 0 for size in sizes)
     assert all(f"{size.table_name}: {size.row_count} rows" in report.read_text() for size in sizes)

@@ -8,9 +8,9 @@ import pytest
 
 from marketlake.plans import gold, overviews, queries, refresh, silver, statements
 from marketlake.plans.inputs import lines_and_rules, measure_rules
-from marketlake.plans.measures import MeasureRule, financial_ratios
+from marketlake.plans.measures import MeasureRule, financial_ratios, latest_of
 from marketlake.sources.raw import corporate_paths, read_as_delivered
-from tests.support import rows_of, table, values_of
+from tests.support import damage_last_rows, rows_of, table, values_of
 
 TODAY = date(2026, 8, 31)
 RULES = {
@@ -33,12 +33,13 @@ def test_the_financials_master_is_clean_and_skips_unreadable_files(spark, lake):
     new.write.parquet(lake.bronze("quarter", "later"))
     # Deliberately corrupt, made up for the test.
     Path(lake.bronze("year", "broken.parquet")).write_text("no footer")
+    damage_last_rows(new.toArrow(), Path(lake.bronze("quarter", "damaged.parquet")))
     folders = [lake.bronze("year"), lake.bronze("quarter")]
 
     report = silver.build_financials_master(spark, folders, lake)
 
     assert rows_of(report.master()) == [("AAA", None, 0, 0), ("BBB", None, 0, 1)]
-    assert (report.rows_read, report.rows_written, len(report.unreadable)) == (4, 2, 1)
+    assert (report.rows_read, report.rows_written, len(report.unreadable)) == (4, 2, 2)
 
 
 def test_without_input_no_master_is_written(spark, lake, caplog):
@@ -113,6 +114,12 @@ def test_equal_codes_of_different_statements_compete_unless_narrowed(spark):
         financial_ratios(codes, RULES, nulls="drop")
 
 
+def test_the_latest_report_is_dated_and_chosen_whatever_the_case_of_its_label(spark):
+    labels = [("A", "2026-q1"), ("A", "2026-Q2"), ("A", "2026-Năm"), ("A", "Kỳ trước"), ("B", "Kỳ")]
+    reports = table(spark, "ticker string, report_period string, period string", *labels)
+    assert rows_of(latest_of(reports, [])) == [("A", "2026-Q2"), ("B", "Kỳ")]
+
+
 def test_a_refresh_writes_only_changes_and_remembers_fragments(spark, lake):
     first = lines(spark, ("A", "s", "10", 5.0), ("B", "s", "10", 5.0), ("C", "s", "60", 1.0))
     later = lines(spark, ("A", "s", "10", 4.0), ("B", "s", "10", 6.0), ("C", "s", "10", 2.0))

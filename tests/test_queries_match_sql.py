@@ -7,8 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from marketlake.named_queries import named_queries
+from marketlake.sources.parquet import counted
 from tests.support import assert_same_table, physical_plan
 
+SLOW_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
+
 
 def statement_of(query):
     statements = importlib.import_module(query.__module__.replace(".queries", ".sql"))
@@ -19,7 +22,22 @@ QUERIES_WITH_SQL = {name: query for name, query in named_queries().items() if st
 
 
 @pytest.fixture(scope="module")
-def runs(spark, delivery, request):
+def written_plans():
+    """The plans of the frames that jobs write. What such a job returns is only a scan of those."""
+    plans = []
+
+    def recorded(rows, **totals):
+        plans.append(physical_plan(rows))
+        return counted(rows, **totals)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("parquet", "catalog"):
+            patch.setattr(f"marketlake.sources.{module}.counted", recorded)
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def runs(spark, delivery, written_plans, request):
     """The selected queries, running a few at a time because each is too small to fill the cores."""
 
     def run(name):
@@ -27,9 +45,9 @@ def runs(spark, delivery, request):
         return frame.toArrow(), physical_plan(frame)
 
     tests = (test for test in request.session.items if test.module is request.module)
-    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    names = dict.fromkeys(test.callspec.params.get("name") for test in tests)
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in names}
+        return {name: pool.submit(run, name) for name in names if name}
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
@@ -43,4 +61,8 @@ def test_query_gives_the_rows_of_its_sql(runs, delivery, name):
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 def test_query_has_no_cross_join_no_python_per_row_and_skips_the_longest_column(runs, name):
     _, plan = runs[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|company_profile", plan)
+    assert not re.search(f"{SLOW_STEPS}|company_profile_vci", plan)
+
+
+def test_no_table_is_written_through_a_cross_join_or_python_per_row(runs, written_plans):
+    assert [plan for plan in written_plans if re.search(SLOW_STEPS, plan)] == []
