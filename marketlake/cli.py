@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -20,7 +20,12 @@ log = logging.getLogger(__name__)
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
+    """Run the function that the arguments choose among those given to ``add_commands``."""
+    options = vars(parser.parse_args(arguments))
     run, output, shown = options.pop("run"), options.pop("output", None), options.pop("show", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("marketlake").setLevel(logging.INFO)
@@ -39,16 +44,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand for each job, and one below ``query`` for each named query."""
     parser = argparse.ArgumentParser(prog="marketlake", description=__doc__)
-    jobs = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in public_functions(commands).items():
-        _describe(jobs.add_parser(name.replace("_", "-"), help=inspect.getdoc(job)), job)
-    query_parser = jobs.add_parser("query", help="Run a named query over a folder of raw tables.")
-    queries = query_parser.add_subparsers(required=True, metavar="NAME")
-    for name, query in named_queries().items():
-        _describe(queries.add_parser(name, help=inspect.getdoc(query)), query)
+    jobs = add_commands(parser, public_functions(commands), separator="-")
+    queries = jobs.add_parser("query", help="Run a named query over a folder of raw tables.")
+    add_commands(queries, named_queries())
     return parser
 
 
+def add_commands(
+    parser: argparse.ArgumentParser, functions: Mapping[str, Callable], separator: str = "_"
+) -> argparse.Action:
+    """Give a parser one subcommand for each function, whose first parameter is the session."""
+    choices = parser.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        command = choices.add_parser(name.replace("_", separator), help=inspect.getdoc(function))
+        _describe(command, function)
+    return choices
+
+
 def _describe(parser: argparse.ArgumentParser, function: Callable) -> None:
     """Take a command's arguments from its function: keyword-only parameters become options."""
     parser.description = inspect.getdoc(function)

@@ -1,14 +1,14 @@
 """From a stream to a keyed table, exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marketlake.session import session_defaults
 from marketlake.sources.keyed import KeyedLayout, KeyedTable
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import empty_table
@@ -60,18 +60,6 @@ def start_upserts(
         .foreachBatch(lambda batch, _: table.upsert(prepare(batch)))
     )
     schema = prepare(empty_table(rows.sparkSession, rows.schema)).schema
-    with _STARTING, _defaults(rows.sparkSession, _STATE_ON_DISK):
+    # A stream copies the session's settings when it starts.
+    with _STARTING, session_defaults(rows.sparkSession, _STATE_ON_DISK):
         return TableStream(writer.start(), table, schema)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set, for a block, what the session has not set itself. A stream copies it when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
