@@ -214,7 +214,6 @@ def _meet(rows: DataFrame, key: str, n_parts: Column, *order: str) -> DataFrame:
         .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("n_parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .withColumn("meeting", F.least(own, other) * F.col("n_parts") + F.greatest(own, other))
-        .drop("other")
     )
     return meetings.repartition(key, "meeting").sortWithinPartitions(key, "meeting", *order)
 
@@ -290,12 +289,12 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     for batch, borders in whole_groups(sliced(batches), ["leader", "meeting"]):
         sets = shingler.sets(batch["text"])
-        sides, copies = batch["part"].to_numpy(), batch["copies"].to_numpy()
+        own, other, copies = (batch[name].to_numpy() for name in ("part", "other", "copies"))
         led_by = batch["positions"].to_numpy(zero_copy_only=False)
         roots, degrees = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for start, end in pairwise(borders.tolist()):
-            trees = roots[start:end]
-            links = Neighbourhood(sets[start:end], threshold).links(sides[start:end])
+            trees, sides = roots[start:end], own[start:end] if own[start] != other[start] else None
+            links = Neighbourhood(sets[start:end], threshold).links(sides)
             for member, partners, first_shared in links:
                 partners = partners[np.isin(first_shared, led_by[start + member])]
                 degrees[start + member] += copies[start + partners].sum()

@@ -112,13 +112,14 @@ class Neighbourhood:
         lacking = self._pivot_size - self._pivot_overlaps[member]
         return self._pivot_overlaps - lacking + np.bincount(alike, minlength=len(self._sizes))
 
-    def links(self, sides: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def links(self, sides: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each member with the later members that it links to, and the position in its own set
-        of the first token that it shares with each. If ``sides`` differ, links must cross them."""
-        across = sides.min() != sides.max()
-        for member in range(len(sides) - 1):
+        of the first token that it shares with each. With ``sides``, links must cross them."""
+        for member in range(len(self._sizes) - 1):
             needed = self._threshold.needed_overlap(self._sizes[member], self._sizes)
-            linked = (self.overlaps(member) >= needed) & ((sides != sides[member]) == across)
+            linked = self.overlaps(member) >= needed
+            if sides is not None:
+                linked &= sides != sides[member]
             partners = np.flatnonzero(linked[member + 1 :]) + member + 1
             if len(partners):
                 length = self._threshold.prefix_length(self._sizes[member])

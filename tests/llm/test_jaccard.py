@@ -53,6 +53,12 @@ def test_groups_and_link_counts_are_those_of_all_pairs(
     assert rows_of(joined) == brute_force(rows, width, Fraction(similarity))
 
 
+def test_a_link_counts_once_even_where_parts_are_empty(spark):
+    rows = [(n, f"{prose(n // 2)} ending{n}") for n in range(40)]
+    joined = jaccard_join(documents(spark, rows), parts=PartSizes(entries=1, sets=1))
+    assert rows_of(joined) == [(n, 77, n - n % 2, 1) for n in range(40)]
+
+
 def test_the_query_gives_the_rows_of_its_sql(spark, market):
     expected = corpus_sql(market, sql.JACCARD_JOIN_SQL)
     assert_same_table(queries.jaccard_join(spark, market.folder), expected)
@@ -117,7 +123,7 @@ def test_derived_answers_equal_computed_ones(seed):
         ]
     found = [
         (member, partner, sets[member][position])
-        for member, partners, positions in neighbourhood.links(np.zeros(len(sets)))
+        for member, partners, positions in neighbourhood.links(None)
         for partner, position in zip(partners, positions)
     ]
     assert found == list(true_links(sets, 0.8))
