@@ -112,18 +112,20 @@ class _TreeBuilder:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BREAK_TAGS:
-            return self._flush()
+            self._flush()
         self_closed = attributes.endswith("/") and tag not in _BLOCK_TAGS and tag != "a"
-        if tag in _VOID_TAGS or self_closed:
-            return None
+        if tag in _BREAK_TAGS or tag in _VOID_TAGS or self_closed:
+            return
         words, hidden = _describe(attributes) if attributes else ((), False)
-        marked = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        # A heading is often named after its own text, which may be about anything.
+        named = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
+        marked = hidden or named or tag in _FURNITURE_TAGS
         if tag in _BLOCK_TAGS:
             self._flush()
             self._end_implied(tag)
-        if len(self._elements) >= _MAX_DEPTH:
-            return None
         is_element = tag in _BLOCK_TAGS or marked
+        if len(self._elements if is_element else self._tags) >= _MAX_DEPTH:
+            return
         if is_element:
             self._flush()
             marked = marked or (tag == "article" and self._open["article"] > 0)
@@ -132,7 +134,6 @@ class _TreeBuilder:
             self._elements.append(element)
         self._tags.append((tag, is_element))
         self._open[tag] += 1
-        return None
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS or tag in _BREAK_TAGS:
@@ -181,7 +182,7 @@ class _TreeBuilder:
                 element, parent = self._elements.pop(), self._elements[-1]
                 shapes = [child.shape for child in _unlike(element.children)]
                 element.shape = hash((element.label, *shapes))
-                parent.size += element.size
+                parent.size += element.size if element.headed or not element.marked else 0
                 parent.headed |= element.headed
 
 
@@ -204,8 +205,8 @@ def _number(element: _Element, depth: int, lines: list[str], node: int = 0) -> i
 
 
 def _mark_furniture(element: _Element, page_size: int, inside: bool, in_article: bool) -> None:
-    """A mark is not believed on an element with the headline and most of the page's text, such as
-    a form around everything. An article's own header is furniture but for its headings."""
+    """A mark is not believed on an element with the headline and most of the unmarked text, such
+    as a form around everything. An article's own header is furniture but for its headings."""
     believed = element.marked and not (element.headed and 2 * element.size > page_size)
     element.furniture = inside or believed
     own_header = in_article and not inside and "header" in element.label

@@ -163,35 +163,43 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     layout_of, align = _aligner()
+
+    def main_text(page: dict) -> str:
+        layout, places = layout_of(page["layout"]), align(page["layout"], page["reference"])
+        blocks = _varying_blocks(page, layout, places)
+        if page["slot"] in places:
+            slot = places.index(page["slot"])
+            # Equal tags align across unlike layouts too, so only an equal label proves the slot.
+            proven = layout.labels[slot] == layout_of(page["reference"]).labels[page["slot"]]
+            if proven and (text := _text_of(blocks, layout, layout.regions[slot])):
+                return text
+        weights = Counter({0: 0})
+        for node, weight, _ in blocks:
+            weights[layout.regions[node]] += weight
+        return _text_of(blocks, layout, max(weights, key=weights.get))
+
     for batch in _few_pages(batches):
-        texts = [
-            _main_text(page, layout_of(page["layout"]), align(page["layout"], page["reference"]))
-            for page in batch.drop_columns(["url", "host"]).to_pylist()
-        ]
+        texts = list(map(main_text, batch.drop_columns(["url", "host"]).to_pylist()))
         yield pa.record_batch([batch["page_id"], batch["url"], texts], schema=_EXTRACTED)
 
 
-def _main_text(page: dict, layout: Layout, places: list[int]) -> str:
+def _varying_blocks(page: dict, layout: Layout, places: list[int]) -> list[tuple[int, int, str]]:
+    """The node, weight and text of the blocks that are no template, furniture or list of links."""
     template = {(entry["place"], entry["mark"]): entry["votes"] for entry in page["template"] or []}
-    varying, weights = [], Counter()
-    blocks = zip(page["nodes"], page["marks"], page["weights"], page["texts"])
+    blocks, varying = zip(page["nodes"], page["marks"], page["weights"], page["texts"]), []
     for node, mark, weight, text in blocks:
-        region = layout.regions[node]
-        in_article = layout.tags[region] == "article"
+        in_article = layout.tags[layout.regions[node]] == "article"
         needed = _PAGES_TO_OVERRULE_AN_ARTICLE if in_article else 1
         constant = template.get((places[node], mark), 0) >= needed
         is_menu = not weight and not in_article and layout.tags[node] in ("li", "div", "td", "body")
         if text and not constant and not is_menu:
-            varying.append((node, text))
-            weights[region] += weight
-    if not varying:
-        return ""
-    if page["slot"] in places:
-        content = layout.content(layout.regions[places.index(page["slot"])])
-        if 4 * sum(weights[node] for node in content) >= max(weights.values()):
-            return " ".join(text for node, text in varying if node in content)
-    content = layout.content(max(weights, key=weights.get))
-    return " ".join(text for node, text in varying if node in content)
+            varying.append((node, weight, text))
+    return varying
+
+
+def _text_of(blocks: list[tuple[int, int, str]], layout: Layout, region: int) -> str:
+    content = layout.content(region)
+    return " ".join(text for node, _, text in blocks if node in content)
 
 
 def _aligner() -> tuple[Callable[[str], Layout], Callable[[str, str | None], list[int]]]:

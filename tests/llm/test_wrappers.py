@@ -23,7 +23,8 @@ def pages(spark, rows):
 
 def unmarked_page(seed):
     """A page whose markup gives nothing away, and its article."""
-    blocks = [prose(f"{seed} {block}", 40 if block else 5) for block in range(2 + seed % 3)]
+    lengths = [1, 1] if seed == 11 else [5, *[40] * (1 + seed % 3)]
+    blocks = [prose(f"{seed} {block}", length) for block, length in enumerate(lengths)]
     story = "".join(f"<p>{block}</p>" for block in blocks[1:])
     remarks = "".join(f"<div class=k><p>{prose(-seed - n, 9)}</p></div>" for n in range(seed % 4))
     return (
@@ -49,8 +50,10 @@ def unmarked_page(seed):
         ("<div>" * 5_000 + "deep", ["deep"]),
         (f"a &#{'9' * 5_000}; <p class='open", ["a �"]),
         ("a<!-- open <p>b", ["a"]),
+        ("<div class=with-menu><h1>a</h1><h2 id=social>b</h2></div><nav>long menu", ["a", "b"]),
+        ("<span>" * 50_000 + "<li>a</li>" * 50_000, ["a"] * 50_000),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_is_read_like_a_browser_and_furniture_is_marked(markup, texts):
     assert [block.text for block in parse_page(markup)[1] if not block.furniture] == texts
