@@ -34,6 +34,7 @@ from marketlake.operators.graph import connected_components
 from marketlake.operators.groups import with_group_totals
 from marketlake.parameters import require_between
 from marketlake.sources.parquet import Stored
+from marketlake.sources.scratch import release
 
 _SKETCH_BITS, _RANK_BITS, _STRIPES = 20, 16, 1024
 
@@ -132,18 +133,22 @@ def _classify(
     numbered = stage(profiles.withColumn("set_id", F.monotonically_increasing_id()), "profiles")
     profiles = numbered.rows.withColumn("node", _node(F.col("doc_id"), F.col("text_key")))
     sets = _distinct_sets(profiles)
-    links = _links(_members(sets, threshold, parts), texts, shingler, threshold, parts)
+    links = _links(_members(sets.rows, threshold, parts), texts, shingler, threshold, parts)
 
     roots = connected_components(links.selectExpr("node AS a", "root AS b"))
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
     answers = (
-        sets.join(roots, "node", "left")
+        sets.rows.join(roots, "node", "left")
         .join(degrees, "node", "left")
         .selectExpr("digest", "nvl(root, node) AS root", "copies - 1 + nvl(degree, 0) AS n_links")
     )
-    return profiles.join(answers, "digest", "left").selectExpr(
+    rows = profiles.join(answers, "digest", "left").selectExpr(
         "doc_id", "n_shingles", "node", "nvl(root, node) AS root", "nvl(n_links, 0) AS n_links"
     )
+    rows = stage(rows, "classes").rows
+    release(numbered)
+    release(sets)
+    return rows
 
 
 def _node(doc_id: Column, key: Column) -> Column:
@@ -168,11 +173,11 @@ def _rank_cells(texts: DataFrame, width: int) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(ranks)
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
+def _distinct_sets(profiles: DataFrame) -> Stored:
     first = F.min(F.struct("node", "set_id", "n_shingles", "signature", "prefix"))
     sets = profiles.where("n_shingles > 0").groupBy("digest")
     sets = sets.agg(first.alias("first"), F.count("*").alias("copies"))
-    return stage(sets.select("digest", "copies", "first.*"), "sets").rows
+    return stage(sets.select("digest", "copies", "first.*"), "sets")
 
 
 def _members(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> Stored:

@@ -25,6 +25,7 @@ from marketlake.llm.batches import offsets_of, ranges, run_borders, sliced
 from marketlake.llm.tables import stage
 from marketlake.llm.words import Words, extend_hash, readable
 from marketlake.sources.parquet import Stored
+from marketlake.sources.scratch import release
 
 BLOCK_BYTES = 1 << 22
 SHARD_TOKENS = 1 << 20
@@ -82,7 +83,9 @@ def score_documents(
         return _score(block, counts, n_tokens, n_types, smoothing)
 
     paired = blocks.rows.groupBy("block").cogroup(answers.groupBy("block"))
-    scores = paired.applyInArrow(score, _SCORES)
+    scores = stage(paired.applyInArrow(score, _SCORES), "scores").rows
+    for finished in (blocks, words, *higher):
+        release(finished)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
