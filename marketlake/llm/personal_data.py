@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import accumulate
 
 import pyarrow as pa
@@ -56,8 +57,9 @@ BASE_KINDS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
 }
 
 
+@cache
 def default_model() -> SpanModel:
-    """A model of made-up examples, fitted in a few seconds.
+    """A model of made-up examples, fitted in a few seconds on first use.
 
     Beside other spellings of the base kinds, it finds credentials (``secret``), social security
     numbers (``ssn``), bank accounts (``iban``), and each ``name`` that follows a title.

@@ -7,7 +7,7 @@ from marketlake.llm import classifier, jaccard, language_model, packing, rules,
 from marketlake.llm.byte_pairs import BytePairVocabulary
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.personal_data import BASE_KINDS, default_model, find_personal_data
-from marketlake.llm.tables import CLEAN_GRADE, read_ratings, read_table, tokenizer_file
+from marketlake.llm.tables import CLEAN_GRADE, read_ratings, read_table, read_texts, tokenizer_file
 from marketlake.llm.token_counts import UnigramVocabulary, count_tokens
 from marketlake.llm.words import text_key
 from marketlake.llm.wrappers import extract_main_text
@@ -18,15 +18,15 @@ END_OF_DOCUMENT = 0
 
 
 def jaccard_join(
-    spark: SparkSession, folder: str, shingle_words: int = 3, similarity: float = 0.9
+    spark: SparkSession, folder: str, *, shingle_words: int = 3, similarity: float = 0.9
 ) -> DataFrame:
     """Each document's number of shingles and links, and its group of near copies."""
-    return jaccard.jaccard_join(read_table(spark, folder, "documents"), shingle_words, similarity)
+    return jaccard.jaccard_join(read_texts(spark, folder), shingle_words, similarity)
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and its closest similarity."""
-    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    documents, items = read_texts(spark, folder), read_table(spark, folder, "benchmark")
     return find_contamination(documents, items).selectExpr(
         "doc_id",
         "contaminated",
@@ -39,7 +39,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and its verdict by cutoffs certified for its language."""
     labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AS good")
-    return rules.apply_rules(read_table(spark, folder, "documents"), labels).select(
+    return rules.apply_rules(read_texts(spark, folder), labels).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -52,22 +52,24 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
     """Each document's tokens under the 32,000-piece vocabulary, read as a unigram model."""
     vocabulary = UnigramVocabulary.load(tokenizer_file("piece_bpe_32k.model", tokenizers))
-    return count_tokens(read_table(spark, folder, "documents"), vocabulary)
+    return count_tokens(read_texts(spark, folder), vocabulary)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a trigram model of four fifths of the corpus."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
-    return language_model.score_documents(read_table(spark, folder, "documents"), held_out)
+    return language_model.score_documents(read_texts(spark, folder), held_out)
 
 
-def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def sequence_packing(
+    spark: SparkSession, folder: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     vocabulary = BytePairVocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizers))
-    documents = read_table(spark, folder, "documents")
+    documents = read_texts(spark, folder)
     pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     digests = pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
@@ -77,14 +79,14 @@ def sequence_packing(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether it is kept."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_texts(spark, folder)
     model = classifier.fit_grader(documents, read_ratings(spark, folder))
     return classifier.grade_documents(documents, model, CLEAN_GRADE)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the base spans."""
-    found = find_personal_data(read_table(spark, folder, "documents"), default_model())
+    found = find_personal_data(read_texts(spark, folder), default_model())
     base = F.filter("spans", lambda span: span.base)
 
     def count_of(kind: str) -> Column:
@@ -103,11 +105,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ring_sharding(spark: SparkSession, folder: str, n_shards: int = 24) -> DataFrame:
+def ring_sharding(spark: SparkSession, folder: str, *, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot. Row counts are balanced, and equal texts stay together
     wherever that leaves room for them."""
     text = F.coalesce("text", F.lit(""))
-    manifest = read_table(spark, folder, "documents").select(
+    manifest = read_texts(spark, folder).select(
         "doc_id",
         (F.octet_length(text).cast("bigint") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -120,5 +122,5 @@ def ring_sharding(spark: SparkSession, folder: str, n_shards: int = 24) -> DataF
 
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page's article, without its host's template and its own furniture."""
-    articles = extract_main_text(read_table(spark, folder, "pages"))
+    articles = extract_main_text(read_texts(spark, folder, "pages"))
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))

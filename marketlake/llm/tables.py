@@ -6,7 +6,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.sources import scratch
+from marketlake.session import session_defaults
+from marketlake.sources import paths, scratch
 from marketlake.sources.parquet import Stored
 from marketlake.sources.raw import raw_path
 
@@ -19,7 +20,8 @@ SCHEMAS = {
 
 TOXIC_GRADE, JUNK_GRADE, CLEAN_GRADE = 0, 1, 2
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -27,6 +29,15 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(raw_path(folder, table))
 
 
+def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A table whose rows are costly to process. If it is a single small file, which only one task
+    can read, its rows are dealt over all cores."""
+    rows, path = read_table(spark, folder, table), raw_path(folder, table)
+    if paths.is_file(spark, path) and paths.size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The labels as one ordered ``grade``: toxic, harmless junk, or clean. It is null where a
     missing label leaves that open."""
@@ -49,10 +60,5 @@ def stage(rows: DataFrame, label: str, **totals: Column) -> Stored:
     Later steps recover from the written table, so a job of many steps needs the local disk of its
     largest step and not that of all together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with session_defaults(rows.sparkSession, _FREE_SHUFFLES):
         return scratch.stage(rows, label, **totals)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
