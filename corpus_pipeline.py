@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from marketlake.llm import classifier, decontamination, jaccard, packing, personal_data
 from marketlake.llm.byte_pairs import BytePairVocabulary
 from marketlake.llm.queries import END_OF_DOCUMENT, PACKING_VOCABULARY, SEQUENCE_LENGTH
-from marketlake.llm.tables import CLEAN_GRADE, read_ratings, read_table, stage, tokenizer_file
+from marketlake.llm.tables import (
+    CLEAN_GRADE,
+    read_ratings,
+    read_table,
+    read_texts,
+    stage,
+    tokenizer_file,
+)
+from marketlake.sources.scratch import release
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +63,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     No documents, or none that survive, give no pieces.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_texts(spark, sf_dir), None
     for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name).rows
+        written = stage(step(spark, docs, sf_dir), name)
+        if previous is not None:
+            release(previous)
+        docs, previous = written.rows, written
     return docs
