@@ -21,6 +21,7 @@ from marketlake.llm.words import Words
 from marketlake.parameters import require_between
 
 _BITS = 64
+_WINDOWS_AT_ONCE = 2048
 
 # A word weighs its bytes up to this many. Long words are the rare ones, and unlike frequencies,
 # lengths mean the same for every benchmark and corpus.
@@ -109,9 +110,9 @@ class HammingIndex:
             order = keys.argsort()
             self._tables.append((keys[order], (order // len(flips)).astype(np.int32)))
 
-    def search(self, queries: np.ndarray, group: int) -> Iterator[tuple[int, int, int]]:
-        """The numbers of a query and of a stored fingerprint, with their distance."""
-        found = set()
+    def search(self, queries: np.ndarray, group: int) -> np.ndarray:
+        """One row per hit: the numbers of the query and the stored fingerprint, and a distance."""
+        hits = []
         for (low, high), (keys, entries) in zip(self._blocks, self._tables):
             wanted = _block_keys(queries, group, low, high)
             firsts = keys.searchsorted(wanted)
@@ -119,58 +120,70 @@ class HammingIndex:
             asked = np.repeat(np.arange(len(queries)), counts)
             stored = entries[ranges(firsts, counts)]
             distances = np.bitwise_count(queries[asked] ^ self._fingerprints[stored])
-            near = distances <= self._radius
-            found.update(zip(asked[near].tolist(), stored[near].tolist(), distances[near].tolist()))
-        return iter(sorted(found))
+            hits.append(np.column_stack([asked, stored, distances])[distances <= self._radius])
+        return np.unique(np.concatenate(hits), axis=0)
 
 
 class ItemIndex:
     """Slides windows of every item's size, word by word, over whole texts."""
 
-    _WINDOWS_AT_ONCE = 2048
-
     def __init__(self, texts: pa.Array, matching: Matching) -> None:
         self._matching = matching
         self._items = items = Shingles.of(texts, matching.shingle_words)
         starts, ends = items.offsets[:-1], items.offsets[1:]
         self._hamming = HammingIndex(items.fingerprints(starts, ends), ends - starts, matching)
         self._known = pd.Index(items.hashes).unique()
-        weights = np.diff(offsets_of(items.weights)[items.offsets])
-        lightest = pd.Series(weights).groupby(ends - starts).min()
+        self._weights = np.diff(offsets_of(items.weights)[items.offsets])
+        lightest = pd.Series(self._weights).groupby(ends - starts).min()
         self._lightest = lightest[lightest > 0].to_dict()
 
     def matches(self, texts: pa.Array) -> list[Match]:
-        """For each text and item, the most similar matching window, and of equals the first."""
-        shingles = Shingles.of(texts, self._matching.shingle_words)
+        """For each text and item, the most similar matching window, and of equals the first.
+
+        Candidates are verified from the most promising down, while they can still beat the best.
+        """
+        shingles, best = Shingles.of(texts, self._matching.shingle_words), {}
+        for candidate in sorted(self._candidates(shingles), key=_merit, reverse=True):
+            leader = best.get(candidate[:2])
+            if leader is None or _merit(candidate) > _merit(leader):
+                match = candidate._replace(similarity=self._similarity(shingles, candidate))
+                if match.similarity >= self._matching.similarity:
+                    best[match[:2]] = max(match, leader or match, key=_merit)
+        return sorted(best.values())
+
+    def _candidates(self, shingles: Shingles) -> Iterator[Match]:
+        """The windows within the radius of an item, each with an upper bound on its similarity."""
         known = np.flatnonzero(self._known.get_indexer(shingles.hashes) >= 0)
-        best = {}
+        reached = offsets_of(shingles.weights)
         for size, lightest in self._lightest.items():
             needed = int(self._matching.similarity * lightest)
             windows = _viable_windows(shingles, known, size, needed)
-            for first in range(0, windows.shape[1], self._WINDOWS_AT_ONCE):
-                chunk = windows[:, first : first + self._WINDOWS_AT_ONCE]
-                for match in self._verified(shingles, size, *chunk):
-                    if match[:2] not in best or match.similarity > best[match[:2]].similarity:
-                        best[match[:2]] = match
-        return sorted(best.values())
-
-    def _verified(
-        self, shingles: Shingles, size: int, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> Iterator[Match]:
-        fingerprints = shingles.fingerprints(starts, ends)
-        for window, item, distance in self._hamming.search(fingerprints, size):
-            row, start, end = int(rows[window]), int(starts[window]), int(ends[window])
-            own, other = shingles.bag(start, end), self._items.bag(*self._items.offsets[item:][:2])
-            shared = (own & other).total()
-            similarity = shared / (own.total() + other.total() - shared)
-            if similarity >= self._matching.similarity:
-                first_word = start - int(shingles.offsets[row])
-                n_words = end - start + self._matching.shingle_words - 1
-                yield Match(row, item, first_word, n_words, distance, similarity)
+            for first in range(0, len(windows), _WINDOWS_AT_ONCE):
+                chunk = windows[first : first + _WINDOWS_AT_ONCE]
+                fingerprints = shingles.fingerprints(chunk[:, 1], chunk[:, 2])
+                asked, items, distances = self._hamming.search(fingerprints, size).T
+                rows, starts, ends, shared = chunk[asked].T
+                shared = np.minimum(shared, self._weights[items])
+                union = reached[ends] - reached[starts] + self._weights[items] - shared
+                first_words = starts - shingles.offsets[rows]
+                n_words = ends - starts + self._matching.shingle_words - 1
+                fields = rows, items, first_words, n_words, distances, shared / union
+                yield from map(Match, *(field.tolist() for field in fields))
+
+    def _similarity(self, shingles: Shingles, candidate: Match) -> float:
+        start = shingles.offsets[candidate.row] + candidate.first_word
+        window = shingles.bag(start, start + candidate.n_words - self._matching.shingle_words + 1)
+        item = self._items.bag(*self._items.offsets[candidate.item :][:2])
+        shared = (window & item).total()
+        return shared / (window.total() + item.total() - shared)
+
+
+def _merit(match: Match) -> tuple[float, int]:
+    return match.similarity, -match.first_word
 
 
 def _viable_windows(shingles: Shingles, known: np.ndarray, size: int, needed: int) -> np.ndarray:
-    """The rows, starts and ends of the windows whose ``known`` shingles weigh at least ``needed``.
+    """The windows whose ``known`` shingles weigh at least ``needed``: row, start, end and weight.
 
     No other window can pass the exact comparison, so leaving them unprinted loses no match. A text
     shorter than the window is one window.
@@ -186,8 +199,8 @@ def _viable_windows(shingles: Shingles, known: np.ndarray, size: int, needed: in
     counts = np.maximum(latest - earliest + 1, 0)
     rows, starts = np.repeat(rows, counts), ranges(earliest, counts)
     ends = np.minimum(starts + size, shingles.offsets[rows + 1])
-    viable = reached[known.searchsorted(ends)] - reached[known.searchsorted(starts)] >= needed
-    return np.stack([rows, starts, ends])[:, viable]
+    weights = reached[known.searchsorted(ends)] - reached[known.searchsorted(starts)]
+    return np.column_stack([rows, starts, ends, weights])[weights >= needed]
 
 
 def _block_keys(prints: np.ndarray, groups: np.ndarray | int, low: int, high: int) -> np.ndarray:

@@ -27,7 +27,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius, bl
         (q, s, distances[q, s]) for q, s in np.argwhere((distances <= radius) & (groups == 1))
     ]
     index = HammingIndex(stored, groups, Matching(radius=radius, blocks=blocks))
-    assert list(index.search(asked, 1)) == expected and expected
+    assert list(map(tuple, index.search(asked, 1))) == expected and expected
 
 
 def every_window(texts, items, matching):
@@ -69,6 +69,14 @@ def test_skipping_hopeless_windows_loses_no_match(matching):
     assert found == list(every_window(texts, items, matching)) and len(found) > 15
 
 
+def test_a_very_long_item_is_verified_once_and_not_at_every_nearby_window():
+    item = prose("book", 30_000)
+    (match,) = ItemIndex(pa.array([item]), Matching()).matches(
+        pa.array([f"{prose('before', 20_000)} {edited(item, 1, 50)} {prose('after', 20_000)}"])
+    )
+    assert (match.first_word, match.n_words) == (20_000, 30_000)
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 22, 400], ids=["one part", "several parts"])
 def test_passages_are_found_wherever_they_stand_and_clean_rows_are_left(spark, part_bytes):
     shouted = " ".join(f"{word.upper()}!!" for word in RIDDLE.split())
