@@ -48,6 +48,14 @@ class Layout:
             places[node] = counterpart
         return places
 
+    def slots(self, other: "Layout") -> list[int]:
+        """For each node, the region of another layout that its own region aligns with."""
+        aligned = {}
+        for region, place in zip(self.regions, self.align(other)):
+            if place != UNMATCHED:
+                aligned.setdefault(region, other.regions[place])
+        return [aligned.get(region, UNMATCHED) for region in self.regions]
+
     def content(self, region: int) -> set[int]:
         """The nodes of a region and of the regions inside it.
 

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is induced for each host.
 
-Every page is aligned with its host's most common layout. A text that most pages have at the same
-place is template. Of the regions whose text varies, the one with most of it is the content slot.
+Every page is aligned with its host's most common layout. A text that most pages have in the same
+region is template. Of the regions whose text varies, the one with most of it is the content slot.
 All pages vote, but as counts that are added up before any shuffle, so the pages of a host never
 meet in one task.
 """
@@ -45,7 +45,6 @@ _PARSED = pa.schema(
 _VOTES = pa.schema(
     {
         "host": pa.string(),
-        "place": pa.int32(),
         "slot": pa.int32(),
         "mark": pa.int64(),
         "weight": pa.int32(),
@@ -109,7 +108,7 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
     texts = (
         voters.join(hosts, "host")
         .mapInArrow(_vote, from_arrow_schema(_VOTES))
-        .groupBy("host", "place", "slot", "mark")
+        .groupBy("host", "slot", "mark")
         .agg(F.count("*").alias("votes"), F.max("weight").alias("weight"))
         .join(hosts.select("host", "pages"), "host")
         .withColumn(
@@ -118,7 +117,7 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
     )
     slots = texts.groupBy("host", "slot").agg(
         F.expr("sum(weight) FILTER (WHERE NOT constant AND weight > 0) AS varying"),
-        F.expr("collect_list(struct(place, mark, votes)) FILTER (WHERE constant) AS template"),
+        F.expr("collect_list(struct(slot, mark, votes)) FILTER (WHERE constant) AS template"),
     )
     wrappers = slots.groupBy("host").agg(
         F.expr("max_by(slot, struct(varying, -slot)) FILTER (WHERE varying > 0) AS slot"),
@@ -145,33 +144,32 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout_of, align = _aligner()
+    _, slots_of = _aligner()
     for batch in _few_pages(batches):
         votes = []
         for page in batch.to_pylist():
-            places = align(page["layout"], page["reference"])
-            slots = layout_of(page["reference"]).regions
+            slots = slots_of(page["layout"], page["reference"])
             blocks = zip(page["nodes"], page["marks"], page["weights"])
-            texts = {(places[node], mark): weight for node, mark, weight in blocks}
+            texts = {(slots[node], mark): weight for node, mark, weight in blocks}
             votes += [
-                (page["host"], place, slots[place], mark, weight)
-                for (place, mark), weight in texts.items()
-                if place != UNMATCHED
+                (page["host"], slot, mark, weight)
+                for (slot, mark), weight in texts.items()
+                if slot != UNMATCHED
             ]
         yield pa.RecordBatch.from_struct_array(pa.array(votes, pa.struct(_VOTES)))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    layout_of, align = _aligner()
+    layout_of, slots_of = _aligner()
 
     def main_text(page: dict) -> str:
-        layout, places = layout_of(page["layout"]), align(page["layout"], page["reference"])
-        blocks = _varying_blocks(page, layout, places)
-        if page["slot"] in places:
-            slot = places.index(page["slot"])
+        layout, slots = layout_of(page["layout"]), slots_of(page["layout"], page["reference"])
+        blocks = _varying_blocks(page, layout, slots)
+        if page["slot"] in slots:
+            region = slots.index(page["slot"])
             # Equal tags align across unlike layouts too, so only an equal label proves the slot.
-            proven = layout.labels[slot] == layout_of(page["reference"]).labels[page["slot"]]
-            if proven and (text := _text_of(blocks, layout, layout.regions[slot])):
+            proven = layout.labels[region] == layout_of(page["reference"]).labels[page["slot"]]
+            if proven and (text := _text_of(blocks, layout, region)):
                 return text
         weights = Counter({0: 0})
         for node, weight, _ in blocks:
@@ -183,14 +181,14 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["page_id"], batch["url"], texts], schema=_EXTRACTED)
 
 
-def _varying_blocks(page: dict, layout: Layout, places: list[int]) -> list[tuple[int, int, str]]:
+def _varying_blocks(page: dict, layout: Layout, slots: list[int]) -> list[tuple[int, int, str]]:
     """The node, weight and text of the blocks that are no template, furniture or list of links."""
-    template = {(entry["place"], entry["mark"]): entry["votes"] for entry in page["template"] or []}
+    template = {(entry["slot"], entry["mark"]): entry["votes"] for entry in page["template"] or []}
     blocks, varying = zip(page["nodes"], page["marks"], page["weights"], page["texts"]), []
     for node, mark, weight, text in blocks:
         in_article = layout.tags[layout.regions[node]] == "article"
         needed = _PAGES_TO_OVERRULE_AN_ARTICLE if in_article else 1
-        constant = template.get((places[node], mark), 0) >= needed
+        constant = template.get((slots[node], mark), 0) >= needed
         is_menu = not weight and not in_article and layout.tags[node] in ("li", "div", "td", "body")
         if text and not constant and not is_menu:
             varying.append((node, weight, text))
@@ -207,11 +205,11 @@ def _aligner() -> tuple[Callable[[str], Layout], Callable[[str, str | None], lis
     layout_of = lru_cache(_REMEMBERED_LAYOUTS)(Layout)
 
     @lru_cache(_REMEMBERED_LAYOUTS)
-    def align(layout: str, reference: str | None) -> list[int]:
+    def slots_of(layout: str, reference: str | None) -> list[int]:
         own = layout_of(layout)
-        return own.align(layout_of(reference)) if reference else [UNMATCHED] * len(own.labels)
+        return own.slots(layout_of(reference)) if reference else [UNMATCHED] * len(own.labels)
 
-    return layout_of, align
+    return layout_of, slots_of
 
 
 def _few_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,8 @@ def unmarked_page(seed):
     """A page whose markup gives nothing away, and its article."""
     lengths = [1, 1] if seed == 11 else [5, *[40] * (1 + seed % 3)]
     blocks = [prose(f"{seed} {block}", length) for block, length in enumerate(lengths)]
-    story = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    tags = random.Random(seed).choices(["p", "p", "h2", "blockquote"], k=len(blocks))
+    story = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks[1:]))
     remarks = "".join(f"<div class=k><p>{prose(-seed - n, 9)}</p></div>" for n in range(seed % 4))
     return (
         f"<div class=q>{prose('welcome', 300)}</div>"
