@@ -61,12 +61,14 @@ def _version() -> list[Column]:
 def _set_aside_other_versions(documents: DataFrame, folder: str, identity: list[str]) -> None:
     """Move the files that hold another version of any of the documents out of readers' sight."""
     spark = documents.sparkSession
-    parts = [
-        with_content_digest(part).select(*identity, "source_name", "digest", "_metadata.file_path")
-        for part in scan_tree(spark, folder).parts
-    ]
-    if not parts:
+    stored = scan_tree(spark, folder)
+    # Most runs land new documents only, and the ids alone show that.
+    if not stored.parts or not stored.rows.join(documents, identity, "left_semi").count():
         return
+    parts = (
+        with_content_digest(part).select(*identity, "source_name", "digest", "_metadata.file_path")
+        for part in stored.parts
+    )
     stale = (
         union_by_name(parts)
         .join(documents, identity, "left_semi")
