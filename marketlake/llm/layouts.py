@@ -6,35 +6,36 @@ UNMATCHED = -1
 
 _CONTAINERS = frozenset({"body", "main", "article", "section", "div", "td", "center", "form"})
 _PROSE = HEADINGS | {"p"}
+# Readers may write more than the author did, but not under the headline.
+_UNDER_A_HEADLINE = 3
 
 
 class Layout:
     """The tree of a layout's lines. Its nodes are numbered in page order from the root, 0.
 
     Every node lies in the region of one container: the article around it, else the nearest. Sibling
-    containers with the same label, such as the sections of a story, share the region of the first.
+    containers that are evidently parts of one text, being sections, leaves or equally named, share
+    the region of the first. A node's ``promise`` is how much its text counts for its region.
     """
 
     def __init__(self, lines: str) -> None:
-        self.labels, self.tags, self.parents, self.children, self.regions = [], [], [], [], []
-        path, first_sibling = [], {}
+        self.labels, self.tags, self.parents, self.children, path = [], [], [], [], []
         for node, line in enumerate(lines.split("\n")):
             depth, label = line.split(" ", 1)
             path[int(depth) :] = [node]
-            tag, parent = label.partition(" ")[0], path[-2] if node else UNMATCHED
-            if node and (tag not in _CONTAINERS or self.tags[self.regions[parent]] == "article"):
-                region = self.regions[parent]
-            elif tag == "article":
-                region = node
-            else:
-                region = first_sibling.setdefault((parent, label), node)
             self.labels.append(label)
-            self.tags.append(tag)
-            self.parents.append(parent)
-            self.regions.append(region)
+            self.tags.append(label.partition(" ")[0])
+            self.parents.append(path[-2] if node else UNMATCHED)
             self.children.append([])
             if node:
-                self.children[parent].append(node)
+                self.children[path[-2]].append(node)
+        self.regions = self._find_regions()
+        placed = list(zip(self.tags, self.regions))
+        headed = {region for tag, region in placed if tag in ("h1", "article")}
+        self.promise = [
+            _UNDER_A_HEADLINE if region in headed and tag not in HEADINGS else 1
+            for tag, region in placed
+        ]
 
     def align(self, other: "Layout") -> list[int]:
         """For each node its counterpart in another layout, or ``UNMATCHED``.
@@ -72,6 +73,18 @@ class Layout:
             nodes.update([node for node in range(region) if self.tags[node] == "h1"][-1:])
         return nodes
 
+    def _find_regions(self) -> list[int]:
+        regions, first_sibling = [0], {}
+        for node in range(1, len(self.tags)):
+            tag, label, parent = self.tags[node], self.labels[node], self.parents[node]
+            if tag not in _CONTAINERS or self.tags[regions[parent]] == "article":
+                regions.append(regions[parent])
+            elif tag != "article" and (tag == "section" or label != tag or not self.children[node]):
+                regions.append(first_sibling.setdefault((parent, label), node))
+            else:
+                regions.append(node)
+        return regions
+
     def _match(self, node: int, other: "Layout", counterpart: int) -> tuple[int, list]:
         theirs = other.children[counterpart]
         # The best matching with each prefix of their children: its score, and its pairs as a chain.

@@ -28,7 +28,7 @@ _PAGES_TO_OVERRULE_AN_ARTICLE = 4
 _PAGES_AT_ONCE, _REMEMBERED_LAYOUTS = 256, 256
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 
-# For each block: its layout node, a hash of its text, its length if it is prose, and its text
+# For each block: its layout node, a hash of its text, its weight if it is prose, and its text
 # unless it is furniture.
 _PARSED = pa.schema(
     {
@@ -81,12 +81,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame:
-    """For each host with several different pages: its ``reference`` layout, the content ``slot`` in
+    """For each host with several different pages: its ``exemplar`` layout, the content ``slot`` in
     that layout, and the ``template`` of texts found on at least ``template_share`` of the pages.
 
     The template is no longer than the host's average page over that share, however many there are.
-    Of equally common layouts the last as text is the reference, and of equally full slots the
-    first.
+    Of equally common layouts the last as text is the exemplar, and of equally full slots the first.
     """
     require_between("template_share", template_share, 0.1, 1)
     prose = F.filter("marks", lambda _, block: F.col("weights")[block] > 0)
@@ -100,20 +99,17 @@ def induce_wrappers(parsed: DataFrame, template_share: float = 0.6) -> DataFrame
         voters.groupBy("host", "layout")
         .count()
         .groupBy("host")
-        .agg(
-            F.expr("max(struct(count, layout)).layout AS reference"), F.expr("sum(count) AS pages")
-        )
+        .agg(F.expr("max(struct(count, layout)).layout AS exemplar"), F.expr("sum(count) AS pages"))
     )
     hosts = stage(hosts.where("pages > 1"), "hosts").rows
+    needed = F.greatest(F.col("pages") * template_share, F.lit(2))
     texts = (
         voters.join(hosts, "host")
         .mapInArrow(_vote, from_arrow_schema(_VOTES))
         .groupBy("host", "slot", "mark")
         .agg(F.count("*").alias("votes"), F.max("weight").alias("weight"))
         .join(hosts.select("host", "pages"), "host")
-        .withColumn(
-            "constant", F.col("votes") >= F.greatest(F.col("pages") * template_share, F.lit(2))
-        )
+        .withColumn("constant", F.col("votes") >= needed)
     )
     slots = texts.groupBy("host", "slot").agg(
         F.expr("sum(weight) FILTER (WHERE NOT constant AND weight > 0) AS varying"),
@@ -132,15 +128,22 @@ def apply_wrappers(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    layout_of, _ = _aligner()
+
+    def fields_of(html: str) -> tuple:
+        layout, blocks = parse_page(html)
+        promise = layout_of(layout).promise
+        return (
+            layout,
+            [block.node for block in blocks],
+            [xxhash.xxh3_64_intdigest(block.text.encode()) >> 1 for block in blocks],
+            [0 if b.furniture or b.linked else len(b.text) * promise[b.node] for b in blocks],
+            [None if block.furniture else block.text for block in blocks],
+        )
+
     for batch in sliced(batches, "html"):
-        layouts, pages = zip(*map(parse_page, batch["html"].to_pylist()))
-        columns = [
-            [[block.node for block in page] for page in pages],
-            [[xxhash.xxh3_64_intdigest(b.text.encode()) >> 1 for b in page] for page in pages],
-            [[0 if b.furniture or b.linked else len(b.text) for b in page] for page in pages],
-            [[None if block.furniture else block.text for block in page] for page in pages],
-        ]
-        yield pa.record_batch([*batch.columns[:3], list(layouts), *columns], schema=_PARSED)
+        columns = zip(*map(fields_of, batch["html"].to_pylist()))
+        yield pa.record_batch([*batch.columns[:3], *map(list, columns)], schema=_PARSED)
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +151,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _few_pages(batches):
         votes = []
         for page in batch.to_pylist():
-            slots = slots_of(page["layout"], page["reference"])
+            slots = slots_of(page["layout"], page["exemplar"])
             blocks = zip(page["nodes"], page["marks"], page["weights"])
             texts = {(slots[node], mark): weight for node, mark, weight in blocks}
             votes += [
@@ -163,12 +166,12 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     layout_of, slots_of = _aligner()
 
     def main_text(page: dict) -> str:
-        layout, slots = layout_of(page["layout"]), slots_of(page["layout"], page["reference"])
+        layout, slots = layout_of(page["layout"]), slots_of(page["layout"], page["exemplar"])
         blocks = _varying_blocks(page, layout, slots)
         if page["slot"] in slots:
             region = slots.index(page["slot"])
             # Equal tags align across unlike layouts too, so only an equal label proves the slot.
-            proven = layout.labels[region] == layout_of(page["reference"]).labels[page["slot"]]
+            proven = layout.labels[region] == layout_of(page["exemplar"]).labels[page["slot"]]
             if proven and (text := _text_of(blocks, layout, region)):
                 return text
         weights = Counter({0: 0})
@@ -205,9 +208,9 @@ def _aligner() -> tuple[Callable[[str], Layout], Callable[[str, str | None], lis
     layout_of = lru_cache(_REMEMBERED_LAYOUTS)(Layout)
 
     @lru_cache(_REMEMBERED_LAYOUTS)
-    def slots_of(layout: str, reference: str | None) -> list[int]:
+    def slots_of(layout: str, exemplar: str | None) -> list[int]:
         own = layout_of(layout)
-        return own.slots(layout_of(reference)) if reference else [UNMATCHED] * len(own.labels)
+        return own.slots(layout_of(exemplar)) if exemplar else [UNMATCHED] * len(own.labels)
 
     return layout_of, slots_of
 

@@ -104,6 +104,26 @@ def test_alignment_alone_separates_articles_from_a_template_also_on_new_pages(sp
     assert rows_of(extracted, "page_id", "text") == [(n, unmarked_page(n)[1]) for n in range(14)]
 
 
+def test_common_ways_to_build_a_site(spark):
+    sites = [
+        """<header><h1>Site</h1></header><main><article><h1>{0}</h1><p>{1}
+        <div class=ad>{noise}</div><p>{2}</article><aside><article><p>{noise}</article></aside>""",
+        """<table><tr><td><ul><li><a href=/>{noise}</a></ul><td><h1>{0}</h1><p>{1}<p>{2}
+        <td><h3>More</h3><p>{noise}</table>""",
+        "<div>{noise}</div><div><h1>{0}</h1><p>{1}<p>{2}</div><div><p>{noise}<p>{noise} too</div>",
+        """<div id=top><h1>{0}</h1></div><div id=story><section><p>{1}</section><img src=x>
+        <section><ul><li>{2}</ul></section></div><div id=end><a href=/>{noise}</a></div>""",
+        "<div class=text><h1>{0}</h1>{1}<br><br>{2}</div><form><p>{noise}</form>",
+    ]
+    rows, expected = [], []
+    for page in range(5 * len(sites)):
+        blocks = [prose(f"{page} {part}", length) for part, length in enumerate((4, 40, 40))]
+        markup = sites[page // 5].format(*blocks, noise=prose(-page, 50))
+        rows.append((page, f"http://site{page // 5}.example/{page}", markup))
+        expected.append((page, " ".join(blocks)))
+    assert rows_of(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_lone_copied_and_odd_pages(spark):
     story, long = prose("story"), prose("long", 50_000)
     page = f"<nav>Home</nav><article><p>{story}</article><div class=comments>Nice</div>"
