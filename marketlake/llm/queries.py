@@ -71,9 +71,8 @@ def sequence_packing(
     vocabulary = BytePairVocabulary.load(tokenizer_file(PACKING_VOCABULARY, tokenizers))
     documents = read_texts(spark, folder)
     pieces = packing.cut_pieces(documents, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    digests = pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
 
 
@@ -93,9 +92,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
-        )
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",

@@ -80,13 +80,12 @@ def measure_texts(documents: DataFrame, stratum: ColumnOrName = "lang") -> DataF
     words inside runs of three that occur twice or more.
     """
     text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     parts = documents.select(
         "doc_id",
         as_column(stratum).alias("stratum"),
         _let(F.regexp_extract_all(text, F.lit(_WORD), 0), _word_counts).alias("words"),
-        _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _line_counts).alias(
-            "lines"
-        ),
+        _let(lines, _line_counts).alias("lines"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
     )

@@ -50,6 +50,7 @@ _CUES = {
     "name": ["Dear", "by", "with"],
     "secret": ["key", "use"],
 }
+_TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof"]
 # A key is a secret only where one of these is set to it.
 _SETTINGS = ["password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_token"]
 _ASSIGNMENTS = ["=*", " = *", ": *", '="*"', ' = "*"', " = '*'", ': "*"']
@@ -109,9 +110,7 @@ class _Parts:
             case ["tld"]:
                 return random.choice(["com", "org", "net", "de"])
             case ["title"]:
-                return (
-                    random.choice(["Mr", "Mrs", "Ms", "Dr", "Prof"]) + random.choice(["", ".", "."])
-                )
+                return random.choice(_TITLES) + random.choice(["", ".", "."])
             case ["octet"]:
                 return str(random.randrange(256))
             case ["digest"]:

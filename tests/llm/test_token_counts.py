@@ -1,4 +1,5 @@
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -8,12 +9,9 @@ from tokenizers.models import Unigram
 from marketlake.llm import queries
 from marketlake.llm.tables import tokenizer_file
 from marketlake.llm.token_counts import PieceCounter, UnigramVocabulary, count_tokens
-from tests.llm.support import documents, odd_rows, ordered, prose, sample_rows
+from tests.llm.support import documents, odd_rows, ordered, sample_rows
 from tests.support import rows_of
 
-# A protocol buffer that, appended to a SentencePiece model, sets its type to unigram.
-AS_UNIGRAM = b"\x12\x02\x18\x01"
-
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -33,16 +31,34 @@ def full_tokenizer(vocabulary):
     return lambda text: len(tokenizer.encode(normalize(text or "")).ids)
 
 
+def tied_case(seed):
+    """Made-up pieces whose paths often tie, and texts with characters that they lack."""
+    chance = random.Random(seed)
+    pieces = ["".join(chance.choices("abcé▁", k=chance.randint(1, 4))) for _ in range(30)]
+    texts = ["".join(chance.choices("aabbcé▁ x語", k=chance.randrange(30))) for _ in range(200)]
+    return {piece: -float(len(piece) + chance.randrange(2)) for piece in pieces}, texts
+
+
+def unigram_model_file(scores):
+    """The protocol buffer of a SentencePiece model: each piece with its text, score and type."""
+
+    def field(content):
+        return b"\x0a" + bytes([len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(
+            field(text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+        )
+
+    return piece("<unk>", 0, 2) + b"".join(piece(*entry, 1) for entry in scores.items())
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ties_and_unknown_characters_go_as_in_a_full_tokenizer(seed):
-    chance = random.Random(seed)
-    pieces = ["".join(chance.choices("abcé ", k=chance.randint(1, 4))) for _ in range(30)]
-    scores = {piece: -float(len(piece) + chance.randrange(2)) for piece in pieces}
+    scores, texts = tied_case(seed)
     vocabulary = UnigramVocabulary(scores, byte_fallback=seed % 2 == 0)
-    texts = ["".join(chance.choices("aabbcé x語", k=chance.randrange(30))) for _ in range(200)]
-    assert list(PieceCounter(vocabulary).count(texts)) == list(
-        map(full_tokenizer(vocabulary), texts)
-    )
+    expected = list(map(full_tokenizer(vocabulary), texts))
+    assert list(PieceCounter(vocabulary).count(texts)) == expected
 
 
 def test_of_equal_paths_the_one_with_the_longest_last_piece_wins():
@@ -50,10 +66,12 @@ def test_of_equal_paths_the_one_with_the_longest_last_piece_wins():
     assert list(PieceCounter(UnigramVocabulary(scores)).count(["abcd"])) == [3]
 
 
-def test_counts_agree_with_the_unigram_encoder_of_sentencepiece(vocabulary):
-    model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.normalizer + AS_UNIGRAM)
-    texts = [prose(seed, 12) for seed in range(300)] + ["Größe été niño,\nnext line①"]
-    assert list(PieceCounter(vocabulary).count(texts)) == list(map(len, model.encode(texts)))
+@pytest.mark.parametrize("seed", range(10))
+def test_a_sentencepiece_unigram_file_gives_the_counts_of_its_own_encoder(tmp_path, seed):
+    scores, texts = tied_case(seed)
+    (file := tmp_path / "made-up.model").write_bytes(unigram_model_file(scores))
+    encoded = sentencepiece.SentencePieceProcessor(model_file=str(file)).encode(texts)
+    assert list(PieceCounter(UnigramVocabulary.load(file)).count(texts)) == list(map(len, encoded))
 
 
 def test_odd_rows_and_an_empty_table(spark, vocabulary):
