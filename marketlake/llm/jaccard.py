@@ -31,7 +31,7 @@ from marketlake.llm.skipping import Neighbourhood, Threshold, have_partners, sig
 from marketlake.llm.tables import stage
 from marketlake.llm.words import Words, readable, text_key
 from marketlake.operators.graph import connected_components
-from marketlake.operators.groups import with_group_totals
+from marketlake.operators.groups import join_summary, with_group_totals
 from marketlake.parameters import require_between
 from marketlake.sources.parquet import Stored
 from marketlake.sources.scratch import release
@@ -187,13 +187,26 @@ def _members(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> Stored:
     shared = entries.join(stage(lists.where("n > 1"), "lists").rows, "token")
     shared = shared.join(sets.select("set_id", "n_shingles", "signature"), "set_id")
     found = _meet(shared, "token", F.ceil(F.col("n") / parts.entries), "n_shingles", "position")
-    found = found.mapInArrow(
-        partial(_probe, threshold), "leader bigint, set_id bigint, position int"
+    led = (
+        found.mapInArrow(partial(_probe, threshold), "leader bigint, set_id bigint, position int")
+        .groupBy("leader", "set_id")
+        .agg(F.collect_set("position").alias("positions"))
     )
-    members = found.groupBy("leader", "set_id").agg(F.collect_set("position").alias("positions"))
+    members = _merge_leaders(stage(led, "led").rows)
     return stage(members.join(sets.drop("digest", "signature", "prefix"), "set_id"), "members")
 
 
+def _merge_leaders(led: DataFrame) -> DataFrame:
+    """A leader that follows a lower one takes its own sets along. Otherwise a group of near copies
+    would gather again for each list that its lowest set happens not to be in."""
+    heads = led.groupBy("set_id").agg(F.min("leader")).toDF("leader", "head")
+    return (
+        join_summary(led, heads, ["leader"])
+        .groupBy(F.coalesce("head", "leader").alias("leader"), "set_id")
+        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    )
+
+
 def _links(
     members: Stored, texts: DataFrame, shingler: _Shingler, threshold: Threshold, parts: PartSizes
 ) -> DataFrame:
