@@ -41,6 +41,12 @@ def market():
     return Delivery(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_market():
+    """Ten times the sample market, for cases that are rare."""
+    return Delivery(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def small_market():
     """A dozen companies, for tests that run whole jobs."""

@@ -161,6 +161,12 @@ def test_only_sheets_that_really_do_not_balance_are_reported(spark, small_market
     assert rows_of(found) == [("BAD", "year", "2025-Năm", 100, 50, 40, 10)]
 
 
+def test_the_unbalanced_sheets_of_the_large_sample_are_those_of_the_sql(spark, large_market):
+    expected = large_market.sql(sql.UNBALANCED_STATEMENTS_SQL)
+    assert expected.num_rows > 0
+    assert_same_table(queries.unbalanced_statements(spark, large_market.folder), expected)
+
+
 def test_a_line_that_wins_by_its_code_is_reported_with_or_without_a_labelled_one(
     spark, small_market
 ):

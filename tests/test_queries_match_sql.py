@@ -51,10 +51,11 @@ def runs(spark, delivery, written_plans, request):
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_gives_the_rows_of_its_sql(runs, delivery, name):
+def test_query_gives_the_rows_of_its_sql(runs, delivery, market, name):
     rows, _ = runs[name].result()
     expected = delivery.sql(statement_of(QUERIES_WITH_SQL[name]))
-    assert expected.num_rows > 0
+    # All balance sheets of the sample market balance; the larger sample has some that do not.
+    assert (expected.num_rows == 0) == (name == "unbalanced_statements" and delivery is market)
     assert_same_table(rows, expected)
 
 
