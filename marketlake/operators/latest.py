@@ -41,17 +41,20 @@ def rows_of_latest(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     among: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """All rows that share their non-null key's last value of ``order``, such as a whole fetch.
 
     ``among`` narrows the result to its keys. It is joined to the one row per key, so that the
-    rows themselves are shuffled once at most.
+    rows themselves are shuffled once at most. ``distinct`` drops copies within that same shuffle;
+    a hot key is then split only under the setting ``session.SPLIT_HOT_KEYS``.
     """
     ranked = rows.withColumn("_rank", F.struct(*order))
     latest = ranked.groupBy(*keys).agg(F.max("_rank").alias("_rank"))
     if among is not None:
         latest = latest.join(among, list(keys), "left_semi")
-    return ranked.join(latest, [*keys, "_rank"], "left_semi").drop("_rank")
+    chosen = ranked.join(latest, [*keys, "_rank"], "left_semi")
+    return (chosen.distinct() if distinct else chosen).drop("_rank")
 
 
 def _one_per_key(

@@ -34,10 +34,11 @@ def provider_order(first_provider: str) -> list[str]:
 
 
 def newest_statements(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
-    """The rows of each statement's latest fetch, from the first provider that answered it."""
+    """The distinct rows of each statement's latest fetch, from its first provider to answer."""
     preference = F.array_position(F.lit(list(reversed(providers))), F.col("backend"))
     order = ["retrieved_at", preference.alias("preference")]
-    return rows_of_latest(sheets, STATEMENT, order).where(F.col("backend").isin(*providers))
+    newest = rows_of_latest(sheets, STATEMENT, order, distinct=True)
+    return newest.where(F.col("backend").isin(*providers))
 
 
 def try_providers(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> DataFrame:
@@ -68,11 +69,8 @@ def try_providers(sheets: DataFrame, providers: Sequence[str] = PROVIDERS) -> Da
 
 
 def chosen_rows(sheets: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The rows of the answers that ``try_providers`` chose. Joining on one struct gives the join a
-    shuffle of its own, in which adaptive execution can split a very large answer."""
-    answer = F.struct(*FETCH, "backend")
-    chosen = fetches.select(answer.alias("_chosen"))
-    return sheets.drop("error").join(chosen, answer == F.col("_chosen"), "left_semi")
+    """The rows of the answers that ``try_providers`` chose."""
+    return sheets.drop("error").join(fetches, [*FETCH, "backend"], "left_semi")
 
 
 def has_bad_figure(rows: DataFrame) -> Column:

@@ -34,6 +34,7 @@ from marketlake.plans.manifest import (
     plan_tasks,
     with_done,
 )
+from marketlake.session import SPLIT_HOT_KEYS, session_defaults
 from marketlake.sources import paths
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import append_table, empty_table, replace_table
@@ -183,7 +184,10 @@ def _land_fetches(
 ) -> DataFrame:
     """Land the answers chosen for some fetches, and add their documents to the fetches."""
     rows = answers.with_provenance(answers.chosen_rows(sheets, fetches), source_url)
-    landed = land_documents(rows, lake.bronze(BRONZE_STATEMENTS), answers.FETCH, STATEMENT_FOLDERS)
+    folder = lake.bronze(BRONZE_STATEMENTS)
+    # Copies are dropped within the join's shuffle, unless a very large answer has to be split.
+    with session_defaults(rows.sparkSession, SPLIT_HOT_KEYS):
+        landed = land_documents(rows, folder, answers.FETCH, STATEMENT_FOLDERS)
     documents = fetches.join(landed.drop("error"), list(answers.FETCH), "left")
     return documents.withColumnRenamed("statement_type", "dataset")
 

@@ -13,6 +13,7 @@ from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
 from marketlake.operators.union import union_by_name
 from marketlake.plans.answers import newest_statements, within_lookback
+from marketlake.session import SPLIT_HOT_KEYS, session_defaults
 from marketlake.sources.bronze import Scan, consume_trees
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import (
@@ -136,7 +137,8 @@ def build_current_line_items(spark: SparkSession, folder: str, lake: Lake, as_of
     def write(scans: Mapping[str, Scan]) -> Stored:
         declared = empty_table(spark, SCHEMAS["statement_sheets"])
         sheets = union_by_name(scans[LINE_ITEMS].parts or [declared])
-        return build_line_items(distinct_shares(newest_statements(sheets)), lake, as_of)
+        with session_defaults(spark, SPLIT_HOT_KEYS):
+            return build_line_items(newest_statements(shares_only(sheets)), lake, as_of)
 
     return consume_trees(spark, {LINE_ITEMS: folder}, write)
 

@@ -11,6 +11,7 @@ from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS
 from marketlake.plans import answers, silver
 from marketlake.plans.gold import FINANCIALS
 from marketlake.plans.measures import Rules, financial_ratios
+from marketlake.session import SPLIT_HOT_KEYS, session_defaults
 from marketlake.sources.lake import Lake
 from marketlake.sources.parquet import Stored, replace_table
 
@@ -42,8 +43,9 @@ def build_all_layers(
     """Write each company's newest statements to bronze, their line items to silver and their
     ratios to gold. Each layer is replaced from the one before, so a rerun gives the same tables."""
     newest = answers.newest_statements(answers.within_lookback(sheets, as_of, years), providers)
-    stamped = answers.with_provenance(newest.distinct(), source_url)
-    bronze = replace_table(stamped, lake.bronze(CURRENT_STATEMENTS))
+    stamped = answers.with_provenance(newest, source_url)
+    with session_defaults(sheets.sparkSession, SPLIT_HOT_KEYS):
+        bronze = replace_table(stamped, lake.bronze(CURRENT_STATEMENTS))
     lines = silver.build_line_items(silver.shares_only(bronze.rows), lake, as_of, years)
     gold = replace_table(financial_ratios(lines.rows, rules), lake.gold(FINANCIALS))
     log.info("rows: bronze %d, silver %d, gold %d", bronze.written, lines.written, gold.written)

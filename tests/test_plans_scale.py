@@ -7,9 +7,11 @@ from marketlake.analytics import queries as analytics
 from marketlake.lookups import queries as lookups
 from marketlake.operators.groups import with_group_totals
 from marketlake.operators.latest import rows_of_latest
+from marketlake.plans import answers
 from marketlake.plans.inputs import lines_and_rules
 from marketlake.plans.measures import financial_ratios
-from tests.support import final_plan, settings
+from marketlake.session import SPLIT_HOT_KEYS
+from tests.support import final_plan, settings, shuffled_rows
 
 # Makes a few megabytes look as large to adaptive execution as terabytes do by default.
 AS_IF_LARGE = {
@@ -51,3 +53,28 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(spark, operator):
     )
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(operator(skewed))
+
+
+@pytest.mark.parametrize(
+    "choose",
+    [
+        answers.newest_statements,
+        lambda sheets: answers.chosen_rows(sheets, answers.try_providers(sheets)).distinct(),
+    ],
+    ids=["newest statements", "chosen answers"],
+)
+def test_statement_rows_are_shuffled_once_unless_a_hot_answer_must_be_split(spark, choose):
+    def sheets(ticker):
+        return spark.range(150_000, numPartitions=8).selectExpr(
+            "id AS row_id",
+            f"string({ticker}) AS ticker",
+            "if(id < 0, '', 'ratio') AS statement_type",
+            "if(id < 0, '', 'year') AS period",
+            "if(id < 0, '', 'KBS') AS backend",
+            "timestamp_seconds(least(id, 0)) AS retrieved_at",
+            "id / 7 AS y2025",
+        )
+
+    with settings(spark, AS_IF_LARGE | SPLIT_HOT_KEYS):
+        assert shuffled_rows(choose(sheets("id % 1000"))) < 1.2 * 150_000
+        assert "skew=true" in final_plan(choose(sheets("if(id % 3 = 0, 0, id % 1000)")))
