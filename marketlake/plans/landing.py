@@ -42,8 +42,9 @@ def land_documents(
     if documents.totals["failed"]:
         rows = rows.join(documents.rows.dropna(subset="error"), list(keys), "left_anti")
     sound = documents.rows.where("error IS NULL")
-    _set_aside_other_versions(sound, folder, identity)
-    _restore_bystanders(sound.select(identity), folder, partition_by)
+    # A run that stopped halfway may have left files set aside, and has superseded nothing yet.
+    _restore_all_but(sound.select(identity).limit(0), folder, partition_by)
+    _restore_all_but(_set_aside_other_versions(sound, folder, identity), folder, partition_by)
     append_new(rows, folder, identity, partition_by, within=sound.select("document_id"))
     subfolders = (F.concat(F.lit(f"{name}="), name) for name in partition_by)
     bronze_path = F.concat_ws("/", F.lit(folder), *subfolders)
@@ -58,13 +59,14 @@ def _version() -> list[Column]:
     ]
 
 
-def _set_aside_other_versions(documents: DataFrame, folder: str, identity: list[str]) -> None:
-    """Move the files that hold another version of any of the documents out of readers' sight."""
+def _set_aside_other_versions(documents: DataFrame, folder: str, identity: list[str]) -> DataFrame:
+    """Move the files that hold another version of any of the documents out of readers' sight, and
+    return which documents those are."""
     spark = documents.sparkSession
     stored = scan_tree(spark, folder)
     # Most runs land new documents only, and the ids alone show that.
     if not stored.parts or not stored.rows.join(documents, identity, "left_semi").count():
-        return
+        return documents.select(identity).limit(0)
     parts = (
         with_content_digest(part).select(*identity, "source_name", "digest", "_metadata.file_path")
         for part in stored.parts
@@ -76,21 +78,20 @@ def _set_aside_other_versions(documents: DataFrame, folder: str, identity: list[
         .agg(*_version(), F.collect_set("file_path").alias("files"))
         .join(documents, [*identity, "document_hash", "source"], "left_anti")
     )
-    files = stage(stale.select(F.explode("files")).distinct(), "superseded")
-    for (uri,) in files.rows.toLocalIterator():
+    stale = stage(stale, "superseded")
+    for (uri,) in stale.rows.select(F.explode("files")).distinct().toLocalIterator():
         name = paths.relative(spark, paths.decoded(uri), folder)
         paths.move(spark, paths.join(folder, name), paths.join(folder, _SUPERSEDING, name))
-    if files.written:
-        log.info("%d files under %s hold documents that are superseded", files.written, folder)
+    log.info("%d documents under %s are superseded", stale.written, folder)
+    return stale.rows.select(identity)
 
 
-def _restore_bystanders(landing: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    """Copy back what the files set aside hold of other documents. This adds only rows that bronze
-    lacks, so it also completes the work of a run that stopped halfway."""
-    spark, waiting = landing.sparkSession, paths.join(folder, _SUPERSEDING)
+def _restore_all_but(stale: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Copy back those rows of the files set aside that bronze lacks, unless they are stale."""
+    spark, waiting = stale.sparkSession, paths.join(folder, _SUPERSEDING)
     if not paths.exists(spark, waiting):
         return
     for part in scan_tree(spark, waiting).parts:
-        others = part.join(landing, landing.columns, "left_anti")
-        append_new(others, folder, [*landing.columns, "row_id"], partition_by)
+        others = part.join(stale, stale.columns, "left_anti")
+        append_new(others, folder, [*stale.columns, "row_id"], partition_by)
     paths.move(spark, waiting, paths.join(folder, SUPERSEDED, uuid.uuid4().hex))

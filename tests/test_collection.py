@@ -10,7 +10,7 @@ from marketlake.plans.answers import with_content_digest
 from marketlake.plans.collection import collect_corporate, collect_statements, read_manifest
 from marketlake.quality.lineage import reconcile_manifest
 from marketlake.sources.raw import CORPORATE_TABLES, SCHEMAS, read_raw
-from tests.support import moment, rows_of, table, values_of
+from tests.support import moment, rows_of, settings, table, values_of
 
 TODAY = date(2026, 8, 31)
 
@@ -81,13 +81,26 @@ def test_collecting_again_supersedes_whole_documents_and_leaves_the_others(
 
     # The worst moment for a stop: the old files are out of sight, and nothing has replaced them.
     with monkeypatch.context() as patch:
-        patch.setattr(landing, "_restore_bystanders", lambda *_: 1 / 0)
+        patch.setattr(landing, "append_new", lambda *_: 1 / 0)
         assert collect(answers, ["BBB"], lake, years=20, resume=False).counts["error"] == 1
     collect(answers, ["AAA"], lake, first_provider="VCI", resume=False)
     assert rows_of(bronze(spark, lake), "y2025", "backend") == [(3, "VCI"), (4, "KBS")]
     assert_bronze_matches_the_newest_entries(spark, lake)
 
 
+def test_an_unchanged_document_stays_whole_if_one_of_its_files_is_rewritten(spark, lake):
+    unchanged = [("BBB", "KBS", 1, value) for value in (3.0, 4.0, 5.0)]
+    answers = sheets(spark, ("AAA", "KBS", 1, 1.0), ("AAA", "VCI", 1, 2.0), *unchanged)
+    two_rows_per_file = {
+        "spark.sql.files.maxRecordsPerFile": 2, "spark.sql.files.maxPartitionNum": 1
+    }
+    with settings(spark, two_rows_per_file):
+        collect(answers, ["AAA", "BBB"], lake)
+    assert len(bronze(spark, lake).inputFiles()) == 2
+    collect(answers, ["AAA", "BBB"], lake, first_provider="VCI", resume=False)
+    assert values_of(bronze(spark, lake), "y2025") == [2, 3, 4, 5]
+
+
 def test_a_broken_answer_does_not_hide_the_other_providers_sound_one(spark, lake):
     answers = sheets(spark, ("AAA", "KBS", 1, float("inf")), ("AAA", "VCI", 1, 2.0))
     assert rows_of(collect(answers, ["AAA"], lake).outcomes, "status", "backend") == [("ok", "VCI")]
