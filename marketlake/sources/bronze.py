@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import TypeVar
 
@@ -118,32 +118,34 @@ def _by_layout(spark: SparkSession, folder: str, verify: bool) -> Scan:
     sources = (
         with_group_totals(files, ["folder"], alike=alike)
         .where(~F.col("layout").eqNullSafe(SUBFOLDER))
-        .selectExpr("if(alike, folder, path) AS path", "alike", "layout", "untyped", "nanos")
+        .groupBy(F.expr("if(alike, folder, path)"), "alike", "layout", "untyped", "nanos")
+        .agg(F.min("path"))
     )
-    layouts, unreadable = defaultdict(list), []
-    for path, whole, layout, untyped, nanos in sorted(sources.distinct().collect()):
+    patterns, examples, unreadable = defaultdict(list), {}, []
+    for path, whole, layout, untyped, nanos, example in sorted(sources.collect()):
         if layout is None:
             unreadable.append(path)
             log.warning("skipped unreadable file %s", path)
         else:
-            pattern = paths.escape_glob(path) + (f"/*{paths.PARQUET_SUFFIX}" if whole else "")
-            layouts[layout, tuple(untyped), tuple(nanos)].append(pattern)
-    return Scan(
-        [_read_layout(spark, found, *key[1:]) for key, found in layouts.items()], unreadable
-    )
+            files_inside = f"/*{paths.PARQUET_SUFFIX}" if whole else ""
+            patterns[layout].append(paths.escape_glob(path) + files_inside)
+            examples[layout] = (example, untyped, nanos)
+    parts = [_read_layout(spark, patterns[layout], *examples[layout]) for layout in patterns]
+    return Scan(parts, unreadable)
 
 
 def _read_layout(
-    spark: SparkSession, patterns: list[str], untyped: Sequence[str], nanos: Sequence[str]
+    spark: SparkSession, patterns: list[str], example: str, untyped: list[str], nanos: list[str]
 ) -> DataFrame:
-    reader = _tree_reader(spark)
+    inspector = spark
     if nanos:
         # Only finding the schema takes this setting, so the caller's session can do without it.
-        lenient = spark.newSession()
-        lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
-        reader = reader.schema(_tree_reader(lenient).parquet(patterns[0]).schema)
+        inspector = spark.newSession()
+        inspector.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+    schema = inspector.read.parquet(paths.escape_glob(example)).schema
+    rows = _tree_reader(spark).schema(schema).parquet(*patterns)
     times = {name: from_epoch_nanos(quoted(name)) for name in nanos}
-    return reader.parquet(*patterns).withColumns(dict.fromkeys(untyped, F.lit(None)) | times)
+    return rows.withColumns(dict.fromkeys(untyped, F.lit(None)) | times)
 
 
 def _inner_path(depth: int) -> Column:

@@ -95,6 +95,14 @@ def test_mixed_folder_layouts_give_every_row_and_folder_column(spark, tmp_path,
     ]
 
 
+def test_a_folder_of_like_files_is_read_beside_empty_and_hidden_ones(spark, tmp_path):
+    for name in ("b", "c", "_unfinished"):
+        write_file(tmp_path / f"alike/{name}.parquet", id=[name])
+    (tmp_path / "alike/a.parquet").touch()
+    write_file(tmp_path / "other.parquet", id=[1])
+    assert values_of(read_tree(spark, str(tmp_path)), "id") == ["1", "b", "c"]
+
+
 def test_times_without_a_zone_mean_utc_and_nanoseconds_are_cut(spark, tmp_path):
     # The tests' time zone skips this half hour when daylight saving begins.
     skipped = datetime(2026, 3, 8, 2, 30, 0, 1, timezone.utc)
