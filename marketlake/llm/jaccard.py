@@ -9,8 +9,10 @@
 5. Around each leader, answers are derived from those of a pivot set. A link is counted only where
    its first shared token led, and leaves the task as part of a degree and a spanning tree.
 
-Long lists and large neighbourhoods are split into parts of bounded size, and every two parts meet
-in a task of their own. No list of pairs is ever written.
+Long lists and large neighbourhoods are split into parts of bounded size. Each part is first looked
+at alone, which settles the entries that find a partner there, and the sets so close to a pivot that
+they all link: a circle. Only what is still open meets the other parts. A group of near copies that
+all link thus costs work in proportion to its size. No list of pairs is ever written.
 """
 
 from collections import defaultdict
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import offsets_of, run_borders, run_numbers, sliced, whole_groups
+from marketlake.llm.meetings import across_parts, with_part_counts, within_parts
 from marketlake.llm.skipping import Neighbourhood, Threshold, have_partners, signature
 from marketlake.llm.tables import stage
 from marketlake.llm.words import Words, readable, text_key
@@ -43,6 +46,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 
 _PROFILES = """doc_id bigint, text_key binary, n_shingles bigint, digest binary, signature binary,
     prefix array<bigint>"""
+_PROBED = "token bigint, leader bigint, set_id bigint, position int, split boolean, settled boolean"
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,15 @@ class PartSizes:
     sets: int = 512
     shingles: int = 1 << 18
 
+    def for_entries(self, chosen: Column) -> Column:
+        """An aggregate: how many parts the chosen entries of a list need."""
+        return F.ceil(F.count_if(chosen) / self.entries)
+
+    def for_sets(self, chosen: Column) -> Column:
+        """An aggregate: how many parts the chosen sets of a neighbourhood need."""
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(sets / self.sets, shingles / self.shingles)), sets)
+
 
 def jaccard_join(
     documents: DataFrame,
@@ -72,7 +85,7 @@ def jaccard_join(
     rows link to each other. A component has a null id only if none of its rows has an id. No rows
     give no rows.
     """
-    rows = _classify(documents, shingle_words, similarity, parts)
+    rows = _classify(documents, shingle_words, similarity, parts, count_links=True)
     return rows.selectExpr("doc_id", "n_shingles", "root.doc_id AS component_id", "n_links")
 
 
@@ -87,7 +100,7 @@ def drop_near_duplicates(
     All columns are returned. Rows without words stay, but of rows that agree in id and text only
     one does.
     """
-    rows = _classify(documents, shingle_words, similarity, parts)
+    rows = _classify(documents, shingle_words, similarity, parts, count_links=False)
     keepers = rows.where("root = node").select("node")
     keyed = documents.select(
         _node(F.col("doc_id"), text_key("text")).alias("node"), F.struct("*").alias("document")
@@ -117,9 +130,9 @@ class _Shingler:
 
 
 def _classify(
-    documents: DataFrame, shingle_words: int, similarity: float, parts: PartSizes
+    documents: DataFrame, shingle_words: int, similarity: float, parts: PartSizes, count_links: bool
 ) -> DataFrame:
-    """Every row as a ``node``, with the ``root`` node of its component."""
+    """Every row as a ``node``, with the ``root`` of its component and, if wanted, ``n_links``."""
     require_between("shingle_words", shingle_words, 1, 64)
     require_between("similarity", similarity, 0.01, 1)
     threshold = Threshold.of(similarity)
@@ -133,7 +146,8 @@ def _classify(
     numbered = stage(profiles.withColumn("set_id", F.monotonically_increasing_id()), "profiles")
     profiles = numbered.rows.withColumn("node", _node(F.col("doc_id"), F.col("text_key")))
     sets = _distinct_sets(profiles)
-    links = _links(_members(sets.rows, threshold, parts), texts, shingler, threshold, parts)
+    members = _members(sets.rows, threshold, parts)
+    links = _Comparison(texts, shingler, threshold, parts, count_links).links(members)
 
     roots = connected_components(links.selectExpr("node AS a", "root AS b"))
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
@@ -145,7 +159,7 @@ def _classify(
     rows = profiles.join(answers, "digest", "left").selectExpr(
         "doc_id", "n_shingles", "node", "nvl(root, node) AS root", "nvl(n_links, 0) AS n_links"
     )
-    rows = stage(rows, "classes").rows
+    rows = stage(rows if count_links else rows.drop("n_links"), "classes").rows
     release(numbered)
     release(sets)
     return rows
@@ -182,20 +196,30 @@ def _distinct_sets(profiles: DataFrame) -> Stored:
 
 def _members(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> Stored:
     """The sets around each ``leader``, with the ``positions`` of the tokens that led them there."""
-    entries = sets.select("set_id", F.posexplode("prefix").alias("position", "token"))
-    lists = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("lowest"))
-    shared = entries.join(stage(lists.where("n > 1"), "lists").rows, "token")
-    shared = shared.join(sets.select("set_id", "n_shingles", "signature"), "set_id")
-    found = _meet(shared, "token", F.ceil(F.col("n") / parts.entries), "n_shingles", "position")
-    led = (
-        found.mapInArrow(partial(_probe, threshold), "leader bigint, set_id bigint, position int")
-        .groupBy("leader", "set_id")
-        .agg(F.collect_set("position").alias("positions"))
-    )
+    found = _entries_with_partners(sets, threshold, parts)
+    led = found.groupBy("leader", "set_id").agg(F.collect_set("position").alias("positions"))
     members = _merge_leaders(stage(led, "led").rows)
     return stage(members.join(sets.drop("digest", "signature", "prefix"), "set_id"), "members")
 
 
+def _entries_with_partners(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> DataFrame:
+    """Probe each part of a list alone, and then its open entries against the other parts."""
+    entries = sets.select("set_id", F.posexplode("prefix").alias("position", "token"))
+    filters = sets.select("set_id", "n_shingles", "signature")
+    lists = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("leader"))
+    shared = entries.join(stage(lists.where("n > 1"), "lists").rows, "token")
+    shared = shared.join(filters, "set_id").withColumn("split", F.col("n") > parts.entries)
+    probe, order = partial(_probe, threshold), ("n_shingles", "position")
+    alone = within_parts(shared, "token", F.ceil(F.col("n") / parts.entries), *order)
+    probed = stage(alone.mapInArrow(probe, _PROBED), "probed", open=F.count_if(~F.col("settled")))
+    found = probed.rows
+    if probed.totals["open"]:
+        split = with_part_counts(found.where("split"), "token", parts.for_entries)
+        together = across_parts(split.join(filters, "set_id"), "token", *order)
+        found = found.union(together.mapInArrow(probe, _PROBED))
+    return found.where("settled")
+
+
 def _merge_leaders(led: DataFrame) -> DataFrame:
     """A leader that follows a lower one takes its own sets along. Otherwise a group of near copies
     would gather again for each list that its lowest set happens not to be in."""
@@ -207,33 +231,70 @@ def _merge_leaders(led: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    members: Stored, texts: DataFrame, shingler: _Shingler, threshold: Threshold, parts: PartSizes
-) -> DataFrame:
-    """Each meeting's linked sets, with their local ``root`` and the ``degree`` found there."""
-    wanted = members.rows.withColumn("text_key", F.col("node.text_key"))
-    if members.written <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(wanted.select(F.xxhash64("text_key").alias("key")))
-        texts = texts.join(keys, F.xxhash64("text_key") == F.col("key"), "left_semi")
-    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    load = F.greatest(F.count("*") / parts.sets, F.sum("n_shingles") / parts.shingles)
-    sized = with_group_totals(wanted, ["leader"], needed=F.least(F.ceil(load), F.count("*")))
-    meetings = _meet(sized.join(texts, "text_key"), "leader", F.col("needed"), "node")
-    node = wanted.schema["node"].dataType.simpleString()
-    schema = f"node {node}, root {node}, degree bigint"
-    return stage(meetings.mapInArrow(partial(_verify, shingler, threshold), schema), "links").rows
-
-
-def _meet(rows: DataFrame, key: str, n_parts: Column, *order: str) -> DataFrame:
-    """Split each key's sets into parts, and sort the rows of every two parts next to each other."""
-    own, other = F.col("part"), F.col("other")
-    meetings = (
-        rows.withColumn("n_parts", n_parts)
-        .withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("n_parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumn("meeting", F.least(own, other) * F.col("n_parts") + F.greatest(own, other))
-    )
-    return meetings.repartition(key, "meeting").sortWithinPartitions(key, "meeting", *order)
+@dataclass(frozen=True)
+class _Comparison:
+    """The steps that read the texts of the members again, to compare their whole sets."""
+
+    texts: DataFrame
+    shingler: _Shingler
+    threshold: Threshold
+    parts: PartSizes
+    count_links: bool
+
+    def links(self, members: Stored) -> DataFrame:
+        """The linked sets of each meeting or circle, with their ``root`` and ``degree`` there."""
+        sizes = members.rows.groupBy("leader").agg(self.parts.for_sets(F.lit(True)).alias("n"))
+        crowded = stage(sizes.where("n > 1"), "crowded")
+        if not crowded.written:
+            single = {"circle": F.col("set_id"), "settled": F.lit(False)}
+            return self._verified(members.rows.withColumns(single), members.written)
+        crowds = join_summary(members.rows, crowded.rows, ["leader"]).where("n IS NOT NULL")
+        circles = self._circles(crowds, members.written)
+        verified = self._verified(_settle_largest_circles(members.rows, circles), members.written)
+        return verified.unionByName(circles.select(*verified.columns))
+
+    def _circles(self, crowds: DataFrame, most_rows: int) -> DataFrame:
+        """Each set's ``circle``, if it has any: the largest, named after its lowest set.
+
+        The parts of a group of near copies arrive at the same pivot without seeing each other.
+        """
+        alone = within_parts(self._with_texts(crowds, most_rows), "leader", F.col("n"))
+        encircle = partial(_encircle, self.shingler, self.threshold, self.count_links)
+        schema = crowds.selectExpr("set_id", "node", "copies", "binary(NULL) AS pivot").schema
+        found = stage(alone.mapInArrow(encircle, schema), "pivots").rows
+        chosen = (
+            with_group_totals(found, ["pivot"], size=F.count("*"))
+            .groupBy("set_id", "node", "copies")
+            .agg(F.max(F.struct("size", "pivot")).pivot.alias("pivot"))
+        )
+        totals = {"circle": F.min("set_id"), "root": F.min("node"), "size": F.sum("copies")}
+        circles = with_group_totals(stage(chosen, "chosen").rows, ["pivot"], **totals)
+        kept = circles.selectExpr("set_id", "circle", "node", "root", "size - copies AS degree")
+        return stage(kept, "circles").rows
+
+    def _verified(self, members: DataFrame, most_rows: int) -> DataFrame:
+        sized = with_part_counts(members, "leader", self.parts.for_sets)
+        meetings = across_parts(self._with_texts(sized, most_rows), "leader", "node")
+        schema = members.selectExpr("node", "node AS root", "copies AS degree").schema
+        verify = partial(_verify, self.shingler, self.threshold)
+        return stage(meetings.mapInArrow(verify, schema), "links").rows
+
+    def _with_texts(self, members: DataFrame, most_rows: int) -> DataFrame:
+        wanted, texts = members.withColumn("text_key", F.col("node.text_key")), self.texts
+        if most_rows <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(wanted.select(F.xxhash64("text_key").alias("key")))
+            texts = texts.join(keys, F.xxhash64("text_key") == F.col("key"), "left_semi")
+        return wanted.join(texts.groupBy("text_key").agg(F.first("text").alias("text")), "text_key")
+
+
+def _settle_largest_circles(members: DataFrame, circles: DataFrame) -> DataFrame:
+    """Mark the largest circle around each leader. A set outside all circles is one of its own."""
+    members = members.join(circles.select("set_id", "circle"), "set_id", "left")
+    sizes = members.where("circle IS NOT NULL").groupBy("leader", "circle").count()
+    largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, circle)).circle AS largest"))
+    marks = {"settled": F.expr("(circle = largest) IS TRUE"), "circle": F.nvl("circle", "set_id")}
+    marked = join_summary(members, largest, ["leader"]).withColumns(marks)
+    return stage(marked.drop("largest"), "settled").rows
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -283,9 +344,8 @@ def _profile(
 
 def _probe(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, borders in whole_groups(batches, ["token", "meeting"]):
-        ids, sizes, positions, lowest, n_parts = (
-            batch[name].to_numpy()
-            for name in ("set_id", "n_shingles", "position", "lowest", "n_parts")
+        ids, sizes, positions = (
+            batch[name].to_numpy() for name in ("set_id", "n_shingles", "position")
         )
         signatures = b"".join(batch["signature"].to_numpy(zero_copy_only=False))
         signatures = np.frombuffer(signatures, np.uint8).reshape(len(batch), -1)
@@ -294,12 +354,36 @@ def _probe(threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[
         # No link crosses a wide gap in size, so the sets on either side have a leader each.
         gaps = threshold.smallest_partner(sizes[found]) > np.roll(sizes[found], 1)
         runs = run_borders(lists[found], np.cumsum(gaps))
-        leaders = np.minimum.reduceat(ids[found], runs[:-1])[run_numbers(runs)]
+        leaders = ids.copy()
+        leaders[found] = np.minimum.reduceat(ids[found], runs[:-1])[run_numbers(runs)]
         # The parts of a split list must agree on a leader without seeing each other's survivors.
-        leaders = np.where(n_parts[found] > 1, lowest[found], leaders)
-        yield pa.record_batch(
-            {"leader": leaders, "set_id": ids[found], "position": positions[found]}
-        )
+        split = batch["split"].to_numpy(zero_copy_only=False)
+        probed = {
+            "token": batch["token"],
+            "leader": np.where(split, batch["leader"].to_numpy(), leaders),
+            "set_id": ids,
+            "position": positions,
+            "split": split,
+            "settled": found,
+        }
+        yield pa.record_batch(probed).filter(found | split)
+
+
+def _encircle(
+    shingler: _Shingler, threshold: Threshold, count_links: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each part's core with a digest of its pivot. Where links are not counted, a circle need only
+    be connected, so it also takes in the sets that link to the core."""
+    for batch, borders in whole_groups(sliced(batches), ["leader", "meeting"]):
+        sets = shingler.sets(batch["text"])
+        for start, end in pairwise(borders.tolist()):
+            part = Neighbourhood(sets[start:end], threshold)
+            inside = core = part.core()
+            if not count_links:
+                inside = [core[m] or part.linked_with(m)[core].any() for m in range(len(core))]
+            circle = batch[start:end].select(["set_id", "node", "copies"]).filter(inside)
+            digest = xxhash.xxh3_128_digest(part.pivot)
+            yield circle.append_column("pivot", pa.repeat(digest, len(circle)))
 
 
 def _verify(
@@ -307,7 +391,9 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     for batch, borders in whole_groups(sliced(batches), ["leader", "meeting"]):
         sets = shingler.sets(batch["text"])
-        own, other, copies = (batch[name].to_numpy() for name in ("part", "other", "copies"))
+        own, other, copies, circles = (
+            batch[name].to_numpy() for name in ("part", "other", "copies", "circle")
+        )
         led_by = batch["positions"].to_numpy(zero_copy_only=False)
         roots, degrees = np.arange(len(batch)), np.zeros(len(batch), np.int64)
         for start, end in pairwise(borders.tolist()):
@@ -315,6 +401,7 @@ def _verify(
             links = Neighbourhood(sets[start:end], threshold).links(sides)
             for member, partners, first_shared in links:
                 partners = partners[np.isin(first_shared, led_by[start + member])]
+                partners = partners[circles[start + partners] != circles[start + member]]
                 degrees[start + member] += copies[start + partners].sum()
                 degrees[start + partners] += copies[start + member]
                 merged = np.append(trees[partners], trees[member])

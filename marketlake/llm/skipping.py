@@ -99,25 +99,40 @@ class Neighbourhood:
         self._sizes = np.array([len(tokens) for tokens in sets])
         self._offsets = offsets_of(self._sizes)
         owners = run_numbers(self._offsets)
-        _, self._codes, holders = np.unique(
+        tokens, self._codes, holders = np.unique(
             np.concatenate(sets), return_inverse=True, return_counts=True
         )
-        self._index_differences(owners, 2 * holders > len(sets))
+        in_pivot = 2 * holders > len(sets)
+        self.pivot = tokens[in_pivot]
+        self._index_differences(owners, in_pivot)
         self._index_prefixes(owners, len(holders))
 
     def overlaps(self, member: int) -> np.ndarray:
         """How many tokens a member shares with each member."""
         differing = self._differences[self._difference_offsets[member] :][: self._distances[member]]
         alike = self._listed[ranges(self._list_offsets[differing], self._list_lengths[differing])]
-        lacking = self._pivot_size - self._pivot_overlaps[member]
+        lacking = len(self.pivot) - self._pivot_overlaps[member]
         return self._pivot_overlaps - lacking + np.bincount(alike, minlength=len(self._sizes))
 
+    def linked_with(self, member: int) -> np.ndarray:
+        """Which members reach the threshold with a member, itself included."""
+        needed = self._threshold.needed_overlap(self._sizes[member], self._sizes)
+        return self.overlaps(member) >= needed
+
+    def core(self) -> np.ndarray:
+        """Which members are so close to the pivot that any two such sets link, wherever they are.
+
+        Two sets share at least the pivot less what each lacks of it. A member of the core uses up
+        at most half of what that bound can spare.
+        """
+        needed = self._threshold.needed_overlap(self._sizes, self._sizes)
+        return 2 * self._pivot_overlaps - len(self.pivot) >= needed
+
     def links(self, sides: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each member with the later members that it links to, and the position in its own set
         of the first token that it shares with each. With ``sides``, links must cross them."""
         for member in range(len(self._sizes) - 1):
-            needed = self._threshold.needed_overlap(self._sizes[member], self._sizes)
-            linked = self.overlaps(member) >= needed
+            linked = self.linked_with(member)
             if sides is not None:
                 linked &= sides != sides[member]
             partners = np.flatnonzero(linked[member + 1 :]) + member + 1
@@ -133,7 +148,7 @@ class Neighbourhood:
         pivot, common = np.flatnonzero(in_pivot), in_pivot[self._codes]
         present = np.zeros((len(self._sizes), len(pivot)), bool)
         present[owners[common], (np.cumsum(in_pivot) - 1)[self._codes[common]]] = True
-        self._pivot_size, self._pivot_overlaps = len(pivot), present.sum(axis=1)
+        self._pivot_overlaps = present.sum(axis=1)
         lackers, lacked = np.nonzero(~present)
         members = np.concatenate([lackers, owners[~common]])
         tokens = np.concatenate([pivot[lacked], self._codes[~common]])

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,6 +8,7 @@ import pytest
 
 from marketlake.llm import jaccard, queries, sql
 from marketlake.llm.jaccard import PartSizes, drop_near_duplicates, jaccard_join
+from marketlake.llm.meetings import across_parts, with_part_counts
 from marketlake.llm.skipping import Neighbourhood, Threshold, have_partners, signature
 from tests.llm.support import corpus_sql, documents, edited, odd_rows, ordered, prose, words_of
 from tests.support import assert_same_table, rows_of
@@ -59,6 +61,34 @@ def test_a_link_counts_once_even_where_parts_are_empty(spark):
     assert rows_of(joined) == [(n, 77, n - n % 2, 1) for n in range(40)]
 
 
+def crowded_rows():
+    """Two groups that overlap, each of close variants, looser ones and some exact copies."""
+    base = prose("crowd", 150)
+    texts = [f"{base} ending{n}" for n in range(50)]
+    texts += [f"{edited(base, 'sibling', 3)} ending{n}" for n in range(25)]
+    texts += [edited(base, seed, 1 + seed % 5) for seed in range(30)]
+    return list(enumerate(texts + texts[::9]))
+
+
+def test_circles_change_neither_link_counts_nor_the_rows_that_stay(spark):
+    rows, parts = crowded_rows(), PartSizes(entries=16, sets=12)
+    expected = brute_force(rows, 5, Fraction("0.8"))
+    assert rows_of(jaccard_join(documents(spark, rows), parts=parts)) == expected
+    kept = drop_near_duplicates(documents(spark, rows), parts=parts)
+    assert rows_of(kept, "doc_id") == sorted({(root,) for _, _, root, _ in expected})
+
+
+def test_settled_sets_meet_every_open_one_but_travel_only_once_per_open_part(spark):
+    sets = spark.range(400).selectExpr("id DIV 200 AS token", "id AS set_id", "id >= 7 AS settled")
+    counted = with_part_counts(sets, "token", PartSizes(entries=4).for_entries)
+    meetings = defaultdict(set)
+    for set_id, meeting in rows_of(across_parts(counted, "token"), "set_id", "meeting"):
+        meetings[set_id].add(meeting)
+    assert sorted(meetings) == list(range(200))
+    assert all(meetings[a] & meetings[b] for a in range(7) for b in range(200))
+    assert all(len(meetings[settled]) == 2 for settled in range(7, 200))
+
+
 def test_the_query_gives_the_rows_of_its_sql(spark, market):
     expected = corpus_sql(market, sql.JACCARD_JOIN_SQL)
     assert_same_table(queries.jaccard_join(spark, market.folder), expected)
@@ -127,3 +157,12 @@ def test_derived_answers_equal_computed_ones(seed):
         for partner, position in zip(partners, positions)
     ]
     assert found == list(true_links(sets, 0.8))
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9, 1.0])
+def test_any_two_members_of_a_core_link(similarity):
+    chance = np.random.default_rng(0)
+    sets = [np.setxor1d(np.arange(100), chance.choice(200, n // 2)) for n in range(160)]
+    core = np.flatnonzero(Neighbourhood(sets, Threshold.of(similarity)).core())
+    assert 2 <= len(core) < len(sets)
+    assert set(combinations(core, 2)) <= {(a, b) for a, b, _ in true_links(sets, similarity)}
