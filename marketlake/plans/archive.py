@@ -9,7 +9,7 @@ from marketlake.operators.columns import column_or_null
 from marketlake.operators.union import union_by_name
 from marketlake.sources.bronze import Scan, consume_trees, list_files
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, switch_table
+from marketlake.sources.parquet import Stored, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def import_prices(spark: SparkSession, folder: str, lake: Lake) -> ArchiveReport
         scan = scans[ARCHIVED_PRICES]
         if not scan.parts:
             raise FileNotFoundError(f"no readable Parquet file at {folder}")
-        table = switch_table(union_by_name(map(_timed, scan.parts)), lake.silver(ARCHIVED_PRICES))
+        table = replace_table(union_by_name(map(_timed, scan.parts)), lake.silver(ARCHIVED_PRICES))
         return ArchiveReport(table, list_files(spark, folder).count(), scan.unreadable)
 
     report = consume_trees(spark, {ARCHIVED_PRICES: folder}, store)

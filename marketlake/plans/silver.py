@@ -16,13 +16,7 @@ from marketlake.plans.answers import newest_statements, within_lookback
 from marketlake.session import SPLIT_HOT_KEYS, session_defaults
 from marketlake.sources.bronze import Scan, consume_trees
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import (
-    Stored,
-    empty_table,
-    replace_table,
-    replace_united,
-    switch_table,
-)
+from marketlake.sources.parquet import Stored, empty_table, replace_table, replace_united
 from marketlake.sources.raw import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -114,7 +108,7 @@ def build_financials_master(
 
     def write(tables: Mapping[str, DataFrame]) -> Stored:
         master = financials_master(union_by_name(tables.values()))
-        return switch_table(master, lake.silver(FINANCIALS_MASTER))
+        return replace_table(master, lake.silver(FINANCIALS_MASTER))
 
     return _build(spark, {folder: folder for folder in folders}, write)
 
@@ -146,7 +140,7 @@ def build_current_line_items(spark: SparkSession, folder: str, lake: Lake, as_of
 def consolidate_tree(spark: SparkSession, folder: str, lake: Lake, table: str) -> SilverReport:
     """Replace a silver table with all readable files of a bronze tree, rows unchanged."""
     target = lake.silver(table)
-    return _build(spark, {table: folder}, lambda tables: switch_table(tables[table], target))
+    return _build(spark, {table: folder}, lambda tables: replace_table(tables[table], target))
 
 
 def _build(

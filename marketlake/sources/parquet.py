@@ -41,19 +41,18 @@ class Stored:
 def replace_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), **totals: Column
 ) -> Stored:
-    """Create or replace a table. ``totals`` are aggregates to take while writing."""
-    return _write(rows, path, "overwrite", partition_by, totals, partitionOverwriteMode="static")
+    """Write a table beside the stored one, and put it in that one's place once it is complete.
 
-
-def switch_table(rows: DataFrame, path: str) -> Stored:
-    """Write a table beside the stored one, and put it in that one's place once it is complete."""
+    A failed write thus leaves the stored table as it was, and ``rows`` may be derived from it.
+    ``totals`` are aggregates to take while writing.
+    """
     with _written_beside(rows.sparkSession, path) as draft:
-        totals = append_table(rows, draft).totals
-    return Stored(path, rows.sparkSession.read.schema(rows.schema).parquet(path), totals)
+        written = append_table(rows, draft, partition_by, **totals)
+    return Stored(path, rows.sparkSession.read.schema(rows.schema).parquet(path), written.totals)
 
 
 def replace_united(tables: Mapping[str, DataFrame], path: str, tag: str) -> Stored:
-    """Like ``switch_table`` for the ``tagged_union`` of some tables, partitioned by the tag.
+    """Like ``replace_table`` for the ``tagged_union`` of some tables, partitioned by the tag.
 
     Each partition stores only the columns that it has, since writing the others as nulls would
     take several times as long. Parquet's summary file, written last, has the schema of the whole.

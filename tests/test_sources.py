@@ -188,6 +188,15 @@ def test_replacing_counts_rows_and_leaves_no_old_ones(spark, lake):
     assert (rows_of(stored.rows, "key", "n"), stored.totals) == ([("a", 3)], {"rows": 1, "top": 3})
 
 
+def test_a_table_outlives_a_failed_replacement_and_may_be_replaced_from_itself(spark, lake):
+    stored = replace_table(table(spark, PAIRS, ("a", 0), ("b", 2)), lake.gold("t"))
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        replace_table(stored.rows.selectExpr("key", "1 / n AS n"), lake.gold("t"))
+    assert rows_of(spark.read.parquet(lake.gold("t"))) == [("a", 0), ("b", 2)]
+    assert rows_of(replace_table(stored.rows.where("n > 0"), lake.gold("t")).rows) == [("b", 2)]
+    assert rows_of(read_tree(spark, f"{lake.root}/gold")) == [("b", 2)]
+
+
 def test_rows_and_counts_are_exact_when_tasks_fail_and_are_retried(spark, lake):
     @F.udf("long")
     def fail_once(n):
