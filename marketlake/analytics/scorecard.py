@@ -36,39 +36,24 @@ def scorecard(
     Each input is read once and reduced to one row per ticker, so the joins share that
     partitioning and need no shuffle of their own.
     """
-    companies = (
-        company_dimension(overviews, "company_name", "sector_level1", "market_cap")
-        .withColumnRenamed("market_cap", "overview_market_cap")
-        .join(latest_reports(lines, rules, DISTRESS_MEASURES), "ticker", "left")
-    )
-    return _with_findings(companies, ratios, prices).selectExpr(
-        "ticker",
-        "company_name",
-        "sector_level1",
-        "overview_market_cap AS market_cap",
-        "rating",
-        "volatility",
-        "sharpe",
-        "intrinsic_value",
-        "z_score",
-        "zone",
-    )
+    profiles = company_dimension(overviews, "company_name", "sector_level1", "market_cap")
+    return _scorecard(profiles, latest_reports(lines, rules, DISTRESS_MEASURES), ratios, prices)
+
+
+def gold_scorecard(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ``scorecard`` from a lake's stored gold tables alone, without pivoting line items."""
+    profiles, reports, ratios, prices = _gold_inputs(spark, lake)
+    return _scorecard(profiles, latest_of(reports, DISTRESS_MEASURES), ratios, prices)
 
 
 def ranking(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every company's latest return on equity with its rank, and its grade, volatility, value and
     distress score, from a lake's stored gold tables alone."""
-
-    def facts(dataset: str) -> DataFrame:
-        stored = gold.read_gold(spark, lake, gold.DATASET_TABLES[dataset])
-        return conform(stored, StructType.fromDDL(SCHEMAS[CORPORATE_TABLES[dataset]]))
-
-    names = gold.read_gold(spark, lake, gold.PROFILES).select("ticker", "company_name")
-    reports = gold.read_gold(spark, lake, gold.MEASURES)
-    needed = {name: column_or_null(reports, [name], "double") for name in DISTRESS_MEASURES}
-    reports = latest_of(reports.withColumns(needed), [*needed, "roe_pct"])
+    profiles, reports, ratios, prices = _gold_inputs(spark, lake)
+    reports = latest_of(reports, [*DISTRESS_MEASURES, "roe_pct"])
+    names = profiles.select("ticker", "company_name")
     companies = names.join(reports.withColumnRenamed("roe_pct", "reported_roe"), "ticker", "left")
-    found = _with_findings(companies, facts("ratio_summary"), facts("price_history"))
+    found = _with_findings(companies, ratios, prices)
     return with_rank(found, "reported_roe", "roe_rank").selectExpr(
         "ticker",
         "company_name",
@@ -89,6 +74,39 @@ def store_scorecard(rows: DataFrame, lake: Lake) -> Stored:
     return stored
 
 
+def _gold_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, ...]:
+    """The stored profiles, reports, ratio series and prices; a column that gold lacks is null."""
+
+    def facts(dataset: str) -> DataFrame:
+        stored = gold.read_gold(spark, lake, gold.DATASET_TABLES[dataset])
+        return conform(stored, StructType.fromDDL(SCHEMAS[CORPORATE_TABLES[dataset]]))
+
+    profiles = gold.read_gold(spark, lake, gold.PROFILES)
+    reports = gold.read_gold(spark, lake, gold.MEASURES)
+    needed = {name: column_or_null(reports, [name], "double") for name in DISTRESS_MEASURES}
+    return profiles, reports.withColumns(needed), facts("ratio_summary"), facts("price_history")
+
+
+def _scorecard(
+    profiles: DataFrame, reports: DataFrame, ratios: DataFrame, prices: DataFrame
+) -> DataFrame:
+    companies = profiles.selectExpr(
+        "ticker", "company_name", "sector_level1", "market_cap AS overview_market_cap"
+    )
+    return _with_findings(companies.join(reports, "ticker", "left"), ratios, prices).selectExpr(
+        "ticker",
+        "company_name",
+        "sector_level1",
+        "overview_market_cap AS market_cap",
+        "rating",
+        "volatility",
+        "sharpe",
+        "intrinsic_value",
+        "z_score",
+        "zone",
+    )
+
+
 def _with_findings(companies: DataFrame, ratios: DataFrame, prices: DataFrame) -> DataFrame:
     """Add grade, price risk, value and distress score to companies with their latest report."""
     latest = latest_ratios(ratios, ["debt_to_equity", "roe", "market_cap"])

@@ -230,11 +230,15 @@ def build_all_layers(
     )
 
 
-def build_scorecard(spark: SparkSession, data: str, lake: Lake) -> None:
-    """Replace the dashboard's table of all companies."""
-    tables = ("company_overviews", "ratio_summaries", "price_history")
-    inputs = (read_raw(spark, data, table) for table in tables)
-    scorecard.store_scorecard(scorecard.scorecard(*inputs, *lines_and_rules(spark, data)), lake)
+def build_scorecard(spark: SparkSession, lake: Lake, *, data: str | None = None) -> None:
+    """Replace the dashboard's table of all companies, from gold or else from given raw data."""
+    if data is None:
+        rows = scorecard.gold_scorecard(spark, lake)
+    else:
+        tables = ("company_overviews", "ratio_summaries", "price_history")
+        inputs = (read_raw(spark, data, table) for table in tables)
+        rows = scorecard.scorecard(*inputs, *lines_and_rules(spark, data))
+    scorecard.store_scorecard(rows, lake)
 
 
 def sync_corporate(spark: SparkSession, lake: Lake, database: str) -> None:

@@ -38,8 +38,9 @@ def test_a_bad_parameter_gives_a_message_and_a_failure_status(spark, small_marke
 
 
 def test_the_single_table_jobs_write_their_gold_tables(spark, small_market, lake):
-    for job in ("append-page-metrics", "refresh-measures", "build-scorecard", "build-all-layers"):
+    for job in ("append-page-metrics", "refresh-measures", "build-all-layers"):
         assert main([job, small_market.folder, lake.root]) == 0
+    assert main(["build-scorecard", lake.root, "--data", small_market.folder]) == 0
     assert sorted(path.name for path in Path(lake.root, "gold").iterdir()) == [
         "fact_financials.parquet",
         "fact_page_metrics.parquet",

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlake import commands
-from marketlake.analytics.scorecard import ranking
+from marketlake.analytics.scorecard import SCORECARD, ranking
 from marketlake.analytics.sql import LAKE_REFRESH_SQL
+from marketlake.cli import main
 from marketlake.lookups import records
 from marketlake.operators.groups import with_rank
 from marketlake.plans import archive, gold, layers
@@ -37,6 +38,16 @@ def test_companies_are_ranked_and_scored_from_gold_alone(spark, small_market, re
     assert_same_table(ranking(spark, lake), small_market.sql(LAKE_REFRESH_SQL))
 
 
+def test_the_scorecard_is_built_from_gold_alone(spark, small_market, refreshed, lake):
+    shutil.copytree(Path(refreshed.root, "gold"), Path(lake.root, "gold"))
+    assert main(["build-scorecard", lake.root]) == 0
+    stored = gold.read_gold(spark, lake, SCORECARD)
+    findings = ["ticker", "company_name", "rating", "volatility", "intrinsic_value", "z_score"]
+    assert_same_table(stored.select(findings), small_market.sql(LAKE_REFRESH_SQL).select(findings))
+    profiles, described = gold.read_gold(spark, lake, gold.PROFILES), stored.columns[:4]
+    assert rows_of(stored, *described) == rows_of(profiles, *described)
+
+
 def test_a_restart_doubles_nothing_and_every_run_is_recorded(spark, refreshed):
     failed, succeeded = (
         spark.read.parquet(refreshed.control(RUN_AUDIT)).orderBy("started_at").collect()
