@@ -15,12 +15,24 @@ PLACE_ZOOM, COUNTRY_ZOOM = 14, 5
 MAX_MARKER_OFFSET_DEGREES = 0.03
 
 
-def with_place(companies: DataFrame, places: DataFrame, address: str = "address_kbs") -> DataFrame:
+def with_place(
+    companies: DataFrame,
+    places: DataFrame,
+    address: str = "address_kbs",
+    merge_spellings: bool = False,
+) -> DataFrame:
     """Add the ``region``, ``lat``, ``lon`` and ``zoom`` of the first place in dictionary order
-    whose keyword occurs in the address. The dictionary is searched in place, without a join."""
-    entries = sorted(dictionary_rows(places, "the table of places"), key=lambda row: row.ord)
-    fields = "keyword string, region string, lat double, lon double"
-    dictionary = literal_table((entry.asDict() for entry in entries), fields)
+    whose keyword occurs in the address. The dictionary is searched in place, without a join.
+
+    Each spelling of a place has its own label. With ``merge_spellings``, all entries at one point
+    take the label of the first, so that a city is not counted as several regions.
+    """
+    rows = sorted(dictionary_rows(places, "the table of places"), key=lambda row: row.ord)
+    entries, labels = [row.asDict() for row in rows], {}
+    if merge_spellings:
+        for entry in entries:
+            entry["region"] = labels.setdefault((entry["lat"], entry["lon"]), entry["region"])
+    dictionary = literal_table(entries, "keyword string, region string, lat double, lon double")
     named = F.filter(dictionary, lambda place: F.col("_text").contains(place["keyword"]))
     located = companies.withColumn("_text", F.lower(address)).withColumn("_place", F.get(named, 0))
     return located.withColumns(

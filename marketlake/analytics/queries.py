@@ -84,12 +84,13 @@ def dcf_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return valuation.value_grid(reports)
 
 
-def altman_z_score(spark: SparkSession, folder: str) -> DataFrame:
+def altman_z_score(spark: SparkSession, folder: str, *, list_missing: bool = False) -> DataFrame:
     """Each company's bankruptcy score and its zone: safe, grey or distress."""
     reports = latest_reports(*lines_and_rules(spark, folder), valuation.DISTRESS_MEASURES)
     values = ratios.latest_ratios(read_raw(spark, folder, "ratio_summaries"), ["market_cap"])
     scored = valuation.with_distress_score(reports.join(values, "ticker", "left"))
-    return scored.select("ticker", "report_period", "z_score", "zone")
+    gaps = ["inputs_missing"] if list_missing else []
+    return scored.select("ticker", "report_period", "z_score", "zone", *gaps)
 
 
 def asset_structure(spark: SparkSession, folder: str, *, impute: bool = False) -> DataFrame:
@@ -127,14 +128,20 @@ def company_geocode(spark: SparkSession, folder: str) -> DataFrame:
     return geography.map_markers(_located(spark, folder))
 
 
-def region_sector_counts(spark: SparkSession, folder: str) -> DataFrame:
+def region_sector_counts(
+    spark: SparkSession, folder: str, *, merge_spellings: bool = False
+) -> DataFrame:
     """The number of companies and their market value per region and sector."""
-    return geography.region_sectors(_located(spark, folder, "sector_vci", "market_cap_vci"))
+    located = _located(spark, folder, "sector_vci", "market_cap_vci", merge=merge_spellings)
+    return geography.region_sectors(located)
 
 
-def dominant_sector_by_region(spark: SparkSession, folder: str, *, regions: int = 6) -> DataFrame:
+def dominant_sector_by_region(
+    spark: SparkSession, folder: str, *, regions: int = 6, merge_spellings: bool = False
+) -> DataFrame:
     """The strongest industry clusters: the leading sector of the top regions."""
-    return geography.leading_clusters(region_sector_counts(spark, folder), regions)
+    counts = region_sector_counts(spark, folder, merge_spellings=merge_spellings)
+    return geography.leading_clusters(counts, regions)
 
 
 def sector_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +201,8 @@ def lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.ranking(spark, lake)
 
 
-def _located(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+def _located(spark: SparkSession, folder: str, *columns: str, merge: bool = False) -> DataFrame:
     overviews = read_raw(spark, folder, "company_overviews")
     newest = newest_overviews(overviews, "address_kbs", *columns)
-    return geography.with_place(newest, read_raw(spark, folder, "place_keywords"))
+    places = read_raw(spark, folder, "place_keywords")
+    return geography.with_place(newest, places, merge_spellings=merge)

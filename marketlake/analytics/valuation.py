@@ -106,12 +106,15 @@ def value_grid(
 
 def with_distress_score(reports: DataFrame, market_cap_in_billions: bool = True) -> DataFrame:
     """Add Altman's (1968) ``z_score`` and its ``zone`` to rows that have the distress measures and
-    a ``market_cap``. Missing inputs count as 0, and missing divisors as 1.
+    a ``market_cap``. Missing inputs count as 0, and missing divisors as 1; ``inputs_missing``
+    names them, since a score may be low for lack of figures alone.
 
     The market value is taken in billions. Where statements are in dong, that all but removes its
     term; ``market_cap_in_billions=False`` takes it as it is.
     """
-    filled = reports.fillna(0, [*DISTRESS_MEASURES, "market_cap"])
+    inputs = [*DISTRESS_MEASURES, "market_cap"]
+    missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in inputs))
+    filled = reports.withColumn("inputs_missing", missing).fillna(0, inputs)
     assets = F.expr("if(total_assets = 0, 1, total_assets)")
     liabilities = F.expr("if(total_liabilities > 0, total_liabilities, 1)")
     market_value = in_billions("market_cap") if market_cap_in_billions else F.col("market_cap")

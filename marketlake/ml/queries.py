@@ -19,10 +19,11 @@ from marketlake.sources.raw import read_raw
 from marketlake.sources.scratch import stage
 
 
-def feature_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of model features per company, with the net income of its last period."""
+def feature_frame(spark: SparkSession, folder: str, *, by_year: bool = False) -> DataFrame:
+    """One row of model features per company, with the net income of its last period or year."""
     latest = canonical_series(_features(spark, folder))
-    return features.with_net_income(latest, *lines_and_rules(spark, folder))
+    with_income = features.with_yearly_net_income if by_year else features.with_net_income
+    return with_income(latest, *lines_and_rules(spark, folder))
 
 
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,3 +115,21 @@ def test_sector_quartiles_lie_at_their_ranks(spark, delivery):
         for fraction, value in zip((0.25, 0.5, 0.75), quartiles):
             ranks = range(bisect.bisect_left(ranked, value) + 1, bisect.bisect(ranked, value) + 1)
             assert any(abs(rank - fraction * n) <= 0.001 * n + 1 for rank in ranks)
+
+
+def test_a_distress_score_names_the_inputs_that_it_lacks(spark):
+    names = [*valuation.DISTRESS_MEASURES, "market_cap"]
+    complete, gappy = [0.0] * len(names), [None, *[1.0] * (len(names) - 2), None]
+    reports = table(spark, ", ".join(f"{name} double" for name in names), complete, gappy)
+    scored = valuation.with_distress_score(reports)
+    assert values_of(scored, "inputs_missing") == ["", "net_revenue,market_cap"]
+
+
+def test_the_spellings_of_a_place_can_count_as_one_region(spark, market):
+    apart = queries.region_sector_counts(spark, market.folder)
+    merged = queries.region_sector_counts(spark, market.folder, merge_spellings=True)
+    labels = market.sql("SELECT arg_min(region, ord) FROM place_keywords GROUP BY lat, lon")
+    first_labels = {*labels[0].to_pylist(), geography.UNKNOWN_REGION}
+    assert set(values_of(merged, "region")) <= first_labels
+    assert not set(values_of(apart, "region")) <= first_labels
+    assert sum(values_of(merged, "companies")) == sum(values_of(apart, "companies"))
