@@ -58,7 +58,7 @@ class Match(NamedTuple):
 
 @dataclass(frozen=True)
 class Shingles:
-    """The weighted shingles of several texts, with case and ASCII punctuation set aside."""
+    """The weighted shingles of several texts, with case and punctuation set aside."""
 
     hashes: np.ndarray
     weights: np.ndarray

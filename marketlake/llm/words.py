@@ -1,6 +1,7 @@
 """Words and shingles of many texts at once, as arrays of 64-bit hashes."""
 
 import string
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,13 @@ from marketlake.llm.batches import offsets_of, ranges, run_numbers
 # An odd multiplier with well-spread bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Beyond ASCII: invisible characters go, other marks and spaces separate words, and in the scripts
+# that are written without spaces each character is a word.
+_RESPELLINGS = {
+    r"\p{Cf}": "",
+    r"[^\x00-\x7F\pL\pN\pM]": " ",
+    r"[\p{Han}\p{Hiragana}\p{Katakana}]": r" \0 ",
+}
 
 
 def readable(text: ColumnOrName) -> Column:
@@ -68,7 +76,11 @@ class Words:
 
     @classmethod
     def plain(cls, texts: pa.Array) -> "Words":
-        """The words whatever their case, with ASCII punctuation as a further separator."""
+        """The words whatever their case, typography and Unicode form, without punctuation."""
+        composed = [unicodedata.normalize("NFKC", text) for text in texts.to_pylist()]
+        texts = pa.array(composed, pa.string())
+        for pattern, replacement in _RESPELLINGS.items():
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
         spaced = [text.translate(_PUNCTUATION_TO_SPACE) for text in as_bytes(texts)]
         return cls.of(pa.array(spaced, pa.binary()).view(pa.string()), fold_case=True)
 

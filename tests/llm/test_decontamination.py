@@ -1,4 +1,5 @@
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,32 @@ def test_skipping_hopeless_windows_loses_no_match(matching):
     assert found == list(every_window(texts, items, matching)) and len(found) > 15
 
 
+@pytest.mark.parametrize(
+    "retyped",
+    [
+        lambda text: text.replace("'", "\N{RIGHT SINGLE QUOTATION MARK}"),
+        lambda text: text.replace(" ", "\N{NO-BREAK SPACE}"),
+        lambda text: text.replace(" ", "\N{EM DASH}"),
+        lambda text: text.replace("fi", "\N{LATIN SMALL LIGATURE FI}"),
+        lambda text: text.replace("fi", "\N{SOFT HYPHEN}fi"),
+        lambda text: unicodedata.normalize("NFD", text.upper()),
+    ],
+    ids=["apostrophes", "spaces", "dashes", "ligatures", "soft hyphens", "accents"],
+)
+def test_typography_does_not_hide_an_item(retyped):
+    item = " ".join(f"l'éfi{word}" for word in RIDDLE.split())
+    (match,) = ItemIndex(pa.array([item]), Matching()).matches(pa.array([f"«{retyped(item)}»"]))
+    assert (match.distance, match.similarity) == (0, 1)
+
+
+def test_an_item_is_found_in_a_script_without_spaces():
+    # Made-up runs of Han characters.
+    before, item, after = ("".join(map(chr, range(at, at + 18))) for at in (0x4E00, 0x5E00, 0x6E00))
+    index = ItemIndex(pa.array([item]), Matching())
+    (match,) = index.matches(pa.array([before + after, before + item + after]))
+    assert (match.row, match.first_word, match.similarity) == (1, 18, 1)
+
+
 def test_a_very_long_item_is_verified_once_and_not_at_every_nearby_window():
     item = prose("book", 30_000)
     (match,) = ItemIndex(pa.array([item]), Matching()).matches(
