@@ -5,7 +5,8 @@ The counts are sharded by the hash of the n-gram and looked up in batches, as in
 its distinct n-grams, with their local training counts, to the shards. A shard adds them up and
 answers with the totals in the order asked. The block then builds the part of the automaton that its
 own texts can reach, and traverses it. Nothing is pruned or broadcast, and however frequent an
-n-gram is, it travels once per block.
+n-gram is, it travels once per block. Where the blocks are too many for one task to hear from all of
+them, their requests are merged on the way up a tree of relays, and the totals handed back down.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -24,11 +26,13 @@ from marketlake.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from marketlake.llm.batches import offsets_of, ranges, run_borders, sliced
 from marketlake.llm.tables import stage
 from marketlake.llm.words import Words, extend_hash, readable
+from marketlake.parameters import require_between
 from marketlake.sources.parquet import Stored
 from marketlake.sources.scratch import release
 
 BLOCK_BYTES = 1 << 22
 SHARD_TOKENS = 1 << 20
+FAN_IN = 1 << 16
 
 # Every text stands between these two. Their spellings hold a space, which no word does.
 _START, _END = 0, 1
@@ -47,6 +51,7 @@ def score_documents(
     held_out: Column,
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Learn from all rows where ``held_out`` is not true, and score every row.
 
@@ -58,8 +63,9 @@ def score_documents(
 
     Repeated rows are learnt and scored as often as they occur. Without training rows every token
     has probability 1, and no rows give no rows. N-grams are told apart by 64-bit hashes. No result
-    depends on ``block_bytes``.
+    depends on ``block_bytes`` or on ``fan_in``, about the most requests that are added up at once.
     """
+    require_between("fan_in", fan_in, 2, 1 << 24)
     texts = documents.select(
         F.col("doc_id").cast("bigint"),
         (~held_out.eqNullSafe(True)).alias("training"),
@@ -72,7 +78,7 @@ def score_documents(
         tokens=F.zeroifnull(F.sum("n_tokens")),
         training=F.zeroifnull(F.sum("n_training")),
     )
-    words, *higher = [_look_up(blocks, order) for order in range(1, smoothing.order + 1)]
+    words, *higher = [_look_up(blocks, order, fan_in) for order in range(1, smoothing.order + 1)]
     answers = words.rows
     for looked_up in higher:
         answers = answers.unionByName(looked_up.rows)
@@ -113,16 +119,28 @@ class _Block:
         return keys, ends, numbers
 
 
-def _look_up(blocks: Stored, order: int) -> Stored:
+def _look_up(blocks: Stored, order: int, fan_in: int) -> Stored:
     """For each block and shard, the training counts of the block's n-grams of one order."""
     partitions = int(blocks.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(partitions, blocks.totals["tokens"] // SHARD_TOKENS)
     requests = blocks.rows.mapInArrow(partial(_ask, order, n_shards), _REQUESTS)
-    answers = requests.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    answers = _answered(requests, blocks.written, fan_in)
     seen = F.zeroifnull(F.sum("n_seen"))
     return stage(answers.withColumn("order", F.lit(order)), "counts", seen=seen)
 
 
+def _answered(requests: DataFrame, n_blocks: int, fan_in: int) -> DataFrame:
+    """The answer to each request. To the level above it, a relay is a block like any other."""
+    if n_blocks <= fan_in:
+        return requests.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    n_relays = -(-n_blocks // fan_in)
+    relayed = requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(n_relays)))
+    relayed = relayed.groupBy("shard", "relay")
+    totals = _answered(relayed.applyInArrow(_merge_requests, _REQUESTS), n_relays, fan_in)
+    totals = stage(totals, "relayed").rows.groupBy("shard", "block")
+    return relayed.cogroup(totals).applyInArrow(_hand_down, _ANSWERS)
+
+
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, size=block_bytes):
         words = Words.of(batch["text"])
@@ -169,19 +187,48 @@ def _ask(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    local = [_unpack(counts) for counts in requests["counts"].to_pylist()]
-    numbers, keys = pd.factorize(np.frombuffer(b"".join(requests["keys"].to_pylist()), np.uint64))
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, numbers, np.concatenate(local))
-    answers = np.split(totals[numbers], offsets_of(list(map(len, local)))[1:-1])
-    n_seen = np.zeros(len(requests), np.int64)
-    n_seen[0] = np.count_nonzero(totals)
+    numbers, keys = pd.factorize(_asked_keys(requests))
+    totals = _added_counts(requests, numbers, len(keys))
+    return _answers(requests, totals[numbers], np.count_nonzero(totals))
+
+
+def _merge_requests(requests: pa.Table) -> pa.Table:
+    keys, numbers = np.unique(_asked_keys(requests), return_inverse=True)
+    return pa.table(
+        {
+            "block": requests["relay"][:1],
+            "shard": requests["shard"][:1],
+            "keys": [keys.tobytes()],
+            "counts": [_pack(_added_counts(requests, numbers, len(keys)))],
+        }
+    )
+
+
+def _hand_down(requests: pa.Table, answer: pa.Table) -> pa.Table:
+    _, numbers = np.unique(_asked_keys(requests), return_inverse=True)
+    totals = _unpack(answer["counts"][0].as_py())
+    return _answers(requests, totals[numbers], answer["n_seen"][0].as_py())
+
+
+def _asked_keys(requests: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(requests["keys"].to_pylist()), np.uint64)
+
+
+def _added_counts(requests: pa.Table, numbers: np.ndarray, n_keys: int) -> np.ndarray:
+    totals = np.zeros(n_keys, np.int64)
+    np.add.at(totals, numbers, np.concatenate(list(map(_unpack, requests["counts"].to_pylist()))))
+    return totals
+
+
+def _answers(requests: pa.Table, counts: np.ndarray, n_seen: int) -> pa.Table:
+    """Deal the counts of all asked keys out to the requests. The first one carries ``n_seen``."""
+    n_asked = pc.binary_length(requests["keys"]).to_numpy() // np.uint64().itemsize
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "counts": list(map(_pack, answers)),
-            "n_seen": n_seen,
+            "counts": list(map(_pack, np.split(counts, offsets_of(n_asked)[1:-1]))),
+            "n_seen": np.pad([n_seen], (0, len(requests) - 1)),
         }
     )
 

@@ -65,6 +65,14 @@ def test_the_automaton_gives_the_probabilities_of_the_definition(spark, smoothin
     )
 
 
+def test_counts_that_pass_through_two_levels_of_relays_give_the_same_scores(spark):
+    chance, smoothing = random.Random(6), Smoothing(order=2)
+    rows = [(n, " ".join(chance.choices(["the", "a", "b", f"w{n}"], k=30))) for n in range(40)]
+    held_out = F.col("doc_id") % 3 == 1
+    scored = score_documents(documents(spark, rows), held_out, smoothing, block_bytes=1, fan_in=4)
+    assert_scores(scored, brute_force(rows, lambda key: key % 3 == 1, smoothing))
+
+
 def test_the_probabilities_after_any_history_add_up_to_one():
     # One text "a a b" between start (0) and end (1); word 4 stands for all unknown ones.
     pairs = Grams(*np.array([[2, 2, 3, 1], [1, 1, 1, 1], [0, 2, 2, 3], [2, 2, 3, 1]]))
