@@ -1,4 +1,4 @@
-"""Finding and removing documents that contain an item of a benchmark, verbatim or lightly edited.
+"""Finding and removing documents that quote all or part of a benchmark item, even with edits.
 
 The items are indexed in parts of a bounded size, and each part is matched in one pass over the
 corpus. A benchmark that fits one part shuffles nothing of the corpus.
@@ -30,6 +30,8 @@ _MATCHES = pa.list_(
             "n_words": pa.int64(),
             "distance": pa.int32(),
             "similarity": pa.float64(),
+            "whole": pa.bool_(),
+            "item_word": pa.int64(),
         }
     )
 )
@@ -44,10 +46,11 @@ def find_contamination(
     """Per row: ``doc_id``, whether it is ``contaminated``, and its ``matches`` by ``item_id``.
 
     ``benchmark`` has ``item_id`` and ``text``. A match gives the best window for one item: its
-    ``first_word`` and ``n_words``, its Hamming ``distance`` and its exact ``similarity``. Of
-    equally good windows the first counts. Texts and items that are null or shorter than a shingle
-    match nothing, and neither does an empty benchmark. A repeated item counts once; every document
-    row is answered, repeated or without an id. No result depends on ``part_bytes``.
+    ``first_word`` and ``n_words``, its Hamming ``distance`` and its exact ``similarity`` to the
+    ``whole`` item or, failing that, to the excerpt from ``item_word`` on. Of equally good windows
+    the first counts. Texts and items that are null or shorter than a shingle match nothing, and
+    neither does an empty benchmark. A repeated item counts once; every document row is answered,
+    repeated or without an id. No result depends on ``part_bytes``.
     """
     matched = _with_matches(documents.select("doc_id", "text"), benchmark, matching, part_bytes)
     return matched.selectExpr("document.doc_id", "size(matches) > 0 AS contaminated", "matches")

@@ -25,12 +25,13 @@ def jaccard_join(
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document contains benchmark items, which ones, and its closest similarity."""
+    """Which benchmark items each document quotes, how many of them whole, and how closely."""
     documents, items = read_texts(spark, folder), read_table(spark, folder, "benchmark")
     return find_contamination(documents, items).selectExpr(
         "doc_id",
         "contaminated",
         "bigint(size(matches)) AS n_items",
+        "bigint(size(filter(matches, found -> found.whole))) AS n_whole_items",
         "array_join(transform(matches.item_id, id -> string(id)), ',') AS item_ids",
         "array_max(matches.similarity) AS similarity",
     )

@@ -21,7 +21,8 @@ from marketlake.llm.words import Words
 from marketlake.parameters import require_between
 
 _BITS = 64
-_WINDOWS_AT_ONCE = 2048
+_WINDOWS_AT_ONCE, _PAIRS_AT_ONCE = 2048, 1 << 22
+_EXCERPTS_PER_WORD = 4
 
 # A word weighs its bytes up to this many. Long words are the rare ones, and unlike frequencies,
 # lengths mean the same for every benchmark and corpus.
@@ -31,22 +32,31 @@ _HEAVIEST_WORD = 12
 @dataclass(frozen=True)
 class Matching:
     """A window matches an item if their fingerprints differ in at most ``radius`` of 64 bits and
-    their shingles have a weighted Jaccard ``similarity`` of at least this much."""
+    their shingles have a weighted Jaccard ``similarity`` of at least this much.
+
+    An item of more than ``excerpt_words`` words is also sought by overlapping excerpts of that
+    length, so a verbatim run that is a quarter longer is always found. ``None`` seeks whole items
+    only, which suits a benchmark whose items share long instructions.
+    """
 
     shingle_words: int = 3
     similarity: float = 0.6
     radius: int = 17
     blocks: int = 6
+    excerpt_words: int | None = 20
 
     def __post_init__(self) -> None:
         require_between("shingle_words", self.shingle_words, 1, 16)
         require_between("similarity", self.similarity, 0.05, 1)
         require_between("blocks", self.blocks, 4, 16)
         require_between("radius", self.radius, 0, 3 * self.blocks - 1)
+        if self.excerpt_words is not None:
+            require_between("excerpt_words", self.excerpt_words, self.shingle_words, 1 << 16)
 
 
 class Match(NamedTuple):
-    """A window of text number ``row``, from its word ``first_word`` on, that resembles ``item``."""
+    """A window of text number ``row``, from its word ``first_word`` on, that resembles ``item``:
+    the ``whole`` of it, or the excerpt that starts at its word ``item_word``."""
 
     row: int
     item: int
@@ -54,6 +64,8 @@ class Match(NamedTuple):
     n_words: int
     distance: int
     similarity: float
+    whole: bool
+    item_word: int
 
 
 @dataclass(frozen=True)
@@ -94,56 +106,92 @@ class Shingles:
         return bag
 
 
+class _Multimap:
+    """The places at which each key occurs in an array."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self._places = keys.argsort().astype(np.int32)
+        self._keys = keys[self._places]
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every occurrence of a wanted key, that key's number and the place."""
+        firsts = self._keys.searchsorted(wanted)
+        counts = self._keys.searchsorted(wanted, "right") - firsts
+        return np.repeat(np.arange(len(wanted)), counts), self._places[ranges(firsts, counts)]
+
+
+class _BlockTable:
+    """Finds the fingerprints whose bits from ``low`` to ``high`` are within ``radius`` of a
+    query's. Variants are listed once for each value of the block, however many share it."""
+
+    def __init__(
+        self, fingerprints: np.ndarray, groups: np.ndarray, low: int, high: int, radius: int
+    ) -> None:
+        flips = np.arange(1 << (high - low))
+        flips = flips[np.bitwise_count(flips) <= radius]
+        keys = _block_keys(fingerprints, groups, low, high)
+        self._bits, self._n_flips, self._values = (low, high), len(flips), np.unique(keys)
+        self._variants = _Multimap((self._values[:, None] ^ flips).ravel())
+        self._holders = _Multimap(keys)
+
+    def find(self, queries: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
+        asked, variants = self._variants.find(_block_keys(queries, group, *self._bits))
+        near, stored = self._holders.find(self._values[variants // self._n_flips])
+        return asked[near], stored
+
+
 class HammingIndex:
     """Returns every fingerprint of a query's group that lies within the radius."""
 
     def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, matching: Matching) -> None:
         self._fingerprints, self._radius = fingerprints, matching.radius
-        self._blocks = list(
-            pairwise(np.linspace(0, _BITS, matching.blocks + 1, dtype=int).tolist())
-        )
-        self._tables = []
-        for low, high in self._blocks:
-            flips = np.arange(1 << (high - low))
-            flips = flips[np.bitwise_count(flips) <= matching.radius // matching.blocks]
-            keys = (_block_keys(fingerprints, groups, low, high)[:, None] ^ flips).ravel()
-            order = keys.argsort()
-            self._tables.append((keys[order], (order // len(flips)).astype(np.int32)))
+        borders = np.linspace(0, _BITS, matching.blocks + 1, dtype=int).tolist()
+        self._tables = [
+            _BlockTable(fingerprints, groups, low, high, matching.radius // matching.blocks)
+            for low, high in pairwise(borders)
+        ]
 
     def search(self, queries: np.ndarray, group: int) -> np.ndarray:
         """One row per hit: the numbers of the query and the stored fingerprint, and a distance."""
         hits = []
-        for (low, high), (keys, entries) in zip(self._blocks, self._tables):
-            wanted = _block_keys(queries, group, low, high)
-            firsts = keys.searchsorted(wanted)
-            counts = keys.searchsorted(wanted, "right") - firsts
-            asked = np.repeat(np.arange(len(queries)), counts)
-            stored = entries[ranges(firsts, counts)]
+        for table in self._tables:
+            asked, stored = table.find(queries, group)
             distances = np.bitwise_count(queries[asked] ^ self._fingerprints[stored])
-            hits.append(np.column_stack([asked, stored, distances])[distances <= self._radius])
+            near = distances <= self._radius
+            hits.append(np.column_stack([asked[near], stored[near], distances[near]]))
         return np.unique(np.concatenate(hits), axis=0)
 
 
 class ItemIndex:
-    """Slides windows of every item's size, word by word, over whole texts."""
+    """Slides windows of the size of every item and excerpt, word by word, over whole texts.
+
+    Its entries are the whole items, in their order, and after them the excerpts.
+    """
 
     def __init__(self, texts: pa.Array, matching: Matching) -> None:
-        self._matching = matching
+        self._matching, self._n_items = matching, len(texts)
         self._items = items = Shingles.of(texts, matching.shingle_words)
-        starts, ends = items.offsets[:-1], items.offsets[1:]
-        self._hamming = HammingIndex(items.fingerprints(starts, ends), ends - starts, matching)
+        wholes = np.column_stack([np.arange(len(texts)), items.offsets[:-1], items.offsets[1:]])
+        excerpts = _excerpts(items, matching)
+        self._owners, self._starts, self._ends = np.concatenate([wholes, excerpts]).T
+        chunks = [*_chunks(wholes, _WINDOWS_AT_ONCE), *_chunks(excerpts, _WINDOWS_AT_ONCE)]
+        fingerprints = [items.fingerprints(chunk[:, 1], chunk[:, 2]) for chunk in chunks]
+        fingerprints = np.concatenate([np.zeros(0, np.uint64), *fingerprints])
+        sizes, reached = self._ends - self._starts, offsets_of(items.weights)
+        self._hamming = HammingIndex(fingerprints, sizes, matching)
         self._known = pd.Index(items.hashes).unique()
-        self._weights = np.diff(offsets_of(items.weights)[items.offsets])
-        lightest = pd.Series(self._weights).groupby(ends - starts).min()
-        self._lightest = lightest[lightest > 0].to_dict()
+        self._weights = reached[self._ends] - reached[self._starts]
+        groups = pd.Series(self._weights).groupby(sizes).agg(["min", "size"])
+        self._longest_first = list(groups[groups.index > 0][::-1].itertuples(name=None))
 
     def matches(self, texts: pa.Array) -> list[Match]:
-        """For each text and item, the most similar matching window, and of equals the first.
+        """For each text and item the best matching window: that of the whole item before those of
+        excerpts, then the most similar, and of equals the first.
 
         Candidates are verified from the most promising down, while they can still beat the best.
         """
         shingles, best = Shingles.of(texts, self._matching.shingle_words), {}
-        for candidate in sorted(self._candidates(shingles), key=_merit, reverse=True):
+        for candidate in self._candidates(shingles):
             leader = best.get(candidate[:2])
             if leader is None or _merit(candidate) > _merit(leader):
                 match = candidate._replace(similarity=self._similarity(shingles, candidate))
@@ -152,34 +200,68 @@ class ItemIndex:
         return sorted(best.values())
 
     def _candidates(self, shingles: Shingles) -> Iterator[Match]:
-        """The windows within the radius of an item, each with an upper bound on its similarity."""
+        """The windows within an entry's radius, each with an upper bound on its similarity."""
         known = np.flatnonzero(self._known.get_indexer(shingles.hashes) >= 0)
         reached = offsets_of(shingles.weights)
-        for size, lightest in self._lightest.items():
+        for size, lightest, n_entries in self._longest_first:
             needed = int(self._matching.similarity * lightest)
             windows = _viable_windows(shingles, known, size, needed)
-            for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-                chunk = windows[first : first + _WINDOWS_AT_ONCE]
+            for chunk in _chunks(windows, min(_PAIRS_AT_ONCE // n_entries + 1, _WINDOWS_AT_ONCE)):
                 fingerprints = shingles.fingerprints(chunk[:, 1], chunk[:, 2])
-                asked, items, distances = self._hamming.search(fingerprints, size).T
+                asked, entries, distances = self._hamming.search(fingerprints, size).T
                 rows, starts, ends, shared = chunk[asked].T
-                shared = np.minimum(shared, self._weights[items])
-                union = reached[ends] - reached[starts] + self._weights[items] - shared
-                first_words = starts - shingles.offsets[rows]
-                n_words = ends - starts + self._matching.shingle_words - 1
-                fields = rows, items, first_words, n_words, distances, shared / union
-                yield from map(Match, *(field.tolist() for field in fields))
+                shared, items = np.minimum(shared, self._weights[entries]), self._owners[entries]
+                union = reached[ends] - reached[starts] + self._weights[entries] - shared
+                fields = Match(
+                    row=rows,
+                    item=items,
+                    first_word=starts - shingles.offsets[rows],
+                    n_words=ends - starts + self._matching.shingle_words - 1,
+                    distance=distances,
+                    similarity=shared / union,
+                    whole=entries < self._n_items,
+                    item_word=self._starts[entries] - self._items.offsets[items],
+                )
+                hopeful = fields.similarity >= self._matching.similarity
+                candidates = map(Match, *(field[hopeful].tolist() for field in fields))
+                yield from sorted(candidates, key=_merit, reverse=True)
 
     def _similarity(self, shingles: Shingles, candidate: Match) -> float:
+        overhang = self._matching.shingle_words - 1
         start = shingles.offsets[candidate.row] + candidate.first_word
-        window = shingles.bag(start, start + candidate.n_words - self._matching.shingle_words + 1)
-        item = self._items.bag(*self._items.offsets[candidate.item :][:2])
-        shared = (window & item).total()
-        return shared / (window.total() + item.total() - shared)
-
-
-def _merit(match: Match) -> tuple[float, int]:
-    return match.similarity, -match.first_word
+        window = shingles.bag(start, start + candidate.n_words - overhang)
+        start, end = self._items.offsets[candidate.item :][:2]
+        if not candidate.whole:
+            start += candidate.item_word
+            end = start + self._matching.excerpt_words - overhang
+        sought = self._items.bag(start, end)
+        shared = (window & sought).total()
+        return shared / (window.total() + sought.total() - shared)
+
+
+def _merit(match: Match) -> tuple[bool, float, int, int]:
+    return match.whole, match.similarity, -match.first_word, -match.item_word
+
+
+def _chunks(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[first : first + size] for first in range(0, len(rows), size))
+
+
+def _excerpts(items: Shingles, matching: Matching) -> np.ndarray:
+    """Item, start and end of every excerpt. An item's last one ends with it, and of those that have
+    the same shingles it keeps the first."""
+    if matching.excerpt_words is None:
+        return np.zeros((0, 3), np.int64)
+    size = matching.excerpt_words - matching.shingle_words + 1
+    stride = max(matching.excerpt_words // _EXCERPTS_PER_WORD, 1)
+    slack = np.diff(items.offsets) - size
+    counts = np.where(slack > 0, -(-slack // stride) + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    steps = np.minimum(ranges(np.zeros_like(counts), counts) * stride, slack[owners])
+    starts = items.offsets[owners] + steps
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(items.hashes)])
+    contents = pd.DataFrame({"item": owners, "digest": sums[starts + size] - sums[starts]})
+    return np.column_stack([owners, starts, starts + size])[~contents.duplicated().to_numpy()]
 
 
 def _viable_windows(shingles: Shingles, known: np.ndarray, size: int, needed: int) -> np.ndarray:

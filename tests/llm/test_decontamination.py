@@ -44,21 +44,38 @@ def every_window(texts, items, matching):
     def bits(shingles):
         return [sum(w if h >> bit & 1 else -w for h, w in shingles) > 0 for bit in range(64)]
 
+    def passages(item):
+        yield True, 0, item
+        if matching.excerpt_words:
+            size = matching.excerpt_words - matching.shingle_words + 1
+            if (last := len(item) - size) > 0:
+                starts = [*range(0, last, matching.excerpt_words // 4), last]
+                yield from ((False, at, item[at : at + size]) for at in starts)
+
+    def windows_like(text, passage):
+        for start in range(max(len(text) - len(passage), 0) + 1 if text and passage else 0):
+            window = text[start : start + len(passage)]
+            similarity = (bag(window) & bag(passage)).total() / (bag(window) | bag(passage)).total()
+            if similarity >= matching.similarity:
+                distance = sum(a != b for a, b in zip(bits(window), bits(passage)))
+                if distance <= matching.radius:
+                    yield similarity, start, distance
+
     for row, text in enumerate(map(weighted, texts)):
         for number, item in enumerate(map(weighted, items)):
-            found = []
-            for start in range(max(len(text) - len(item), 0) + 1 if text and item else 0):
-                window = text[start : start + len(item)]
-                similarity = (bag(window) & bag(item)).total() / (bag(window) | bag(item)).total()
-                if similarity >= matching.similarity:
-                    distance = sum(a != b for a, b in zip(bits(window), bits(item)))
-                    found += [(-similarity, start, distance)] * (distance <= matching.radius)
+            found = [
+                (whole, similarity, -start, -at, distance)
+                for whole, at, passage in passages(item)
+                for similarity, start, distance in windows_like(text, passage)
+            ]
             if found:
-                similarity, start, distance = min(found)
-                yield row, number, start, distance, -similarity
+                whole, similarity, start, at, distance = max(found)
+                yield row, number, -start, distance, similarity, whole, -at
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(2, 0.4, radius=11, blocks=4)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(excerpt_words=None), Matching(2, 0.4, radius=11, blocks=4)]
+)
 def test_skipping_hopeless_windows_loses_no_match(matching):
     items = [QUESTION, RIDDLE, "so so so so so so", "too short", ""]
     texts = ["", RIDDLE, " ".join(QUESTION.split()[4:]), "so so so", "so " * 20, "too short"]
@@ -66,7 +83,7 @@ def test_skipping_hopeless_windows_loses_no_match(matching):
         passage = edited(items[seed % 2], seed, seed % 5)
         texts.append(f"{prose(seed, seed % 7)} {passage} {prose(-seed, seed % 3)}")
     found = ItemIndex(pa.array(items), matching).matches(pa.array(texts))
-    found = [(m.row, m.item, m.first_word, m.distance, m.similarity) for m in found]
+    found = [(*m[:3], m.distance, m.similarity, m.whole, m.item_word) for m in found]
     assert found == list(every_window(texts, items, matching)) and len(found) > 15
 
 
@@ -88,6 +105,21 @@ def test_typography_does_not_hide_an_item(retyped):
     assert (match.distance, match.similarity) == (0, 1)
 
 
+def test_every_long_run_of_an_item_is_found_and_no_short_one():
+    words = prose("exercise", 203).split()
+    item = pa.array([" ".join(words)])
+
+    def quoting(length):
+        runs = (" ".join(words[at : at + length]) for at in range(len(words) - length + 1))
+        return pa.array([f"{prose('before')} {run} {prose('after')}" for run in runs])
+
+    found = ItemIndex(item, Matching()).matches(quoting(24))
+    assert [(m.row, m.whole, m.similarity) for m in found] == [(n, False, 1) for n in range(180)]
+    assert all(match.item_word - match.row == match.first_word - 80 for match in found)
+    assert ItemIndex(item, Matching()).matches(quoting(10)) == []
+    assert ItemIndex(item, Matching(excerpt_words=None)).matches(quoting(24)) == []
+
+
 def test_an_item_is_found_in_a_script_without_spaces():
     # Made-up runs of Han characters.
     before, item, after = ("".join(map(chr, range(at, at + 18))) for at in (0x4E00, 0x5E00, 0x6E00))
