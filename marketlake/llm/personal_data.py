@@ -14,14 +14,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlake.functions.literals import ColumnOrName, as_column
 from marketlake.llm.batches import text_slices
-from marketlake.llm.segments import ANCHOR
+from marketlake.llm.segments import ANY_TOKEN
 from marketlake.llm.semi_markov import Example, Span, SpanModel
-from marketlake.llm.span_examples import made_up_examples, passes_luhn
+from marketlake.llm.span_examples import ANCHOR, made_up_examples, passes_luhn
 from marketlake.llm.words import readable
 
-MAX_EXAMPLE_CHARS = 2_000
-
 _DECODED_AT_ONCE = 1 << 18
+_BASE_ANCHOR = "[0-9@]"
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_()})
 )
@@ -64,20 +63,28 @@ def default_model() -> SpanModel:
     Beside other spellings of the base kinds, it finds credentials (``secret``), social security
     numbers (``ssn``), bank accounts (``iban``), and each ``name`` that follows a title.
     """
-    return SpanModel.fit(made_up_examples())
+    return SpanModel.fit(made_up_examples(), ANCHOR)
 
 
-def fit_span_model(examples: DataFrame, max_examples: int = 20_000) -> SpanModel:
+def fit_span_model(
+    examples: DataFrame, max_examples: int = 20_000, max_chars: int = 2_000, anchor: str = ANY_TOKEN
+) -> SpanModel:
     """Fit a model on labelled passages: ``text``, and ``spans`` of ``kind``, ``start`` and ``end``.
 
     The fit sees the ``max_examples`` passages with the lowest hashes among those of at most
-    ``MAX_EXAMPLE_CHARS``. Rows with a null are ignored, and examples without any entity refused.
+    ``max_chars``. Rows with a null are ignored, and examples without any entity refused.
+
+    Any words can be an entity, such as a bare name. If all entities hold a match of some pattern,
+    give it as ``anchor``, in syntax that RE2 reads too: lines without a match then cost nothing.
     """
-    usable = examples.select("text", "spans").dropna().where(F.length("text") <= MAX_EXAMPLE_CHARS)
+    if re.search(anchor, ""):
+        raise ValueError("an anchor must match at least one character")
+    usable = examples.select("text", "spans").dropna().where(F.length("text") <= max_chars)
     sample = usable.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
-    return SpanModel.fit(
-        [Example(text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in sample]
-    )
+    passages = [
+        Example(text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in sample
+    ]
+    return SpanModel.fit(passages, anchor)
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -132,7 +139,7 @@ def base_spans(text: str) -> list[Span]:
 def _find(texts: pa.Array, model: SpanModel) -> list[list[tuple[str, int, int, bool]]]:
     """No span crosses a line or lacks an anchor, so the lines with one are searched together."""
     found = [[] for _ in range(len(texts))]
-    for lines in _anchored_lines(texts):
+    for lines in _anchored_lines(texts, re.compile(f"{_BASE_ANCHOR}|{model.anchor}")):
         rows, origins, contents = zip(*lines)
         joined = "\n".join(contents)
         offsets = list(accumulate((len(line) + 1 for line in contents), initial=0))
@@ -143,15 +150,15 @@ def _find(texts: pa.Array, model: SpanModel) -> list[list[tuple[str, int, int, b
     return found
 
 
-def _anchored_lines(texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
+def _anchored_lines(texts: pa.Array, anchors: re.Pattern) -> Iterator[list[tuple[int, int, str]]]:
     """Bounded lists of lines, each with its row and its offset in the row's text."""
-    anchored = pc.match_substring_regex(texts, ANCHOR.pattern)
+    anchored = pc.match_substring_regex(texts, anchors.pattern)
     rows, texts = pc.indices_nonzero(anchored).to_pylist(), texts.filter(anchored)
     lines, size = [], 0
     for run in text_slices(texts):
         for row, text in zip(rows[run], texts[run].to_pylist()):
             end = 0
-            while anchor := ANCHOR.search(text, end):
+            while anchor := anchors.search(text, end):
                 start, end = text.rfind("\n", 0, anchor.start()) + 1, text.find("\n", anchor.end())
                 end = len(text) if end < 0 else end
                 lines.append((row, start, text[start:end]))

@@ -12,10 +12,12 @@ from marketlake.llm.words import extend_hash
 MAX_ENTITY_TOKENS = 16
 FEATURE_BITS = 17
 
-# Every entity holds one of these: a digit, an at sign in some spelling, or a title before a name.
-ANCHOR = re.compile(r"[0-9@]|\[[aA][tT]\]|\([aA][tT]\)|Mrs?\b|Ms\b|Dr\b|Prof\b")
+# An entity holds the last character of a match of its model's anchor. This one rules nothing out.
+ANY_TOKEN = r"\S"
 
 _TOKEN = re.compile(r"[^\W_]+|\S|\n")
+# A long run of letters with capitals after the first is described like one that has digits too.
+_KEY_OF_LETTERS = re.compile("(?=.[a-z]*+[A-Z])[A-Za-z]{16,}")
 _LUHN_DOUBLED = np.array([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
 # Line breaks on either side of the text, for the context of its first and last tokens.
 _MARGIN = 3
@@ -32,7 +34,7 @@ class Segments:
 class Tokens:
     """A text as runs of letters and digits, single other characters and line breaks."""
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, anchor: str = ANY_TOKEN) -> None:
         padded = "\n" * _MARGIN + text + "\n" * _MARGIN
         found = list(_TOKEN.finditer(padded))
         starts, ends = np.array([token.span() for token in found]).T
@@ -44,7 +46,7 @@ class Tokens:
         self._words, self._classes, self._shapes = words, classes, shapes
         self._spaced = spaced.astype(np.uint64)
 
-        anchors = [anchor.start() for anchor in ANCHOR.finditer(padded)]
+        anchors = [match.end() - 1 for match in re.finditer(anchor, padded)]
         self._anchors = np.searchsorted(anchors, np.append(starts, len(padded)))
         self._breaks = offsets_of([word == "\n" for word in spellings])
         self._spaces, self._large = offsets_of(spaced), offsets_of(large.astype(bool))
@@ -128,7 +130,7 @@ def _describe(token: str) -> tuple[int, int, int, bool]:
         word, group, shape = "9", "9", f"9:{min(len(token), 20)}"
     elif not token.isalnum():
         word = group = shape = token
-    elif token.isalpha():
+    elif token.isalpha() and not _KEY_OF_LETTERS.fullmatch(token):
         word, group = token.lower(), "a"
         shape = "A" if token.isupper() else "Aa" if token.istitle() else "a"
     else:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from marketlake.llm.batches import offsets_of
-from marketlake.llm.segments import FEATURE_BITS, MAX_ENTITY_TOKENS, Tokens
+from marketlake.llm.segments import ANY_TOKEN, FEATURE_BITS, MAX_ENTITY_TOKENS, Tokens
 
 _TOKENS_AT_ONCE = 2048
 _BATCH_EXAMPLES, _EPOCHS, _LEARNING_RATE = 32, 2, 0.4
@@ -47,14 +47,18 @@ class _Path(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``weights`` by feature and kind, and ``transitions`` by earlier and later kind."""
+    """``weights`` by feature and kind, and ``transitions`` by earlier and later kind.
+
+    Only segments in which a match of the pattern ``anchor`` ends can be entities.
+    """
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    anchor: str = ANY_TOKEN
 
     @classmethod
-    def fit(cls, examples: Sequence[Example]) -> "SpanModel":
+    def fit(cls, examples: Sequence[Example], anchor: str = ANY_TOKEN) -> "SpanModel":
         """Maximize the conditional likelihood with AdaGrad, in the order of the examples.
 
         A span that is no candidate segment, being too long or without an anchor, is not learnt.
@@ -62,15 +66,12 @@ class SpanModel:
         kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))
         if not kinds:
             raise ValueError("the examples hold no entity")
-        model = cls(
-            kinds, np.zeros(
-                (1 << FEATURE_BITS, len(kinds)), np.float32
-            ), np.zeros((len(kinds),) * 2)
-        )
+        weights = np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32)
+        model = cls(kinds, weights, np.zeros((len(kinds),) * 2), anchor)
         starts = range(0, len(examples), _BATCH_EXAMPLES)
-        batches = [_Batch(examples[start : start + _BATCH_EXAMPLES], kinds) for start in starts]
         squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
-        for batch in batches * _EPOCHS:
+        for start in list(starts) * _EPOCHS:
+            batch = _Batch(examples[start : start + _BATCH_EXAMPLES], kinds, anchor)
             by_weight, by_transition = batch.gradient(model)
             squares[batch.rows] += by_weight**2
             model.weights[batch.rows] += _LEARNING_RATE * by_weight / np.sqrt(squares[batch.rows])
@@ -80,7 +81,7 @@ class SpanModel:
 
     def decode(self, text: str) -> list[Span]:
         """The entities of the best labelling, whose borders and kinds are chosen together."""
-        tokens = Tokens(text)
+        tokens = Tokens(text, self.anchor)
         # An entity that loses more than two transitions can gain is on no best path.
         floor = -2 * max(self.transitions.max(), 0)
         entities = []
@@ -121,8 +122,8 @@ class SpanModel:
 class _Batch:
     """The candidate segments of a few examples, placed by example, first token and length."""
 
-    def __init__(self, examples: Sequence[Example], kinds: Sequence[str]) -> None:
-        tokens = Tokens("\n".join(example.text for example in examples))
+    def __init__(self, examples: Sequence[Example], kinds: Sequence[str], anchor: str) -> None:
+        tokens = Tokens("\n".join(example.text for example in examples), anchor)
         offsets = offsets_of([len(example.text) + 1 for example in examples])
         segments, borders = tokens.candidates(), tokens.starts.searchsorted(offsets)
         owners = borders.searchsorted(segments.firsts, "right") - 1

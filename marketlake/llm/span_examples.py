@@ -9,6 +9,14 @@ from random import Random
 
 from marketlake.llm.semi_markov import Example, Span
 
+# Every entity of these examples holds one of: a digit, an at sign in some spelling, a title before
+# a name, a key's prefix with letters after it, or the first letter of a password that is being set.
+ANCHOR = (
+    r"[0-9@]|\[[aA][tT]\]|\([aA][tT]\)|Mrs?\b|Ms\b|Dr\b|Prof\b"
+    r"|\b(?:AKIA|ghp_|sk-)[A-Za-z]{16}"
+    r"""|(?i:password|passwd|pwd)(?:=| ?[:=] ?["'])[A-Za-z]"""
+)
+
 # The forms of each kind, and the words that may introduce one. In a form, "#" is a digit, "^" a
 # capital, "~" a capital or digit and "`" a hexadecimal digit; see `_Parts` for those in braces.
 _FORMS = {
@@ -38,7 +46,10 @@ _FORMS = {
         "^^####################", "^^## #### #### #### #### ##", "^^## ^^^^ #### #### #### ##"
     ],
     "name": ["{title} {Word}", "{title} {Word} {Word}"],
-    "secret": ["AKIA~~~~~~~#~~~~~~~~", "ghp_{key}", "sk-{key}"],
+    "secret": [
+        *("AKIA~~~~~~~~~~~~~~~~", "ghp_{key}", "sk-{key}"),
+        *("AKIA^^^^^^^^^^^^^^^^", "ghp_{letters}", "sk-{letters}"),
+    ],
 }
 _CUES = {
     "email": ["Email:", "mail", "contact", "write to"],
@@ -52,8 +63,11 @@ _CUES = {
 }
 _TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof"]
 # A key is a secret only where one of these is set to it.
-_SETTINGS = ["password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_token"]
-_ASSIGNMENTS = ["=*", " = *", ": *", '="*"', ' = "*"', " = '*'", ': "*"']
+_PASSWORDS = ["password", "passwd", "pwd"]
+_SETTINGS = [*_PASSWORDS, "token", "secret", "api_key", "apikey", "access_token"]
+# A plain word is a password only in an assignment that cannot be prose or a variable.
+_LITERAL_ASSIGNMENTS = ["=*", '="*"', ' = "*"', " = '*'", ': "*"']
+_ASSIGNMENTS = [*_LITERAL_ASSIGNMENTS, " = *", ": *"]
 _LOOK_ALIKES = [
     *("#", "##", "###", "####", "#####", "########", "#.#", "##.##", "#,###", "#,###,###.##"),
     *("version #", "Version #.#", "v#.##.#", "#.#.#", "^^ ^^-^^ #.#", "^^^-####", "{word}#"),
@@ -115,6 +129,8 @@ class _Parts:
                 return str(random.randrange(256))
             case ["digest"]:
                 return self.fill("`" * random.choice([7, 11, 17, 31, 39, 63]) + "#")
+            case ["letters"]:
+                return "".join(random.choices(string.ascii_letters, k=random.randint(16, 40)))
             case ["key"]:
                 symbols = random.choices(
                     string.ascii_letters + string.digits, k=random.randint(8, 40)
@@ -141,13 +157,14 @@ def _example(random: Random, parts: _Parts) -> Example:
             )
         return "".join(f"{word} " for word in words)
 
-    text, spans = "", []
-    for _ in range(random.choice([1, 1, 2, 3])):
+    # In a record the values follow each other, so that only their forms tell where each one ends.
+    text, spans, record = "", [], random.random() < 0.15
+    for _ in range(3 if record else random.choice([1, 1, 2, 3])):
         before, kind, value, after = _value(random, parts)
-        text += filler(3) + before
+        text += filler(0 if record else 3) + before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += f"{value}{after}{random.choice(_ENDINGS)} "
+        text += f"{value}{after}{'' if record else random.choice(_ENDINGS)} "
     text += filler(3)
     shouted = random.random() < 0.05 and all(span.kind != "name" for span in spans)
     return Example(text.upper() if shouted else text, spans)
@@ -162,6 +179,10 @@ def _value(random: Random, parts: _Parts) -> tuple[str, str | None, str, str]:
         before, after = random.choice(_ASSIGNMENTS).split("*")
         value = parts[random.choice(["key", "digest"])]
         return random.choice(_SETTINGS) + before, "secret", value, after
+    if chance < 0.6:
+        before, after = random.choice(_LITERAL_ASSIGNMENTS).split("*")
+        value = parts.fill(random.choice(["{word}", "{word}{word}", "{Word}{word}", "{letters}"]))
+        return random.choice(_PASSWORDS) + before, "secret", value, after
     kind = random.choice([kind for kind, forms in _FORMS.items() for _ in range(len(forms) + 2)])
     cue = f"{random.choice(_CUES[kind])} " if random.random() < 0.3 else ""
     return cue, kind, parts.fill(random.choice(_FORMS[kind])), ""

@@ -17,7 +17,7 @@ from marketlake.llm.personal_data import (
 )
 from marketlake.llm.segments import FEATURE_BITS, Tokens
 from marketlake.llm.semi_markov import SpanModel, forward_backward
-from marketlake.llm.span_examples import made_up_examples
+from marketlake.llm.span_examples import ANCHOR, made_up_examples
 from tests.llm.support import documents, odd_rows, ordered, prose, sample_rows
 from tests.support import rows_of, table
 
@@ -80,7 +80,7 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
     weights, transitions = (
         chance.normal(-0.1, 0.5, (1 << FEATURE_BITS, 2)), chance.normal(0, 3, (2, 2))
     )
-    tokens = Tokens(text := "a 1-2 b\n3@c")
+    tokens = Tokens(text := "a 1-2 b\n3@c", ANCHOR)
     segments = tokens.candidates()
     sums = weights[tokens.features(segments)].sum(axis=1)
     extents = list(zip(segments.firsts, segments.ends))
@@ -89,7 +89,7 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
     expected = [
         ("xy"[kind], tokens.starts[first], tokens.ends[end - 1]) for first, end, kind in best
     ]
-    assert SpanModel(("x", "y"), weights, transitions).decode(text) == expected
+    assert SpanModel(("x", "y"), weights, transitions, ANCHOR).decode(text) == expected
 
 
 def test_marginals_are_those_of_all_labellings():
@@ -152,6 +152,33 @@ def test_a_model_is_fitted_on_a_table_of_labelled_passages(spark):
         fit_span_model(table(spark, schema))
 
 
+def test_a_fitted_model_finds_entities_of_plain_words(spark):
+    def greeting(seed):
+        before, name = f"{prose(seed, seed % 4 + 1)} dear ", prose(f"name {seed}", 2).title()
+        return f"{before}{name}, {prose(-seed, 3)}", [("name", len(before), len(before + name))]
+
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    model = fit_span_model(table(spark, schema, *map(greeting, range(300))))
+    rows = [(1, "hello dear Jo Roe, write soon"), (2, prose(2)), (3, "see 10.0.0.1")]
+    masked = rows_of(mask_personal_data(documents(spark, rows), model), "doc_id", "text")
+    assert masked == [(1, "hello dear [NAME], write soon"), rows[1], (3, "see [IP]")]
+    with pytest.raises(ValueError, match="anchor"):
+        fit_span_model(table(spark, schema), anchor="[0-9]*")
+
+
+def test_credentials_without_a_digit_are_masked(spark, model):
+    lines = {
+        "then {} was used": "AKIA" + "QWERTYUIOPASDFGH",
+        "push with {}, please": "ghp_" + "aBcDeFgHiJkLmNoPqRsTuVwXyZ",
+        "log in with password={} today": "opensesame",
+        'set pwd = "{}" first': "Swordfish",
+    }
+    harmless = "Forgot your password? SLOVAKIA INTERNATIONALIZATION, a task-internationalization"
+    rows = enumerate([*(line.format(secret) for line, secret in lines.items()), harmless])
+    masked = rows_of(mask_personal_data(documents(spark, rows), model), "doc_id", "text")
+    assert masked == list(enumerate([*(line.format("[SECRET]") for line in lines), harmless]))
+
+
 def test_the_query_counts_and_digests_the_base_spans(spark, market):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(market, "documents")}
     for doc_id, *counts, digest, listed in queries.personal_data(spark, market.folder).collect():
