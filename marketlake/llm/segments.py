@@ -105,6 +105,9 @@ class Tokens:
             [words[first - 1]],
             [words[first - 2], words[first - 1]],
             [words[first - 3], words[first - 2], words[first - 1]],
+            [words[first - 2], words[first - 1], outline],
+            [words[first - 2], words[first - 1], end - first],
+            [words[first - 3], words[first - 2], words[first - 1], end - first],
         ]
         rows = np.empty((len(first), len(templates)), np.int64)
         for number, parts in enumerate(templates):
