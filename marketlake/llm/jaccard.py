@@ -13,6 +13,11 @@ Long lists and large neighbourhoods are split into parts of bounded size. Each p
 at alone, which settles the entries that find a partner there, and the sets so close to a pivot that
 they all link: a circle. Only what is still open meets the other parts. A group of near copies that
 all link thus costs work in proportion to its size. No list of pairs is ever written.
+
+Tables that grow with the corpus are joined by sorting and merging. Left to itself, Spark judges
+them by their compressed files, takes an exploded array for one row, and would gather an index of
+millions of entries in one process to broadcast it. Only the sketch and a Bloom filter, both of
+bounded size, are broadcast.
 """
 
 from collections import defaultdict
@@ -41,8 +46,8 @@ from marketlake.sources.scratch import release
 
 _SKETCH_BITS, _RANK_BITS, _STRIPES = 20, 16, 1024
 
-# Up to this many candidates, their keys are broadcast so that no other text is shuffled.
-MAX_BROADCAST_KEYS = 4_000_000
+# However many candidates there are, their Bloom filter has at most this many keys of 64 bits each.
+MAX_BROADCAST_KEYS = 1 << 18
 
 _PROFILES = """doc_id bigint, text_key binary, n_shingles bigint, digest binary, signature binary,
     prefix array<bigint>"""
@@ -101,7 +106,7 @@ def drop_near_duplicates(
     one does.
     """
     rows = _classify(documents, shingle_words, similarity, parts, count_links=False)
-    keepers = rows.where("root = node").select("node")
+    keepers = rows.where("root = node").select("node").hint("merge")
     keyed = documents.select(
         _node(F.col("doc_id"), text_key("text")).alias("node"), F.struct("*").alias("document")
     )
@@ -152,11 +157,11 @@ def _classify(
     roots = connected_components(links.selectExpr("node AS a", "root AS b"))
     degrees = links.groupBy("node").agg(F.sum("degree").alias("degree"))
     answers = (
-        sets.rows.join(roots, "node", "left")
-        .join(degrees, "node", "left")
+        sets.rows.join(roots.hint("merge"), "node", "left")
+        .join(degrees.hint("merge"), "node", "left")
         .selectExpr("digest", "nvl(root, node) AS root", "copies - 1 + nvl(degree, 0) AS n_links")
     )
-    rows = profiles.join(answers, "digest", "left").selectExpr(
+    rows = profiles.join(answers.hint("merge"), "digest", "left").selectExpr(
         "doc_id", "n_shingles", "node", "nvl(root, node) AS root", "nvl(n_links, 0) AS n_links"
     )
     rows = stage(rows if count_links else rows.drop("n_links"), "classes").rows
@@ -198,16 +203,16 @@ def _members(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> Stored:
     """The sets around each ``leader``, with the ``positions`` of the tokens that led them there."""
     found = _entries_with_partners(sets, threshold, parts)
     led = found.groupBy("leader", "set_id").agg(F.collect_set("position").alias("positions"))
-    members = _merge_leaders(stage(led, "led").rows)
+    members = _merge_leaders(stage(led, "led").rows).hint("merge")
     return stage(members.join(sets.drop("digest", "signature", "prefix"), "set_id"), "members")
 
 
 def _entries_with_partners(sets: DataFrame, threshold: Threshold, parts: PartSizes) -> DataFrame:
     """Probe each part of a list alone, and then its open entries against the other parts."""
     entries = sets.select("set_id", F.posexplode("prefix").alias("position", "token"))
-    filters = sets.select("set_id", "n_shingles", "signature")
+    filters = sets.select("set_id", "n_shingles", "signature").hint("merge")
     lists = entries.groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("leader"))
-    shared = entries.join(stage(lists.where("n > 1"), "lists").rows, "token")
+    shared = entries.join(stage(lists.where("n > 1"), "lists").rows.hint("merge"), "token")
     shared = shared.join(filters, "set_id").withColumn("split", F.col("n") > parts.entries)
     probe, order = partial(_probe, threshold), ("n_shingles", "position")
     alone = within_parts(shared, "token", F.ceil(F.col("n") / parts.entries), *order)
@@ -225,7 +230,7 @@ def _merge_leaders(led: DataFrame) -> DataFrame:
     would gather again for each list that its lowest set happens not to be in."""
     heads = led.groupBy("set_id").agg(F.min("leader")).toDF("leader", "head")
     return (
-        join_summary(led, heads, ["leader"])
+        join_summary(led, heads.hint("merge"), ["leader"])
         .groupBy(F.coalesce("head", "leader").alias("leader"), "set_id")
         .agg(F.flatten(F.collect_list("positions")).alias("positions"))
     )
@@ -247,53 +252,64 @@ class _Comparison:
         crowded = stage(sizes.where("n > 1"), "crowded")
         if not crowded.written:
             single = {"circle": F.col("set_id"), "settled": F.lit(False)}
-            return self._verified(members.rows.withColumns(single), members.written)
-        crowds = join_summary(members.rows, crowded.rows, ["leader"]).where("n IS NOT NULL")
-        circles = self._circles(crowds, members.written)
-        verified = self._verified(_settle_largest_circles(members.rows, circles), members.written)
+            return self._verified(members.rows.withColumns(single))
+        crowds = join_summary(members.rows, crowded.rows.hint("merge"), ["leader"])
+        circles = self._circles(crowds.where("n IS NOT NULL"))
+        verified = self._verified(_settle_largest_circles(members.rows, circles))
         return verified.unionByName(circles.select(*verified.columns))
 
-    def _circles(self, crowds: DataFrame, most_rows: int) -> DataFrame:
+    def _circles(self, crowds: DataFrame) -> DataFrame:
         """Each set's ``circle``, if it has any: the largest, named after its lowest set.
 
         The parts of a group of near copies arrive at the same pivot without seeing each other.
         """
-        alone = within_parts(self._with_texts(crowds, most_rows), "leader", F.col("n"))
+        alone = within_parts(self._with_texts(crowds), "leader", F.col("n"))
         encircle = partial(_encircle, self.shingler, self.threshold, self.count_links)
         schema = crowds.selectExpr("set_id", "node", "copies", "binary(NULL) AS pivot").schema
         found = stage(alone.mapInArrow(encircle, schema), "pivots").rows
         chosen = (
-            with_group_totals(found, ["pivot"], size=F.count("*"))
+            with_group_totals(found.hint("merge"), ["pivot"], size=F.count("*"))
             .groupBy("set_id", "node", "copies")
             .agg(F.max(F.struct("size", "pivot")).pivot.alias("pivot"))
         )
         totals = {"circle": F.min("set_id"), "root": F.min("node"), "size": F.sum("copies")}
-        circles = with_group_totals(stage(chosen, "chosen").rows, ["pivot"], **totals)
+        chosen = stage(chosen, "chosen").rows
+        circles = with_group_totals(chosen.hint("merge"), ["pivot"], **totals)
         kept = circles.selectExpr("set_id", "circle", "node", "root", "size - copies AS degree")
         return stage(kept, "circles").rows
 
-    def _verified(self, members: DataFrame, most_rows: int) -> DataFrame:
+    def _verified(self, members: DataFrame) -> DataFrame:
         sized = with_part_counts(members, "leader", self.parts.for_sets)
-        meetings = across_parts(self._with_texts(sized, most_rows), "leader", "node")
+        meetings = across_parts(self._with_texts(sized), "leader", "node")
         schema = members.selectExpr("node", "node AS root", "copies AS degree").schema
         verify = partial(_verify, self.shingler, self.threshold)
         return stage(meetings.mapInArrow(verify, schema), "links").rows
 
-    def _with_texts(self, members: DataFrame, most_rows: int) -> DataFrame:
-        wanted, texts = members.withColumn("text_key", F.col("node.text_key")), self.texts
-        if most_rows <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(wanted.select(F.xxhash64("text_key").alias("key")))
-            texts = texts.join(keys, F.xxhash64("text_key") == F.col("key"), "left_semi")
-        return wanted.join(texts.groupBy("text_key").agg(F.first("text").alias("text")), "text_key")
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        wanted = members.withColumn("text_key", F.col("node.text_key"))
+        texts = _possibly_wanted(self.texts, wanted)
+        texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+        return wanted.join(texts.hint("merge"), "text_key")
+
+
+def _possibly_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every text whose ``text_key`` is wanted, and the few others that a Bloom filter lets pass.
+    The rest need not be shuffled."""
+    key = F.pmod(F.xxhash64("text_key"), F.lit(MAX_BROADCAST_KEYS))
+    bits = (f"shiftleft(1L, int((xxhash64(text_key) >> {start}) & 63))" for start in (46, 52, 58))
+    mask = F.expr(" | ".join(bits))
+    bloom = wanted.groupBy(key.alias("key")).agg(F.bit_or(mask).alias("bits"))
+    passes = (key == F.col("key")) & (mask.bitwiseAND(F.col("bits")) == mask)
+    return texts.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def _settle_largest_circles(members: DataFrame, circles: DataFrame) -> DataFrame:
     """Mark the largest circle around each leader. A set outside all circles is one of its own."""
-    members = members.join(circles.select("set_id", "circle"), "set_id", "left")
+    members = members.join(circles.select("set_id", "circle").hint("merge"), "set_id", "left")
     sizes = members.where("circle IS NOT NULL").groupBy("leader", "circle").count()
     largest = sizes.groupBy("leader").agg(F.expr("max(struct(count, circle)).circle AS largest"))
     marks = {"settled": F.expr("(circle = largest) IS TRUE"), "circle": F.nvl("circle", "set_id")}
-    marked = join_summary(members, largest, ["leader"]).withColumns(marks)
+    marked = join_summary(members, largest.hint("merge"), ["leader"]).withColumns(marks)
     return stage(marked.drop("largest"), "settled").rows
 
 

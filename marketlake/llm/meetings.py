@@ -41,7 +41,7 @@ def with_part_counts(rows: DataFrame, key: str, parts_for: Callable[[Column], Co
     """
     settled = F.col("settled")
     counts = {"open_parts": parts_for(~settled), "settled_parts": parts_for(settled)}
-    return with_group_totals(rows, [key], **counts).where("open_parts > 0")
+    return with_group_totals(rows.hint("merge"), [key], **counts).where("open_parts > 0")
 
 
 def _part(n_parts: Column) -> Column:

@@ -49,7 +49,8 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 
 
 def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    # Stored links compress so well that Spark would broadcast far more nodes than it expects.
+    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest")).hint("merge")
     return join_summary(edges, smallest.withColumnRenamed("node", end), [end])
 
 

@@ -10,8 +10,9 @@ from marketlake.llm import jaccard, queries, sql
 from marketlake.llm.jaccard import PartSizes, drop_near_duplicates, jaccard_join
 from marketlake.llm.meetings import across_parts, with_part_counts
 from marketlake.llm.skipping import Neighbourhood, Threshold, have_partners, signature
+from marketlake.sources import scratch
 from tests.llm.support import corpus_sql, documents, edited, odd_rows, ordered, prose, words_of
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, broadcast_rows, rows_of, settings
 
 
 def brute_force(rows, width, similarity):
@@ -78,6 +79,21 @@ def test_circles_change_neither_link_counts_nor_the_rows_that_stay(spark):
     assert rows_of(kept, "doc_id") == sorted({(root,) for _, _, root, _ in expected})
 
 
+def test_no_broadcast_grows_with_the_corpus(spark, monkeypatch):
+    sizes, append_table = [], scratch.append_table
+
+    def measure_and_append(rows, *arguments, **totals):
+        sizes.extend(broadcast_rows(rows))
+        return append_table(rows, *arguments, **totals)
+
+    monkeypatch.setattr(scratch, "append_table", measure_and_append)
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_KEYS", 4)
+    rows, parts = crowded_rows(), PartSizes(entries=16, sets=12)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        sizes += broadcast_rows(drop_near_duplicates(documents(spark, rows), parts=parts))
+    assert 0 < max(sizes) <= 4
+
+
 def test_settled_sets_meet_every_open_one_but_travel_only_once_per_open_part(spark):
     sets = spark.range(400).selectExpr("id DIV 200 AS token", "id AS set_id", "id >= 7 AS settled")
     counted = with_part_counts(sets, "token", PartSizes(entries=4).for_entries)

@@ -94,6 +94,22 @@ def shuffled_rows(frame):
     return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+def broadcast_rows(frame):
+    """Run a frame and list the number of rows in each table that it broadcast."""
+
+    def sent(node):
+        if node.nodeName().endswith("QueryStage"):
+            yield from sent(node.plan())
+        if node.nodeName() == "BroadcastExchange":
+            yield node.metrics().apply("numOutputRows").value()
+        for index in range(node.children().size()):
+            yield from sent(node.children().apply(index))
+
+    if "BroadcastExchange" not in final_plan(frame):
+        return []
+    return list(sent(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def damage_last_rows(rows, path):
     """Write a made-up damaged file: its footer and first half are sound, its last pages are not."""
     path.parent.mkdir(parents=True, exist_ok=True)
