@@ -22,6 +22,9 @@ _NAMES = pa.list_(pa.string())
 _FILE = pa.schema({"path": pa.string(), "layout": pa.string(), "untyped": _NAMES, "nanos": _NAMES})
 _ROWS_AT_ONCE = 1024
 
+# Otherwise PyArrow fetches whole column chunks, and may keep them until the file ends.
+_PAGE_BY_PAGE = {"pre_buffer": False, "buffer_size": 1 << 18}
+
 
 class StorageFault(RuntimeError):
     """Bytes could not be fetched. That says nothing about the file, so it fails the task."""
@@ -43,7 +46,7 @@ def inspect_files(files: DataFrame, top: str, verify: bool) -> DataFrame:
 def describe_file(source: pa.NativeFile, verify: bool) -> dict:
     """The layout of an open file, or nothing if it is damaged."""
     try:
-        file = pq.ParquetFile(_Guarded(source), page_checksum_verification=True)
+        file = pq.ParquetFile(_Guarded(source), page_checksum_verification=True, **_PAGE_BY_PAGE)
         for _ in file.iter_batches(_ROWS_AT_ONCE, use_threads=False) if verify else ():
             pass
         schema = file.schema_arrow

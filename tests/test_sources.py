@@ -136,6 +136,20 @@ def test_a_storage_fault_is_not_taken_for_damage():
         inspection.describe_file(Unreachable(bytes(100)), verify=False)
 
 
+def test_a_large_row_group_is_verified_page_by_page():
+    sizes = []
+
+    class Watched(io.BytesIO):
+        def read(self, size):
+            sizes.append(size)
+            return super().read(size)
+
+    file = Watched()
+    pq.write_table(pa.table({"id": range(1_000_000)}), file, compression="none")
+    assert inspection.describe_file(file, verify=True)["layout"]
+    assert sum(sizes) > 8_000_000 and max(sizes) < 2_000_000
+
+
 def test_unfinished_files_are_no_data(spark, tmp_path):
     write_file(tmp_path / "_temporary/0/a.parquet", id=[1])
     assert not paths.holds_parquet(spark, str(tmp_path))
