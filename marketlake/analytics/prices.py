@@ -15,14 +15,21 @@ RISK_FREE_RATE = 0.045
 SPAN_SECONDS = 90 * 24 * 3600
 
 
-def price_returns(prices: DataFrame) -> DataFrame:
+def price_returns(prices: DataFrame, has_copies: bool = True) -> DataFrame:
     """The ``close`` and ``daily_return`` of each ticker and time, from its newest fetch.
 
     A missing close takes the last known one. There is no return after a close of 0.
+
+    Raw prices may repeat a bar any number of times, and are reduced in a shuffle of their own.
+    Without ``has_copies``, the newest fetch is chosen in the shuffle that orders the bars. The
+    result is the same.
     """
-    dated = prices.where("time IS NOT NULL")
-    bars = latest_per_key(dated, ["ticker", "time"], FETCH_ORDER, ["close"])
+    dated, keys = prices.where("time IS NOT NULL"), ["ticker"]
     span = F.floor(F.unix_seconds("time") / SPAN_SECONDS)
+    if not has_copies:
+        keys = ["ticker", "span"]
+        dated, span = dated.withColumn("span", span).repartition(*keys), F.col("span")
+    bars = latest_per_key(dated, [*keys, "time"], FETCH_ORDER, ["close"])
     return with_sequence(bars, ["ticker"], "time", span, "close").selectExpr(
         "ticker",
         "time",

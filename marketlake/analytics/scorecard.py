@@ -37,23 +37,24 @@ def scorecard(
     partitioning and need no shuffle of their own.
     """
     profiles = company_dimension(overviews, "company_name", "sector_level1", "market_cap")
-    return _scorecard(profiles, latest_reports(lines, rules, DISTRESS_MEASURES), ratios, prices)
+    reports = latest_reports(lines, rules, DISTRESS_MEASURES)
+    return _scorecard(profiles, reports, ratios, price_returns(prices))
 
 
 def gold_scorecard(spark: SparkSession, lake: Lake) -> DataFrame:
     """The ``scorecard`` from a lake's stored gold tables alone, without pivoting line items."""
-    profiles, reports, ratios, prices = _gold_inputs(spark, lake)
-    return _scorecard(profiles, latest_of(reports, DISTRESS_MEASURES), ratios, prices)
+    profiles, reports, ratios, returns = _gold_inputs(spark, lake)
+    return _scorecard(profiles, latest_of(reports, DISTRESS_MEASURES), ratios, returns)
 
 
 def ranking(spark: SparkSession, lake: Lake) -> DataFrame:
     """Every company's latest return on equity with its rank, and its grade, volatility, value and
     distress score, from a lake's stored gold tables alone."""
-    profiles, reports, ratios, prices = _gold_inputs(spark, lake)
+    profiles, reports, ratios, returns = _gold_inputs(spark, lake)
     reports = latest_of(reports, [*DISTRESS_MEASURES, "roe_pct"])
     names = profiles.select("ticker", "company_name")
     companies = names.join(reports.withColumnRenamed("roe_pct", "reported_roe"), "ticker", "left")
-    found = _with_findings(companies, ratios, prices)
+    found = _with_findings(companies, ratios, returns)
     return with_rank(found, "reported_roe", "roe_rank").selectExpr(
         "ticker",
         "company_name",
@@ -75,7 +76,8 @@ def store_scorecard(rows: DataFrame, lake: Lake) -> Stored:
 
 
 def _gold_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, ...]:
-    """The stored profiles, reports, ratio series and prices; a column that gold lacks is null."""
+    """The stored profiles, reports and ratio series, and the returns of the stored prices. A column
+    that gold lacks is null."""
 
     def facts(dataset: str) -> DataFrame:
         stored = gold.read_gold(spark, lake, gold.DATASET_TABLES[dataset])
@@ -84,16 +86,17 @@ def _gold_inputs(spark: SparkSession, lake: Lake) -> tuple[DataFrame, ...]:
     profiles = gold.read_gold(spark, lake, gold.PROFILES)
     reports = gold.read_gold(spark, lake, gold.MEASURES)
     needed = {name: column_or_null(reports, [name], "double") for name in DISTRESS_MEASURES}
-    return profiles, reports.withColumns(needed), facts("ratio_summary"), facts("price_history")
+    returns = price_returns(facts("price_history"), has_copies=False)
+    return profiles, reports.withColumns(needed), facts("ratio_summary"), returns
 
 
 def _scorecard(
-    profiles: DataFrame, reports: DataFrame, ratios: DataFrame, prices: DataFrame
+    profiles: DataFrame, reports: DataFrame, ratios: DataFrame, returns: DataFrame
 ) -> DataFrame:
     companies = profiles.selectExpr(
         "ticker", "company_name", "sector_level1", "market_cap AS overview_market_cap"
     )
-    return _with_findings(companies.join(reports, "ticker", "left"), ratios, prices).selectExpr(
+    return _with_findings(companies.join(reports, "ticker", "left"), ratios, returns).selectExpr(
         "ticker",
         "company_name",
         "sector_level1",
@@ -107,10 +110,10 @@ def _scorecard(
     )
 
 
-def _with_findings(companies: DataFrame, ratios: DataFrame, prices: DataFrame) -> DataFrame:
+def _with_findings(companies: DataFrame, ratios: DataFrame, returns: DataFrame) -> DataFrame:
     """Add grade, price risk, value and distress score to companies with their latest report."""
     latest = latest_ratios(ratios, ["debt_to_equity", "roe", "market_cap"])
-    risks = annual_risk(price_returns(prices))
+    risks = annual_risk(returns)
     joined = companies.join(latest, "ticker", "left").join(risks, "ticker", "left")
     scored = with_distress_score(with_cash_flow_value(with_rating(joined)))
     reported = F.isnotnull("report_period")

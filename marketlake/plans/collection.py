@@ -163,7 +163,9 @@ def collect_corporate(
 
     tasks = plan_tasks(_ticker_table(spark, tickers), datasets)
     landings = {(dataset,): partial(land, dataset) for dataset in datasets}
-    return _collect(tasks, landings, lake, resume, earlier_manifest)
+    # Copies are dropped within the join's shuffle, unless a very large ticker has to be split.
+    with session_defaults(spark, SPLIT_HOT_KEYS):
+        return _collect(tasks, landings, lake, resume, earlier_manifest)
 
 
 def read_manifest(spark: SparkSession, lake: Lake) -> DataFrame:

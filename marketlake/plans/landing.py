@@ -35,7 +35,9 @@ def land_documents(
     """
     # An id has whole seconds only, so fetches are told apart by their exact time where it is a key.
     identity = ["document_id", *({"retrieved_at"} & set(keys))]
-    rows = stage(rows.distinct(), "answers").rows
+    # A document's rows compress far better together and in order, here and in every later layer.
+    order = ["document_id", *({"row_id"} & set(rows.columns))]
+    rows = stage(rows.distinct().sortWithinPartitions(order), "answers").rows
     error = F.when(F.bool_or(has_bad_figure(rows)), BAD_FIGURE).alias("error")
     described = with_content_digest(rows).groupBy(*keys, "document_id").agg(*_version(), error)
     documents = stage(described, "documents", failed=F.count("error"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.literals import literal_table, quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
+from marketlake.operators.copies import without_copies
 from marketlake.operators.union import union_by_name
 from marketlake.plans.answers import newest_statements, within_lookback
 from marketlake.session import SPLIT_HOT_KEYS, session_defaults
@@ -52,7 +53,7 @@ def shares_only(rows: DataFrame) -> DataFrame:
 
 def distinct_shares(rows: DataFrame) -> DataFrame:
     """The rows of shares, without copies and with null for every missing number."""
-    return nan_to_null(shares_only(rows)).distinct()
+    return without_copies(nan_to_null(shares_only(rows)))
 
 
 def financials_master(sheets: DataFrame) -> DataFrame:

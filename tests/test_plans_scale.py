@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.analytics import queries as analytics
+from marketlake.analytics.prices import price_returns
 from marketlake.lookups import queries as lookups
+from marketlake.operators.copies import without_copies
 from marketlake.operators.groups import with_group_totals
 from marketlake.operators.latest import rows_of_latest
-from marketlake.plans import answers
+from marketlake.plans import answers, silver
 from marketlake.plans.inputs import lines_and_rules
 from marketlake.plans.measures import financial_ratios
 from marketlake.session import SPLIT_HOT_KEYS
-from tests.support import final_plan, settings, shuffled_rows
+from tests.support import final_plan, rows_of, settings, shuffled_rows
 
 # Makes a few megabytes look as large to adaptive execution as terabytes do by default.
 AS_IF_LARGE = {
@@ -78,3 +80,44 @@ def test_statement_rows_are_shuffled_once_unless_a_hot_answer_must_be_split(spar
     with settings(spark, AS_IF_LARGE | SPLIT_HOT_KEYS):
         assert shuffled_rows(choose(sheets("id % 1000"))) < 1.2 * 150_000
         assert "skew=true" in final_plan(choose(sheets("if(id % 3 = 0, 0, id % 1000)")))
+
+
+def bars(spark, count, ticker="id DIV 500"):
+    """Daily bars in two fetches each."""
+    return spark.range(count, numPartitions=8).selectExpr(
+        "id AS row_id",
+        f"string({ticker}) AS ticker",
+        "timestamp_seconds(id % 250 * 86400) AS time",
+        "double(id % 11) AS close",
+        "timestamp_seconds(id DIV 250 % 2) AS retrieved_at",
+        "string(id DIV 250 % 2) AS document_id",
+    )
+
+
+def test_corporate_rows_are_shuffled_once_unless_a_hot_ticker_must_be_split(spark):
+    def landed(rows):
+        return answers.newest_documents(rows, rows.select("ticker").distinct()).distinct()
+
+    with settings(spark, AS_IF_LARGE | SPLIT_HOT_KEYS):
+        assert shuffled_rows(landed(bars(spark, 20_000))) < 1.1 * 20_000
+        hot = bars(spark, 90_000, "if(id % 3 = 0, 0, id % 1000)")
+        assert "skew=true" in final_plan(landed(hot))
+
+
+def test_silver_does_not_shuffle_rows_whose_ids_all_differ(spark):
+    shares = silver.distinct_shares(bars(spark, 5_000))
+    assert (shuffled_rows(shares), shares.count()) == (0, 5_000)
+
+
+@pytest.mark.parametrize("row_id", [None, 0, 63, -1, -(2**63), 2**63 - 1])
+def test_a_single_copy_is_dropped_whatever_its_id(spark, row_id):
+    rows = [(row_id, "a"), (row_id, "a"), (1, "b"), (31, "c"), (64, "d")]
+    given = spark.createDataFrame(rows, "row_id bigint, value string").coalesce(2)
+    assert rows_of(without_copies(given)) == rows_of(given.distinct())
+
+
+def test_stored_prices_give_the_same_returns_in_one_shuffle(spark):
+    prices = bars(spark, 5_000)
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(price_returns(prices, has_copies=False)) < 1.1 * 5_000
+    assert rows_of(price_returns(prices, has_copies=False)) == rows_of(price_returns(prices))
