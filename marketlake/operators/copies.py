Hold only possible copies in memory in silver_corporate_master

Symptom: Building the corporate master spills to disk once a task's rows outgrow its memory.
Evidence: One repeated row_id put every row of a dataset into hash tables on both sides of a shuffle; on 0.06 GB of input a price task held 201 MB, to drop 1% of the rows.
Fix: The id check now keeps the small blocks of ids with a null or a repeat. Only their rows are compared, and the others stream through a hash join, with no sort or broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1079 -> 886 s, shuffle 3.42 -> 2.50 GB, spill 1.73 -> 0.00 GB, read 1.70 -> 1.41 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 4314 -> 3293 s, shuffle 20.71 -> 15.09 GB, spill 10.42 -> 0.00 GB, read 10.80 -> 8.89 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 1151 -> 765 s, shuffle 3.53 -> 2.74 GB, spill 1.90 -> 0.00 GB, read 1.76 -> 1.55 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 884 -> 201 MB.

@@ -1,25 +1,80 @@
-"""Dropping repeated rows from tables that seldom have any."""
+"""Dropping repeated rows from tables in which they are rare."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.literals import quoted
+from marketlake.sources.parquet import counted
+from marketlake.sources.scratch import stage
+
+# Ids are checked in blocks of 8 neighbours. Larger blocks would make the check smaller, but put
+# more rows in doubt for each repeated id.
+_BLOCK_BITS = 3
+
+
+@dataclass(frozen=True)
+class IdCheck:
+    """How many rows a table has, and how many of them their ids do not prove distinct.
+
+    Those are the rows whose ``block`` is among ``doubtful_blocks``, or all if there are no ids.
+    """
 
+    rows: int
+    doubtful_rows: int
+    block: Column | None = None
+    doubtful_blocks: DataFrame | None = None
 
-def without_copies(rows: DataFrame, id_column: str = "row_id") -> DataFrame:
-    """The distinct rows, compared in all columns.
+
+def check_ids(rows: DataFrame, id_column: str = "row_id", within: Sequence[str] = ()) -> IdCheck:
+    """Find the blocks of integer ids in which one is null or repeated. Rows that differ in a column
+    of ``within`` are numbered apart."""
+    if dict(rows.dtypes).get(id_column) not in ("int", "bigint"):
+        count = rows.count()
+        return IdCheck(count, count)
+    block = F.struct(*map(quoted, within), F.shiftright(quoted(id_column), _BLOCK_BITS))
+    blocks = rows.groupBy(block.alias("_block")).agg(
+        F.count("*").alias("size"), _all_differ(id_column).alias("proven")
+    )
+    size = F.zeroifnull(F.sum("size"))
+    blocks, whole = counted(blocks, size=size)
+    doubtful = stage(blocks.where("NOT proven"), "ids", size=size)
+    return IdCheck(whole.get["size"], doubtful.totals["size"], block, doubtful.rows)
+
+
+def without_copies(
+    rows: DataFrame, id_column: str = "row_id", ids: IdCheck | None = None
+) -> DataFrame:
+    """The distinct rows, compared in all columns. ``ids`` is their ``check_ids``, if at hand.
 
     Copies agree in their id, so the ids are read first. Where every row has an integer of its own,
-    the rows are proven distinct and keep their order, without a shuffle.
+    the rows are proven distinct and keep their order, without a shuffle. Otherwise only the rows in
+    doubt are held in memory to be compared, and the others stream past them. Setting the two apart
+    does not pay once most rows are in doubt.
     """
-    numbered = dict(rows.dtypes).get(id_column) in ("int", "bigint")
-    return rows if numbered and _all_differ(rows, id_column) else rows.distinct()
+    ids = ids or check_ids(rows, id_column)
+    if not ids.doubtful_rows:
+        return rows
+    if ids.doubtful_rows > ids.rows / 2:
+        return rows.distinct()
+    # Both joins read one shuffle of the rows. Merge joins would sort, and so hold, all of them.
+    blocks = ids.doubtful_blocks.select("_block").hint("shuffle_hash")
+    in_doubt = ids.block == F.col("_block")
+    proven = _with_unsigned_zeros(rows.join(blocks, in_doubt, "left_anti"))
+    return proven.union(rows.join(blocks, in_doubt, "left_semi").distinct())
+
+
+def _all_differ(id_column: str) -> Column:
+    """Whether no id of a block is null or repeated. The ids travel as one number's bits."""
+    seen = F.expr(f"bit_or(shiftleft(1L, int({quoted(id_column)} & {2**_BLOCK_BITS - 1})))")
+    return F.zeroifnull(F.bit_count(seen)) == F.count("*")
 
 
-def _all_differ(rows: DataFrame, id_column: str) -> bool:
-    """Whether no id is null or repeated. Up to 64 neighbouring ids travel as one number's bits."""
-    ids = rows.selectExpr(f"bigint({quoted(id_column)}) AS id")
-    blocks = ids.groupBy(F.shiftright("id", 6)).agg(
-        F.count("*").alias("size"), F.expr("bit_or(shiftleft(1L, int(id & 63))) AS seen")
+def _with_unsigned_zeros(rows: DataFrame) -> DataFrame:
+    """Turn -0.0 into the 0.0 that it equals, as ``distinct`` does."""
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    return rows.withColumns(
+        {name: F.col(quoted(name)) + F.lit(0).cast(kind) for name, kind in floats.items()}
     )
-    return not blocks.where("seen IS NULL OR bit_count(seen) < size").count()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.literals import literal_table, quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
-from marketlake.operators.copies import without_copies
+from marketlake.operators.copies import check_ids, without_copies
 from marketlake.operators.union import union_by_name
 from marketlake.plans.answers import newest_statements, within_lookback
 from marketlake.session import SPLIT_HOT_KEYS, session_defaults
@@ -53,7 +53,11 @@ def shares_only(rows: DataFrame) -> DataFrame:
 
 def distinct_shares(rows: DataFrame) -> DataFrame:
     """The rows of shares, without copies and with null for every missing number."""
-    return without_copies(nan_to_null(shares_only(rows)))
+    shares = nan_to_null(shares_only(rows))
+    # Each dataset numbers its own rows. As part of the key, that column is also read for every row
+    # although the master drops it, so compared and proven rows can share a scan and a shuffle.
+    ids = check_ids(shares, within=[name for name in rows.columns if name == "dataset"])
+    return without_copies(shares, ids=ids)
 
 
 def financials_master(sheets: DataFrame) -> DataFrame:

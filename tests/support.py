@@ -94,6 +94,22 @@ def shuffled_rows(frame):
     return written(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 
+def aggregated_rows(frame):
+    """Run a frame and count the groups that all its hash aggregates held."""
+
+    def held(node):
+        if node.nodeName().endswith("QueryStage"):
+            return held(node.plan())
+        children = (node.children().apply(index) for index in range(node.children().size()))
+        below = sum(map(held, children))
+        if node.nodeName() == "HashAggregate":
+            return below + node.metrics().apply("numOutputRows").value()
+        return below
+
+    frame.collect()
+    return held(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def broadcast_rows(frame):
     """Run a frame and list the number of rows in each table that it broadcast."""
 

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from marketlake.analytics import queries as analytics
 from marketlake.analytics.prices import price_returns
 from marketlake.lookups import queries as lookups
-from marketlake.operators.copies import without_copies
+from marketlake.operators.copies import check_ids, without_copies
 from marketlake.operators.groups import with_group_totals
 from marketlake.operators.latest import rows_of_latest
 from marketlake.plans import answers, silver
 from marketlake.plans.inputs import lines_and_rules
 from marketlake.plans.measures import financial_ratios
 from marketlake.session import SPLIT_HOT_KEYS
-from tests.support import final_plan, rows_of, settings, shuffled_rows
+from tests.support import aggregated_rows, final_plan, rows_of, settings, shuffled_rows
 
 # Makes a few megabytes look as large to adaptive execution as terabytes do by default.
 AS_IF_LARGE = {
@@ -116,6 +116,47 @@ def test_a_single_copy_is_dropped_whatever_its_id(spark, row_id):
     assert rows_of(without_copies(given)) == rows_of(given.distinct())
 
 
+def test_a_few_copies_do_not_make_silver_hold_all_rows(spark, tmp_path):
+    prices = bars(spark, 20_000).withColumn("dataset", F.lit("price_history"))
+    prices.union(prices.where("row_id % 500 = 7")).write.parquet(str(tmp_path / "prices"))
+    # The master stores the dataset in a folder's name, not in its files.
+    shares = silver.distinct_shares(spark.read.parquet(str(tmp_path / "prices"))).drop("dataset")
+    assert aggregated_rows(shares) < 0.05 * 20_000
+    assert shuffled_rows(shares) < 1.05 * 20_000
+    assert not any(step in final_plan(shares) for step in ("Sort", "Broadcast"))
+    assert rows_of(shares) == rows_of(prices.drop("dataset"))
+
+
+@pytest.mark.parametrize("row_id", ["NULL", "5"])
+def test_an_id_with_a_fifth_of_the_rows_is_split_across_tasks(spark, row_id):
+    rows = spark.range(150_000, numPartitions=8).selectExpr(
+        f"if(id < 30000, {row_id}, id) AS row_id", "id DIV 2 AS value"
+    )
+    with settings(spark, AS_IF_LARGE):
+        distinct = without_copies(rows)
+        assert final_plan(distinct).count("skew=true") == 2
+        assert distinct.count() == 135_000
+
+
+@pytest.mark.parametrize("id_type", ["int", "bigint", "string"])
+def test_odd_rows_among_many_sound_ones_come_out_as_from_distinct(spark, id_type):
+    nan = float("nan")
+    sound = [(row_id, "a", -0.0, 1.5) for row_id in range(100, 200)]
+    nulls = [(None, None, None, None)] * 2 + [(None, "a", 1.0, 1.0)] + [(9, None, 1.0, 1.0)] * 2
+    copies = [(-1, "a", nan, nan)] * 3 + [(2, "a", 0.0, -0.0), (2, "a", -0.0, 0.0)]
+    same_id = [(30, "a", 1.0, None), (30, "a", None, 1.0), (30, "b", 1.0, None)]
+    given = spark.createDataFrame(
+        sound + nulls + copies + same_id + [(50, None, nan, -0.0)],
+        f"row_id {id_type}, dataset string, `a.b` double, size float",
+    ).coalesce(2)
+    for within in ([], ["dataset"]):
+        found = without_copies(given, ids=check_ids(given, within=within))
+        assert found.schema == given.schema
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, given.distinct().collect()))
+    for empty in (given.limit(0), given.where("dataset = 'absent'")):
+        assert without_copies(empty).isEmpty()
+
+
 def test_stored_prices_give_the_same_returns_in_one_shuffle(spark):
     prices = bars(spark, 5_000)
     with settings(spark, AS_IF_LARGE):
