@@ -17,31 +17,40 @@ _BLOCK_BITS = 3
 
 @dataclass(frozen=True)
 class IdCheck:
-    """How many rows a table has, and how many of them their ids do not prove distinct.
+    """How many rows were read, how many were checked, and how many are not proven distinct.
 
     Those are the rows whose ``block`` is among ``doubtful_blocks``, or all if there are no ids.
     """
 
-    rows: int
+    rows_read: int
+    checked_rows: int
     doubtful_rows: int
     block: Column | None = None
     doubtful_blocks: DataFrame | None = None
 
 
-def check_ids(rows: DataFrame, id_column: str = "row_id", within: Sequence[str] = ()) -> IdCheck:
+def check_ids(
+    rows: DataFrame,
+    id_column: str = "row_id",
+    within: Sequence[str] = (),
+    wanted: Column | None = None,
+) -> IdCheck:
     """Find the blocks of integer ids in which one is null or repeated. Rows that differ in a column
-    of ``within`` are numbered apart."""
+    of ``within`` are numbered apart. Rows that fail the condition ``wanted`` are only counted."""
     if dict(rows.dtypes).get(id_column) not in ("int", "bigint"):
         count = rows.count()
-        return IdCheck(count, count)
+        return IdCheck(count, count, count)
     block = F.struct(*map(quoted, within), F.shiftright(quoted(id_column), _BLOCK_BITS))
-    blocks = rows.groupBy(block.alias("_block")).agg(
+    group = block if wanted is None else F.when(wanted, block)
+    blocks = rows.groupBy(group.alias("_block")).agg(
         F.count("*").alias("size"), _all_differ(id_column).alias("proven")
     )
     size = F.zeroifnull(F.sum("size"))
-    blocks, whole = counted(blocks, size=size)
-    doubtful = stage(blocks.where("NOT proven"), "ids", size=size)
-    return IdCheck(whole.get["size"], doubtful.totals["size"], block, doubtful.rows)
+    checked_size = F.expr("zeroifnull(sum(if(_block IS NULL, 0, size)))")
+    blocks, whole = counted(blocks, size=size, checked_size=checked_size)
+    doubtful = stage(blocks.where("_block IS NOT NULL AND NOT proven"), "ids", size=size)
+    counts = (whole.get["size"], whole.get["checked_size"], doubtful.totals["size"])
+    return IdCheck(*counts, block, doubtful.rows)
 
 
 def without_copies(
@@ -57,7 +66,7 @@ def without_copies(
     ids = ids or check_ids(rows, id_column)
     if not ids.doubtful_rows:
         return rows
-    if ids.doubtful_rows > ids.rows / 2:
+    if ids.doubtful_rows > ids.checked_rows / 2:
         return rows.distinct()
     # Both joins read one shuffle of the rows. Merge joins would sort, and so hold, all of them.
     blocks = ids.doubtful_blocks.select("_block").hint("shuffle_hash")

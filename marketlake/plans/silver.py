@@ -5,13 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.concurrency import run_each
 from marketlake.functions.literals import literal_table, quoted
 from marketlake.functions.periods import DEFAULT_LOOKBACK_YEARS, period_columns
 from marketlake.operators.columns import nan_to_null
-from marketlake.operators.copies import check_ids, without_copies
+from marketlake.operators.copies import IdCheck, check_ids, without_copies
 from marketlake.operators.union import union_by_name
 from marketlake.plans.answers import newest_statements, within_lookback
 from marketlake.session import SPLIT_HOT_KEYS, session_defaults
@@ -29,6 +30,9 @@ LINE_ITEMS = "line_items"
 # Shares have tickers of up to three characters; longer ones are warrants.
 MAX_SHARE_TICKER_LENGTH = 3
 
+# The number of rows in some bronze tables, and the step that writes a silver table from them.
+Prepared = tuple[int, Callable[[], Stored]]
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -48,21 +52,17 @@ class SilverReport:
 
 def shares_only(rows: DataFrame) -> DataFrame:
     """Drop the rows of warrants, and those without a ticker."""
-    return rows.where(F.length("ticker") <= MAX_SHARE_TICKER_LENGTH)
+    return rows.where(_is_share())
 
 
-def distinct_shares(rows: DataFrame) -> DataFrame:
+def distinct_shares(rows: DataFrame, ids: IdCheck | None = None) -> DataFrame:
     """The rows of shares, without copies and with null for every missing number."""
-    shares = nan_to_null(shares_only(rows))
-    # Each dataset numbers its own rows. As part of the key, that column is also read for every row
-    # although the master drops it, so compared and proven rows can share a scan and a shuffle.
-    ids = check_ids(shares, within=[name for name in rows.columns if name == "dataset"])
-    return without_copies(shares, ids=ids)
+    return without_copies(nan_to_null(shares_only(rows)), ids=ids or _check_share_ids(rows))
 
 
-def financials_master(sheets: DataFrame) -> DataFrame:
+def financials_master(sheets: DataFrame, ids: IdCheck | None = None) -> DataFrame:
     """The distinct share rows of wide statements, with 0 for every missing amount."""
-    return distinct_shares(sheets).fillna(0, list(map(quoted, period_columns(sheets.columns))))
+    return distinct_shares(sheets, ids).fillna(0, list(map(quoted, period_columns(sheets.columns))))
 
 
 def line_items(sheets: DataFrame, as_of: date, years: int = DEFAULT_LOOKBACK_YEARS) -> DataFrame:
@@ -99,23 +99,29 @@ def build_corporate_master(
     Dictionary text stays text, whole or broken; ``overviews.analyst_insights`` reads it.
     """
 
-    def write(tables: Mapping[str, DataFrame]) -> Stored:
-        cleaned = {dataset: distinct_shares(rows) for dataset, rows in tables.items()}
+    def write(tables: Mapping[str, DataFrame], ids: Mapping[str, IdCheck]) -> Stored:
+        cleaned = {dataset: distinct_shares(rows, ids[dataset]) for dataset, rows in tables.items()}
         return replace_united(cleaned, lake.silver(CORPORATE_MASTER), "dataset")
 
-    return _build(spark, folders, write)
+    def prepare(tables: Mapping[str, DataFrame]) -> Prepared:
+        ids = run_each(spark, lambda dataset: _check_share_ids(tables[dataset]), tables)
+        return sum(checked.rows_read for checked in ids.values()), lambda: write(tables, ids)
+
+    return _build(spark, folders, prepare)
 
 
 def build_financials_master(
     spark: SparkSession, folders: Sequence[str], lake: Lake
 ) -> SilverReport:
     """Replace the wide statement master from all files under the bronze folders."""
+    target = lake.silver(FINANCIALS_MASTER)
 
-    def write(tables: Mapping[str, DataFrame]) -> Stored:
-        master = financials_master(union_by_name(tables.values()))
-        return replace_table(master, lake.silver(FINANCIALS_MASTER))
+    def prepare(tables: Mapping[str, DataFrame]) -> Prepared:
+        sheets = union_by_name(tables.values())
+        ids = _check_share_ids(sheets)
+        return ids.rows_read, lambda: replace_table(financials_master(sheets, ids), target)
 
-    return _build(spark, {folder: folder for folder in folders}, write)
+    return _build(spark, {folder: folder for folder in folders}, prepare)
 
 
 def build_line_items(
@@ -144,26 +150,41 @@ def build_current_line_items(spark: SparkSession, folder: str, lake: Lake, as_of
 
 def consolidate_tree(spark: SparkSession, folder: str, lake: Lake, table: str) -> SilverReport:
     """Replace a silver table with all readable files of a bronze tree, rows unchanged."""
-    target = lake.silver(table)
-    return _build(spark, {table: folder}, lambda tables: replace_table(tables[table], target))
+
+    def prepare(tables: Mapping[str, DataFrame]) -> Prepared:
+        return tables[table].count(), lambda: replace_table(tables[table], lake.silver(table))
+
+    return _build(spark, {table: folder}, prepare)
+
+
+def _is_share() -> Column:
+    return F.length("ticker") <= MAX_SHARE_TICKER_LENGTH
+
+
+def _check_share_ids(rows: DataFrame) -> IdCheck:
+    """One pass that counts all rows and checks the ids of the shares."""
+    # Each dataset numbers its own rows. As part of the key, that column is also read for every row
+    # although the master drops it, so compared and proven rows can share a scan and a shuffle.
+    within = ["dataset"] if "dataset" in rows.columns else []
+    return check_ids(rows, within=within, wanted=_is_share())
 
 
 def _build(
     spark: SparkSession,
     folders: Mapping[str, str],
-    write: Callable[[Mapping[str, DataFrame]], Stored],
+    prepare: Callable[[Mapping[str, DataFrame]], Prepared],
 ) -> SilverReport:
-    """Scan the named folders and hand their tables to ``write``, unless there is no row at all."""
+    """Scan the named folders and ``prepare`` their tables; then write, unless there is no row."""
 
     def build(scans: Mapping[str, Scan]) -> SilverReport:
         unreadable = [file for scan in scans.values() for file in scan.unreadable]
         tables = {name: scan.rows for name, scan in scans.items() if scan.rows is not None}
-        bronze = union_by_name(tables.values()) if tables else None
-        rows_read = 0 if bronze is None else bronze.count()
+        rows_read, write = prepare(tables) if tables else (0, None)
         if not rows_read:
             log.warning("no bronze rows under %s; nothing is written", ", ".join(folders.values()))
+            bronze = union_by_name(tables.values()) if tables else None
             return SilverReport(bronze, 0, 0, unreadable)
-        stored = write(tables)
+        stored = write()
         log.info("read %d rows and wrote %d to %s", rows_read, stored.written, stored.location)
         return SilverReport(stored.rows, rows_read, stored.written, unreadable)
 

@@ -1,6 +1,7 @@
 """Small tables for tests, and comparison of results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import cached_property
@@ -126,6 +127,22 @@ def broadcast_rows(frame):
     return list(sent(frame._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def rows_read(spark, job):
+    """Run a job and count the rows that all its tasks read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    stages = filter(tracker.getStageInfo, {stage for found in jobs for stage in found.stageIds})
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def damage_last_rows(rows, path):
     """Write a made-up damaged file: its footer and first half are sound, its last pages are not."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -10,7 +10,7 @@ from marketlake.plans import gold, overviews, queries, refresh, silver, statemen
 from marketlake.plans.inputs import lines_and_rules, measure_rules
 from marketlake.plans.measures import MeasureRule, financial_ratios, latest_of
 from marketlake.sources.raw import corporate_paths, read_as_delivered
-from tests.support import damage_last_rows, rows_of, table, values_of
+from tests.support import damage_last_rows, rows_of, rows_read, table, values_of
 
 TODAY = date(2026, 8, 31)
 RULES = {
@@ -49,6 +49,34 @@ def test_without_input_no_master_is_written(spark, lake, caplog):
     assert "no bronze rows" in caplog.text
 
 
+@pytest.mark.parametrize("build", [silver.build_corporate_master, silver.build_financials_master])
+def test_bronze_is_counted_without_a_pass_of_its_own(spark, lake, build):
+    folder = lake.bronze("rows")
+    spark.range(5_000).selectExpr("id AS row_id", "'AAA' AS ticker").write.parquet(folder)
+    folders = {"overview": folder} if build is silver.build_corporate_master else [folder]
+    assert 5_000 <= rows_read(spark, lambda: build(spark, folders, lake)) < 2.1 * 5_000
+
+
+def test_rows_that_silver_drops_still_count_as_read(spark, lake):
+    numbered = "row_id bigint, ticker string"
+    odd = [(1, "AAA"), (2, None), (3, "CAAA2601"), (None, "BBB"), (None, "BBB")]
+    datasets = {
+        "odd": table(spark, numbered, *((row_id, "AAA") for row_id in range(40)), *odd),
+        "warrants": table(spark, numbered, (1, "CAAA2601"), (1, "CAAA2601")),
+        "unnumbered": table(spark, "ticker string", ("AAA",), ("AAA",), (None,)),
+        "empty": table(spark, numbered),
+    }
+    for name, rows in datasets.items():
+        rows.write.parquet(lake.bronze(name))
+
+    report = silver.build_corporate_master(spark, {"empty": lake.bronze("empty")}, lake)
+    assert report.master().isEmpty() and not Path(lake.root, "silver").exists()
+
+    folders = {name: lake.bronze(name) for name in datasets}
+    report = silver.build_corporate_master(spark, folders, lake)
+    assert (report.rows_read, report.rows_written, report.master().count()) == (50, 42, 42)
+
+
 def test_gold_tables_keep_only_their_own_columns_of_the_stored_master(spark, lake, small_market):
     spark.range(1).write.parquet(lake.silver(silver.CORPORATE_MASTER) + "/dataset=stale")
     report = silver.build_corporate_master(spark, corporate_paths(small_market.folder), lake)
