@@ -63,14 +63,16 @@ def select_renamed(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
     return rows.select(*map(quoted, present)).toDF(*(new_names[name] for name in present))
 
 
-def drop_empty_columns(rows: DataFrame) -> DataFrame:
+def drop_empty_columns(rows: DataFrame, is_filled: Mapping[str, bool] | None = None) -> DataFrame:
     """Drop the columns that are null throughout. An empty table keeps all.
 
     One value proves a column filled, and most show one in their first rows. Only the others are
-    read to the end.
+    read to the end. Columns for which ``is_filled`` already has the answer are not read at all.
     """
-    doubtful = _empty_columns(rows.limit(_FIRST_LOOK_ROWS), rows.columns)
-    return rows.drop(*_empty_columns(rows, doubtful)) if doubtful else rows
+    known = is_filled or {}
+    unknown = [name for name in rows.columns if name not in known]
+    doubtful = _empty_columns(rows.limit(_FIRST_LOOK_ROWS), unknown)
+    return rows.drop(*_empty_columns(rows, doubtful), *(name for name in known if not known[name]))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -80,5 +82,7 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 
 def _empty_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    if not names:
+        return []
     checks = ", ".join(f"bool_and({quoted(name)} IS NULL)" for name in names)
     return list(itertools.compress(names, rows.selectExpr(f"array({checks})").first()[0]))

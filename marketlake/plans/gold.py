@@ -24,7 +24,7 @@ from marketlake.plans.measures import (
 from marketlake.plans.overviews import company_dimension
 from marketlake.sources import paths
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, replace_table
+from marketlake.sources.parquet import FilledColumns, Stored, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +59,9 @@ COMPANY_COLUMNS = {
     "ceo_kbs": "ceo_name",
 }
 
+# Gold gives these columns another type, so they may be empty here although silver has values.
+_CONVERTED_COLUMNS = frozenset({"retrieved_at", "volume"})
+
 
 @dataclass(frozen=True)
 class RatioReport:
@@ -89,32 +92,42 @@ def first_overviews(corporate: DataFrame) -> DataFrame:
     return earliest_per_key(mapped, ["ticker"], ["row_id"]).drop("row_id")
 
 
-def own_columns(corporate: DataFrame, dataset: str, has_copies: bool = False) -> DataFrame:
+def own_columns(
+    corporate: DataFrame,
+    dataset: str,
+    has_copies: bool = False,
+    filled: FilledColumns | None = None,
+) -> DataFrame:
     """One dataset's rows without the columns that are null in all of them."""
-    rows = drop_empty_columns(dataset_slice(corporate, dataset))
+    rows = dataset_slice(corporate, dataset)
+    known = _known_columns(rows, filled[dataset]) if filled and dataset in filled else None
+    rows = drop_empty_columns(rows, known)
     return rows.distinct() if has_copies else rows
 
 
 def build_dimensions(
-    corporate: DataFrame, lake: Lake, has_copies: bool = False
+    corporate: DataFrame, lake: Lake, has_copies: bool = False, filled: FilledColumns | None = None
 ) -> dict[str, Stored]:
     """Replace the company, officer and shareholder dimensions from the corporate master.
 
     ``has_copies`` is for rows that have not been through the silver job, which removes copies.
+    ``filled``, from the report of the job that wrote this master, saves a search for empty columns.
     """
 
     def rows(dataset: str) -> DataFrame:
         if dataset == "overview":
             return first_overviews(corporate)
-        return own_columns(corporate, dataset, has_copies)
+        return own_columns(corporate, dataset, has_copies, filled)
 
     return _replace(corporate.sparkSession, ["overview", "officers", "shareholders"], rows, lake)
 
 
-def build_facts(corporate: DataFrame, lake: Lake, has_copies: bool = False) -> dict[str, Stored]:
+def build_facts(
+    corporate: DataFrame, lake: Lake, has_copies: bool = False, filled: FilledColumns | None = None
+) -> dict[str, Stored]:
     """Replace the daily price and ratio series facts, in the way of ``build_dimensions``."""
     typed = corporate.withColumn("volume", column_or_null(corporate, ["volume"], "double"))
-    rows = partial(own_columns, typed, has_copies=has_copies)
+    rows = partial(own_columns, typed, has_copies=has_copies, filled=filled)
     return _replace(corporate.sparkSession, ["price_history", "ratio_summary"], rows, lake)
 
 
@@ -146,6 +159,12 @@ def build_ratios(lines: DataFrame, rules: Rules, lake: Lake, nulls: str = "keep"
     return RatioReport(table, tickers)
 
 
+def _known_columns(rows: DataFrame, filled: frozenset[str]) -> dict[str, bool]:
+    """Whether each column holds a value, as far as a dataset's filled silver columns tell."""
+    unknown = _CONVERTED_COLUMNS & {name.strip() for name in filled}
+    return {name: name.lower() in filled for name in rows.columns if name not in unknown}
+
+
 def _replace(
     spark: SparkSession, datasets: list[str], rows: Callable[[str], DataFrame], lake: Lake
 ) -> dict[str, Stored]:

@@ -14,7 +14,7 @@ from marketlake.plans.inputs import measure_rules
 from marketlake.plans.manifest import CORPORATE_DATASETS
 from marketlake.plans.measures import Rules
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored
+from marketlake.sources.parquet import FilledColumns, Stored
 from marketlake.sources.raw import CORPORATE_TABLES, raw_path, read_as_delivered
 
 log = logging.getLogger(__name__)
@@ -64,7 +64,8 @@ def refresh_lake(
             ),
         }
         layer, rules = build_silver(spark, lake, as_of), measure_rules(spark, data)
-        tables = build_gold(layer.corporate.master(), layer.lines.rows, rules, lake)
+        corporate = layer.corporate
+        tables = build_gold(corporate.master(), layer.lines.rows, rules, lake, corporate.filled)
     except Exception as error:
         audit.failed({"job": describe_error(error)})
         raise
@@ -91,14 +92,21 @@ def build_silver(spark: SparkSession, lake: Lake, as_of: date) -> SilverLayer:
 
 
 def build_gold(
-    corporate: DataFrame, lines: DataFrame, rules: Rules, lake: Lake
+    corporate: DataFrame,
+    lines: DataFrame,
+    rules: Rules,
+    lake: Lake,
+    filled: FilledColumns | None = None,
 ) -> dict[str, Stored]:
-    """Replace all dimensions and facts from silver's corporate master and line items."""
+    """Replace all dimensions and facts from silver's corporate master and line items.
+
+    The tables are the same without the master's ``filled`` columns, but take another pass over it.
+    """
     groups = run_together(
         corporate.sparkSession,
-        lambda: gold.build_dimensions(corporate, lake),
+        lambda: gold.build_dimensions(corporate, lake, filled=filled),
         lambda: gold.build_profiles(corporate, lake),
-        lambda: gold.build_facts(corporate, lake),
+        lambda: gold.build_facts(corporate, lake, filled=filled),
         lambda: gold.build_financial_facts(lines, rules, lake),
     )
     return {name: table for group in groups for name, table in group.items()}

@@ -18,7 +18,13 @@ from marketlake.plans.answers import newest_statements, within_lookback
 from marketlake.session import SPLIT_HOT_KEYS, session_defaults
 from marketlake.sources.bronze import Scan, consume_trees
 from marketlake.sources.lake import Lake
-from marketlake.sources.parquet import Stored, empty_table, replace_table, replace_united
+from marketlake.sources.parquet import (
+    FilledColumns,
+    Stored,
+    empty_table,
+    replace_table,
+    replace_united,
+)
 from marketlake.sources.raw import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -36,12 +42,16 @@ Prepared = tuple[int, Callable[[], Stored]]
 
 @dataclass(frozen=True)
 class SilverReport:
-    """The master's rows (``None`` if no file was readable) and what went in and out."""
+    """The master's rows (``None`` if no file was readable) and what went in and out.
+
+    For the corporate master, ``filled`` names the columns in which each dataset has a value.
+    """
 
     rows: DataFrame | None
     rows_read: int
     rows_written: int
     unreadable: list[str]
+    filled: FilledColumns | None = None
 
     def master(self) -> DataFrame:
         """The rows, for callers who cannot go on without them."""
@@ -186,6 +196,7 @@ def _build(
             return SilverReport(bronze, 0, 0, unreadable)
         stored = write()
         log.info("read %d rows and wrote %d to %s", rows_read, stored.written, stored.location)
-        return SilverReport(stored.rows, rows_read, stored.written, unreadable)
+        filled = stored.totals.get("filled")
+        return SilverReport(stored.rows, rows_read, stored.written, unreadable, filled)
 
     return consume_trees(spark, folders, build)

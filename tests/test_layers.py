@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.plans import gold, overviews, queries, refresh, silver, statements
 from marketlake.plans.inputs import lines_and_rules, measure_rules
@@ -99,6 +100,52 @@ def test_gold_tables_keep_only_their_own_columns_of_the_stored_master(spark, lak
         assert tables[name].written == expected.num_rows
 
 
+def test_gold_reads_a_master_once_if_its_filled_columns_are_known(spark, lake):
+    numbered = spark.range(50_000, numPartitions=1).selectExpr("id AS row_id", "'AAA' AS ticker")
+    numbered.withColumn("close", F.lit(1.0)).write.parquet(lake.bronze("price_history"))
+    numbered.limit(1).withColumn("roe", F.lit(0.1)).write.parquet(lake.bronze("ratio_summary"))
+    folders = {name: lake.bronze(name) for name in ("price_history", "ratio_summary")}
+    report = silver.build_corporate_master(spark, folders, lake)
+
+    read = rows_read(spark, lambda: gold.build_facts(report.master(), lake, filled=report.filled))
+
+    assert 50_000 <= read < 1.2 * 50_000
+
+
+def test_known_filled_columns_give_the_same_gold_rows_as_a_search(spark, lake):
+    datasets = {
+        # The close is only NaN, the high is a warrant's, and neither text converts.
+        "price_history": table(
+            spark,
+            "ticker string, close double, high double, Volume string, retrieved_at string",
+            ("AAA", float("nan"), None, "many", "yesterday"),
+            ("CAAA2601", None, 1.0, None, None),
+        ),
+        "ratio_summary": table(
+            spark,
+            "ticker string, CLOSE double, `p.e` double, retrieved_at string",
+            *[("AAA", None, None, None)] * 2,
+            ("BBB", 1.0, 2.0, "2026-06-01"),
+        ),
+        "officers": table(spark, "ticker string, name string", (None, "a")),
+    }
+    for name, rows in datasets.items():
+        rows.write.parquet(lake.bronze(name))
+    folders = {name: lake.bronze(name) for name in [*datasets, "shareholders"]}
+    report = silver.build_corporate_master(spark, folders, lake)
+
+    def built(filled):
+        facts = gold.build_facts(report.master(), lake, filled=filled)
+        tables = [stored.rows for stored in facts.values()]
+        for empty in ("officers", "shareholders"):
+            tables.append(gold.own_columns(report.master(), empty, filled=filled))
+        return [(rows.dtypes, rows_of(rows)) for rows in tables]
+
+    searched = built(None)
+    assert built(report.filled) == searched
+    assert [len(columns) for columns, _ in searched] == [2, 5, 8, 8]
+
+
 def test_new_period_columns_become_line_items_without_a_change(spark):
     columns = "ticker string, y2016 double, y2031_q2 string, `2020-Năm` int, y2021 double"
     sheets = table(spark, columns, ("AAA", 1.0, "2.5", 0, float("nan")))
